@@ -1,0 +1,64 @@
+"""Whether a station will freeze during the coming night, judged in the early evening."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rimeway.functions.timekeys import key_date
+from rimeway.models.linear import clipped, feature_vector, fit_ridge, predict
+
+DECISION_HOUR = 17
+LAST_NIGHT_HOUR = 7
+
+_PLAUSIBLE_DROP = 15.0
+_NIGHTS_REMEMBERED = 14
+
+# The logistic curve of this slope is within 0.01 of the standard normal distribution.
+_PROBIT_SLOPE = 1.702
+
+
+def night_examples(series: DataFrame) -> DataFrame:
+    """One example per station and night, with the `evening` value before it and whether it `froze`.
+
+    The `label` is the night's low less the evening value. Features end at the decision hour: the
+    station's usual drop, the afternoon's trend, and the changes since last night and last evening.
+    """
+
+    def at(hour: int) -> Column:
+        return F.max(F.when(F.col("timek") == hour, F.col("value")))
+
+    in_time = Window.partitionBy("sourceid").orderBy(F.unix_date(key_date("datek")))
+
+    def days_ago(column: str, days: int) -> Column:
+        return F.max(column).over(in_time.rangeBetween(-days, -days))
+
+    days = series.groupBy("sourceid", "datek").agg(
+        F.min(F.when(F.col("timek") <= LAST_NIGHT_HOUR, F.col("value"))).alias("low"),
+        at(DECISION_HOUR - 3).alias("afternoon"),
+        at(DECISION_HOUR).alias("at_decision"),
+    )
+    evening = F.col("evening")
+    earlier = [days_ago("afternoon", 1), days_ago("low", 1), days_ago("at_decision", 2)]
+    usual_drop = F.avg("label").over(in_time.rangeBetween(-_NIGHTS_REMEMBERED, -1))
+    features = [usual_drop, *[clipped(evening - value, _PLAUSIBLE_DROP) for value in earlier]]
+    return (
+        days.withColumn("evening", days_ago("at_decision", 1))
+        .withColumn("label", clipped(F.col("low") - evening, _PLAUSIBLE_DROP))
+        .withColumn("features", feature_vector(features + [f.isNull().cast("int") for f in features]))
+        .where(F.col("label").isNotNull())
+        .select("sourceid", "datek", (F.col("low") < 0).alias("froze"), "evening", "label", "features")
+    )
+
+
+def frost_probabilities(training: DataFrame, nights: DataFrame) -> DataFrame:
+    """Learn from `training` and add the `probability` of frost to `nights`.
+
+    The model predicts the low itself, which also works after weeks with only one outcome. Its
+    typical error turns the predicted margin to 0 degrees into a probability.
+    """
+    model = fit_ridge(training)
+    spread = max(model.summary.rootMeanSquaredError, 0.1) if model else 1.0
+    low = F.col("evening") + F.col("prediction")
+    probability = 1 / (1 + F.exp(low * (_PROBIT_SLOPE / spread)))
+    return predict(model, nights).withColumn("probability", probability)

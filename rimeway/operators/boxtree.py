@@ -1,0 +1,104 @@
+"""The search that a task of the nearest-neighbour join runs on its batch of points."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from rimeway.parallel import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+MIN_LEAF = 4
+MAX_OPEN_PAIRS = 1 << 15
+
+
+class BoxTree:
+    """A balanced k-d tree over boxes, searched for a whole array of points at a time.
+
+    Arrays have one row per axis, and a point is a box whose corners coincide. Distances are
+    squared. A search returns three parallel arrays: point index, box index and distance.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, neighbours: int = 1):
+        count = low.shape[1]
+        self.neighbours = min(neighbours, count)
+        depth = max(count // max(MIN_LEAF, neighbours), 1).bit_length() - 1
+        self.edges = [(np.arange(2**level + 1) * count) >> level for level in range(depth + 1)]
+        self.order = np.arange(count)
+        for edges in self.edges[:-1]:
+            corners = low[:, self.order]
+            least, most = _extents(corners, corners, edges)
+            node = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            along_widest = corners[(most - least).argmax(axis=0)[node], np.arange(count)]
+            self.order = self.order[np.lexsort((along_widest, node))]
+        self.boxes = low[:, self.order], high[:, self.order]
+        self.nodes = [_extents(*self.boxes, edges) for edges in self.edges] if count else []
+
+    def within(self, points: np.ndarray, limit: np.ndarray):
+        """Every box at most `limit` away from each point, ordered by point."""
+        return _closest(self._search(points, limit, None), len(self.order))
+
+    def nearest(self, points: np.ndarray, limit: np.ndarray, stretch: float = 1.0):
+        """Each point's nearest boxes within `limit`, ordered by point, distance and box index.
+
+        With `stretch` above 1 a distance may be that many times the least possible.
+        """
+        found = self._search(points, limit.copy(), stretch)
+        return _closest((_closest([hits], self.neighbours) for hits in found), self.neighbours)
+
+    def _search(self, points: np.ndarray, limit: np.ndarray, stretch: float | None):
+        """Walk down with all open (point, node) pairs, in slices that keep memory bounded."""
+        everyone = np.arange(points.shape[1])
+        pending = [(0, everyone, np.zeros_like(everyone))] if self.nodes else []
+        while pending:
+            level, point, node = pending.pop()
+            if len(point) > MAX_OPEN_PAIRS:
+                pending += zip([level] * 2, np.array_split(point, 2), np.array_split(node, 2))
+                continue
+            here, first = points[:, point], self.edges[level][node]
+            gap = _gap(here, self.nodes[level], node)
+            if stretch is None:
+                promising = gap <= limit[point]
+            else:
+                # A node's first boxes are an answer already, so nothing farther is of interest.
+                offers = [_gap(here, self.boxes, first + i) for i in range(self.neighbours)]
+                offer = np.max(offers, axis=0)
+                np.fmin.at(limit, point, offer)
+                promising = np.minimum(gap * stretch, offer) <= limit[point]
+            point, node, first = point[promising], node[promising], first[promising]
+            if level + 1 < len(self.nodes):
+                pending.append((level + 1, point.repeat(2), (2 * node[:, None] + [0, 1]).ravel()))
+                continue
+            sizes = self.edges[level][node + 1] - first
+            box = np.arange(sizes.sum()) + np.repeat(first - sizes.cumsum() + sizes, sizes)
+            point = point.repeat(sizes)
+            distance = _gap(points[:, point], self.boxes, box)
+            hit = distance <= limit[point]
+            yield point[hit], self.order[box[hit]], distance[hit]
+
+
+def _extents(low: np.ndarray, high: np.ndarray, edges: np.ndarray):
+    starts = edges[:-1]
+    return np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
+
+
+def _gap(points: np.ndarray, boxes, which: np.ndarray) -> np.ndarray:
+    """Squared distance from each point to the box chosen for it; 0 inside the box."""
+    total = np.zeros(len(which))
+    for position, low, high in zip(points, *boxes):
+        step = position - np.minimum(np.maximum(position, low[which]), high[which])
+        total += step * step
+    return total
+
+
+def _closest(hit_lists, count: int):
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    point, box, distance = (np.concatenate(parts) for parts in zip(nothing, *hit_lists))
+    order = np.lexsort((box, distance, point))
+    order = order[places(point[order]) <= count]
+    return point[order], box[order], distance[order]
+
+
+def places(point: np.ndarray) -> np.ndarray:
+    """Number the hits of each point from 1; `point` is sorted."""
+    return np.arange(1, len(point) + 1) - np.searchsorted(point, point)

@@ -1,0 +1,258 @@
+"""Nearest-neighbour join: the closest sites of each point, however far away they are.
+
+Few sites are broadcast, after their rows and bytes have been checked, and the points are not
+shuffled at all. Beyond that size the sites are cut into compact blocks of equal row count, so a
+crowded city makes many small blocks rather than one hot cell. Each point then searches the block
+closest to it, and afterwards only those other blocks that could still hold something closer.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
+
+from rimeway.functions.numbers import is_finite
+from rimeway.operators.boxtree import BoxTree, places
+from rimeway.operators.skew import lane, top_per_key
+from rimeway.parallel import broadcast_to_tasks, ship_with_tasks
+from rimeway.scratch import materialize, materialize_counted
+from rimeway.session import shuffle_partitions
+
+ship_with_tasks(__name__)
+
+# Groups are laid out this far apart on an extra axis. A power of two keeps the products exact.
+_GROUP_SPACING = 2.0**400
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How much data the join may broadcast or hand to one task."""
+
+    broadcast_sites: int = 200_000
+    broadcast_bytes: int = 32 << 20
+    sites_per_block: int = 1 << 16
+    points_per_task: int = 250_000
+    # Blocks grow once there would be more than this many, which bounds their broadcast outline.
+    blocks: int = 1 << 18
+
+
+def nearest_join(
+    points: DataFrame,
+    sites: DataFrame,
+    axes: Sequence[str],
+    ties: Sequence[str],
+    *,
+    neighbours: int = 1,
+    by: str | None = None,
+    slack: float = 0.0,
+    sizes: Sizes = Sizes(),
+) -> DataFrame:
+    """Attach to each point its nearest sites by squared Euclidean distance.
+
+    Args:
+        points, sites: both have the `axes` (and `by`) columns and share no other column name.
+        ties: non-null site columns; among equally distant sites the least of them wins.
+        neighbours: how many sites each point gets.
+        by: an integer column (below 2**53) that must be equal between a point and its sites.
+        slack: accept a site up to this fraction farther, in a straight line, than the nearest.
+
+    Returns the point's columns, the site's other columns, `distance` and `place` (1 is nearest).
+    A point without finite coordinates or without any site keeps one row, with nulls.
+    """
+    shared = [by, *axes] if by else list(axes)
+    details = tuple(column for column in sites.columns if column not in shared)
+    search = _Search(tuple(axes), by, tuple(ties), details, neighbours, (1 + slack) ** 2)
+    for column in shared:
+        sites = sites.where(is_finite(column))
+    # Of the sites at one spot, only the first few can ever be chosen.
+    sites = top_per_key(sites, shared, ties, neighbours, "_place").drop("_place")
+
+    few = sites.limit(sizes.broadcast_sites + 1).toArrow()
+    if few.num_rows <= sizes.broadcast_sites and few.nbytes <= sizes.broadcast_bytes:
+        return _join_broadcast(points, sites, few, search)
+    return _join_blocks(points, sites, search, sizes)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a task needs to know to match a batch of points with a block of sites."""
+
+    axes: tuple[str, ...]
+    by: str | None
+    ties: tuple[str, ...]
+    details: tuple[str, ...]
+    neighbours: int
+    stretch: float
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.by, *self.axes) if self.by else self.axes
+
+    def positions(self, rows: pa.Table, prefix: str = "") -> np.ndarray:
+        positions = np.array([rows[prefix + name].to_numpy() for name in self.columns], float)
+        if self.by:
+            positions[0] *= _GROUP_SPACING
+        return np.where(np.isfinite(positions), positions, np.nan)
+
+    def horizon(self, rows: pa.Table) -> np.ndarray:
+        """For each row, a distance beyond all sites of its group and short of any other group."""
+        return np.full(rows.num_rows, _GROUP_SPACING**2 / 2 if self.by else np.inf)
+
+    def index(self, sites: pa.Table) -> tuple[BoxTree, pa.Table]:
+        sites = sites.sort_by([(column, "ascending") for column in self.ties])
+        positions = self.positions(sites)
+        return BoxTree(positions, positions, self.neighbours), sites.select(self.details)
+
+    def match(self, points: pa.Table, tree: BoxTree, details: pa.Table) -> pa.Table:
+        """One row per point and chosen site, a point's rows together and nearest first."""
+        point, site, distance = tree.nearest(
+            self.positions(points), self.horizon(points), self.stretch
+        )
+        alone = np.flatnonzero(np.bincount(point, minlength=points.num_rows) == 0)
+        is_alone = np.arange(len(point) + len(alone)) >= len(point)
+
+        def padded(values: np.ndarray) -> pa.Array:
+            return pa.array(np.pad(values, (0, len(alone))), mask=is_alone)
+
+        columns = points.take(np.concatenate([point, alone])).columns
+        columns += details.take(padded(site)).columns
+        columns += [padded(distance), padded(places(point).astype(np.int32))]
+        return pa.table(columns, [*points.column_names, *self.details, "distance", "place"])
+
+
+def _matched_schema(points: DataFrame, sites: DataFrame, search: _Search) -> StructType:
+    fields = [*points.schema, *(sites.schema[column] for column in search.details)]
+    return StructType(fields).add("distance", DoubleType()).add("place", IntegerType()).toNullable()
+
+
+def _join_broadcast(
+    points: DataFrame, sites: DataFrame, few: pa.Table, search: _Search
+) -> DataFrame:
+    index = broadcast_to_tasks(points.sparkSession, search.index(few))
+
+    def match(batches):
+        tree, details = index()
+        for batch in batches:
+            yield from search.match(pa.table(batch), tree, details).to_batches()
+
+    return points.mapInArrow(match, _matched_schema(points, sites, search))
+
+
+def _join_blocks(points: DataFrame, sites: DataFrame, search: _Search, sizes: Sizes) -> DataFrame:
+    blocks = _cut_into_blocks(sites, search, sizes)
+    outline = broadcast_to_tasks(points.sparkSession, _outline(blocks, search))
+
+    def choose_home(batches):
+        tree, block_ids = outline()
+        for batch in batches:
+            rows = pa.table(batch)
+            point, block, _ = tree.nearest(search.positions(rows), search.horizon(rows))
+            home = np.full(rows.num_rows, -1)
+            home[point] = block_ids[block]
+            yield batch.append_column("_block", pa.array(home))
+
+    def search_home(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        """Match, and list in `_rivals` the other blocks that could still improve a point."""
+        tree, block_ids = outline()
+        matched = search.match(visitors, *search.index(block))
+        _, first, owner, found = np.unique(
+            matched["_point"].to_numpy(), return_index=True, return_inverse=True, return_counts=True
+        )
+        worst = matched.take(first + found - 1)
+        to_beat = worst["distance"].to_numpy() / search.stretch
+        to_beat = np.where(found == search.neighbours, to_beat, np.inf)
+        point, rival, _ = tree.within(
+            search.positions(worst), np.fmin(to_beat, search.horizon(worst))
+        )
+        elsewhere = block_ids[rival] != worst["_block"].to_numpy()[point]
+        offsets = np.searchsorted(point[elsewhere], np.arange(worst.num_rows + 1))
+        rivals = pa.ListArray.from_arrays(offsets, block_ids[rival[elsewhere]])
+        return matched.append_column("_rivals", rivals.take(owner))
+
+    def search_rival(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        return search.match(visitors, *search.index(block))
+
+    homed_schema = StructType(list(points.schema)).add("_block", LongType()).toNullable()
+    homed = materialize(
+        points.mapInArrow(choose_home, homed_schema).withColumn(
+            "_point", F.monotonically_increasing_id()
+        )
+    )
+    schema = _matched_schema(homed, sites, search)
+    with_rivals = StructType(list(schema)).add("_rivals", ArrayType(LongType()))
+    at_home = materialize(_visit(homed, blocks, search_home, with_rivals, sizes))
+
+    contested = at_home.where(F.size("_rivals") > 0)
+    travellers = (
+        contested.where(F.coalesce("place", F.lit(1)) == 1)
+        .withColumn("_block", F.explode("_rivals"))
+        .select(homed.columns)
+    )
+    offers = contested.drop("_rivals").unionByName(
+        _visit(travellers, blocks, search_rival, schema, sizes)
+    )
+    order = [F.asc_nulls_last("distance"), *search.ties]
+    found = F.col("distance").isNotNull()
+    decided = (
+        top_per_key(offers.drop("place"), ["_point"], order, search.neighbours)
+        .where(found | (F.col("place") == 1))
+        .withColumn("place", F.when(found, F.col("place")))
+    )
+    settled = at_home.where(F.size("_rivals") == 0).drop("_rivals")
+    return settled.unionByName(decided).drop("_block", "_point")
+
+
+def _cut_into_blocks(sites: DataFrame, search: _Search, sizes: Sizes) -> DataFrame:
+    """Sort-tile packing: slabs of equal row count along the first axis, cut along the second."""
+    sites, count = materialize_counted(sites)
+    per_block = max(sizes.sites_per_block, math.ceil(count / sizes.blocks))
+    wanted = max(math.ceil(count / per_block), 1)
+    slabs = max(math.isqrt(wanted), min(wanted, shuffle_partitions(sites.sparkSession)))
+    return materialize(
+        sites.repartitionByRange(slabs, *search.columns)
+        .sortWithinPartitions(*search.columns[1:], search.columns[0])
+        .withColumn("_block", F.expr(f"monotonically_increasing_id() div {per_block}"))
+    )
+
+
+def _outline(blocks: DataFrame, search: _Search) -> tuple[BoxTree, np.ndarray]:
+    """The bounding box and id of every block."""
+    corners: list[Column] = []
+    for column in search.columns:
+        corners += [F.min(column).alias(f"low_{column}"), F.max(column).alias(f"high_{column}")]
+    boxes = blocks.groupBy("_block").agg(*corners).toArrow()
+    tree = BoxTree(search.positions(boxes, "low_"), search.positions(boxes, "high_"))
+    return tree, boxes["_block"].to_numpy()
+
+
+def _visit(
+    visitors: DataFrame,
+    blocks: DataFrame,
+    search_block: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    sizes: Sizes,
+) -> DataFrame:
+    """Bring visitors and blocks together. A popular block is copied to as many lanes as needed."""
+    lanes = F.broadcast(
+        visitors.groupBy("_block").agg(
+            F.ceil(F.count("*") / sizes.points_per_task).cast("int").alias("_lanes")
+        )
+    )
+    arriving = visitors.join(lanes, "_block").withColumn("_lane", lane(F.col("_lanes"), "_point"))
+    copies = blocks.join(lanes, "_block").withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    )
+    visitor_columns = visitors.columns
+
+    def search_lane(left: pa.Table, right: pa.Table) -> pa.Table:
+        return search_block(left.select(visitor_columns), right)
+
+    together = arriving.groupBy("_block", "_lane").cogroup(copies.groupBy("_block", "_lane"))
+    return together.applyInArrow(search_lane, schema)

@@ -1,0 +1,126 @@
+"""Where observations go, and which stations and stops end up without temperatures."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rimeway.functions.ids import station_of
+from rimeway.functions.timekeys import HOURS, date_key, hour_bit
+from rimeway.operators.skew import lookup
+from rimeway.parallel import concurrently
+from rimeway.plans.inputs import Inputs
+from rimeway.scratch import materialize
+from rimeway.transforms.readings import AIR_TEMPERATURE, GOOD_QUALITY, flatten, is_usable_entry
+from rimeway.transforms.stations import flag_listed, only_listed
+
+
+def observation_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how many raw observations were loaded and how many each rule dropped.
+
+    No winner has to be picked: of an hour's good observations exactly one is loaded.
+    """
+    inputs = Inputs(spark, data_dir)
+    hour = F.when(is_usable_entry(), F.substring("reference_time", 1, 13))
+    entries = inputs.entries.withColumns({"sourceid": station_of("source_id"), "hour": hour})
+    dropped = (
+        F.when(F.col("hour").isNull(), "unusable_entry")
+        .when(~F.col("element_id").eqNullSafe(AIR_TEMPERATURE), "other_element")
+        .when(F.col("quality_code").isNull(), "no_quality_code")
+        .when(F.col("quality_code") != GOOD_QUALITY, "bad_quality")
+    )
+    per_station = (
+        flatten(entries)
+        .withColumn("dropped", dropped)
+        .groupBy("sourceid", "dropped", F.when(F.col("dropped").isNull(), F.col("hour")))
+        .count()
+        .groupBy("sourceid", "dropped")
+        .agg(F.sum("count").alias("total"), F.count("*").alias("hours"))
+    )
+    fates = (
+        flag_listed(per_station, inputs.allowlist)
+        .withColumn("dropped", F.coalesce("dropped", F.when(~F.col("listed"), "unlisted_station")))
+        .withColumn("loaded", F.when(F.col("dropped").isNull(), F.col("hours")).otherwise(0))
+        .selectExpr(
+            "sourceid",
+            """stack(2, 'loaded', loaded, coalesce(dropped, 'hour_taken'), total - loaded)
+                as (fate, observation_count)""",
+        )
+    )
+    return fates.where("observation_count > 0")
+
+
+def stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stop, how many hours got a temperature, and why none or not all did."""
+    inputs = Inputs(spark, data_dir)
+    station_days, assignments = concurrently(
+        spark,
+        lambda: materialize(
+            only_listed(inputs.readings, inputs.allowlist)
+            .groupBy("sourceid", "datek")
+            .agg(F.bit_or(hour_bit()).alias("reported"), F.count("value").alias("hours"))
+        ),
+        lambda: materialize(inputs.assignments),
+    )
+    hours_with_facts = (
+        station_days.join(assignments.select("sourceid").distinct(), "sourceid", "left_semi")
+        .groupBy("datek")
+        .agg(F.bit_count(F.bit_or("reported")).alias("reported"))
+        .agg(F.sum("reported"))
+        .scalar()
+    )
+    coverage = (
+        F.when(F.col("sourceid").isNull(), "no_station")
+        .when(~F.col("listed"), "unlisted_station")
+        .when(F.col("hours") == 0, "silent_station")
+        .when(F.col("hours") < hours_with_facts, "partial")
+        .otherwise("complete")
+    )
+    per_station = station_days.groupBy("sourceid").agg(F.sum("hours").alias("hours"))
+    stations = flag_listed(inputs.stations.selectExpr("weatherskey as sourceid"), inputs.allowlist)
+    stops = lookup(assignments, stations.join(per_station, "sourceid", "left"), "sourceid", "left")
+    return stops.fillna({"hours": 0}).select("bkey", "sourceid", "hours", coverage.alias("coverage"))
+
+
+def missed_station_days(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 12, 23),
+    last: date = date(2025, 1, 12),
+) -> DataFrame:
+    """The incomplete days of allow-listed stations, and what became of the requests for them."""
+    inputs = Inputs(spark, data_dir)
+    station_day = ["sourceid", "datek"]
+    expected = (
+        inputs.allowlist.distinct()
+        .select("station_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+        .select(F.col("station_id").alias("sourceid"), date_key("day").alias("datek"))
+    )
+    received = inputs.readings.groupBy(station_day).agg(F.count("value").cast("int").alias("hours"))
+
+    since = F.greatest("start_date", F.lit(first))
+    until = F.least(F.date_sub("end_date", 1), F.lit(last))
+    answer = F.struct(
+        F.col("status_code").alias("last_status"),
+        F.col("error.message").alias("last_message"),
+        F.col("error.reason").alias("last_reason"),
+    )
+    requested = (
+        inputs.raw("observation_requests")
+        .withColumn("day", F.explode(F.when(since <= until, F.sequence(since, until))))
+        .groupBy(F.col("station_id").alias("sourceid"), date_key("day").alias("datek"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("status_code") != 200).alias("failed_requests"),
+            F.max_by(answer, "payload_id").alias("answer"),
+        )
+    )
+    return (
+        expected.join(received, station_day, "left")
+        .join(requested, station_day, "left")
+        .fillna(0, ["hours", "requests", "failed_requests"])
+        .where(F.col("hours") < len(HOURS))
+        .select(*station_day, "hours", "requests", "failed_requests", "answer.*")
+    )

@@ -1,0 +1,112 @@
+"""Key and required-value checks on the raw tables, before any load collapses or drops a row."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rimeway.functions.geo import geometry_decimals
+from rimeway.functions.ids import short_id, short_number
+from rimeway.operators.integrity import orphans, repeated_keys, union_all
+from rimeway.plans.inputs import Inputs
+from rimeway.transforms.readings import STATION_HOUR, good_observations
+from rimeway.transforms.transit import keyed_routes, keyed_stops
+from rimeway.warehouse.store import Warehouse
+from rimeway.warehouse.tables import DIM_ROUTE, DIM_STATION, DIM_STOP, Table
+
+VALUE_VIOLATIONS = Table(
+    "value_violations", "table_name string, column_name string, problem string, row_json string"
+)
+
+
+def _latitude(geometry: str) -> Column:
+    return F.get(geometry_decimals(geometry), 1)
+
+
+# Required columns of the raw tables, each with the conversion that must not give null.
+REQUIRED: dict[str, dict[str, Callable[[str], Column]]] = {
+    "station_catalog": {"id": F.col, "geometry": _latitude},
+    "feed_stops": {"stop_id": short_id, "stop_name": F.col},
+    "feed_routes": {"route_id": short_id},
+    "feed_trips": {"trip_id": F.col, "route_id": short_id},
+    "feed_stop_times": {"trip_id": F.col, "stop_id": short_id},
+}
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys that several raw rows have. `source_ids` above 1 shows that ids collided."""
+    inputs = Inputs(spark, data_dir)
+    keyed = [
+        (DIM_STATION, inputs.raw("station_catalog"), "id", "id"),
+        (DIM_STOP, keyed_stops(inputs.network.feed), "bkey", "stop_id"),
+        (DIM_ROUTE, keyed_routes(inputs.network.feed), "routekey", "route_id"),
+    ]
+    keys = union_all(
+        rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.col(key).cast("string").alias("key_value"),
+            F.col(full_id).alias("full_id"),
+        )
+        for table, rows, key, full_id in keyed
+    )
+    source_ids = F.count_distinct("full_id").alias("source_ids")
+    return repeated_keys(keys, ["table_name", "key_value"], source_ids)
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that point at no parent row, which a join would silently drop."""
+    inputs = Inputs(spark, data_dir)
+    feed = inputs.network.feed
+    loaded_stops = inputs.network.stop_records().where("accepted")
+    route_ids = feed.trips.select("route_id").distinct()
+    loaded_routes = route_ids.withColumn("routekey", short_number("route_id")).join(
+        inputs.routes, "routekey", "left_semi"
+    )
+    station_hours = good_observations(inputs.entries).select(*STATION_HOUR).distinct()
+    checks = {
+        "call_trip": orphans(feed.stop_times, "trip_id", feed.trips, "trip_id"),
+        "call_stop": orphans(feed.stop_times, "stop_id", loaded_stops, "stop_id"),
+        "trip_route": orphans(feed.trips, "route_id", loaded_routes, "route_id"),
+        "reading_station": orphans(station_hours, "sourceid", inputs.stations, "weatherskey"),
+    }
+    return union_all(
+        found.select(F.lit(name).alias("check_name"), "*") for name, found in checks.items()
+    )
+
+
+def _violations(table: str, rows: DataFrame) -> DataFrame:
+    """One row per offending row and column of a raw table, with the whole row as JSON."""
+    problems = {
+        column: F.when(F.col(column).isNull(), "null").when(convert(column).isNull(), "unconvertible")
+        for column, convert in REQUIRED[table].items()
+    }
+    by_column = F.map_from_arrays(F.lit(list(problems)), F.array(*problems.values()))
+    offending = rows.where(F.coalesce(*problems.values()).isNotNull())
+    return offending.select(
+        F.lit(table).alias("table_name"),
+        F.explode(by_column).alias("column_name", "problem"),
+        F.to_json(F.struct(*rows.columns)).alias("row_json"),
+    ).where(F.col("problem").isNotNull())
+
+
+def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw rows with a null or unconvertible required value, and count them per column."""
+    inputs = Inputs(spark, data_dir)
+    raw = {table: inputs.raw(table) for table in REQUIRED}
+    with Warehouse.temporary(spark).begin() as change:
+        change.replace(VALUE_VIOLATIONS, union_all(_violations(*item) for item in raw.items()))
+
+    checked = union_all(
+        rows.agg(F.count("*").alias("rows_checked")).select(
+            F.lit(table).alias("table_name"),
+            F.explode(F.lit(list(REQUIRED[table]))).alias("column_name"),
+            "rows_checked",
+        )
+        for table, rows in raw.items()
+    )
+    column = ["table_name", "column_name"]
+    counts = [F.count_if(F.col("problem") == p).alias(f"{p}_rows") for p in ("null", "unconvertible")]
+    found = change.read(VALUE_VIOLATIONS).groupBy(column).agg(*counts)
+    return checked.join(found, column, "left").fillna(0)

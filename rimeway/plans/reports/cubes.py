@@ -1,0 +1,124 @@
+"""Roll-ups over the date and time dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rimeway.operators.skew import lookup
+from rimeway.plans.inputs import Inputs
+from rimeway.transforms.calendars import date_dimension, time_dimension
+
+
+def _over_facts(measure: str) -> Column:
+    """Sum a station's measure once for each of its `stops`."""
+    return F.sum(F.col("stops") * F.col(measure))
+
+
+def _mean_temperature() -> Column:
+    return F.round(_over_facts("total") / _over_facts("hours"), 9).alias("mean_temperatur")
+
+
+def _stops_per_station(inputs: Inputs) -> DataFrame:
+    return inputs.assignments.groupBy("sourceid").agg(F.count("*").alias("stops"))
+
+
+def _with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the date and time attributes; both dimensions have a fixed, small size."""
+    spark = rows.sparkSession
+    dated = rows.join(F.broadcast(date_dimension(spark)), "datek")
+    return dated.join(F.broadcast(time_dimension(spark)), "timek")
+
+
+def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop temperatures by day, ISO week, ISO year and overall.
+
+    Each stop has one station, so rolling up per station first makes distinct stops a plain sum.
+    """
+    inputs = Inputs(spark, data_dir)
+    levels = ["year_actual", "week_of_year", "kdate"]
+    dates = F.broadcast(date_dimension(spark).withColumnRenamed("datek", "kdate"))
+    per_station = (
+        inputs.temperatures.groupBy("sourceid", F.col("datek").alias("kdate"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.sum("value").alias("total"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        .join(dates, "kdate")
+        .groupingSets([["sourceid", *levels[:depth]] for depth in range(4)], "sourceid", *levels)
+        .agg(
+            F.sum("hours").alias("hours"),
+            F.sum("total").alias("total"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.bit_count(F.grouping_id()).alias("left_out"),
+        )
+    )
+    level = F.get(F.lit(["day", "week", "year", "all"]), "left_out").alias("level")
+    return (
+        per_station.join(_stops_per_station(inputs), "sourceid")
+        .groupBy(level, *levels)
+        .agg(
+            _over_facts("hours").alias("facts"),
+            F.sum("stops").alias("stops"),
+            F.min("low").alias("min_temperatur"),
+            F.max("high").alias("max_temperatur"),
+            _mean_temperature(),
+        )
+    )
+
+
+def mode_period_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cube of temperatures by transport mode, period of the day and weekend.
+
+    A stop may be served by several modes, so mode is rolled up over the stops, where each counts
+    once, and not over the measures, where it would count once per mode.
+    """
+    inputs = Inputs(spark, data_dir)
+    stops = (
+        inputs.bridge.join(inputs.routes, "routekey")
+        .groupingSets([["bkey", "type"], ["bkey"]], "bkey", "type")
+        .agg(F.grouping("type").alias("all_types"))
+        .join(inputs.assignments, "bkey")
+        .groupBy("sourceid", "all_types", "type")
+        .agg(F.count("*").alias("stops"))
+    )
+    mode, when = ["all_types", "type"], ["time_period_abbrev", "weekend_indr"]
+    per_station = (
+        _with_calendar(inputs.temperatures.drop("hour"))
+        .groupBy("sourceid", *when)
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(F.col("value") < 0).alias("freezing"),
+            F.sum("value").alias("total"),
+        )
+    )
+    subsets = [mode + when, mode + when[:1], mode + when[1:], mode]
+    return (
+        stops.join(per_station, "sourceid")
+        .groupingSets(subsets, *mode, *when)
+        .agg(
+            F.grouping_id().alias("left_out"),
+            _over_facts("hours").alias("facts"),
+            _over_facts("freezing").alias("freezing_facts"),
+            _mean_temperature(),
+        )
+        .selectExpr("int(4 * all_types + left_out) as rolled_up", "* except (all_types, left_out)")
+    )
+
+
+def calendar_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's temperature in each hour, with every date and time attribute to slice it by."""
+    inputs = Inputs(spark, data_dir)
+    hours = (
+        lookup(inputs.temperatures, _stops_per_station(inputs), "sourceid")
+        .groupBy("datek", "timek")
+        .agg(
+            F.sum("stops").alias("stops"),
+            F.min("value").alias("min_temperatur"),
+            F.max("value").alias("max_temperatur"),
+        )
+    )
+    return _with_calendar(hours).selectExpr("datek", "* except (datek)")

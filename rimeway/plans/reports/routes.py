@@ -1,0 +1,121 @@
+"""Temperatures along routes.
+
+A route's facts are its stations' readings, each counted once per stop that links the two. So these
+reports summarise per station first and weigh by that number of stops.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rimeway.functions.timekeys import hour_keys
+from rimeway.operators.runs import group_runs
+from rimeway.operators.skew import lookup, top_per_key
+from rimeway.plans.inputs import Inputs
+from rimeway.transforms.calendars import PERIOD_HOURS, TIME_PERIODS
+from rimeway.warehouse.report import daily_warmest, named_route_stations
+
+
+def warmest_stop_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, each route's highest temperature and a stop that had it on that very day."""
+    inputs = Inputs(spark, data_dir)
+    links = named_route_stations(inputs.bridge, inputs.routes, inputs.stops, inputs.assignments)
+    return daily_warmest(inputs.temperatures, links)
+
+
+def coldest_stops_per_route(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The stops with the most freezing hours on each route: where to grit and build shelters."""
+    inputs = Inputs(spark, data_dir)
+    per_station = (
+        inputs.temperatures.where("value < 0")
+        .groupBy("sourceid")
+        .agg(F.count("*").alias("freezing_hours"), F.min("value").alias("min_temperatur"))
+    )
+    per_stop = lookup(inputs.assignments, per_station, "sourceid").join(inputs.stops, "bkey")
+    coldest_first = [F.desc("freezing_hours"), "min_temperatur", "bkey"]
+    ranked = top_per_key(inputs.bridge.join(per_stop, "bkey"), ["routekey"], coldest_first, places)
+    return ranked.select(
+        "routekey", "place", "bkey", "buss_stopp_name", "freezing_hours", "min_temperatur"
+    )
+
+
+def route_period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's mean temperature per day, with one column for each period of the day."""
+    inputs = Inputs(spark, data_dir)
+    periods = [name.lower().replace(" ", "_") for name, _ in TIME_PERIODS]
+    sums, means = [], []
+    for index, period in enumerate(periods):
+        value = F.when(F.floor(F.col("timek") / PERIOD_HOURS) == index, F.col("value"))
+        sums += [F.sum(value).alias(f"sum_{index}"), F.count(value).alias(f"count_{index}")]
+        mean = F.expr(f"try_divide(sum(stops * sum_{index}), sum(stops * count_{index}))")
+        means.append(F.round(mean, 9).alias(period))
+    station_days = inputs.temperatures.groupBy("sourceid", F.col("datek").alias("kdate")).agg(*sums)
+    linked = inputs.route_stations.join(station_days, "sourceid")
+    return linked.groupBy("routekey", "kdate").agg(*means)
+
+
+def route_temperature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each route and day, the hour in which its warmest and coldest stop differ most."""
+    inputs = Inputs(spark, data_dir)
+    route_hours = (
+        inputs.temperatures.join(inputs.route_stations, "sourceid")
+        .groupBy("routekey", F.col("datek").alias("kdate"), F.col("timek").alias("ktime"))
+        .agg(
+            F.min(F.struct((-F.col("value")).alias("negated"), "least_bkey")).alias("warmest"),
+            F.min(F.struct("value", "least_bkey")).alias("coldest"),
+        )
+        .select(
+            "routekey",
+            "kdate",
+            "ktime",
+            F.round(-F.col("warmest.negated") - F.col("coldest.value"), 6).alias("spread"),
+            F.col("warmest.least_bkey").alias("warmest_bkey"),
+            F.col("coldest.least_bkey").alias("coldest_bkey"),
+        )
+    )
+    widest = top_per_key(route_hours, ["routekey", "kdate"], [F.desc("spread"), "ktime"], 1)
+    return widest.drop("place")
+
+
+def route_freeze_thaw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a route's stops cross 0 degrees each day, as a measure of ice risk."""
+    inputs = Inputs(spark, data_dir)
+    in_time = Window.partitionBy("sourceid").orderBy("hour")
+    frozen = F.col("value") < 0
+    crossed = (F.lag("hour").over(in_time) == F.col("hour") - 1) & (
+        F.lag(frozen).over(in_time) != frozen
+    )
+    station_days = (
+        inputs.temperatures.withColumn("crossed", crossed)
+        .where("crossed")
+        .groupBy("sourceid", F.col("datek").alias("kdate"))
+        .agg(F.count_if(frozen).alias("freezes"), F.count_if(~frozen).alias("thaws"))
+    )
+    return (
+        lookup(inputs.route_stations, station_days, "sourceid")
+        .groupBy("routekey", "kdate")
+        .agg(
+            F.sum(F.col("stops") * F.col("freezes")).alias("freezes"),
+            F.sum(F.col("stops") * F.col("thaws")).alias("thaws"),
+            F.sum("stops").alias("stops_affected"),
+        )
+    )
+
+
+def route_freezing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken periods in which at least one stop of a route is below freezing."""
+    inputs = Inputs(spark, data_dir)
+    route_hours = (
+        inputs.temperatures.where("value < 0")
+        .join(inputs.route_stations, "sourceid")
+        .groupBy("routekey", "hour")
+        .agg(F.min("value").alias("lowest"), F.sum("stops").alias("stops"))
+    )
+    spells = group_runs(route_hours, ["routekey"], "hour").agg(
+        *hour_keys(F.min("hour"), "start_kdate", "start_ktime"),
+        F.count("*").cast("int").alias("hours"),
+        F.min("lowest").alias("min_temperatur"),
+        F.max("stops").alias("peak_stops"),
+    )
+    return spells.drop("run")

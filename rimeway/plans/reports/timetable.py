@@ -1,0 +1,101 @@
+"""The temperatures that passengers meet on one service day of the timetable."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rimeway.functions.timekeys import service_second
+from rimeway.plans.inputs import Inputs
+from rimeway.transforms.readings import entries_between, hourly_readings, hourly_series
+from rimeway.transforms.stations import only_listed
+
+SERVICE_DAY = date(2025, 1, 11)
+
+# A temperature stands for its own hour and this many after it.
+VALID_HOURS = 2
+
+# Timetable hours have two digits, so a service day reaches into at most five calendar days.
+_SERVICE_SPAN = timedelta(days=5)
+
+
+def _departures(inputs: Inputs) -> DataFrame:
+    calls = inputs.network.feed.stop_times
+    return calls.select("trip_id", "stop_id", service_second("departure_time").alias("second")).dropna()
+
+
+def _with_temperature(departures: DataFrame, inputs: Inputs, service_day: date) -> DataFrame:
+    """Add the latest known `temperatur` at each departure's `stop_id` and `second`, if any.
+
+    This as-of join is an equi-join, because each reading is first offered to the few hours it is
+    valid for. Only the observations around the service day are read.
+    """
+    entries = entries_between(
+        inputs.entries, service_day - timedelta(days=1), service_day + _SERVICE_SPAN
+    )
+    service_hour = F.col("hour") - F.unix_date(F.lit(service_day)) * 24
+    latest = (
+        only_listed(hourly_series(hourly_readings(entries)), inputs.allowlist)
+        .withColumn("service_hour", F.explode(F.sequence(service_hour, service_hour + VALID_HOURS)))
+        .where("service_hour >= 0")
+        .groupBy("sourceid", "service_hour")
+        .agg(F.max_by("value", "hour").alias("temperatur"))
+    )
+    stations = (
+        inputs.network.stop_records()
+        .where("accepted")
+        .groupBy("stop_id")
+        .agg(F.min("bkey").alias("bkey"))
+        .join(inputs.assignments, "bkey")
+        .select("stop_id", "sourceid")
+    )
+    return (
+        departures.join(stations, "stop_id", "left")
+        .withColumn("service_hour", (F.col("second") / 3600).cast("int"))
+        .join(latest, ["sourceid", "service_hour"], "left")
+    )
+
+
+def trip_temperature_exposure(
+    spark: SparkSession, data_dir: str, service_day: date = SERVICE_DAY
+) -> DataFrame:
+    """For each trip, how many of its departures are freezing, and its range of temperatures."""
+    inputs = Inputs(spark, data_dir)
+    calls = _with_temperature(_departures(inputs).distinct(), inputs, service_day)
+    return calls.groupBy("trip_id").agg(
+        F.count("*").alias("calls"),
+        F.count("temperatur").alias("matched_calls"),
+        F.count_if(F.col("temperatur") < 0).alias("freezing_calls"),
+        F.min("temperatur").alias("min_temperatur"),
+        F.max("temperatur").alias("max_temperatur"),
+    )
+
+
+def cold_waits(spark: SparkSession, data_dir: str, service_day: date = SERVICE_DAY) -> DataFrame:
+    """For each stop, the waits between departures that end below freezing.
+
+    Simultaneous departures count once, so even the busiest stop's window has no more rows than a
+    service day has seconds.
+    """
+    inputs = Inputs(spark, data_dir)
+    previous = F.lag("second").over(Window.partitionBy("stop_id").orderBy("second"))
+    waits = (
+        _departures(inputs)
+        .select("stop_id", "second")
+        .distinct()
+        .withColumn("wait", F.col("second") - previous)
+        .where(F.col("wait").isNotNull())
+    )
+    cold_wait = F.when(F.col("temperatur") < 0, F.col("wait").cast("bigint"))
+    return (
+        _with_temperature(waits, inputs, service_day)
+        .groupBy("stop_id")
+        .agg(
+            F.count("*").alias("waits"),
+            F.count(cold_wait).alias("cold_waits"),
+            F.zeroifnull(F.sum(cold_wait)).alias("cold_seconds"),
+            F.max(cold_wait).alias("longest_cold_seconds"),
+        )
+    )

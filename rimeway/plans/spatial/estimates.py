@@ -1,0 +1,64 @@
+"""Hourly temperatures that draw on more than a stop's own station."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rimeway.functions.geo import PLANE
+from rimeway.operators.nearest import nearest_join
+from rimeway.plans.inputs import Inputs
+from rimeway.transforms.readings import daily_arrays
+from rimeway.transforms.stations import TIE_ORDER, assign_stations, only_listed, station_sites
+from rimeway.transforms.surroundings import Surroundings, disagreeing_readings, nearest_reporting
+
+
+def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A temperature for every stop and hour, from the nearest listed station that reported.
+
+    `fallback` marks the hours in which that is not the stop's own station.
+    """
+    inputs = Inputs(spark, data_dir)
+    stops = inputs.stops.select("bkey", *PLANE).dropna()
+    with_own = nearest_join(stops, station_sites(inputs.stations), PLANE, TIE_ORDER)
+    points = with_own.select("bkey", *PLANE, F.col("sourceid").alias("own"))
+    listed = only_listed(inputs.stations, inputs.allowlist, "weatherskey")
+    return nearest_reporting(points, listed, inputs.readings).selectExpr(
+        "bkey",
+        "datek as kdate",
+        "timek as ktime",
+        "sourceid as weatherskey",
+        "distance",
+        "value as temperatur",
+        "sourceid != own as fallback",
+    )
+
+
+def interpolated_stop_temperature(
+    spark: SparkSession, data_dir: str, neighbours: int = 3
+) -> DataFrame:
+    """Each stop's hourly temperature as a weighted mean of its nearest allow-listed stations.
+
+    Weights are inverse squared distances; a station at the stop itself outweighs all others.
+    """
+    inputs = Inputs(spark, data_dir)
+    listed = only_listed(inputs.stations, inputs.allowlist, "weatherskey")
+    around = assign_stations(inputs.stops, listed, neighbours=neighbours)
+    near = Surroundings(around, "bkey", daily_arrays(inputs.readings), neighbours)
+    estimate = F.coalesce(
+        near.weighted_mean(lambda distance: (distance == 0).cast("int")),
+        near.weighted_mean(lambda distance: F.try_divide(F.lit(1), distance)),
+    )
+    return near.hours.select(
+        "bkey",
+        F.col("datek").alias("kdate"),
+        F.col("timek").alias("ktime"),
+        "stations",
+        F.round(estimate, 9).alias("temperatur"),
+    )
+
+
+def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings that disagree with the median of the surrounding stations."""
+    inputs = Inputs(spark, data_dir)
+    return disagreeing_readings(inputs.readings, inputs.stations)

@@ -1,0 +1,110 @@
+"""Which stations and stops are near each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rimeway.functions.geo import PLANE, SPACE, ground_km, is_on_globe, unit_vector
+from rimeway.operators.clusters import chain_clusters
+from rimeway.operators.nearest import nearest_join
+from rimeway.operators.radius import radius_join
+from rimeway.operators.skew import lookup
+from rimeway.plans.inputs import Inputs
+from rimeway.scratch import materialize
+from rimeway.transforms.stations import (
+    TIE_ORDER,
+    assign_stations,
+    catalog_stations,
+    flag_listed,
+    only_listed,
+    station_sites,
+)
+
+STATION_PLACE = ("station_latitude", "station_longitude")
+
+
+def county_nearest_station(
+    spark: SparkSession, data_dir: str, county: str = "Vurnemark"
+) -> DataFrame:
+    """Every stop's nearest station among those that the catalogue lists under one county."""
+    inputs = Inputs(spark, data_dir)
+    stations = catalog_stations(inputs.raw("station_catalog"), county).accepted
+    sites = station_sites(stations, F.col("name").alias("station_name"))
+    matched = nearest_join(inputs.stops.select("bkey", *PLANE), sites, PLANE, TIE_ORDER)
+    return matched.select("bkey", "sourceid", "station_name", "distance")
+
+
+def approx_nearest_station(spark: SparkSession, data_dir: str, slack: float = 0.099) -> DataFrame:
+    """A station at most `slack` farther than each stop's nearest, which takes less searching."""
+    inputs = Inputs(spark, data_dir)
+    return assign_stations(inputs.stops, inputs.stations, slack=slack).drop("place")
+
+
+def _stations_on_globe(stations: DataFrame) -> DataFrame:
+    sites = station_sites(stations).where(is_on_globe())
+    return sites.withColumnsRenamed(dict(zip(PLANE, STATION_PLACE)))
+
+
+def ground_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop's nearest station on the ground, and whether the planar rule picks another."""
+    inputs = Inputs(spark, data_dir)
+    stops = inputs.stops.where(is_on_globe()).select("bkey", *PLANE)
+    planar = nearest_join(stops, station_sites(inputs.stations), PLANE, TIE_ORDER)
+    matched = nearest_join(
+        planar.select("bkey", *PLANE, F.col("sourceid").alias("planar")).withColumns(unit_vector()),
+        _stations_on_globe(inputs.stations).withColumns(unit_vector(STATION_PLACE)),
+        SPACE,
+        TIE_ORDER,
+    )
+    return matched.select(
+        "bkey",
+        "sourceid",
+        ground_km(PLANE, STATION_PLACE).alias("distance_km"),
+        F.expr("sourceid is distinct from planar").alias("differs"),
+    )
+
+
+def stations_within_radius(spark: SparkSession, data_dir: str, km: float = 3.0) -> DataFrame:
+    """All allow-listed stations within `km` of each stop, as possible stand-ins for its own."""
+    inputs = Inputs(spark, data_dir)
+    stations = only_listed(_stations_on_globe(inputs.stations), inputs.allowlist)
+    pairs = radius_join(inputs.stops.where(is_on_globe()), PLANE, stations, STATION_PLACE, km)
+    return pairs.select("bkey", "sourceid", "distance_km")
+
+
+def stop_clusters(spark: SparkSession, data_dir: str, km: float = 0.15) -> DataFrame:
+    """Stop areas: stops joined by chains of short walks, named after their least key."""
+    stops = Inputs(spark, data_dir).stops.where(is_on_globe()).select("bkey", *PLANE)
+    clustered = chain_clusters(materialize(stops), km)
+    areas = clustered.groupBy("cluster").agg(
+        F.min("bkey").alias("cluster_bkey"), F.count("*").alias("cluster_stops")
+    )
+    return lookup(clustered, areas, "cluster").select("bkey", "cluster_bkey", "cluster_stops")
+
+
+def station_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stops and routes depend on each station, to decide which should be allow-listed."""
+    inputs = Inputs(spark, data_dir)
+    assigned = inputs.assignments.groupBy("sourceid").agg(
+        F.count("*").alias("stops"), F.max("distance").alias("max_distance")
+    )
+    links = materialize(inputs.route_stations.drop("least_bkey").dropna())
+    spans = links.groupBy("routekey").agg(F.count("*").alias("stations"))
+    served = (
+        lookup(links, spans, "routekey")
+        .groupBy("sourceid")
+        .agg(
+            F.sum("stops").alias("served_stops"),
+            F.count("*").alias("routes"),
+            F.count_if(F.col("stations") == 1).alias("sole_routes"),
+        )
+    )
+    counts = ["stops", "served_stops", "routes", "sole_routes"]
+    return (
+        flag_listed(station_sites(inputs.stations), inputs.allowlist)
+        .join(assigned, "sourceid", "left")
+        .join(served, "sourceid", "left")
+        .fillna(0, counts)
+        .select(F.col("sourceid").alias("weatherskey"), "listed", *counts, "max_distance")
+    )

@@ -1,0 +1,187 @@
+"""Hourly temperatures drawn from several stations around a place."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rimeway.functions.geo import PLANE, is_on_globe
+from rimeway.functions.timekeys import HOURS, by_hour, hour_bit, hours_in
+from rimeway.operators.nearest import nearest_join
+from rimeway.operators.radius import radius_join
+from rimeway.parallel import concurrently
+from rimeway.scratch import materialize
+from rimeway.transforms.stations import TIE_ORDER, station_sites
+
+
+class Surroundings:
+    """For each place and hour, the values of its few nearest stations side by side.
+
+    `around` has one row per place (column `key`) and station, with `sourceid` and `distance`, at
+    most `neighbours` per place. `station_days` is from `daily_arrays`. Whole days are joined and
+    grouped; they become hours only afterwards.
+    """
+
+    def __init__(self, around: DataFrame, key: str, station_days: DataFrame, neighbours: int):
+        self._slots = [(F.col(f"value_{i}"), F.col(f"distance_{i}")) for i in range(neighbours)]
+        self.hours = (
+            around.join(station_days, "sourceid")
+            .groupBy(key, "datek")
+            .agg(F.collect_list(F.struct("distance", "temps")).alias("near"))
+            .withColumn("timek", F.explode(F.lit(list(HOURS))))
+            .selectExpr(
+                key,
+                "datek",
+                "timek",
+                *[f"get(near, {i}).temps[timek] as value_{i}" for i in range(neighbours)],
+                *[f"get(near, {i}).distance as distance_{i}" for i in range(neighbours)],
+            )
+            .withColumn("stations", sum(value.isNotNull().cast("int") for value, _ in self._slots))
+            .where("stations > 0")
+        )
+
+    def weighted_mean(self, weight: Callable[[Column], Column]) -> Column:
+        """The mean of the reporting stations, by a weight of their distance; null without weight."""
+        weights = [F.when(value.isNotNull(), weight(distance)) for value, distance in self._slots]
+        total = sum(F.zeroifnull(w * value) for w, (value, _) in zip(weights, self._slots))
+        return F.try_divide(total, sum(F.zeroifnull(w) for w in weights))
+
+
+def nearest_reporting(
+    points: DataFrame, stations: DataFrame, readings: DataFrame, shortlist: int = 6
+) -> DataFrame:
+    """For each point and each hour in which any station has a value, the nearest such station.
+
+    `points` has `bkey`, coordinates and any further columns, which are kept. The result adds
+    `datek`, `timek`, `sourceid`, `distance` and `value`.
+
+    Nearly every hour is settled among a point's `shortlist` nearest stations, a day at a time on bit
+    masks. Only the hours in which all of them were silent get a search of their own.
+    """
+    valued = readings.where(F.col("value").isNotNull())
+    station_days = materialize(
+        valued.groupBy("sourceid", "datek")
+        .agg(F.bit_or(hour_bit()).alias("reported"), by_hour().alias("temps"))
+        .join(station_sites(stations), "sourceid")
+    )
+    calendar, shortlisted = concurrently(
+        points.sparkSession,
+        lambda: station_days.groupBy("datek").agg(F.bit_or("reported")).collect(),
+        lambda: nearest_join(
+            points,
+            station_days.select(*PLANE, *TIE_ORDER).distinct(),
+            PLANE,
+            TIE_ORDER,
+            neighbours=shortlist,
+        ),
+    )
+    days, masks = (F.lit([row[i] for row in calendar]).cast("array<int>") for i in range(2))
+    point_day = Window.partitionBy("bkey", "datek").orderBy("place")
+    nearer = point_day.rowsBetween(Window.unboundedPreceding, -1)
+    shares = materialize(
+        shortlisted.where(F.col("sourceid").isNotNull())
+        .repartition("bkey")
+        .select("*", F.inline(F.arrays_zip(days, masks)).alias("datek", "due"))
+        .join(station_days.select("sourceid", "datek", "reported"), ["sourceid", "datek"], "left")
+        .fillna({"reported": 0})
+        .withColumns(
+            {
+                "taken": F.zeroifnull(F.bit_or("reported").over(nearer)),
+                "is_last": F.lead("place").over(point_day).isNull(),
+            }
+        )
+        .selectExpr(
+            *points.columns,
+            "datek",
+            "sourceid",
+            "distance",
+            "reported & ~taken as won",
+            "if(is_last, due & ~(taken | reported), 0) as unsettled",
+        )
+        .where("won != 0 or unsettled != 0")
+    )
+    hourly_values = F.posexplode("temps").alias("timek", "value")
+    settled = (
+        shares.join(station_days.select("sourceid", "datek", "temps"), ["sourceid", "datek"])
+        .select("*", hourly_values)
+        .where(F.getbit("won", "timek") == 1)
+    )
+    result = [*points.columns, "datek", "timek", "sourceid", "distance", "value"]
+
+    moment = F.col("datek").cast("bigint") * 100 + F.col("timek")
+    unsettled = (
+        shares.where("unsettled != 0")
+        .select(*points.columns, "datek", F.explode(hours_in("unsettled")).alias("timek"))
+        .withColumn("moment", moment)
+    )
+    candidates = (
+        station_days.select("*", hourly_values)
+        .where(F.col("value").isNotNull())
+        .select(moment.alias("moment"), *PLANE, *TIE_ORDER, "value")
+        .join(unsettled.select("moment").distinct(), "moment", "left_semi")
+    )
+    searched = nearest_join(unsettled, candidates, PLANE, TIE_ORDER, by="moment")
+    return settled.select(result).unionByName(searched.select(result))
+
+
+def disagreeing_readings(
+    readings: DataFrame,
+    stations: DataFrame,
+    km: float = 5.0,
+    degrees: float = 5.0,
+    min_neighbours: int = 3,
+) -> DataFrame:
+    """Readings more than `degrees` from the median of the other stations within `km`.
+
+    Stations at one spot are merged into a histogram, so they never pair up with each other. A
+    median can only be far from a reading if at least half of the neighbours are. That is a running
+    sum, and the exact median is taken just for the few readings that lose this vote.
+    """
+    there = ("spot_latitude", "spot_longitude")
+    placed = stations.where(is_on_globe()).select(F.col("weatherskey").alias("sourceid"), *PLANE)
+    spots = placed.select(*PLANE).distinct().toDF(*there)
+    valued, nearby = concurrently(
+        readings.sparkSession,
+        lambda: materialize(
+            readings.where(F.col("value").isNotNull())
+            .select("sourceid", "datek", "timek", "value")
+            .join(placed.toDF("sourceid", *there), "sourceid")
+        ),
+        lambda: materialize(radius_join(placed, PLANE, spots, there, km).drop("distance_km")),
+    )
+    histograms = valued.groupBy(*there, "datek", "timek", F.col("value").alias("other")).agg(
+        F.count("*").alias("stations")
+    )
+
+    is_far = F.abs(F.col("temps")[F.col("timek")] - F.col("other")) > degrees
+    balance = ", ".join(f"sum(if(timek = {hour}, vote, null))" for hour in HOURS)
+    suspects = (
+        valued.groupBy("sourceid", "datek")
+        .agg(by_hour().alias("temps"))
+        .join(nearby, "sourceid")
+        .join(histograms, [*there, "datek"])
+        .withColumn("vote", F.col("stations") * (2 * is_far.cast("int") - 1))
+        .groupBy("sourceid", "datek")
+        .agg(F.expr(f"array({balance})").alias("balances"))
+        .select("sourceid", "datek", F.posexplode("balances").alias("timek", "balance"))
+        # The station has voted for itself.
+        .where("balance + 1 >= 0")
+    )
+
+    is_own = (F.struct(*PLANE, "value") == F.struct(*there, "other")).cast("int")
+    return (
+        valued.drop(*there)
+        .join(suspects, ["sourceid", "datek", "timek"], "left_semi")
+        .join(nearby, "sourceid")
+        .join(histograms, [*there, "datek", "timek"])
+        .withColumn("stations", F.col("stations") - is_own)
+        .groupBy("sourceid", "datek", "timek", "value")
+        .agg(
+            F.sum("stations").cast("int").alias("neighbours"),
+            F.percentile("other", 0.5, F.col("stations")).alias("neighbour_median"),
+        )
+        .where(F.col("neighbours") >= min_neighbours)
+        .where(F.round(F.abs(F.col("value") - F.col("neighbour_median")), 6) > degrees)
+    )

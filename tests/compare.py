@@ -1,0 +1,50 @@
+"""Holding a query's result against its SQL specification."""
+
+from __future__ import annotations
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from rimeway.plans.specifications import specification
+from rimeway.sources.raw import RAW_SCHEMAS
+
+
+def specified_rows(name: str, data_dir) -> pa.Table:
+    """The result of a specification over the raw tables in `data_dir`."""
+    with duckdb.connect() as database:
+        for table in RAW_SCHEMAS:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return database.sql(specification(name)).to_arrow_table()
+
+
+def _ordered(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows, in any row order. Doubles may differ in the 9th decimal."""
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _ordered(actual), _ordered(expected)
+    for field in actual.schema:
+        ours, theirs = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert ours.is_null().equals(theirs.is_null()), field.name
+            np.testing.assert_allclose(ours, theirs, rtol=1e-12, atol=2e-9, err_msg=field.name)
+        elif not ours.equals(theirs):
+            at = next(i for i, pair in enumerate(zip(ours, theirs)) if pair[0] != pair[1])
+            found, wanted = (table.slice(at, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"found {found}, expected {wanted}")
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in a fixed order in which nulls come first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return in_order(tuple(row) for row in rows)
+
+
+def in_order(rows) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
