@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimeway.models.linear import clipped, daily_waves, feature_vector, predict
+from rimeway.models.linear import clipped, daily_waves, feature_vector, linear_score
 
 LEAD_HOURS = 3
 
@@ -42,11 +42,11 @@ def forecast_examples(series: DataFrame) -> DataFrame:
 
 def forecast(model: LinearRegressionModel | None, examples: DataFrame) -> DataFrame:
     """The `actual`, `baseline` and `predicted` temperature of each example."""
-    return predict(model, examples).select(
+    return examples.select(
         "sourceid",
         "datek",
         "timek",
         F.col("value").alias("actual"),
         "baseline",
-        (F.col("baseline") + F.col("prediction")).alias("predicted"),
+        (F.col("baseline") + linear_score(model)).alias("predicted"),
     )

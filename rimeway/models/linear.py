@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,16 @@ def fit_ridge(examples: DataFrame) -> LinearRegressionModel | None:
     return LinearRegression(solver="normal", regParam=0.001).fit(vectorized(examples))
 
 
-def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
-    """Add `prediction`, which is 0 when nothing could be learned."""
-    return model.transform(vectorized(rows)) if model else rows.withColumn("prediction", F.lit(0.0))
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel | None) -> Column:
+    """A model's weighted sum of the `features`, or 0 when nothing could be learned.
+
+    As a plain expression it is compiled into the scan, where `transform` would call a UDF per row.
+    """
+    if model is None:
+        return F.lit(0.0)
+    weights = model.coefficients.toArray().tolist()
+    return sum(F.col("features")[i] * weight for i, weight in enumerate(weights)) + model.intercept
+
+
+def logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

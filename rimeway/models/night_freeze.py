@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.timekeys import key_date
-from rimeway.models.linear import clipped, feature_vector, fit_ridge, predict
+from rimeway.models.linear import clipped, feature_vector, fit_ridge, linear_score, logistic
 
 DECISION_HOUR = 17
 LAST_NIGHT_HOUR = 7
@@ -51,14 +51,13 @@ def night_examples(series: DataFrame) -> DataFrame:
     )
 
 
-def frost_probabilities(training: DataFrame, nights: DataFrame) -> DataFrame:
-    """Learn from `training` and add the `probability` of frost to `nights`.
+def freeze_probabilities(training: DataFrame, nights: DataFrame) -> DataFrame:
+    """Learn from `training` and add the `probability` of freezing to `nights`.
 
     The model predicts the low itself, which also works after weeks with only one outcome. Its
     typical error turns the predicted margin to 0 degrees into a probability.
     """
     model = fit_ridge(training)
     spread = max(model.summary.rootMeanSquaredError, 0.1) if model else 1.0
-    low = F.col("evening") + F.col("prediction")
-    probability = 1 / (1 + F.exp(low * (_PROBIT_SLOPE / spread)))
-    return predict(model, nights).withColumn("probability", probability)
+    low = F.col("evening") + linear_score(model)
+    return nights.withColumn("probability", logistic(-low * (_PROBIT_SLOPE / spread)))

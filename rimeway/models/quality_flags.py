@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.numbers import is_finite
 from rimeway.functions.timekeys import hour_number
-from rimeway.models.linear import clipped, feature_vector, vectorized
+from rimeway.models.linear import clipped, feature_vector, linear_score, logistic, vectorized
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import (
     AIR_TEMPERATURE,
@@ -78,8 +77,6 @@ def flag_examples(entries: DataFrame) -> DataFrame:
 def suspicion(training: DataFrame, examples: DataFrame) -> DataFrame:
     """Learn from the coded rows of `training` and add the `probability` of being suspect."""
     coded = training.select("features", F.col("suspect").cast("double").alias("label")).dropna()
-    if coded.isEmpty():
-        return examples.withColumn("probability", F.lit(0.5))
-    model = LogisticRegression(maxIter=15, regParam=0.001).fit(vectorized(coded))
-    scored = model.transform(vectorized(examples))
-    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    learner = LogisticRegression(maxIter=15, regParam=0.001)
+    model = None if coded.isEmpty() else learner.fit(vectorized(coded))
+    return examples.withColumn("probability", logistic(linear_score(model)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.geo import PLANE, SPACE, chord, is_on_globe, unit_vector
-from rimeway.models.linear import clipped, daily_waves, feature_vector, fit_ridge, predict
+from rimeway.models.linear import clipped, daily_waves, feature_vector, fit_ridge, linear_score
 from rimeway.operators.nearest import nearest_join
 from rimeway.operators.skew import top_per_key
 from rimeway.scratch import materialize
@@ -46,9 +46,8 @@ class TemperatureSurface:
     def estimate(self, places: DataFrame, key: str) -> DataFrame:
         """`key`, `datek`, `timek`, `stations` and `value` for every hour with a station to go by."""
         around = self._around(places.where(is_on_globe()).select(key, *PLANE), NEIGHBOURS)
-        value = (F.col("base") + F.col("prediction")).alias("value")
-        estimates = predict(self.model, self._features(around, key))
-        return estimates.select(key, "datek", "timek", "stations", value)
+        value = (F.col("base") + linear_score(self.model)).alias("value")
+        return self._features(around, key).select(key, "datek", "timek", "stations", value)
 
     def _around(self, places: DataFrame, neighbours: int) -> DataFrame:
         points, sites = places.withColumns(unit_vector()), self._sites.drop(*PLANE)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.parallel import ship_with_tasks
-from rimeway.scratch import materialize, materialize_measured
+from rimeway.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -32,17 +32,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
             yield _local_roots(chunk["a"].to_numpy(), chunk["b"].to_numpy())
 
     elected = F.min_by("root", "priority").over(Window.partitionBy("node"))
-    outvoted = F.col("root") != F.col("component")
     passes = []
     while True:
         roots = edges.distinct().mapInArrow(contract, "node bigint, root bigint, priority bigint")
-        roots, measured = materialize_measured(
-            roots.withColumn("component", elected).drop("priority"), links=F.count_if(outvoted)
-        )
+        roots = materialize(roots.select("node", "root", elected.alias("component")))
         passes.append(roots.select("node", "component").distinct())
-        if not measured["links"]:
+        edges = roots.where("root != component").selectExpr("root as a", "component as b")
+        if edges.isEmpty():
             break
-        edges = roots.where(outvoted).selectExpr("root as a", "component as b")
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -28,11 +28,6 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" or ".join(f"`{column}` is null" for column in columns))
 
 
-def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The rows with a null in a required column."""
-    return rows.where(any_null(required))
-
-
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """The keys that several rows have, with `row_count`. A key with a null in it is exempt."""
     counted = rows.where(~any_null(key)).groupBy(*key)

@@ -22,7 +22,7 @@ from rimeway.functions.numbers import is_finite
 from rimeway.operators.boxtree import BoxTree, places
 from rimeway.operators.skew import lane, top_per_key
 from rimeway.parallel import broadcast_to_tasks, ship_with_tasks
-from rimeway.scratch import materialize, materialize_counted
+from rimeway.scratch import materialize
 from rimeway.session import shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -211,7 +211,8 @@ def _join_blocks(points: DataFrame, sites: DataFrame, search: _Search, sizes: Si
 
 def _cut_into_blocks(sites: DataFrame, search: _Search, sizes: Sizes) -> DataFrame:
     """Sort-tile packing: slabs of equal row count along the first axis, cut along the second."""
-    sites, count = materialize_counted(sites)
+    sites = materialize(sites)
+    count = sites.count()
     per_block = max(sizes.sites_per_block, math.ceil(count / sizes.blocks))
     wanted = max(math.ceil(count / per_block), 1)
     slabs = max(math.isqrt(wanted), min(wanted, shuffle_partitions(sites.sparkSession)))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.operators.skew import lane
+from rimeway.session import shuffle_partitions
 
 MAX_BROADCAST_BUCKETS = 1_000_000
+MIN_NUMBERS_PER_PARTITION = 100_000
 
 
 def reserve_numbers(
@@ -23,15 +26,18 @@ def reserve_numbers(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Give each row a range of `size` numbers of its own; the ranges cover 0 to total - 1.
 
-    The range starts at the new column `offset`. Rows of a lower tier get lower numbers. `tiers` are
-    non-null columns with few distinct values, such as a day; `key` identifies a row in its tier.
+    The range starts at the new column `offset`, and rows of size 0 are dropped. Rows of a lower
+    tier get lower numbers. `tiers` are non-null columns with few distinct values, such as a day;
+    `key` identifies a row in its tier.
 
     Every tier is spread over `lanes` buckets. Only the bucket sizes are gathered and summed; the
     buckets then number their rows independently. Numbers depend on the data alone, so a retried
-    task hands out the same ones.
+    task hands out the same ones. Each output partition holds a stretch of consecutive numbers, and
+    so only one or two tiers.
 
     Also returns the totals of `size` and of each of the `measures`, by name.
     """
+    spark = rows.sparkSession
     bucket = [*tiers, "_lane"]
     sized = rows.withColumns({"_lane": lane(lanes, *key), "_size": size.cast("bigint")})
     sums = {"size": F.col("_size"), **measures}
@@ -41,18 +47,24 @@ def reserve_numbers(
         .toArrow()
         .sort_by([(column, "ascending") for column in bucket])
     )
-    totals = {name: pc.sum(buckets[name], min_count=0).as_py() for name in sums}
+    totals = {name: int(buckets[name].to_numpy().sum()) for name in sums}
 
-    before = pc.subtract(pc.cumulative_sum(buckets["size"]), buckets["size"])
-    starts = rows.sparkSession.createDataFrame(
-        buckets.select(bucket).append_column("_start", before)
+    sizes, total = buckets["size"].to_numpy(), max(totals["size"], 1)
+    first = sizes.cumsum() - sizes
+    partitions = min(math.ceil(total / MIN_NUMBERS_PER_PARTITION), shuffle_partitions(spark))
+    partition = pa.array(first // math.ceil(total / partitions), pa.int32())
+    starts = spark.createDataFrame(
+        pa.table([*buckets.select(bucket), first, partition], [*bucket, "_start", "_partition"])
     )
     if buckets.num_rows <= MAX_BROADCAST_BUCKETS:
         starts = F.broadcast(starts)
-    so_far = Window.partitionBy(*bucket).orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
+
+    in_bucket = Window.partitionBy("_partition", *bucket).orderBy(*key)
+    so_far = F.sum("_size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     numbered = (
         sized.where("_size > 0")
         .join(starts, bucket)
-        .withColumn("offset", F.col("_start") + F.sum("_size").over(so_far) - F.col("_size"))
+        .repartitionById(partitions, "_partition")
+        .withColumn("offset", F.col("_start") + so_far - F.col("_size"))
     )
-    return numbered.drop("_lane", "_size", "_start"), totals
+    return numbered.drop("_lane", "_size", "_start", "_partition"), totals

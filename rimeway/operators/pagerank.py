@@ -5,40 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimeway.operators.integrity import union_all
 from rimeway.operators.skew import lookup
-from rimeway.scratch import materialize, materialize_measured
+from rimeway.scratch import materialize
+
+_STEPS_PER_WRITE = 5
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """`node` and `score` after a fixed number of iterations from equal scores.
 
     `edges` has `source` and `target`; a repeated edge weighs as often as it occurs. A node without
-    outgoing edges shares its score among all nodes. That share is whatever did not arrive over an
-    edge, and is measured while an iteration is written, so each iteration is a single job.
+    outgoing edges shares its score among all nodes.
+
+    Each iteration moves scores along the edges and then gives every node the same top-up, which
+    brings their sum back to 1. Waiting for that sum would cost an action per iteration. But moving is
+    linear, so the final score is the sum, over all top-ups, of where one unit per node has got to in
+    the steps since. Spark follows that one unit; the top-ups are worked out from its totals.
     """
-    weighted = materialize(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    totals = weighted.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(weighted, totals, "source").selectExpr(
-        "source", "target", "weight / total as share"
-    )
-    # An empty link from each node to itself keeps the nodes that nothing leads to.
+    links = _links(edges, damping)
+    latest = links.where("share = 0").select(F.col("source").alias("node"), F.lit(1.0).alias("mass"))
+    walk = [latest.withColumn("steps", F.lit(0))]
+    for done in range(0, iterations, _STEPS_PER_WRITE):
+        steps = min(_STEPS_PER_WRITE, iterations - done)
+        stretch = materialize(_advance(latest, links, steps))
+        latest = stretch.select("node", F.col("masses")[steps - 1].alias("mass"))
+        unrolled = stretch.select("node", F.posexplode("masses").alias("steps", "mass"))
+        walk.append(unrolled.withColumn("steps", F.col("steps") + done + 1))
+    masses = union_all(walk)
+
+    totals = dict(masses.groupBy("steps").sum("mass").collect())
+    top_ups: list[float] = []
+    for _ in totals:
+        moved = sum(top_up * totals[steps] for steps, top_up in enumerate(top_ups, 1))
+        top_ups.insert(0, (1 - moved) / totals[0])
+    top_up = F.get(F.lit(top_ups).cast("array<double>"), "steps")
+    return masses.groupBy("node").agg(F.sum(top_up * F.col("mass")).alias("score"))
+
+
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """The damped `share` that each distinct edge passes on, and an empty link per node to itself."""
+    weighted = materialize(edges.groupBy("source", "target").count())
+    totals = weighted.groupBy("source").agg(F.sum("count").alias("total"))
+    share = (damping * F.col("count") / F.col("total")).alias("share")
     nodes = weighted.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    links, measured = materialize_measured(
-        shares.unionByName(nodes.selectExpr("source", "source as target", "0d as share")),
-        nodes=F.count_if(F.col("share") == 0),
+    return materialize(
+        lookup(weighted, totals, "source")
+        .select("source", "target", share)
+        .unionByName(nodes.selectExpr("source", "source as target", "0d as share"))
     )
-    node_count = max(measured["nodes"], 1)
-
-    scores = links.where("share = 0").select("source", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        received, measured = materialize_measured(
-            links.join(scores, "source")
-            .groupBy("target")
-            .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("received")),
-            total=F.sum("received"),
-        )
-        for_everyone = (1 - (measured["total"] or 0)) / node_count
-        scores = received.select(
-            F.col("target").alias("source"), (F.col("received") + for_everyone).alias("score")
-        )
-    return scores.withColumnRenamed("source", "node")
+
+
+def _advance(start: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """Each node's `masses` after each of the next steps; its empty link carries the earlier ones."""
+    state, earlier = start.withColumnRenamed("node", "source"), []
+    for step in range(steps):
+        kept = [F.expr(f"sum(if(share = 0, {name}, 0)) as {name}") for name in earlier]
+        moved = F.expr(f"sum(share * {earlier[-1] if earlier else 'mass'}) as mass_{step}")
+        state = links.join(state, "source").groupBy(F.col("target").alias("source")).agg(*kept, moved)
+        earlier.append(f"mass_{step}")
+    return state.select(F.col("source").alias("node"), F.array(*earlier).alias("masses"))

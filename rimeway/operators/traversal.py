@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimeway.operators.integrity import union_all
 from rimeway.operators.skew import lookup
-from rimeway.scratch import materialize, materialize_counted
+from rimeway.scratch import materialize
 
 _LAYERS_PER_UNION = 50
 
@@ -30,8 +30,8 @@ def steps_from(memberships: DataFrame, group: str, member: str, start: DataFrame
         if recent:
             touched = touched.join(union_all(recent), group, "left_anti")
         entered = lookup(memberships, touched, group, "left_semi")
-        frontier, size = materialize_counted(entered.withColumn("steps", F.lit(steps)))
-        if not size:
+        frontier = materialize(entered.withColumn("steps", F.lit(steps)))
+        if frontier.isEmpty():
             break
         recent = [*recent[-1:], frontier.select(group)]
         found.append(frontier.drop(group))

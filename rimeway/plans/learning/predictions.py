@@ -12,7 +12,7 @@ from rimeway.functions.timekeys import key_of
 from rimeway.models.climate import assign_zones, daily_profiles
 from rimeway.models.forecast import forecast, forecast_examples
 from rimeway.models.linear import fit_ridge
-from rimeway.models.night_frost import frost_probabilities, night_examples
+from rimeway.models.night_freeze import freeze_probabilities, night_examples
 from rimeway.models.quality_flags import flag_examples, suspicion
 from rimeway.models.surface import TemperatureSurface
 from rimeway.plans.inputs import Inputs
@@ -46,9 +46,9 @@ def temperature_forecast(
 def night_freeze_classifier(
     spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM
 ) -> DataFrame:
-    """For each station and night, the probability of frost as seen the evening before."""
+    """For each station and night, the probability of freezing as seen the evening before."""
     training, unseen = _split(night_examples(Inputs(spark, data_dir).series), scored_from)
-    return frost_probabilities(training, unseen).select("sourceid", "datek", "froze", "probability")
+    return freeze_probabilities(training, unseen).select("sourceid", "datek", "froze", "probability")
 
 
 def quality_flag_classifier(

@@ -10,6 +10,7 @@ from rimeway.operators.clusters import chain_clusters
 from rimeway.operators.nearest import nearest_join
 from rimeway.operators.radius import radius_join
 from rimeway.operators.skew import lookup
+from rimeway.parallel import concurrently
 from rimeway.plans.inputs import Inputs
 from rimeway.scratch import materialize
 from rimeway.transforms.stations import (
@@ -86,19 +87,25 @@ def stop_clusters(spark: SparkSession, data_dir: str, km: float = 0.15) -> DataF
 def station_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stops and routes depend on each station, to decide which should be allow-listed."""
     inputs = Inputs(spark, data_dir)
-    assigned = inputs.assignments.groupBy("sourceid").agg(
-        F.count("*").alias("stops"), F.max("distance").alias("max_distance")
+    bridge, assignments = concurrently(
+        spark, lambda: materialize(inputs.bridge), lambda: materialize(inputs.assignments)
     )
-    links = materialize(inputs.route_stations.drop("least_bkey").dropna())
+    on_a_route = bridge.select("bkey", F.lit(True).alias("served")).distinct()
+    assigned = (
+        assignments.join(on_a_route, "bkey", "left")
+        .groupBy("sourceid")
+        .agg(
+            F.count("*").alias("stops"),
+            F.count("served").alias("served_stops"),
+            F.max("distance").alias("max_distance"),
+        )
+    )
+    links = bridge.join(assignments.dropna(), "bkey").select("routekey", "sourceid").distinct()
     spans = links.groupBy("routekey").agg(F.count("*").alias("stations"))
     served = (
         lookup(links, spans, "routekey")
         .groupBy("sourceid")
-        .agg(
-            F.sum("stops").alias("served_stops"),
-            F.count("*").alias("routes"),
-            F.count_if(F.col("stations") == 1).alias("sole_routes"),
-        )
+        .agg(F.count("*").alias("routes"), F.count_if(F.col("stations") == 1).alias("sole_routes"))
     )
     counts = ["stops", "served_stops", "routes", "sole_routes"]
     return (

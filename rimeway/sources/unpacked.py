@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rimeway.folders import Folder
 from rimeway.functions.numbers import parse_decimal
 from rimeway.parallel import ship_with_tasks
-from rimeway.scratch import materialize_measured
+from rimeway.scratch import materialize
 from rimeway.sources.archives import MEMBERS, NUMERIC_COLUMNS, csv_records, is_usable
 from rimeway.sources.taskfiles import TaskFolder
 
@@ -94,11 +94,10 @@ class UnpackedFeeds:
 
         listing = self._reader("*.txt").format("binaryFile").load(root)
         files = listing.select(F.substring_index("path", "/", -2).alias("file"))
-        self._headers, measured = materialize_measured(
-            files.mapInArrow(read_headers, "file string, header array<string>"),
-            width=F.max(F.size("header")),
-        )
-        self._fields = [f"_c{position}" for position in range(measured["width"] or 1)]
+        headers = files.mapInArrow(read_headers, "file string, header array<string>")
+        self._headers = materialize(headers)
+        (widest,) = self._headers.agg(F.max(F.size("header"))).first()
+        self._fields = [f"_c{position}" for position in range(widest or 1)]
 
     def _reader(self, pattern: str):
         return self.spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)

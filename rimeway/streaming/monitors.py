@@ -10,12 +10,12 @@ from rimeway.functions.timekeys import date_key, hour_bit, hour_keys, hour_numbe
 from rimeway.operators.integrity import union_all
 from rimeway.operators.runs import group_runs
 from rimeway.parallel import concurrently
-from rimeway.scratch import materialize_measured
+from rimeway.scratch import materialize
 from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import good_observations, hourly_series, usable_entries
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.incremental import HOURLY_READING, merge_by_day, merge_readings
-from rimeway.warehouse.store import Change, Warehouse
+from rimeway.warehouse.store import Change, Warehouse, days_in
 from rimeway.warehouse.tables import Table
 
 COUNTED_ENTRY = Table("counted_entry", "datek int, payload_id bigint, entry_pos int", day="datek")
@@ -74,9 +74,10 @@ def track_extremes(
 
     def step(change: Change, batch: DataFrame) -> None:
         valued = good_observations(batch).where(F.col("value").isNotNull()).drop("unit")
-        arrivals, seen = materialize_measured(valued.distinct(), days=F.collect_set("datek"))
-        entry = COUNTED_ENTRY.schema.names
-        fresh = arrivals.join(change.read(COUNTED_ENTRY, seen["days"]), entry, "left_anti")
+        arrivals = materialize(valued.distinct())
+        counted = change.read(COUNTED_ENTRY, days_in(arrivals, "datek"))
+        entry = counted.columns
+        fresh = arrivals.join(counted, entry, "left_anti")
         hour = hour_number()
         starts = F.sequence(hour - hour % slide_hours, hour - window_hours + 1, F.lit(-slide_hours))
         windows = fresh.withColumn("start", F.explode(starts)).select(
@@ -124,7 +125,7 @@ def reporting_periods(activity: DataFrame, max_silence_hours: int = 3) -> DataFr
 def freeze_alerts(series: DataFrame, thawed_at: float = 1.0) -> DataFrame:
     """An alert from each first value below 0 until the next value of `thawed_at` or more.
 
-    Every thawed reading closes a stretch of the series, and a stretch with frost is one alert.
+    Every thawed reading closes a stretch of the series, and a stretch that freezes is one alert.
     """
     frozen, thawed = F.col("value") < 0, F.col("value") >= thawed_at
     earlier = Window.partitionBy("sourceid").orderBy("hour")
@@ -161,13 +162,13 @@ def maintain_freeze_alerts(
             .where(cleared.isNull() | (cleared >= F.col("since")))
             .select("sourceid", raised.alias("since"))
         )
-        restarts, earliest = materialize_measured(
-            news.unionByName(reopened).groupBy("sourceid").agg(F.min("since").alias("since")),
-            day=hour_keys(F.min("since"))[0],
+        restarts = materialize(
+            news.unionByName(reopened).groupBy("sourceid").agg(F.min("since").alias("since"))
         )
-        if earliest["day"] is None:
+        earliest_day, _ = restarts.agg(*hour_keys(F.min("since"))).first()
+        if earliest_day is None:
             return
-        days = [day for day in change.days(HOURLY_READING) if day >= earliest["day"]]
+        days = [day for day in change.days(HOURLY_READING) if day >= earliest_day]
         recent = hourly_series(change.read(HOURLY_READING, days)).join(restarts, "sourceid")
         settled = alerts.join(restarts, "sourceid", "left").where(
             F.col("since").isNull() | (raised < F.col("since"))
@@ -197,13 +198,10 @@ def reconcile_requests(
 
     def step(change: Change, batch: DataFrame) -> None:
         event = [column for column in batch.columns if column != "positions"]
-        arrivals, touched = materialize_measured(
-            batch.groupBy(event).agg(F.bit_or("positions").alias("positions")),
-            days=F.collect_set("fetch_datek"),
-            days_before=F.collect_set(_fetch_day(F.col("fetched_at") - patience)),
-        )
+        arrivals = materialize(batch.groupBy(event).agg(F.bit_or("positions").alias("positions")))
         change.append(REQUEST_EVENT, arrivals)
-        days = {*touched["days"], *touched["days_before"]}
+        asked_on = F.array("fetch_datek", _fetch_day(F.col("fetched_at") - patience))
+        days = set(days_in(arrivals, F.explode(asked_on)))
         known = change.days(REQUEST_EVENT)
         days_after = {later for day, later in zip(known, known[1:]) if day in days}
         outcomes = _outcomes(

@@ -1,59 +1,100 @@
-"""Enforcing the declared constraints, which Parquet itself doesn't."""
+"""Enforcing the declared constraints, which Parquet itself doesn't.
+
+All constraints come down to one rule: a key that is mentioned anywhere must be held by exactly one
+row. So any number of tables are checked with one scan each and a single shuffle, in which a hot key
+is counted before it is sent.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from rimeway.operators.integrity import missing_values, orphans, repeated_keys, union_all
+from rimeway.operators.integrity import union_all
 from rimeway.warehouse.store import Snapshot
 from rimeway.warehouse.tables import Table
 
+# Keys of all tables travel in the same columns, keeping their types.
+_SLOTS_PER_TYPE = 3
+_SLOTS = [f"{kind}_{n}" for kind in ("string", "bigint") for n in range(_SLOTS_PER_TYPE)]
+
 
 class IntegrityError(Exception):
     """A change would break a constraint, and was not made."""
 
 
-def _findings(rule: str, offenders: DataFrame, shown: Sequence[str]) -> DataFrame:
-    example = F.struct(*shown).cast("string")
-    return offenders.select(F.lit(rule).alias("rule"), example.alias("example"))
+class _Mention(NamedTuple):
+    """Rows of `table` that satisfy `where` hold, or else need, the key of `owner` in `columns`."""
 
+    table: Table
+    columns: Sequence[str]
+    owner: str
+    holds: bool
+    where: str
+    complaint: str
 
-def key_violations(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
-    """Findings for missing required values and repeated keys."""
-    if required := [*table.key, *table.required]:
-        lacking = missing_values(rows, required)
-        yield _findings(f"{table.name} lacks a required value", lacking, table.key or required)
-    if table.key:
-        yield _findings(f"{table.name} repeats a key", repeated_keys(rows, table.key), table.key)
 
+def _holding(table: Table) -> _Mention:
+    filled = " and ".join(f"`{column}` is not null" for column in table.key)
+    return _Mention(table, table.key, table.name, True, filled, f"{table.name} repeats a key")
 
-def parent_violations(
-    view: Snapshot, name: str, rows: DataFrame, parents: Mapping[str, Table]
-) -> Iterator[DataFrame]:
-    """Findings for values of `rows` that their parent table in `view` doesn't hold."""
-    for column, parent in parents.items():
-        missing = orphans(rows, column, view.read(parent), parent.key[0])
-        yield _findings(f"{name}.{column} is not in {parent.name}", missing, ["missing_key"])
 
+def _mentions(tables: Sequence[Table]) -> Iterator[_Mention]:
+    parents = {parent.name: parent for table in tables for parent in table.parents.values()}
+    keyed = parents | {table.name: table for table in tables if table.key}
+    yield from map(_holding, keyed.values())
+    for table in tables:
+        if required := [*table.key, *table.required]:
+            # An incomplete row needs a key of an owner that doesn't exist.
+            complaint = f"{table.name} lacks a required value"
+            lacking = " or ".join(f"`{column}` is null" for column in required)
+            yield _Mention(table, table.key, complaint, False, lacking, complaint)
+        for column, parent in table.parents.items():
+            complaint = f"{table.name}.{column} is not in {parent.name}"
+            yield _Mention(table, [column], parent.name, False, f"`{column}` is not null", complaint)
 
-def violations(view: Snapshot, table: Table) -> Iterator[DataFrame]:
-    """Findings for all declared constraints of one table."""
-    rows = view.read(table)
-    yield from key_violations(table, rows)
-    yield from parent_violations(view, table.name, rows, table.parents)
 
-
-def refuse_if_any(findings: Iterable[DataFrame]) -> None:
-    """Run all checks as one query, and raise with a count and an example of each broken rule."""
-    broken = union_all(findings).groupBy("rule").agg(F.count("*"), F.min("example")).collect()
-    if broken:
-        lines = [f"{rule} ({count} found, such as {example})" for rule, count, example in broken]
-        raise IntegrityError("; ".join(sorted(lines)))
+def _slot_values(mention: _Mention) -> list[str]:
+    schema = mention.table.schema
+    numbers = [name for name in mention.columns if isinstance(schema[name].dataType, IntegralType)]
+    texts = [name for name in mention.columns if name not in numbers]
+    return [
+        f"cast({value} as {kind})"
+        for kind, names in (("string", texts), ("bigint", numbers))
+        for value in [*(f"`{name}`" for name in names), *["null"] * (_SLOTS_PER_TYPE - len(names))]
+    ]
 
 
 def enforce(view: Snapshot, *tables: Table) -> None:
-    """Raise `IntegrityError` if a table breaks a constraint. Call it before committing."""
-    refuse_if_any(finding for table in tables for finding in violations(view, table))
+    """Check keys, required values and parents of the tables; call it before committing them.
+
+    Raises `IntegrityError` with the number of offending keys, and an example, for each broken rule.
+    """
+    mentions = list(_mentions(tables))
+    owners = [mention.owner for mention in mentions]
+    stacks: dict[str, list[str]] = {}
+    for number, mention in enumerate(mentions):
+        owner = f"if({mention.where}, {owners.index(mention.owner)}, null)"
+        values = [owner, str(number), str(int(mention.holds)), *_slot_values(mention)]
+        stacks.setdefault(mention.table.name, []).append(", ".join(values))
+    scanned = {mention.table.name: mention.table for mention in mentions}
+    columns = ", ".join(["owner", "mention", "holders", *_SLOTS])
+    mentioned = union_all(
+        view.read(scanned[name]).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as ({columns})")
+        for name, rows in stacks.items()
+    )
+    broken = (
+        mentioned.where("owner is not null")
+        .groupBy("owner", *_SLOTS)
+        .agg(F.sum("holders").alias("holders"), F.min("mention").alias("mention"))
+        .where("holders != 1")
+        .groupBy("mention")
+        .agg(F.count("*"), F.min(F.concat_ws(", ", *_SLOTS)))
+        .collect()
+    )
+    if broken:
+        found = (f"{mentions[n].complaint} ({keys}, such as [{key}])" for n, keys, key in broken)
+        raise IntegrityError("; ".join(sorted(found)))

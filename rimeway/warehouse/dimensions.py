@@ -6,6 +6,8 @@ stored until the change has been checked and committed, as `build` does for all
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from rimeway.transforms.calendars import date_dimension, time_dimension
 from rimeway.transforms.stations import assign_stations, merge_stations
 from rimeway.transforms.transit import Network, merge_stops
 from rimeway.warehouse import tables
-from rimeway.warehouse.checks import enforce, parent_violations, refuse_if_any, violations
+from rimeway.warehouse.checks import enforce
 from rimeway.warehouse.facts import clear_facts
 from rimeway.warehouse.store import Change, Snapshot, Warehouse
 from rimeway.warehouse.tables import Table
@@ -107,12 +109,8 @@ def build(change: Change, stations: Screened, network: Network, reset: bool = Fa
         lambda: load_fact_parents(change, stations, network),
         lambda: load_routes(change, network),
     )
-    rebuilt = (*FACT_PARENTS, tables.DIM_ROUTE, tables.ROUTE_STOP)
-    findings = [finding for table in rebuilt for finding in violations(change, table)]
-    facts = tables.FACT_TEMPERATURE
-    if change.days(facts):
-        findings += parent_violations(change, facts.name, change.read(facts), facts.parents)
-    refuse_if_any(findings)
+    stored_facts = replace(tables.FACT_TEMPERATURE, key=(), required=())
+    enforce(change, *FACT_PARENTS, tables.DIM_ROUTE, tables.ROUTE_STOP, stored_facts)
 
 
 def upsert_stops(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:

@@ -8,23 +8,23 @@ facts themselves appear only in the task that writes them.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.timekeys import by_hour, day_before, hour_bit
 from rimeway.operators.numbering import reserve_numbers
 from rimeway.parallel import concurrently
-from rimeway.scratch import materialize_measured
+from rimeway.scratch import materialize
 from rimeway.session import shuffle_partitions
 from rimeway.transforms.readings import entries_between, hourly_readings
 from rimeway.transforms.stations import only_listed
-from rimeway.warehouse.checks import IntegrityError, parent_violations, refuse_if_any, violations
-from rimeway.warehouse.store import Change, Snapshot, Warehouse
+from rimeway.warehouse.checks import IntegrityError, enforce
+from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
 from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION, Table
 
 OnConflict = Literal["refuse", "skip"]
@@ -64,10 +64,9 @@ class FactConflict(IntegrityError):
 
 def stage_readings(change: Change, readings: DataFrame, allowlist: DataFrame) -> None:
     """Replace the staging table with the readings of the allow-listed stations."""
-    seen = Observation()
-    listed = only_listed(readings, allowlist).observe(seen, F.collect_set("datek").alias("days"))
-    change.replace(STG_TEMPERATURE, listed)
-    change.marks.update({STAGED_DAYS: sorted(seen.get["days"]), LOADED_DAYS: []})
+    change.replace(STG_TEMPERATURE, only_listed(readings, allowlist))
+    change.marks[STAGED_DAYS] = days_in(change.read(STG_TEMPERATURE), "datek")
+    change.marks[LOADED_DAYS] = []
 
 
 def stage_day(change: Change, entries: DataFrame, allowlist: DataFrame, run_date: date) -> None:
@@ -131,7 +130,7 @@ def append_facts(
     days = sorted(change.marks.get(STAGED_DAYS, []) if days is None else days)
     _, (stop_days, totals) = concurrently(
         change.spark,
-        lambda: refuse_if_any(_offer_violations(change)),
+        lambda: _check_offer(change),
         lambda: _number_new_hours(change, days),
     )
     added, conflicts = totals["size"], totals["offered"] - totals["size"]
@@ -147,15 +146,13 @@ def append_facts(
     return LoadCounts(totals["offered"], conflicts, added)
 
 
-def _offer_violations(view: Snapshot) -> Iterator[DataFrame]:
+def _check_offer(view: Snapshot) -> None:
     """Check the fact key and the four foreign keys on the two tables that facts are joined from.
 
     The key is unique if the staged readings are; hour and date come from them, and stop and station
-    from the assignments.
+    from the assignments, whose repeats are harmless.
     """
-    yield from violations(view, STG_TEMPERATURE)
-    assignments = view.read(STOP_STATION)
-    yield from parent_violations(view, STOP_STATION.name, assignments, STOP_STATION.parents)
+    enforce(view, STG_TEMPERATURE, replace(STOP_STATION, key=()))
 
 
 def _number_new_hours(view: Snapshot, days: list[int]) -> tuple[DataFrame, dict[str, int]]:
@@ -212,13 +209,11 @@ def upsert_facts(change: Change) -> None:
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
     )
     is_update = F.col("action") == "updated"
-    corrections, days = materialize_measured(
-        FACT_CORRECTIONS.conform(differences),
-        updated=F.collect_set(F.when(is_update, F.col("kdate"))),
-        inserted=F.collect_set(F.when(~is_update, F.col("kdate"))),
-    )
-    if not (days["updated"] or days["inserted"]):
+    corrections = materialize(FACT_CORRECTIONS.conform(differences))
+    days = dict(corrections.groupBy("action").agg(F.collect_set("kdate")).collect())
+    if not days:
         return
+    days = {"updated": [], "inserted": [], **days}
 
     updates = corrections.where(is_update).select(*key, "new_temperatur", "action")
     revised = (

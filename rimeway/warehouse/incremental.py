@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.scratch import materialize_measured
+from rimeway.scratch import materialize
 from rimeway.transforms.readings import first_per_hour, good_observations
 from rimeway.transforms.stations import only_listed
-from rimeway.warehouse.store import Change, Warehouse
+from rimeway.warehouse.store import Change, Warehouse, days_in
 from rimeway.warehouse.tables import STOP_STATION, Table
 
 # Each reading keeps its place in payload order, so that a later arrival can be compared with it.
@@ -47,8 +47,8 @@ def merge_by_day(
     `combine` reduces rows of the table's shape to one per key. If it doesn't mind their order or
     their being repeated, neither does the table.
     """
-    arrivals, seen = materialize_measured(combine(rows), days=F.collect_set(table.day))
-    days = sorted(seen["days"])
+    arrivals = materialize(combine(rows))
+    days = days_in(arrivals, table.day)
     together = change.read(table, days).unionByName(arrivals)
     overlaps = set(days) & set(change.days(table))
     change.replace_days(table, combine(together) if overlaps else arrivals, days)

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rimeway.folders import Folder
 from rimeway.scratch import scratch_location
@@ -25,6 +25,11 @@ from rimeway.session import apply_defaults
 from rimeway.warehouse.tables import Table
 
 
+def days_in(rows: DataFrame, day: Column | str) -> list[int]:
+    """The distinct date keys of `rows`, in order. The calendar bounds their number."""
+    return sorted(key for (key,) in rows.select(day).distinct().collect())
+
+
 def _day_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
