@@ -2,51 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimeway.analytics.star import Star
 from rimeway.operators.skew import lookup
-from rimeway.plans.inputs import Inputs
 from rimeway.transforms.calendars import date_dimension, time_dimension
 
 
 def _over_facts(measure: str) -> Column:
     """Sum a station's measure once for each of its `stops`."""
-    return F.sum(F.col("stops") * F.col(measure))
+    return F.expr(f"sum(stops * {measure})")
 
 
 def _mean_temperature() -> Column:
     return F.round(_over_facts("total") / _over_facts("hours"), 9).alias("mean_temperatur")
 
 
-def _stops_per_station(inputs: Inputs) -> DataFrame:
-    return inputs.assignments.groupBy("sourceid").agg(F.count("*").alias("stops"))
+def _with_dates(rows: DataFrame) -> DataFrame:
+    """Add the date attributes. The dimension has one row per day of a fixed span."""
+    return rows.join(F.broadcast(date_dimension(rows.sparkSession)), "datek")
 
 
-def _with_calendar(rows: DataFrame) -> DataFrame:
-    """Add the date and time attributes; both dimensions have a fixed, small size."""
-    spark = rows.sparkSession
-    dated = rows.join(F.broadcast(date_dimension(spark)), "datek")
-    return dated.join(F.broadcast(time_dimension(spark)), "timek")
+def _with_times(rows: DataFrame) -> DataFrame:
+    """Add the attributes of the hour. The dimension has 25 rows."""
+    return rows.join(F.broadcast(time_dimension(rows.sparkSession)), "timek")
 
 
-def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_rollup(star: Star) -> DataFrame:
     """Stop temperatures by day, ISO week, ISO year and overall.
 
     Each stop has one station, so rolling up per station first makes distinct stops a plain sum.
     """
-    inputs = Inputs(spark, data_dir)
-    levels = ["year_actual", "week_of_year", "kdate"]
-    dates = F.broadcast(date_dimension(spark).withColumnRenamed("datek", "kdate"))
+    levels = ["year_actual", "week_of_year", "datek"]
+    days = star.temperatures.groupBy("sourceid", "datek").agg(
+        F.count("*").alias("hours"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
     per_station = (
-        inputs.temperatures.groupBy("sourceid", F.col("datek").alias("kdate"))
-        .agg(
-            F.count("*").alias("hours"),
-            F.sum("value").alias("total"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-        .join(dates, "kdate")
+        _with_dates(days)
         .groupingSets([["sourceid", *levels[:depth]] for depth in range(4)], "sourceid", *levels)
         .agg(
             F.sum("hours").alias("hours"),
@@ -58,7 +54,7 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     level = F.get(F.lit(["day", "week", "year", "all"]), "left_out").alias("level")
     return (
-        per_station.join(_stops_per_station(inputs), "sourceid")
+        per_station.join(star.station_stops, "sourceid")
         .groupBy(level, *levels)
         .agg(
             _over_facts("hours").alias("facts"),
@@ -67,27 +63,28 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("high").alias("max_temperatur"),
             _mean_temperature(),
         )
+        .withColumnRenamed("datek", "kdate")
     )
 
 
-def mode_period_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def mode_period_cube(star: Star) -> DataFrame:
     """Cube of temperatures by transport mode, period of the day and weekend.
 
-    A stop may be served by several modes, so mode is rolled up over the stops, where each counts
-    once, and not over the measures, where it would count once per mode.
+    `rolled_up` has a bit for each of the three that is left out. A stop may be served by several
+    modes, so mode is rolled up over the stops, where each counts once, and not over the measures,
+    where it would count once per mode.
     """
-    inputs = Inputs(spark, data_dir)
     stops = (
-        inputs.bridge.join(inputs.routes, "routekey")
+        lookup(star.bridge, star.routes, "routekey")
         .groupingSets([["bkey", "type"], ["bkey"]], "bkey", "type")
         .agg(F.grouping("type").alias("all_types"))
-        .join(inputs.assignments, "bkey")
+        .join(star.assignments, "bkey")
         .groupBy("sourceid", "all_types", "type")
         .agg(F.count("*").alias("stops"))
     )
     mode, when = ["all_types", "type"], ["time_period_abbrev", "weekend_indr"]
     per_station = (
-        _with_calendar(inputs.temperatures.drop("hour"))
+        _with_times(_with_dates(star.temperatures.drop("hour")))
         .groupBy("sourceid", *when)
         .agg(
             F.count("*").alias("hours"),
@@ -109,11 +106,10 @@ def mode_period_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calendar_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_hours(star: Star) -> DataFrame:
     """The network's temperature in each hour, with every date and time attribute to slice it by."""
-    inputs = Inputs(spark, data_dir)
     hours = (
-        lookup(inputs.temperatures, _stops_per_station(inputs), "sourceid")
+        star.temperatures.join(star.station_stops, "sourceid")
         .groupBy("datek", "timek")
         .agg(
             F.sum("stops").alias("stops"),
@@ -121,4 +117,4 @@ def calendar_hours(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("value").alias("max_temperatur"),
         )
     )
-    return _with_calendar(hours).selectExpr("datek", "* except (datek)")
+    return _with_dates(_with_times(hours))

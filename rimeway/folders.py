@@ -53,9 +53,18 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.location}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`: the only kind the library ever removes.
+
+    It goes away when the application ends, or earlier through `remove`.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._at())
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(), True)
+        self._fs.cancelDeleteOnExit(self._at())

@@ -1,4 +1,4 @@
-"""Cleaning of measured numbers."""
+"""Cleaning, rounding and packing numbers."""
 
 from __future__ import annotations
 
@@ -26,3 +26,25 @@ def parse_decimal(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+
+
+def rounded(number: str, decimals: int) -> Column:
+    """A double column to `decimals` places, halves away from zero, for use on very many rows.
+
+    Spark's own function goes through a decimal text for every value, which costs more than all the
+    rest of a row. It is needed only for numbers too large to be scaled exactly.
+    """
+    scaled = f"abs({number}) * 1e{decimals}"
+    by_scaling = f"sign({number}) * floor({scaled} + 0.5) / 1e{decimals} + 0"
+    return F.expr(f"if({scaled} < 1e15, {by_scaling}, round({number}, {decimals}))")
+
+
+def position_mask(number: str) -> dict[str, Column]:
+    """An integer as one bit of the `positions` of its `block` of 64.
+
+    Combining a block's masks with `bit_or` gives a compact set of numbers that lie close together.
+    """
+    return {
+        "block": F.shiftright(number, 6),
+        "positions": F.expr(f"shiftleft(1L, int({number} & 63))"),
+    }

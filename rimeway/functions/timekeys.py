@@ -1,7 +1,7 @@
 """Date keys (YYYYMMDD), hour keys (0-23) and arithmetic on them.
 
 Keys are the digits that the weather service wrote. No time zone is ever applied, so nothing here
-depends on the session's zone or on the clock.
+depends on the session's zone or on the clock. Text arguments name columns.
 """
 
 from __future__ import annotations
@@ -33,31 +33,37 @@ def day_before(run_date: date) -> date:
 
 def stamp_date(stamp: str) -> Column:
     """The date that an ISO 8601 time stamp begins with; null if there is no such date."""
-    return F.substring(stamp, 1, 10).try_cast("date")
+    return F.expr(f"try_cast(left({stamp}, 10) as date)")
 
 
 def is_calendar_stamp(stamp: str) -> Column:
     """Whether the text begins with a real date of the calendar and an hour."""
-    return F.col(stamp).rlike(_DATE_AND_HOUR) & stamp_date(stamp).between(FIRST_DAY, LAST_DAY)
+    text = F.col(stamp)
+    return (
+        text.between(f"{FIRST_DAY}T00", f"{LAST_DAY}T24")
+        & text.rlike(_DATE_AND_HOUR)
+        & stamp_date(stamp).isNotNull()
+    )
 
 
 def stamp_date_key(stamp: str) -> Column:
     """The date key of a time stamp that passes `is_calendar_stamp`."""
-    return F.replace(F.substring(stamp, 1, 10), F.lit("-")).try_cast("int")
+    return F.expr(f"try_cast(replace(left({stamp}, 10), '-') as int)")
 
 
 def stamp_hour_key(stamp: str) -> Column:
     """The hour key of a time stamp that passes `is_calendar_stamp`."""
-    return F.substring(stamp, 12, 2).try_cast("int")
+    return F.expr(f"try_cast(substring({stamp}, 12, 2) as int)")
 
 
 def date_key(day: Column | str) -> Column:
+    """The key of a date."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
 
 
 def key_date(datek: str) -> Column:
-    key = F.col(datek)
-    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    """The date that a key stands for."""
+    return F.expr(f"make_date({datek} div 10000, {datek} div 100 % 100, {datek} % 100)")
 
 
 def hour_number(datek: str = "datek", timek: str = "timek") -> Column:
@@ -69,15 +75,20 @@ def hour_keys(hour: Column | str, datek: str = "datek", timek: str = "timek") ->
     """The inverse of `hour_number`: a date key and an hour key under the given names."""
     hour = F.col(hour) if isinstance(hour, str) else hour
     day = F.date_from_unix_date(F.floor(hour / 24).cast("int"))
-    return [date_key(day).alias(datek), (hour % 24).cast("int").alias(timek)]
+    return [date_key(day).alias(datek), F.pmod(hour, 24).cast("int").alias(timek)]
+
+
+def epoch_second(moment: str) -> Column:
+    """Whole seconds since 1970 of a UTC timestamp that is stored without a zone."""
+    return F.expr(f"timestampdiff(second, timestamp_ntz '1970-01-01', {moment})")
 
 
 def service_second(clock: str) -> Column:
     """Seconds into the service day for `H:MM:SS` or `HH:MM:SS` (hours may pass 24), else null."""
-    hours = F.substring_index(clock, ":", 1).try_cast("int")
-    minutes = F.substring(clock, -5, 2).try_cast("int")
-    seconds = F.substring(clock, -2, 2).try_cast("int")
-    return F.when(F.col(clock).rlike(_SERVICE_TIME), hours * 3600 + minutes * 60 + seconds)
+    second = f"""try_cast(substring_index({clock}, ':', 1) as int) * 3600
+        + try_cast(substring({clock}, -5, 2) as int) * 60
+        + try_cast(substring({clock}, -2, 2) as int)"""
+    return F.when(F.col(clock).rlike(_SERVICE_TIME), F.expr(second))
 
 
 def hour_bit(timek: str = "timek") -> Column:
@@ -87,7 +98,7 @@ def hour_bit(timek: str = "timek") -> Column:
 
 def hours_in(mask: str) -> Column:
     """The hours whose bits are set in a mask, as an ascending array."""
-    return F.filter(F.lit(list(HOURS)), lambda hour: F.getbit(mask, hour) == 1)
+    return F.expr(f"filter(sequence(0, 23), hour -> getbit({mask}, hour) = 1)")
 
 
 def by_hour(value: str = "value", timek: str = "timek") -> Column:

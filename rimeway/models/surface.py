@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimeway.analytics.surroundings import Surroundings
 from rimeway.functions.geo import PLANE, SPACE, chord, is_on_globe, unit_vector
 from rimeway.models.linear import clipped, daily_waves, feature_vector, fit_ridge, linear_score
 from rimeway.operators.nearest import nearest_join
 from rimeway.operators.skew import top_per_key
 from rimeway.scratch import materialize
-from rimeway.transforms.readings import daily_arrays
+from rimeway.transforms.readings import station_days
 from rimeway.transforms.stations import TIE_ORDER, station_sites
-from rimeway.transforms.surroundings import Surroundings
 
 NEIGHBOURS = 6
 BANDWIDTHS_KM = (1.0, 4.0)
@@ -29,14 +29,14 @@ class TemperatureSurface:
     """
 
     def __init__(self, stations: DataFrame, readings: DataFrame):
-        self._days = materialize(daily_arrays(readings.where(F.col("value").isNotNull())))
+        self._days = materialize(station_days(readings.where("value is not null")))
         reporting = station_sites(stations).join(self._days, "sourceid", "left_semi")
         self._sites = materialize(reporting.where(is_on_globe()).withColumns(unit_vector()))
 
         themselves = self._sites.select(F.col("sourceid").alias("target"), *PLANE)
         others = self._around(themselves, NEIGHBOURS + 1).where("sourceid != target")
-        actual = self._days.select(
-            F.col("sourceid").alias("target"), "datek", F.posexplode("temps").alias("timek", "value")
+        actual = self._days.selectExpr(
+            "sourceid as target", "datek", "posexplode(temps) as (timek, value)"
         )
         examples = self._features(top_per_key(others, ["target"], ["place"], NEIGHBOURS), "target")
         label = clipped(F.col("value") - F.col("base"), _PLAUSIBLE_OFFSET).alias("label")

@@ -37,14 +37,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> Dat
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The values of `column` that no parent has, as `missing_key` and `child_rows`. Nulls pass.
 
-    Children are counted before the join, so a hot value reaches it as one row.
+    Both sides are reduced before the join, so a hot value reaches it as one row.
     """
     used = (
         children.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("missing_key"))
         .agg(F.count("*").alias("child_rows"))
     )
-    known = parents.select(F.col(parent_key).alias("missing_key"))
+    known = parents.select(F.col(parent_key).alias("missing_key")).distinct()
     return used.join(known, "missing_key", "left_anti")
 
 

@@ -36,7 +36,7 @@ class Sizes:
     """How much data the join may broadcast or hand to one task."""
 
     broadcast_sites: int = 200_000
-    broadcast_bytes: int = 32 << 20
+    broadcast_bytes_per_site: int = 400
     sites_per_block: int = 1 << 16
     points_per_task: int = 250_000
     # Blocks grow once there would be more than this many, which bounds their broadcast outline.
@@ -74,10 +74,20 @@ def nearest_join(
     # Of the sites at one spot, only the first few can ever be chosen.
     sites = top_per_key(sites, shared, ties, neighbours, "_place").drop("_place")
 
-    few = sites.limit(sizes.broadcast_sites + 1).toArrow()
-    if few.num_rows <= sizes.broadcast_sites and few.nbytes <= sizes.broadcast_bytes:
-        return _join_broadcast(points, sites, few, search)
-    return _join_blocks(points, sites, search, sizes)
+    few = _collect_if_small(sites, sizes)
+    if few is None:
+        return _join_blocks(points, sites, search, sizes)
+    return _join_broadcast(points, sites, few, search)
+
+
+def _collect_if_small(sites: DataFrame, sizes: Sizes) -> pa.Table | None:
+    """All sites, unless there are too many or one is too long. Either is seen before it is sent."""
+    site = F.struct("*")
+    is_short = F.octet_length(F.to_json(site)) <= sizes.broadcast_bytes_per_site
+    (few,) = sites.select(F.when(is_short, site)).limit(sizes.broadcast_sites + 1).toArrow()
+    if len(few) > sizes.broadcast_sites or few.null_count:
+        return None
+    return pa.table(few.flatten(), sites.columns)
 
 
 @dataclass(frozen=True)

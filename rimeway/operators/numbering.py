@@ -14,6 +14,7 @@ from rimeway.session import shuffle_partitions
 
 MAX_BROADCAST_BUCKETS = 1_000_000
 MIN_NUMBERS_PER_PARTITION = 100_000
+MAX_NUMBERS_PER_PARTITION = 50_000_000
 
 
 def reserve_numbers(
@@ -37,7 +38,6 @@ def reserve_numbers(
 
     Also returns the totals of `size` and of each of the `measures`, by name.
     """
-    spark = rows.sparkSession
     bucket = [*tiers, "_lane"]
     sized = rows.withColumns({"_lane": lane(lanes, *key), "_size": size.cast("bigint")})
     sums = {"size": F.col("_size"), **measures}
@@ -49,13 +49,10 @@ def reserve_numbers(
     )
     totals = {name: int(buckets[name].to_numpy().sum()) for name in sums}
 
-    sizes, total = buckets["size"].to_numpy(), max(totals["size"], 1)
-    first = sizes.cumsum() - sizes
-    partitions = min(math.ceil(total / MIN_NUMBERS_PER_PARTITION), shuffle_partitions(spark))
-    partition = pa.array(first // math.ceil(total / partitions), pa.int32())
-    starts = spark.createDataFrame(
-        pa.table([*buckets.select(bucket), first, partition], [*bucket, "_start", "_partition"])
-    )
+    wanted = max(math.ceil(totals["size"] / MIN_NUMBERS_PER_PARTITION), 1)
+    needed = math.ceil(totals["size"] / MAX_NUMBERS_PER_PARTITION)
+    partitions = max(min(wanted, shuffle_partitions(rows.sparkSession)), needed)
+    starts = rows.sparkSession.createDataFrame(_bucket_starts(buckets, bucket, partitions))
     if buckets.num_rows <= MAX_BROADCAST_BUCKETS:
         starts = F.broadcast(starts)
 
@@ -68,3 +65,15 @@ def reserve_numbers(
         .withColumn("offset", F.col("_start") + so_far - F.col("_size"))
     )
     return numbered.drop("_lane", "_size", "_start", "_partition"), totals
+
+
+def _bucket_starts(buckets: pa.Table, bucket: Sequence[str], partitions: int) -> pa.Table:
+    """Each bucket's first number, and which of `partitions` equal stretches that number is in."""
+    sizes = buckets["size"].to_numpy()
+    starts = sizes.cumsum() - sizes
+    stretch = max(math.ceil(sizes.sum() / partitions), 1)
+    return (
+        buckets.select(bucket)
+        .append_column("_start", pa.array(starts, pa.int64()))
+        .append_column("_partition", pa.array(starts // stretch, pa.int32()))
+    )

@@ -6,6 +6,7 @@ import pickle
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -19,7 +20,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 
@@ -29,6 +33,6 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def broadcast_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
-    """Broadcast a value whose classes are shipped with the tasks. A task calls the result to get it."""
+    """Broadcast a value of a class that ships with the tasks; a task calls the result to get it."""
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(shared.value)

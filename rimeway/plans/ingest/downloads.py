@@ -11,7 +11,7 @@ from rimeway.operators.integrity import union_all
 from rimeway.parallel import concurrently
 from rimeway.plans.inputs import Inputs
 from rimeway.plans.loading.facts import FACT_COLUMNS
-from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS, Landing, as_downloads
+from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS, Landing
 from rimeway.transforms.readings import flatten
 from rimeway.transforms.stations import STATION_COLUMNS
 from rimeway.warehouse import ingest, tables
@@ -22,19 +22,15 @@ RUN_DATE = date(2025, 1, 14)
 
 def json_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation in the good response files, with its place in payload order."""
-    files = Inputs(spark, data_dir).raw("observation_files")
-    landing = Landing.temporary(spark).land(OBSERVATIONS, files)
     with Warehouse.temporary(spark).begin() as change:
-        entries = ingest.read_observations(change, landing.read(OBSERVATIONS))
+        entries = ingest.read_observations(change, Inputs(spark, data_dir).downloads(OBSERVATIONS))
     return flatten(entries).withColumnRenamed("payload_id", "file_id")
 
 
 def json_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stations according to all downloaded station lists."""
-    files = Inputs(spark, data_dir).raw("catalog_files")
-    landing = Landing.temporary(spark).land(STATIONS, files)
     with Warehouse.temporary(spark).begin() as change:
-        stations = ingest.read_stations(change, landing.read(STATIONS))
+        stations = ingest.read_stations(change, Inputs(spark, data_dir).downloads(STATIONS))
         change.replace(tables.REJECTED_STATIONS, stations.rejected)
     return stations.accepted.select(*STATION_COLUMNS, "county", F.col("list_no").alias("file_id"))
 
@@ -42,13 +38,11 @@ def json_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that failed or can't be read, with the service's message and reason."""
     inputs = Inputs(spark, data_dir)
-    observations = as_downloads(inputs.raw("observation_files"), OBSERVATIONS)
-    stations = as_downloads(inputs.raw("catalog_files"), STATIONS)
     with Warehouse.temporary(spark).begin() as change:
         concurrently(
             spark,
-            lambda: ingest.read_observations(change, observations),
-            lambda: ingest.read_stations(change, stations),
+            lambda: ingest.read_observations(change, inputs.downloads(OBSERVATIONS)),
+            lambda: ingest.read_stations(change, inputs.downloads(STATIONS)),
         )
     quarantines = {
         OBSERVATIONS.name: tables.FAILED_OBSERVATION_FILES,
@@ -65,7 +59,7 @@ def json_daily_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     inputs = Inputs(spark, data_dir)
     landing = Landing.temporary(spark)
     warehouse = inputs.warehouse_for_facts(
-        lambda _: landing.land(OBSERVATIONS, inputs.raw("observation_files")),
+        lambda _: landing.land(OBSERVATIONS, inputs.downloads(OBSERVATIONS)),
         lambda _: landing.land_allowlist(inputs.allowlist),
     )
     ingest.load_landed_day(landing, warehouse, run_date)
@@ -76,9 +70,9 @@ def land_downloads(inputs: Inputs, landing: Landing) -> Landing:
     """Restore all download tables, and the allow-list, as files of a landing area."""
     concurrently(
         inputs.spark,
-        lambda: landing.land(OBSERVATIONS, inputs.raw("observation_files")),
-        lambda: landing.land(STATIONS, inputs.raw("catalog_files")),
-        lambda: landing.land(FEEDS, inputs.raw("feed_archives")),
+        lambda: landing.land(OBSERVATIONS, inputs.downloads(OBSERVATIONS)),
+        lambda: landing.land(STATIONS, inputs.downloads(STATIONS)),
+        lambda: landing.land(FEEDS, inputs.downloads(FEEDS)),
         lambda: landing.land_allowlist(inputs.allowlist),
     )
     return landing

@@ -5,34 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.operators.skew import lookup
+from rimeway.analytics.timetable import route_sizes
 from rimeway.plans.inputs import Inputs
 from rimeway.scratch import scratch_location
-from rimeway.sources.landing import FEEDS, Landing, as_downloads
+from rimeway.sources.archives import MEMBERS
+from rimeway.sources.landing import FEEDS, Landing
 from rimeway.sources.unpacked import UnpackedFeeds, unpack_archives
 from rimeway.transforms.releases import CombinedNetwork, Releases, pair_changes, stop_versions
-from rimeway.transforms.transit import ROUTE_ATTRIBUTES
-from rimeway.warehouse import ingest
+from rimeway.transforms.transit import ROUTE_ATTRIBUTES, Feed
+from rimeway.warehouse import ingest, tables
 from rimeway.warehouse.checks import enforce
 from rimeway.warehouse.dimensions import load_network, load_stops, traced
 from rimeway.warehouse.store import Warehouse
-from rimeway.warehouse.tables import DIM_ROUTE, DIM_STOP, ROUTE_STOP, Table
-
-STOP_HISTORY = Table(
-    "stop_history",
-    """feed_name string, stop_id string, from_archive bigint, to_archive bigint, stop_name string,
-    stop_lat double, stop_lon double""",
-    key=("feed_name", "stop_id", "from_archive"),
-)
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_downloads(Inputs(spark, data_dir).raw("feed_archives"), FEEDS)
-
-
-def _landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = Inputs(spark, data_dir).raw("feed_archives")
-    return Landing.temporary(spark).land(FEEDS, table).read(FEEDS)
+    return Inputs(spark, data_dir).downloads(FEEDS)
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +31,13 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stop dimension from each feed's newest usable zip."""
+    """Load the stop dimension from each feed's newest usable zip in a landing folder."""
+    landing = Landing.temporary(spark).land(FEEDS, _archives(spark, data_dir))
     with Warehouse.temporary(spark).begin() as change:
-        releases = ingest.read_releases(change, _landed_archives(spark, data_dir), ["stops.txt"])
+        releases = ingest.read_releases(change, landing.read(FEEDS), ["stops.txt"])
         load_stops(change, CombinedNetwork(releases))
-        enforce(change, DIM_STOP)
-    return change.read(traced(DIM_STOP))
+        enforce(change, tables.DIM_STOP)
+    return change.read(traced(tables.DIM_STOP))
 
 
 def archive_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +45,8 @@ def archive_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     with Warehouse.temporary(spark).begin() as change:
         releases = ingest.read_releases(change, _archives(spark, data_dir))
         load_network(change, CombinedNetwork(releases))
-        enforce(change, DIM_STOP, DIM_ROUTE, ROUTE_STOP)
-    pairs = change.read(ROUTE_STOP).join(change.read(traced(DIM_ROUTE)), "routekey")
+        enforce(change, *tables.NETWORK)
+    pairs = change.read(tables.ROUTE_STOP).join(change.read(traced(tables.DIM_ROUTE)), "routekey")
     return pairs.select("routekey", "bkey", *ROUTE_ATTRIBUTES, "archive_id")
 
 
@@ -65,7 +54,7 @@ def strict_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each release all or nothing; report its key faults and what was stored of it."""
     with Warehouse.temporary(spark).begin() as change:
         report = ingest.load_clean_releases(change, Releases(_archives(spark, data_dir)))
-    stored = {"stops_stored": ingest.RELEASE_STOP, "routes_stored": ingest.RELEASE_ROUTE}
+    stored = {"stops_stored": tables.RELEASE_STOP, "routes_stored": tables.RELEASE_ROUTE}
     for name, table in stored.items():
         counts = change.read(table).groupBy("archive_id").agg(F.count("*").alias(name))
         report = report.join(counts, "archive_id", "left")
@@ -76,39 +65,19 @@ def unpacked_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all usable releases to CSV folders, and size up each route's timetable from there."""
     location = scratch_location(spark, "feeds")
     unpack_archives(_archives(spark, data_dir), location)
-    feeds = UnpackedFeeds(spark, location)
-
-    route, stop = ["archive_id", "route_id"], ["archive_id", "stop_id"]
-    trips = feeds.member("trips.txt").where(F.col("route_id").isNotNull()).distinct()
-    calls_per_stop = (
-        feeds.member("stop_times.txt")
-        .join(trips, ["archive_id", "trip_id"])
-        .groupBy(*route, "stop_id")
-        .count()
-    )
-    known = feeds.member("stops.txt").select(*stop, F.lit(True).alias("known")).distinct()
-    calls = (
-        lookup(calls_per_stop, known, stop, "left")
-        .groupBy(route)
-        .agg(
-            F.sum("count").alias("calls"),
-            F.count("stop_id").alias("stops"),
-            (F.count("stop_id") - F.count("known")).alias("unknown_stops"),
-        )
-    )
-    runs = trips.groupBy(route).agg(F.count("trip_id").alias("trips"))
-    return runs.join(calls, route, "left").fillna(0)
+    unpacked = UnpackedFeeds(spark, location)
+    return route_sizes(Feed(*map(unpacked.member, MEMBERS), scope=("archive_id",)))
 
 
 def stop_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the versions of each stop's name and position across its feed's releases."""
     releases = Releases(_archives(spark, data_dir), ["stops.txt"])
     with Warehouse.temporary(spark).begin() as change:
-        change.replace(STOP_HISTORY, stop_versions(releases))
-    return change.read(STOP_HISTORY)
+        change.replace(tables.STOP_HISTORY, stop_versions(releases))
+    return change.read(tables.STOP_HISTORY)
 
 
 def route_stop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route-stop pairs that each release adds or removes."""
+    """The route-stop pairs that each release adds or removes, to keep the bridge current."""
     members = ["stops.txt", "trips.txt", "stop_times.txt"]
     return pair_changes(Releases(_archives(spark, data_dir), members))

@@ -6,27 +6,23 @@ from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rimeway.analytics.star import Star
 from rimeway.operators.integrity import Screened
 from rimeway.parallel import concurrently
 from rimeway.session import apply_defaults
+from rimeway.sources.landing import Endpoint, as_downloads
 from rimeway.sources.raw import read_raw
 from rimeway.transforms.readings import hourly_readings, hourly_series
 from rimeway.transforms.stations import assign_stations, catalog_stations, only_listed
 from rimeway.transforms.transit import Feed, Network
-from rimeway.warehouse.checks import enforce
-from rimeway.warehouse.dimensions import FACT_PARENTS, load_fact_parents
+from rimeway.warehouse.dimensions import load_fact_parents
+from rimeway.warehouse.facts import stage_readings
 from rimeway.warehouse.store import Change, Warehouse
 
 
-class Inputs:
-    """Lazy frames over the raw tables in `data_dir`.
-
-    There is no frame of facts here, on purpose. All stops of a station have the same temperatures,
-    so reports aggregate `temperatures` per station first and only then join `assignments` or
-    `route_stations`. The result is the same, from a small fraction of the rows.
-    """
+class Inputs(Star):
+    """The raw tables in `data_dir`, and the star that a full load of them would give."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = apply_defaults(spark)
@@ -35,6 +31,9 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
+    def downloads(self, endpoint: Endpoint) -> DataFrame:
+        return as_downloads(self.raw(endpoint.table), endpoint)
+
     @cached_property
     def entries(self) -> DataFrame:
         return self.raw("observation_entries")
@@ -56,6 +55,10 @@ class Inputs:
     def stations(self) -> DataFrame:
         return self.catalog.accepted
 
+    @property
+    def listed_stations(self) -> DataFrame:
+        return only_listed(self.stations, self.allowlist, "weatherskey")
+
     @property
     def stops(self) -> DataFrame:
         return self.network.stops().accepted
@@ -73,15 +76,6 @@ class Inputs:
         """`bkey`, `sourceid` and `distance` of every stop; the last two may be null."""
         return assign_stations(self.stops, self.stations).drop("place")
 
-    @cached_property
-    def route_stations(self) -> DataFrame:
-        """Per route and station, how many `stops` link the two, and the least key among them."""
-        return (
-            self.bridge.join(self.assignments, "bkey")
-            .groupBy("routekey", "sourceid")
-            .agg(F.count("*").alias("stops"), F.min("bkey").alias("least_bkey"))
-        )
-
     @cached_property
     def readings(self) -> DataFrame:
         """The hourly readings of all stations."""
@@ -94,20 +88,23 @@ class Inputs:
 
     @cached_property
     def temperatures(self) -> DataFrame:
-        """`series` for the allow-listed stations: the temperatures that facts carry."""
         return only_listed(self.series, self.allowlist)
 
     def warehouse_for_facts(self, *meanwhile: Callable[[Change], object]) -> Warehouse:
-        """A temporary warehouse with all that a fact load needs, and no facts.
+        """A temporary warehouse with the tables that a fact load needs and checks, and no facts.
 
         `meanwhile` are independent steps of the same change, such as staging readings.
         """
-        warehouse = Warehouse.temporary(self.spark)
-        with warehouse.begin() as change:
-
-            def load_parents() -> None:
-                load_fact_parents(change, self.catalog, self.network)
-                enforce(change, *FACT_PARENTS)
-
-            concurrently(self.spark, load_parents, *[partial(step, change) for step in meanwhile])
-        return warehouse
+        with Warehouse.temporary(self.spark).begin() as change:
+            concurrently(
+                self.spark,
+                lambda: load_fact_parents(change, self.catalog, self.network),
+                *[partial(step, change) for step in meanwhile],
+            )
+        return change.warehouse
+
+    def staged_warehouse(self, entries: DataFrame) -> Warehouse:
+        """A temporary warehouse with the readings of `entries` staged and ready to become facts."""
+        return self.warehouse_for_facts(
+            lambda change: stage_readings(change, hourly_readings(entries), self.allowlist)
+        )

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimeway.functions.numbers import position_mask
 from rimeway.functions.timekeys import key_of
 from rimeway.operators.integrity import union_all
 from rimeway.plans.inputs import Inputs
-from rimeway.plans.loading.facts import RUN_DATE, staged_warehouse
-from rimeway.transforms.readings import entries_between, hourly_readings
+from rimeway.plans.loading.facts import RUN_DATE
+from rimeway.transforms.readings import entries_between
 from rimeway.warehouse import facts
 from rimeway.warehouse.dimensions import build, row_counts
 from rimeway.warehouse.store import Warehouse
@@ -40,8 +41,7 @@ def daily_load_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     """
     inputs = Inputs(spark, data_dir)
     first, second = run_date - timedelta(days=2), run_date - timedelta(days=1)
-    readings = hourly_readings(entries_between(inputs.entries, first, run_date))
-    warehouse = staged_warehouse(inputs, readings)
+    warehouse = inputs.staged_warehouse(entries_between(inputs.entries, first, run_date))
     both = [key_of(first), key_of(second)]
     offers = [(both[:1], "refuse"), (both, "refuse"), (both, "skip"), (both, "skip")]
 
@@ -68,9 +68,12 @@ def daily_load_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def backfill_restart(
     spark: SparkSession, data_dir: str, stopped_at: date = date(2025, 1, 2)
 ) -> DataFrame:
-    """Abandon a backfill while it writes the days from `stopped_at` on, restart it, and sum up."""
+    """Abandon a backfill midway, restart it, and show that no day lost or doubled a fact.
+
+    The first run commits the days before `stopped_at` and has written the next when it stops.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = staged_warehouse(inputs, inputs.readings)
+    warehouse = inputs.staged_warehouse(inputs.entries)
     with warehouse.begin() as change:
         early = [day for day in facts.pending_days(change) if day < key_of(stopped_at)]
         facts.append_facts(change, days=early)
@@ -79,23 +82,24 @@ def backfill_restart(
 
     restarted = Warehouse(spark, warehouse.root)
     facts.load_pending(restarted)
-    per_stop = (
-        restarted.read(FACT_TEMPERATURE)
-        .groupBy("kdate")
-        .agg(
-            F.count("*").alias("facts"),
-            F.count_distinct("bkey").alias("stops"),
-            F.min("temperatur").alias("min_temperatur"),
-            F.max("temperatur").alias("max_temperatur"),
-        )
+    return _daily_totals(restarted.read(FACT_TEMPERATURE))
+
+
+def _daily_totals(stored: DataFrame) -> DataFrame:
+    totals = stored.groupBy("kdate").agg(
+        F.count("*").alias("facts"),
+        F.count_distinct("bkey").alias("stops"),
+        F.min("temperatur").alias("min_temperatur"),
+        F.max("temperatur").alias("max_temperatur"),
     )
+    # Surrogate keys are consecutive, so as bit masks they are counted without shuffling each.
     keys = (
-        restarted.read(FACT_TEMPERATURE)
-        .groupBy("kdate", F.shiftright("skey", 6))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(skey & 63))")).alias("seen"))
+        stored.withColumns(position_mask("skey"))
+        .groupBy("kdate", "block")
+        .agg(F.bit_count(F.bit_or("positions")).alias("keys"))
         .groupBy("kdate")
-        .agg(F.sum(F.bit_count("seen")).alias("distinct_keys"))
+        .agg(F.sum("keys").alias("distinct_keys"))
     )
-    return per_stop.join(keys, "kdate").select(
+    return totals.join(keys, "kdate").select(
         "kdate", "facts", "stops", "distinct_keys", "min_temperatur", "max_temperatur"
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from rimeway.parallel import concurrently
 from rimeway.plans.inputs import Inputs
-from rimeway.plans.loading.facts import staged_warehouse
-from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS, as_downloads
-from rimeway.transforms.readings import arrived_on_time, hourly_readings, revised_readings
+from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS
+from rimeway.transforms.readings import arrived_on_time
 from rimeway.transforms.releases import CombinedNetwork
 from rimeway.warehouse import dimensions, facts, ingest
+from rimeway.warehouse.corrections import FACT_CORRECTIONS, apply_revisions
 from rimeway.warehouse.incremental import STOP_DAILY_SUMMARY, refresh_daily_summary
 from rimeway.warehouse.store import Warehouse
 from rimeway.warehouse.tables import FACT_TEMPERATURE, STOP_STATION
@@ -22,29 +22,29 @@ from rimeway.warehouse.tables import FACT_TEMPERATURE, STOP_STATION
 def stop_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest feed releases into the stored stops; `action` says what that did to each."""
     inputs = Inputs(spark, data_dir)
-    archives = as_downloads(inputs.raw("feed_archives"), FEEDS)
     warehouse = Warehouse.temporary(spark)
     with warehouse.begin() as change:
         releases, _ = concurrently(
             spark,
-            lambda: ingest.read_releases(change, archives, ["stops.txt"]),
+            lambda: ingest.read_releases(change, inputs.downloads(FEEDS), ["stops.txt"]),
             lambda: dimensions.load_stops(change, inputs.network),
         )
-    return dimensions.upsert_stops(warehouse, CombinedNetwork(releases).stops().accepted)
+    with warehouse.begin() as change:
+        return dimensions.upsert_stops(change, CombinedNetwork(releases).stops())
 
 
 def station_refresh_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly downloaded stations into the stored ones; list the stops that change station."""
     inputs = Inputs(spark, data_dir)
-    lists = as_downloads(inputs.raw("catalog_files"), STATIONS)
     warehouse = Warehouse.temporary(spark)
     with warehouse.begin() as change:
         before, downloaded = concurrently(
             spark,
             lambda: dimensions.load_places(change, inputs.catalog, inputs.network),
-            lambda: ingest.read_stations(change, lists),
+            lambda: ingest.read_stations(change, inputs.downloads(STATIONS)),
         )
-    after = dimensions.refresh_stations(warehouse, downloaded)
+    with warehouse.begin() as change:
+        after = dimensions.refresh_stations(change, downloaded)
     return (
         before.toDF("bkey", "old_sourceid", "old_distance")
         .join(after.toDF("bkey", "new_sourceid", "new_distance"), "bkey")
@@ -55,12 +55,9 @@ def station_refresh_reassignment(spark: SparkSession, data_dir: str) -> DataFram
 def late_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the entries that came in time, fill the gaps from the late ones, and count both."""
     inputs = Inputs(spark, data_dir)
-    warehouse = staged_warehouse(inputs, hourly_readings(inputs.entries.where(arrived_on_time())))
+    warehouse = inputs.staged_warehouse(inputs.entries.where(arrived_on_time()))
     on_time_facts = facts.load_pending(warehouse)
-    with warehouse.begin() as change:
-        late_readings = hourly_readings(inputs.entries.where(~arrived_on_time()))
-        facts.stage_readings(change, late_readings, inputs.allowlist)
-        facts.append_facts(change, "skip")
+    facts.backfill(warehouse, inputs.entries.where(~arrived_on_time()), inputs.allowlist)
 
     is_late = F.col("skey") > on_time_facts
     return (
@@ -78,20 +75,21 @@ def late_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply freshly downloaded readings to the stored facts; list the facts that change."""
     inputs = Inputs(spark, data_dir)
-    warehouse = staged_warehouse(inputs, inputs.readings)
+    warehouse = inputs.staged_warehouse(inputs.entries)
     facts.load_pending(warehouse)
     with warehouse.begin() as change:
-        downloads = as_downloads(inputs.raw("observation_files"), OBSERVATIONS)
-        revisions = revised_readings(ingest.read_observations(change, downloads))
-        facts.stage_readings(change, revisions, inputs.allowlist)
-        facts.upsert_facts(change)
-    return warehouse.read(facts.FACT_CORRECTIONS)
+        revisions = ingest.read_observations(change, inputs.downloads(OBSERVATIONS))
+        apply_revisions(change, revisions, inputs.allowlist)
+    return warehouse.read(FACT_CORRECTIONS)
 
 
 def stop_daily_summary(
     spark: SparkSession, data_dir: str, refresh_from: date = date(2025, 1, 10)
 ) -> DataFrame:
-    """Daily figures per stop: built from entries fetched before `refresh_from`, then refreshed."""
+    """Daily temperature figures per stop, refreshed only for the days that later entries change.
+
+    The table is first built from the entries fetched before `refresh_from`.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     with warehouse.begin() as change:

@@ -2,74 +2,32 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rimeway.operators.components import connected_components
-from rimeway.operators.overlap import overlapping_sets
-from rimeway.operators.pagerank import pagerank
-from rimeway.operators.skew import lookup
-from rimeway.operators.successors import successive_pairs
-from rimeway.operators.traversal import steps_from
+from rimeway.analytics import network
 from rimeway.plans.inputs import Inputs
-from rimeway.scratch import materialize
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of stops that routes connect, each named after its least route key.
-
-    The graph is one of routes, far fewer than stops; at each stop they are tied to the least one.
-    """
-    bridge = materialize(Inputs(spark, data_dir).bridge)
-    anchors = bridge.groupBy("bkey").agg(F.min("routekey").alias("node"))
-    links = lookup(bridge, anchors, "bkey").selectExpr("routekey as a", "node as b")
-    stops = lookup(anchors, connected_components(links).toDF("node", "label"), "node")
-    components = stops.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_stops")
-    )
-    return lookup(stops, components, "label").select("bkey", "component", "component_stops")
+    """The groups of stops that routes connect, to find isolated networks and report by region."""
+    return network.components(Inputs(spark, data_dir))
 
 
 def boardings_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest boardings from the stop with the most routes to each stop; null if cut off."""
-    bridge = materialize(Inputs(spark, data_dir).bridge)
-    stops = bridge.groupBy("bkey").count()
-    hub = stops.orderBy(F.desc("count"), "bkey").limit(1)
-    reached = steps_from(bridge, "routekey", "bkey", hub)
-    return stops.join(reached, "bkey", "left").select("bkey", F.col("steps").alias("boardings"))
+    """The fewest boardings, each an outdoor wait, from the main hub to every stop."""
+    return network.boardings_from_hub(Inputs(spark, data_dir))
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of the stops over all timetabled legs, so frequent connections weigh more."""
-    calls = (
-        Inputs(spark, data_dir)
-        .raw("feed_stop_times")
-        .dropna(subset=["trip_id", "stop_id", "stop_sequence"])
-        .groupBy("trip_id", "stop_sequence")
-        .agg(F.min("stop_id").alias("stop_id"))
-    )
-    legs = successive_pairs(calls, "trip_id", "stop_sequence", "stop_id")
-    return pagerank(legs.where("source != target")).withColumnRenamed("node", "stop_id")
+    """Stops scored by the traffic that flows into them, to prioritise winter maintenance."""
+    return network.stop_importance(Inputs(spark, data_dir).raw("feed_stop_times"))
+
+
+def route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes with mostly the same stops, and whether the report's merge by name catches them."""
+    return network.overlapping_routes(Inputs(spark, data_dir))
 
 
-def route_overlap(
-    spark: SparkSession, data_dir: str, least_share: Fraction = Fraction(1, 2)
-) -> DataFrame:
-    """Pairs of routes with mostly the same stops, and whether they share a name in the reports."""
-    inputs = Inputs(spark, data_dir)
-    members = materialize(inputs.bridge.selectExpr("routekey as set_id", "bkey as item"))
-    names = inputs.routes.select("routekey", "route_long_name")
-    return (
-        overlapping_sets(members, least_share)
-        .join(names.toDF("set_a", "name_a"), "set_a")
-        .join(names.toDF("set_b", "name_b"), "set_b")
-        .selectExpr(
-            "set_a as routekey_a",
-            "set_b as routekey_b",
-            "shared as shared_stops",
-            "combined as all_stops",
-            "name_a <=> name_b as same_name",
-        )
-    )
+def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop areas for reporting: quays and places within chains of 150 m walks of each other."""
+    return network.stop_areas(Inputs(spark, data_dir))

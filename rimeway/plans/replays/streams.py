@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.functions.timekeys import hour_bit
+from rimeway.analytics.sensors import reporting_periods
+from rimeway.functions.timekeys import epoch_second, hour_bit
 from rimeway.operators.integrity import union_all
 from rimeway.parallel import concurrently
 from rimeway.plans.inputs import Inputs
-from rimeway.sources.landing import OBSERVATIONS, Landing, as_downloads, write_downloads
-from rimeway.streaming import loads, monitors
+from rimeway.sources.landing import OBSERVATIONS, Landing, write_downloads
+from rimeway.streaming import loads, monitors, service
 from rimeway.streaming.replay import Replay, run_replays
 from rimeway.transforms.readings import READING_COLUMNS
 from rimeway.warehouse.incremental import HOURLY_READING
@@ -20,8 +21,10 @@ from rimeway.warehouse.store import Warehouse
 from rimeway.warehouse.tables import FACT_TEMPERATURE, FAILED_OBSERVATION_FILES
 
 
-def _entries(inputs: Inputs) -> Replay:
-    return Replay(inputs.entries, by="payload_id")
+def _entries(inputs: Inputs, *columns: str) -> Replay:
+    """The entries in whole payloads, oldest first: all their columns, or those that a job reads."""
+    rows = inputs.entries.select("payload_id", *columns) if columns else inputs.entries
+    return Replay(rows, by="payload_id")
 
 
 def stream_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest response files from a watched folder, and count what came of each station's files."""
     files = Replay(
-        as_downloads(Inputs(spark, data_dir).raw("observation_files"), OBSERVATIONS),
+        Inputs(spark, data_dir).downloads(OBSERVATIONS),
         by="file_id",
         write=lambda rows, location: write_downloads(rows, OBSERVATIONS, location),
         inbox=OBSERVATIONS.name,
@@ -95,9 +98,10 @@ def stream_sliding_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's periods of continuous reporting; outages are the gaps between them."""
-    entries, warehouse = _entries(Inputs(spark, data_dir)), Warehouse.temporary(spark)
+    entries = _entries(Inputs(spark, data_dir), "source_id", "reference_time")
+    warehouse = Warehouse.temporary(spark)
     run_replays(monitors.track_activity(entries.stream(), warehouse), entries)
-    return monitors.reporting_periods(warehouse.read(monitors.STATION_ACTIVITY))
+    return reporting_periods(warehouse.read(monitors.STATION_ACTIVITY))
 
 
 def stream_freeze_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +119,17 @@ def stream_request_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     requests, entries = concurrently(
         spark,
         lambda: Replay(inputs.raw("observation_requests"), by="payload_id"),
-        lambda: Replay(inputs.entries.select("payload_id", "entry_pos", "fetched_at"), "payload_id"),
+        lambda: _entries(inputs, "entry_pos", "fetched_at"),
     )
     warehouse = Warehouse.temporary(spark)
-    job = monitors.reconcile_requests(requests.stream(), entries.stream(), warehouse)
+    job = service.reconcile_requests(requests.stream(), entries.stream(), warehouse)
     run_replays(job, requests, entries)
-    return warehouse.read(monitors.REQUEST_OUTCOME).drop("fetch_datek")
+    return warehouse.read(service.REQUEST_OUTCOME).drop("fetch_datek")
+
+
+def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather service's answers per hour and status code, so that bursts of failures show."""
+    log = Inputs(spark, data_dir).raw("observation_requests")
+    requests, warehouse = Replay(log, by=epoch_second("fetched_at")), Warehouse.temporary(spark)
+    run_replays(service.track_service_health(requests.stream(), warehouse), requests)
+    return warehouse.read(service.SERVICE_HEALTH)

@@ -1,81 +1,23 @@
-"""Faults and gaps that the quality codes don't show.
-
-The windows here run over one station's hourly readings, whose number the calendar bounds.
-"""
+"""Faults and gaps that the quality codes don't show."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from rimeway.functions.timekeys import hour_keys
-from rimeway.operators.runs import group_runs
+from rimeway.analytics.sensors import fill_gaps, spikes, stuck_runs
 from rimeway.plans.inputs import Inputs
 
 
-def stuck_sensors(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
-    """Runs of at least `min_hours` consecutive hours in which a station repeats one value."""
-    runs = group_runs(Inputs(spark, data_dir).series, ["sourceid"], "hour", constant=["value"])
-    return (
-        runs.agg(
-            F.min("hour").alias("start"),
-            F.count("*").cast("int").alias("hours"),
-            F.min_by("value", "hour").alias("value"),
-        )
-        .where(F.col("hours") >= min_hours)
-        .select("sourceid", *hour_keys("start", "start_datek", "start_timek"), "hours", "value")
-    )
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that repeat one value for six hours or more although its quality code is good."""
+    return stuck_runs(Inputs(spark, data_dir).series)
 
 
-def gap_filled_readings(spark: SparkSession, data_dir: str, max_gap: int = 6) -> DataFrame:
-    """A row for every hour of a station's span. Short gaps are interpolated, long ones marked."""
-    in_time = Window.partitionBy("sourceid").orderBy("hour")
-    step, gap = F.col("step"), F.col("gap")
-    hours = (
-        Inputs(spark, data_dir)
-        .series.withColumns(
-            {
-                "gap": F.coalesce(F.lead("hour").over(in_time) - F.col("hour") - 1, F.lit(0)),
-                "rise": F.lead("value").over(in_time) - F.col("value"),
-            }
-        )
-        .withColumn("step", F.explode(F.sequence(F.lit(0), gap)))
-    )
-    on_the_line = F.round(F.col("value") + F.col("rise") * step / (gap + 1), 9)
-    return hours.select(
-        "sourceid",
-        *hour_keys(F.col("hour") + step),
-        F.when(step == 0, F.col("value")).when(gap <= max_gap, on_the_line).alias("value"),
-        F.when(step == 0, "measured")
-        .when(gap <= max_gap, "interpolated")
-        .otherwise("missing")
-        .alias("origin"),
-        F.when(step == 0, 0).otherwise(gap).alias("gap_hours"),
-    )
+def gap_filled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly series made regular: short gaps are filled and long ones marked."""
+    return fill_gaps(Inputs(spark, data_dir).series)
 
 
-def rolling_anomalies(
-    spark: SparkSession,
-    data_dir: str,
-    min_history: int = 12,
-    min_degrees: float = 5.0,
-    deviations: float = 3.0,
-) -> DataFrame:
-    """Readings far from the mean of the station's previous 24 hours, in degrees and deviations."""
-    history = Window.partitionBy("sourceid").orderBy("hour").rangeBetween(-24, -1)
-    judged = Inputs(spark, data_dir).series.select(
-        "sourceid",
-        "datek",
-        "timek",
-        "value",
-        F.count("*").over(history).cast("int").alias("history_hours"),
-        F.avg("value").over(history).alias("history_mean"),
-        F.stddev_samp("value").over(history).alias("history_stddev"),
-    )
-    departure = F.round(F.abs(F.col("value") - F.col("history_mean")), 6)
-    spikes = judged.where(
-        (F.col("history_hours") >= min_history)
-        & (departure > min_degrees)
-        & (departure > F.round(deviations * F.col("history_stddev"), 6))
-    )
-    return spikes.withColumns({c: F.round(c, 9) for c in ("history_mean", "history_stddev")})
+def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spikes that passed the quality filter, judged against the station's previous 24 hours."""
+    return spikes(Inputs(spark, data_dir).series)

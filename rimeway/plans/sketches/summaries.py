@@ -2,120 +2,27 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rimeway.functions.timekeys import date_key, key_date
-from rimeway.operators.skew import lookup
-from rimeway.parallel import concurrently
+from rimeway.analytics import sketches
 from rimeway.plans.inputs import Inputs
-from rimeway.scratch import materialize
 from rimeway.warehouse.store import Warehouse
-from rimeway.warehouse.tables import Table
-
-FREEZING_STOP_SKETCH = Table(
-    "freezing_stop_sketch", "kdate int, freezing_facts bigint, stops binary", key=("kdate",)
-)
-
-# 2**15 registers: 16 KB a day, and a standard error of 0.6 percent.
-SKETCH_BITS = 15
-
-PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+from rimeway.warehouse.tables import FREEZING_STOP_SKETCH
 
 
 def approx_route_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's cold, typical and warm temperature, within one percent in rank.
-
-    Stations of a route are thinned to every `step`-th of their sorted facts, which moves a rank by
-    at most half a step per station. The step is chosen to keep that within 0.8 percent of the
-    route's facts, so the work doesn't grow with the history. A mergeable sketch, good to 0.1
-    percent, then combines the stations.
-    """
-    inputs = Inputs(spark, data_dir)
-    stations, links = concurrently(
-        spark,
-        lambda: materialize(
-            inputs.temperatures.groupBy("sourceid").agg(
-                F.sort_array(F.collect_list("value")).alias("ascending"),
-                F.count("*").alias("hours"),
-            )
-        ),
-        lambda: materialize(inputs.route_stations.drop("least_bkey")),
-    )
-    linked = links.join(stations, "sourceid")
-    routes = linked.groupBy("routekey").agg(
-        F.expr("sum(stops * hours) as facts"),
-        F.expr("greatest(floor(0.016 * avg(stops * hours)), 1) as step"),
-    )
-    thinned = (
-        lookup(links, routes, "routekey")
-        .join(stations, "sourceid")
-        .where("step div 2 < stops * hours")
-        .withColumn("fact", F.expr("explode(sequence(step div 2, stops * hours - 1, step))"))
-        .selectExpr("routekey", "facts", "ascending[int(fact div stops)] as value")
-    )
-    estimates = thinned.groupBy("routekey", "facts").agg(
-        F.percentile_approx("value", list(PERCENTILES.values()), 1000).alias("estimates")
-    )
-    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(PERCENTILES)]
-    return estimates.select("routekey", "facts", *named)
+    """Each route's cold, typical and warm temperature over the whole history."""
+    return sketches.route_percentiles(Inputs(spark, data_dir))
 
 
 def approx_freezing_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different stops froze per day, week and overall, from one stored sketch a day."""
-    inputs = Inputs(spark, data_dir)
-    station_days = (
-        inputs.temperatures.where("value < 0")
-        .groupBy("sourceid", F.col("datek").alias("kdate"))
-        .count()
-    )
-    daily = (
-        inputs.assignments.join(station_days, "sourceid")
-        .groupBy("kdate")
-        .agg(
-            F.sum("count").alias("freezing_facts"),
-            F.hll_sketch_agg("bkey", SKETCH_BITS).alias("stops"),
-        )
-    )
+    daily = sketches.daily_freezing_sketches(Inputs(spark, data_dir))
     with Warehouse.temporary(spark).begin() as change:
         change.replace(FREEZING_STOP_SKETCH, daily)
-    return combine_daily_sketches(change.read(FREEZING_STOP_SKETCH))
-
-
-def combine_daily_sketches(daily: DataFrame) -> DataFrame:
-    """Freezing facts and estimated distinct stops for each day, each week and the whole span."""
-    monday = date_key(F.trunc(key_date("kdate"), "week"))
-    periods = F.stack(
-        F.lit(3), F.lit("day"), "kdate", F.lit("week"), monday, F.lit("all"), F.lit(None)
-    )
-    return (
-        daily.select("*", periods.alias("level", "start_datek"))
-        .groupBy("level", "start_datek")
-        .agg(
-            F.sum("freezing_facts").alias("freezing_facts"),
-            F.hll_sketch_estimate(F.hll_union_agg("stops")).alias("stops"),
-        )
-    )
-
+    return sketches.combine_daily_sketches(change.read(FREEZING_STOP_SKETCH))
 
-def approx_busiest_stops(
-    spark: SparkSession, data_dir: str, share: float = 0.0005, error: float = 0.0001
-) -> DataFrame:
-    """The stops that take at least `share` of all calls, counted to within `error` of all calls.
 
-    One pass with a frequent-items sketch, whose size depends on `error` alone. Stops down to
-    `share` less twice the `error` may be reported too.
-    """
-    threshold = share - error
-    reported, tracked = math.ceil(1 / (threshold - error)), math.ceil(3.5 / error)
-    calls = Inputs(spark, data_dir).raw("feed_stop_times").where(F.col("stop_id").isNotNull())
-    return (
-        calls.agg(
-            F.expr(f"approx_top_k(stop_id, {reported}, {tracked})").alias("busiest"),
-            F.count("*").alias("total_calls"),
-        )
-        .select(F.inline("busiest").alias("stop_id", "calls"), "total_calls")
-        .where(F.col("calls") >= threshold * F.col("total_calls"))
-    )
+def approx_busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops that take a notable share of all timetabled calls, in one pass and fixed memory."""
+    return sketches.busiest_stops(Inputs(spark, data_dir).raw("feed_stop_times"))

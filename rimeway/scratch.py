@@ -10,15 +10,24 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimeway.folders import Folder
+from rimeway.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,27 +36,44 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rimeway-"))
     return context.getCheckpointDir()
 
 
-def scratch_location(spark: SparkSession, label: str) -> str:
-    """A location that nothing has used yet, valid until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         shared = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _application_folders:
-            _application_folders[owner] = Folder(spark, shared).temporary_subfolder("rimeway")
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+            _application_folders[owner] = TemporaryFolder(spark, shared, "rimeway").location
+        return _application_folders[owner]
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """An unused location, valid until the enclosing `scratch_scope` or the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the block's intermediate results when it ends, so an endless job doesn't hoard them."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    token = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from the written result.
 
     This cuts the lineage, freezes non-deterministic columns and shows the planner the real size.
+    A later filter on the column `partition_by` reads only its own part.
     """
     location = scratch_location(rows.sparkSession, "rows")
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Observations compress to a few bytes a row, so a file of some megabytes is worth many tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task that writes facts holds only a few days, so it can write them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 STARTUP_DEFAULTS = {

@@ -16,9 +16,10 @@ from itertools import islice
 from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rimeway.functions.numbers import parse_decimal
 from rimeway.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,20 +33,21 @@ MEMBERS = {
 }
 NUMERIC_COLUMNS = ("stop_lat", "stop_lon")
 
-FIELDS = ("field_0", "field_1", "field_2", "field_3")
+VERDICT = "verdict"
 RECORDS_PER_BATCH = 20_000
 
 _SCANNED = pa.schema(
-    [
-        ("archive_id", pa.int64()),
-        ("member", pa.string()),
-        ("record_no", pa.int64()),
-        *[(name, pa.string()) for name in FIELDS],
-        ("feed_name", pa.string()),
-        ("status", pa.string()),
-        ("records", pa.int64()),
-        ("usable", pa.bool_()),
-    ]
+    {
+        "archive_id": pa.int64(),
+        "record_no": pa.int64(),
+        **{column: pa.string() for columns in MEMBERS.values() for column in columns},
+        "feed_name": pa.string(),
+        "member": pa.string(),
+        "status": pa.string(),
+        "records": pa.int64(),
+        "usable": pa.bool_(),
+        "kind": pa.string(),
+    }
 )
 
 # What the standard library raises for damaged, encrypted or wrongly encoded content.
@@ -62,15 +64,27 @@ _DAMAGE = (
 )
 
 
+def typed(column: str, text: Column) -> Column:
+    """A field of a feed under its column's name and declared type."""
+    return (parse_decimal(text) if column in NUMERIC_COLUMNS else text).alias(column)
+
+
 def csv_records(stream: IO[bytes]) -> Iterator[list[str]]:
     """The records of a UTF-8 CSV stream, header first, without blank lines."""
     csv.field_size_limit(2**31 - 1)
     return filter(None, csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")))
 
 
+def _batch(archive_id: int, kind: str, length: int, **columns) -> pa.RecordBatch:
+    """Rows of one archive and kind, with null in all the columns that aren't given."""
+    columns.update(archive_id=pa.repeat(archive_id, length), kind=pa.repeat(kind, length))
+    arrays = [columns.get(field.name, pa.nulls(length, field.type)) for field in _SCANNED]
+    return pa.record_batch(arrays, schema=_SCANNED)
+
+
 def _scan_member(
     archive: zipfile.ZipFile, archive_id: int, member: str, emit: bool
-) -> Generator[tuple, None, tuple[str, int | None]]:
+) -> Generator[pa.RecordBatch, None, tuple[str, int | None]]:
     """Yield the member's records if `emit` is set; return its status and number of records."""
     if member not in archive.namelist():
         return "missing_member", None
@@ -78,20 +92,26 @@ def _scan_member(
         with archive.open(member) as stream:
             records = csv_records(stream)
             header = next(records, [])
-            positions = [header.index(name) for name in MEMBERS[member] if name in header]
+            positions = {name: header.index(name) for name in MEMBERS[member] if name in header}
             complete = len(positions) == len(MEMBERS[member])
-            padding = [None] * (len(_SCANNED) - 3 - len(positions))
             count = 0
-            for count, record in enumerate(records, 1):
+            while chunk := list(islice(records, RECORDS_PER_BATCH)):
                 if emit and complete:
-                    fields = [(record[at] or None) if at < len(record) else None for at in positions]
-                    yield archive_id, member, count, *fields, *padding
+                    fields = {name: _field(chunk, at) for name, at in positions.items()}
+                    numbers = pa.arange(count, count + len(chunk))
+                    yield _batch(archive_id, member, len(chunk), record_no=numbers, **fields)
+                count += len(chunk)
     except _DAMAGE:
         return "unreadable", None
     return ("ok", count) if complete else ("missing_column", None)
 
 
-def _scan_archive(download: dict, members: Collection[str]) -> Iterator[tuple]:
+def _field(records: list[list[str]], at: int) -> list[str | None]:
+    """One column of some records; an empty field, or one beyond a short record, is null."""
+    return [(record[at] or None) if at < len(record) else None for record in records]
+
+
+def _scan_archive(download: dict, members: Collection[str]) -> Iterator[pa.RecordBatch]:
     archive_id = download["file_id"]
     verdicts = dict.fromkeys(MEMBERS, ("bad_archive", None))
     try:
@@ -99,40 +119,41 @@ def _scan_archive(download: dict, members: Collection[str]) -> Iterator[tuple]:
     except _DAMAGE:
         pass
     else:
-        for member in MEMBERS:
-            verdicts[member] = yield from _scan_member(
-                archive, archive_id, member, member in members
-            )
-    usable = all(status == "ok" for status, _ in verdicts.values())
-    no_record = [None] * (1 + len(FIELDS))
-    for member, verdict in verdicts.items():
-        yield archive_id, member, *no_record, download["subject"], *verdict, usable
+        for name in MEMBERS:
+            verdicts[name] = yield from _scan_member(archive, archive_id, name, name in members)
+    statuses, counts = zip(*verdicts.values())
+    yield _batch(
+        archive_id,
+        VERDICT,
+        len(MEMBERS),
+        feed_name=[download["subject"]] * len(MEMBERS),
+        member=list(MEMBERS),
+        status=list(statuses),
+        records=list(counts),
+        usable=[set(statuses) == {"ok"}] * len(MEMBERS),
+    )
 
 
 def is_usable(download: dict) -> bool:
     """Whether all needed members of a downloaded archive can be read."""
-    return all(verdict[-1] for verdict in _scan_archive(download, ()))
+    (verdicts,) = _scan_archive(download, ())
+    return verdicts["usable"][0].as_py()
 
 
 def scan_archives(downloads: DataFrame, members: Collection[str] = tuple(MEMBERS)) -> DataFrame:
-    """Read every archive once, in bounded memory, whatever is wrong with it.
+    """Read every archive once, a bounded number of records at a time, whatever is wrong with it.
 
-    Gives two kinds of rows. A record of one of `members` has a `record_no` and its needed columns
-    in `FIELDS`, empty ones as null. A verdict, one per archive and needed member, has a `status`,
-    the number of `records`, the `feed_name` and whether the whole archive is `usable`. Damage may
-    show only after some records are out, so use only records of usable archives.
+    The `kind` of a row is the name of one of `members`, for a record with its `record_no` and
+    needed columns as text, or else `VERDICT`. There is one verdict per archive and needed `member`,
+    with a `status`, the number of `records`, the `feed_name` and whether the archive is `usable`.
+    Damage may show only after some records are out, so use only records of usable archives.
     """
     members = tuple(members)
 
     def scan(batches):
-        rows = (
-            row
-            for batch in batches
-            for download in batch.to_pylist()
-            for row in _scan_archive(download, members)
-        )
-        while chunk := list(islice(rows, RECORDS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_SCANNED)
+        for batch in batches:
+            for download in batch.to_pylist():
+                yield from _scan_archive(download, members)
 
     needed = downloads.select("file_id", "subject", "content")
     return needed.mapInArrow(scan, from_arrow_schema(_SCANNED))

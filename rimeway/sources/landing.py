@@ -32,19 +32,28 @@ _NO_BODY = b"\n"
 
 @dataclass(frozen=True)
 class Endpoint:
-    """One kind of download: where it lands, and its columns in a table of downloads."""
+    """One kind of download: where it lands, and the raw table and columns that archive it."""
 
     name: str
     extension: str
-    file_id: str
-    status_code: str
+    table: str
     subject: str
-    content: str
+    file_id: str = "file_id"
+    status_code: str = "status_code"
+    content: str = "body"
 
 
-OBSERVATIONS = Endpoint("observations", "json", "file_id", "status_code", "station_id", "body")
-STATIONS = Endpoint("stations", "json", "file_id", "status_code", "county", "body")
-FEEDS = Endpoint("feeds", "zip", "archive_id", "200", "feed_name", "content")
+OBSERVATIONS = Endpoint("observations", "json", "observation_files", subject="station_id")
+STATIONS = Endpoint("stations", "json", "catalog_files", subject="county")
+FEEDS = Endpoint(
+    "feeds",
+    "zip",
+    "feed_archives",
+    subject="feed_name",
+    file_id="archive_id",
+    status_code="200",
+    content="content",
+)
 
 
 def as_downloads(table: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -90,9 +99,9 @@ class Landing:
     def location(self, endpoint: Endpoint) -> str:
         return f"{self.root}/{endpoint.name}"
 
-    def land(self, endpoint: Endpoint, table: DataFrame) -> Landing:
-        """Restore a table of downloads as files."""
-        write_downloads(as_downloads(table, endpoint), endpoint, self.location(endpoint))
+    def land(self, endpoint: Endpoint, downloads: DataFrame) -> Landing:
+        """Restore archived downloads, as `as_downloads` gives them, to files."""
+        write_downloads(downloads, endpoint, self.location(endpoint))
         return self
 
     def land_allowlist(self, allowlist: DataFrame) -> None:
@@ -124,7 +133,7 @@ class Landing:
         file_id, status_code, subject = (F.regexp_extract(name, pattern, n) for n in (1, 2, 3))
         misnamed = F.raise_error(F.concat(F.lit("Not named <id>_<status>_<subject>: "), "path"))
         return files.select(
-            F.when(name.rlike(pattern), file_id.cast("bigint")).otherwise(misnamed).alias("file_id"),
+            F.when(file_id != "", file_id.cast("bigint")).otherwise(misnamed).alias("file_id"),
             status_code.try_cast("int").alias("status_code"),
             F.url_decode(subject).alias("subject"),
             F.nullif("content", F.lit(_NO_BODY)).alias("content"),

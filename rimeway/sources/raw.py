@@ -47,3 +47,11 @@ RAW_SCHEMAS = {
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def watch_raw(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The files that keep arriving in the folder of a raw table, as a stream."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{name}.parquet")

@@ -15,14 +15,13 @@ from itertools import count, islice
 from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.folders import Folder
-from rimeway.functions.numbers import parse_decimal
 from rimeway.parallel import ship_with_tasks
 from rimeway.scratch import materialize
-from rimeway.sources.archives import MEMBERS, NUMERIC_COLUMNS, csv_records, is_usable
+from rimeway.sources.archives import MEMBERS, csv_records, is_usable, typed
 from rimeway.sources.taskfiles import TaskFolder
 
 ship_with_tasks(__name__)
@@ -30,11 +29,6 @@ ship_with_tasks(__name__)
 RECORDS_PER_PART = 1_000_000
 
 
-def typed(column: str, text: Column) -> Column:
-    """A field of a feed under its column's name and declared type."""
-    return (parse_decimal(text) if column in NUMERIC_COLUMNS else text).alias(column)
-
-
 def _parts(stream: IO[bytes], member: str, records_per_part: int) -> Iterator[tuple[str, bytes]]:
     records = csv_records(stream)
     header = next(records)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
-Observations can be days late and must never be dropped, so no watermark could ever release an
-operator's state. The jobs therefore keep their state in warehouse tables partitioned by day. A batch
-reads and rewrites only the days it touches, and memory doesn't grow with the history.
+Observations can be days late and must never be dropped, so no watermark could ever release the
+state of an operator over them. Their jobs therefore keep that state in warehouse tables partitioned
+by day. A batch works only on the days it touches, and memory doesn't grow with the history.
 """

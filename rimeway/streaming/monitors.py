@@ -1,24 +1,29 @@
-"""Continuous jobs that watch the stations. Each takes a stream and returns its writer."""
+"""Continuous jobs that watch the stations. Each takes a stream of entries and returns its writer."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rimeway.functions.timekeys import date_key, hour_bit, hour_keys, hour_number, hours_in
-from rimeway.operators.integrity import union_all
-from rimeway.operators.runs import group_runs
+from rimeway.analytics.sensors import freeze_alerts
+from rimeway.functions.numbers import position_mask
+from rimeway.functions.timekeys import hour_bit, hour_keys, hour_number
+from rimeway.operators.skew import lookup
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import good_observations, hourly_series, usable_entries
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.incremental import HOURLY_READING, merge_by_day, merge_readings
-from rimeway.warehouse.store import Change, Warehouse, days_in
+from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
 from rimeway.warehouse.tables import Table
 
-COUNTED_ENTRY = Table("counted_entry", "datek int, payload_id bigint, entry_pos int", day="datek")
+COUNTED_ENTRY = Table(
+    "counted_entry", "datek int, payload_id bigint, block int, positions bigint", day="datek"
+)
 
 SLIDING_EXTREMES = Table(
     "sliding_extremes",
@@ -40,21 +45,16 @@ FREEZE_ALERT = Table(
     """sourceid string, raised_datek int, raised_timek int, cleared_datek int, cleared_timek int,
     min_value double""",
     key=("sourceid", "raised_datek", "raised_timek"),
+    day="raised_datek",
 )
 
-REQUEST_EVENT = Table(
-    "request_event",
-    """fetch_datek int, payload_id bigint, fetched_at timestamp_ntz, station_id string,
-    status_code int, block int, positions bigint""",
-    day="fetch_datek",
-)
 
-REQUEST_OUTCOME = Table(
-    "request_outcome",
-    "payload_id bigint, station_id string, entries bigint, outcome string, fetch_datek int",
-    key=("payload_id",),
-    day="fetch_datek",
-)
+def _combine_extremes(rows: DataFrame, key: Sequence[str] = SLIDING_EXTREMES.key) -> DataFrame:
+    return rows.groupBy(*key).agg(
+        F.sum("observation_count").alias("observation_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
 
 
 def track_extremes(
@@ -62,35 +62,33 @@ def track_extremes(
 ) -> DataStreamWriter:
     """Count and bound each station's good observations over sliding windows.
 
-    An entry that lands again, in any later batch, is recognised and not counted twice.
+    An entry that lands again, in any later batch, is recognised and not counted twice. For that,
+    the counted entries of a payload are remembered as bit masks of 64 positions.
     """
-
-    def combine(windows: DataFrame) -> DataFrame:
-        return windows.groupBy(*SLIDING_EXTREMES.key).agg(
-            F.sum("observation_count").alias("observation_count"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
+    block = ["datek", "payload_id", "block"]
+    hour = hour_number()
+    starts = F.sequence(hour - hour % slide_hours, hour - window_hours + 1, F.lit(-slide_hours))
 
     def step(change: Change, batch: DataFrame) -> None:
-        valued = good_observations(batch).where(F.col("value").isNotNull()).drop("unit")
-        arrivals = materialize(valued.distinct())
-        counted = change.read(COUNTED_ENTRY, days_in(arrivals, "datek"))
-        entry = counted.columns
-        fresh = arrivals.join(counted, entry, "left_anti")
-        hour = hour_number()
-        starts = F.sequence(hour - hour % slide_hours, hour - window_hours + 1, F.lit(-slide_hours))
-        windows = fresh.withColumn("start", F.explode(starts)).select(
+        valued = good_observations(batch).where("value is not null").drop("unit")
+        arrivals = materialize(valued.distinct()).withColumns(position_mask("entry_pos"))
+        counted = change.read(COUNTED_ENTRY, days_in(arrivals, "datek")).groupBy(block)
+        fresh = lookup(arrivals, counted.agg(F.bit_or("positions").alias("counted")), block, "left")
+        observations = fresh.where("positions & coalesce(counted, 0) = 0").select(
             "sourceid",
-            *hour_keys("start", "start_datek", "start_timek"),
+            F.explode(starts).alias("start"),
             F.lit(1).alias("observation_count"),
             F.col("value").alias("min_value"),
             F.col("value").alias("max_value"),
         )
+        windows = _combine_extremes(observations, ["sourceid", "start"]).select(
+            "*", *hour_keys("start", "start_datek", "start_timek")
+        )
+        seen = arrivals.groupBy(block).agg(F.bit_or("positions").alias("positions"))
         concurrently(
             change.spark,
-            lambda: merge_by_day(change, SLIDING_EXTREMES, windows, combine),
-            lambda: change.append(COUNTED_ENTRY, fresh.select(entry).distinct()),
+            lambda: merge_by_day(change, SLIDING_EXTREMES, windows, _combine_extremes),
+            lambda: change.append(COUNTED_ENTRY, seen),
         )
 
     return into_warehouse(entries, warehouse, "sliding_extremes", step)
@@ -104,134 +102,59 @@ def track_activity(entries: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         return rows.groupBy(*STATION_ACTIVITY.key).agg(F.bit_or("hours").alias("hours"))
 
     def step(change: Change, batch: DataFrame) -> None:
-        merge_by_day(change, STATION_ACTIVITY, batch, combine)
+        merge_by_day(change, STATION_ACTIVITY, combine(batch), combine)
 
     return into_warehouse(active, warehouse, "station_activity", step)
 
 
-def reporting_periods(activity: DataFrame, max_silence_hours: int = 3) -> DataFrame:
-    """Each station's periods of continuous reporting, from the table that `track_activity` keeps."""
-    hours = activity.withColumn("timek", F.explode(hours_in("hours")))
-    periods = group_runs(
-        hours.withColumn("hour", hour_number()), ["sourceid"], "hour", max_step=max_silence_hours
-    )
-    return periods.agg(
-        *hour_keys(F.min("hour"), "start_datek", "start_timek"),
-        *hour_keys(F.max("hour"), "end_datek", "end_timek"),
-        F.count("*").cast("int").alias("active_hours"),
-    ).drop("run")
-
-
-def freeze_alerts(series: DataFrame, thawed_at: float = 1.0) -> DataFrame:
-    """An alert from each first value below 0 until the next value of `thawed_at` or more.
-
-    Every thawed reading closes a stretch of the series, and a stretch that freezes is one alert.
-    """
-    frozen, thawed = F.col("value") < 0, F.col("value") >= thawed_at
-    earlier = Window.partitionBy("sourceid").orderBy("hour")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        series.withColumn("stretch", F.count_if(thawed).over(earlier))
-        .groupBy("sourceid", "stretch")
-        .agg(
-            *hour_keys(F.min(F.when(frozen, F.col("hour"))), "raised_datek", "raised_timek"),
-            *hour_keys(F.min(F.when(thawed, F.col("hour"))), "cleared_datek", "cleared_timek"),
-            F.min("value").alias("min_value"),
-        )
-        .where("min_value < 0")
-        .drop("stretch")
-    )
-
-
 def maintain_freeze_alerts(
     entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame
 ) -> DataStreamWriter:
     """Keep the alerts of the allow-listed stations right, even when readings come out of order.
 
     A station is judged anew from its earliest new hour, or from the start of the alert open then.
+    Days before the earliest such point are neither read nor rewritten.
     """
-    raised = hour_number("raised_datek", "raised_timek")
-    cleared = hour_number("cleared_datek", "cleared_timek")
 
     def step(change: Change, batch: DataFrame) -> None:
-        arrivals = only_listed(merge_readings(change, batch).arrivals, allowlist)
-        news = arrivals.groupBy("sourceid").agg(F.min(hour_number()).alias("since"))
-        alerts = change.read(FREEZE_ALERT)
-        reopened = (
-            alerts.join(news, "sourceid")
-            .where(cleared.isNull() | (cleared >= F.col("since")))
-            .select("sourceid", raised.alias("since"))
-        )
-        restarts = materialize(
-            news.unionByName(reopened).groupBy("sourceid").agg(F.min("since").alias("since"))
-        )
-        earliest_day, _ = restarts.agg(*hour_keys(F.min("since"))).first()
-        if earliest_day is None:
+        merged = merge_readings(change, batch)
+        if not merged.days:
+            return
+        news = only_listed(merged.readings, allowlist)
+        restarts = materialize(_restart_hours(change, news, merged.days[0]))
+        first_day, _ = restarts.agg(*hour_keys(F.min("since"))).first()
+        if first_day is None:
             return
-        days = [day for day in change.days(HOURLY_READING) if day >= earliest_day]
+        days = [day for day in change.days(HOURLY_READING) if day >= first_day]
         recent = hourly_series(change.read(HOURLY_READING, days)).join(restarts, "sourceid")
-        settled = alerts.join(restarts, "sourceid", "left").where(
-            F.col("since").isNull() | (raised < F.col("since"))
-        )
         revised = freeze_alerts(recent.where("hour >= since"))
-        change.replace(FREEZE_ALERT, settled.drop("since").unionByName(revised))
+        settled = (
+            _alerts(change, days)
+            .join(restarts, "sourceid", "left")
+            .where("since is null or raised < since")
+        )
+        change.replace_days(FREEZE_ALERT, settled.select(revised.columns).union(revised), days)
 
     return into_warehouse(entries, warehouse, "freeze_alerts", step)
 
 
-def reconcile_requests(
-    requests: DataFrame, entries: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
-    """Match each request with the entries that landed within an hour of it, whichever is first.
-
-    Entries are remembered as bit masks of 64 positions, so repeats cost and count nothing.
-    """
-    patience = F.expr("interval 1 hour")
-    landed = entries.selectExpr(
-        "payload_id",
-        "fetched_at",
-        "shiftright(entry_pos, 6) as block",
-        "shiftleft(1L, entry_pos & 63) as positions",
+def _alerts(view: Snapshot, days: list[int] | None = None) -> DataFrame:
+    return view.read(FREEZE_ALERT, days).withColumns(
+        {
+            "raised": hour_number("raised_datek", "raised_timek"),
+            "cleared": hour_number("cleared_datek", "cleared_timek"),
+        }
     )
-    asked = requests.select("payload_id", "fetched_at", "station_id", "status_code")
-    events = union_all([asked, landed]).withColumn("fetch_datek", _fetch_day(F.col("fetched_at")))
-
-    def step(change: Change, batch: DataFrame) -> None:
-        event = [column for column in batch.columns if column != "positions"]
-        arrivals = materialize(batch.groupBy(event).agg(F.bit_or("positions").alias("positions")))
-        change.append(REQUEST_EVENT, arrivals)
-        asked_on = F.array("fetch_datek", _fetch_day(F.col("fetched_at") - patience))
-        days = set(days_in(arrivals, F.explode(asked_on)))
-        known = change.days(REQUEST_EVENT)
-        days_after = {later for day, later in zip(known, known[1:]) if day in days}
-        outcomes = _outcomes(
-            change.read(REQUEST_EVENT, days).where(F.col("block").isNull()),
-            change.read(REQUEST_EVENT, days | days_after).where(F.col("block").isNotNull()),
-            patience,
-        )
-        change.replace_days(REQUEST_OUTCOME, outcomes, days)
 
-    return into_warehouse(events, warehouse, "request_outcomes", step)
 
-
-def _fetch_day(moment: Column) -> Column:
-    return date_key(moment.cast("date"))
-
-
-def _outcomes(requests: DataFrame, landed: DataFrame, patience: Column) -> DataFrame:
-    asked_at = F.col("asked_at")
-    counts = (
-        landed.join(requests.select("payload_id", F.col("fetched_at").alias("asked_at")), "payload_id")
-        .where(F.col("fetched_at").between(asked_at, asked_at + patience))
-        .groupBy("payload_id", "block")
-        .agg(F.bit_count(F.bit_or("positions")).alias("entries"))
-        .groupBy("payload_id")
-        .agg(F.sum("entries").alias("entries"))
-    )
-    outcome = (
-        F.when(F.col("status_code") != 200, "failed")
-        .when(F.col("entries") == 0, "empty")
-        .otherwise("delivered")
+def _restart_hours(view: Snapshot, news: DataFrame, first_new_day: int) -> DataFrame:
+    """For each station with new readings, the hour `since` which its alerts may have changed."""
+    first_new = news.groupBy("sourceid").agg(F.min(hour_number()).alias("since"))
+    reopened = (
+        _alerts(view)
+        .where(F.isnull("cleared_datek") | (F.col("cleared_datek") >= first_new_day))
+        .join(first_new, "sourceid")
+        .where("cleared is null or cleared >= since")
+        .selectExpr("sourceid", "raised as since")
     )
-    counted = requests.join(counts, "payload_id", "left").fillna({"entries": 0})
-    return counted.withColumn("outcome", outcome)
+    return first_new.union(reopened).groupBy("sourceid").agg(F.min("since").alias("since"))

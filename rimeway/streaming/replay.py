@@ -1,11 +1,14 @@
-"""Feeding a stored table to a streaming job, as files that arrive in several deliveries."""
+"""Feeding a stored table to a streaming job, as files that arrive in several deliveries.
+
+This is how a new job is brought up to date from history before it follows the live folder.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,8 +24,19 @@ def _write_parquet(rows: DataFrame, location: str) -> None:
     rows.write.parquet(location)
 
 
+def _ascending_parts(rows: DataFrame, by: Column, count: int) -> list[DataFrame]:
+    """All rows in `count` parts of about equal size; rows that are equal in `by` stay together."""
+    shares = [(number + 1) / count for number in range(count)]
+    ((quantiles,),) = rows.agg(F.percentile_approx(by, shares, 100)).collect()
+    parts = []
+    for cut in (quantiles or [])[:-1]:
+        parts.append(rows.where(by <= cut))
+        rows = rows.where(by > cut)
+    return [*parts, rows]
+
+
 class Replay:
-    """All of `rows`, cut into deliveries by ascending ranges of the integer column `by`.
+    """All of `rows`, cut into deliveries by ascending ranges of the non-null integer `by`.
 
     Deliveries wait outside the `inbox` subfolder of `root` and appear in it whole, one at a time.
     """
@@ -30,7 +44,7 @@ class Replay:
     def __init__(
         self,
         rows: DataFrame,
-        by: str,
+        by: Column | str,
         deliveries: int = DELIVERIES,
         write: Callable[[DataFrame, str], None] = _write_parquet,
         inbox: str = "inbox",
@@ -39,16 +53,12 @@ class Replay:
         self._rows, self._inbox = rows, inbox
         self._folder = Folder(spark, scratch_location(spark, "replay"))
         self.root = self._folder.location
-        self.waiting = [f"delivery-{number}" for number in range(deliveries)]
         Folder(spark, f"{self.root}/{inbox}").create()
 
-        low, high = (bound or 0 for bound in rows.agg(F.min(by), F.max(by)).collect()[0])
-        cuts = [low + (high - low + 1) * number // deliveries for number in range(deliveries + 1)]
-        writes = [
-            partial(write, rows.where(F.col(by).between(start, end - 1)), f"{self.root}/{name}")
-            for name, start, end in zip(self.waiting, cuts, cuts[1:])
-        ]
-        concurrently(spark, *writes)
+        parts = _ascending_parts(rows, F.col(by) if isinstance(by, str) else by, deliveries)
+        self.waiting = [f"delivery-{number}" for number in range(len(parts))]
+        locations = [f"{self.root}/{name}" for name in self.waiting]
+        concurrently(spark, *[partial(write, *delivery) for delivery in zip(parts, locations)])
 
     def stream(self) -> DataFrame:
         """The inbox as a Parquet stream with the table's schema."""

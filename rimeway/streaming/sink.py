@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rimeway.scratch import scratch_scope
 from rimeway.warehouse.store import Change, Warehouse
 
 BatchStep = Callable[[Change, DataFrame], object]
@@ -17,10 +18,13 @@ def apply_once(
 ) -> None:
     """Commit a batch's writes together with its number, and ignore a batch that is replayed."""
     mark = f"last_batch:{name}"
-    with warehouse.begin() as change:
+    with scratch_scope(warehouse.spark), warehouse.begin() as change:
         if batch_id > change.marks.get(mark, -1):
             step(change, batch)
             change.marks[mark] = batch_id
+        else:
+            # The stream's own operators save their state only if the batch is read.
+            batch.write.format("noop").mode("append").save()
 
 
 def into_warehouse(

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from rimeway.functions.ids import station_of
 from rimeway.functions.numbers import finite
 from rimeway.functions.timekeys import (
     by_hour,
+    hour_bit,
     hour_number,
     is_calendar_stamp,
     stamp_date,
@@ -49,14 +49,6 @@ def entries_between(entries: DataFrame, start: date, end: date) -> DataFrame:
     return entries.where((measured >= start.isoformat()) & (measured < end.isoformat()))
 
 
-def entries_on(entries: DataFrame, days: Collection[date]) -> DataFrame:
-    """Entries measured on one of the given days."""
-    if not days:
-        return entries.limit(0)
-    span = entries_between(entries, min(days), max(days) + timedelta(days=1))
-    return span.where(F.substring("reference_time", 1, 10).isin([str(day) for day in days]))
-
-
 def usable_entries(entries: DataFrame) -> DataFrame:
     """The usable entries, with their `sourceid`, `datek` and `timek`."""
     return entries.where(is_usable_entry()).withColumns(
@@ -71,8 +63,8 @@ def usable_entries(entries: DataFrame) -> DataFrame:
 def flatten(entries: DataFrame) -> DataFrame:
     """One row per observation, with its entry's columns and its list position `obs_pos`."""
     inherited = [name for name in entries.columns if name not in (*PAYLOAD_ORDER, "observations")]
-    listed = entries.select("*", F.posexplode("observations").alias("obs_pos", "observation"))
-    return listed.select(*PAYLOAD_ORDER, *inherited, "observation.*")
+    listed = entries.selectExpr("*", "posexplode(observations) as (obs_pos, observation)")
+    return listed.selectExpr(*PAYLOAD_ORDER, *inherited, "observation.*")
 
 
 def good_observations(entries: DataFrame, element: str = AIR_TEMPERATURE) -> DataFrame:
@@ -99,17 +91,31 @@ def hourly_readings(entries: DataFrame, element: str = AIR_TEMPERATURE) -> DataF
 
 def revised_readings(entries: DataFrame) -> DataFrame:
     """Readings for corrections: the newest payload wins, and a missing value revises nothing."""
-    valued = good_observations(entries).where(F.col("value").isNotNull())
+    valued = good_observations(entries).where("value is not null")
     newest_first = [F.desc("payload_id"), "entry_pos", "obs_pos"]
     return first_per_key(valued, STATION_HOUR, newest_first).select(*READING_COLUMNS)
 
 
 def hourly_series(readings: DataFrame) -> DataFrame:
     """The readings that have a value, with a running `hour` number for gaps and lags."""
-    valued = readings.where(F.col("value").isNotNull())
+    valued = readings.where("value is not null")
     return valued.select("sourceid", "datek", "timek", hour_number().alias("hour"), "value")
 
 
-def daily_arrays(readings: DataFrame) -> DataFrame:
-    """One row per station and day with its 24 hourly `temps`, so joins move far fewer rows."""
-    return readings.groupBy("sourceid", "datek").agg(by_hour().alias("temps"))
+def station_days(readings: DataFrame) -> DataFrame:
+    """One row per station and day, so that joins to the stops move far fewer rows.
+
+    `temps` has the 24 hourly values, `hours` is the mask of the hours that have a reading, even
+    one without a value, and `readings` counts the rows. Readings are already unique per hour, so
+    combining before the shuffle would only make them wider; they are brought together first.
+    """
+    day = ["sourceid", "datek"]
+    return (
+        readings.repartition(*day)
+        .groupBy(*day)
+        .agg(
+            by_hour().alias("temps"),
+            F.bit_or(hour_bit()).alias("hours"),
+            F.count("*").alias("readings"),
+        )
+    )

@@ -12,8 +12,7 @@ from rimeway.operators.integrity import Screened, repeated_keys, union_all
 from rimeway.operators.runs import group_runs
 from rimeway.operators.skew import first_per_key, lookup
 from rimeway.scratch import materialize
-from rimeway.sources.archives import FIELDS, MEMBERS, scan_archives
-from rimeway.sources.unpacked import typed
+from rimeway.sources.archives import MEMBERS, VERDICT, scan_archives, typed
 from rimeway.transforms.transit import Feed, Network, keyed_routes, keyed_stops, served_stops
 
 KEY_FAULTS = ("bad_keys", "repeated_keys", "orphan_routes")
@@ -23,11 +22,11 @@ class Releases:
     """Downloaded archives, opened once. Only records of `members` are kept."""
 
     def __init__(self, downloads: DataFrame, members: Collection[str] = tuple(MEMBERS)):
-        self._scanned = materialize(scan_archives(downloads, members))
+        self._scanned = materialize(scan_archives(downloads, members), partition_by="kind")
 
     def verdicts(self) -> DataFrame:
         """One row per archive and needed member, with its `status` and number of `records`."""
-        verdicts = self._scanned.where(F.col("status").isNotNull())
+        verdicts = self._scanned.where(F.col("kind") == VERDICT)
         return verdicts.select("archive_id", "feed_name", "member", "status", "records", "usable")
 
     def faults(self) -> DataFrame:
@@ -59,8 +58,8 @@ class Releases:
 
     def records(self, member: str, archives: DataFrame) -> DataFrame:
         """The typed records of one member in the given archives."""
-        columns = [typed(name, F.col(field)) for name, field in zip(MEMBERS[member], FIELDS)]
-        records = self._scanned.where((F.col("member") == member) & F.col("record_no").isNotNull())
+        columns = [typed(name, F.col(name)) for name in MEMBERS[member]]
+        records = self._scanned.where(F.col("kind") == member)
         chosen = lookup(records, archives.select("archive_id"), "archive_id", "left_semi")
         return chosen.select("archive_id", "record_no", *columns)
 

@@ -7,94 +7,103 @@ is counted before it is sent.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from rimeway.operators.integrity import union_all
 from rimeway.warehouse.store import Snapshot
 from rimeway.warehouse.tables import Table
 
-# Keys of all tables travel in the same columns, keeping their types.
-_SLOTS_PER_TYPE = 3
-_SLOTS = [f"{kind}_{n}" for kind in ("string", "bigint") for n in range(_SLOTS_PER_TYPE)]
-
 
 class IntegrityError(Exception):
     """A change would break a constraint, and was not made."""
 
 
-class _Mention(NamedTuple):
-    """Rows of `table` that satisfy `where` hold, or else need, the key of `owner` in `columns`."""
+@dataclass(frozen=True)
+class _Rule:
+    """Each row of `table` that satisfies `where` mentions a key of `owner` in its `columns`.
+
+    The row `holds` the key if it is its own, and otherwise needs some other row to hold it.
+    """
 
     table: Table
     columns: Sequence[str]
-    owner: str
-    holds: bool
     where: str
+    owner: str
     complaint: str
+    holds: bool = False
 
 
-def _holding(table: Table) -> _Mention:
+def _unique_key(table: Table) -> _Rule:
     filled = " and ".join(f"`{column}` is not null" for column in table.key)
-    return _Mention(table, table.key, table.name, True, filled, f"{table.name} repeats a key")
+    return _Rule(table, table.key, filled, table.name, f"{table.name} repeats a key", holds=True)
 
 
-def _mentions(tables: Sequence[Table]) -> Iterator[_Mention]:
+def _required_values(table: Table) -> _Rule:
+    """An incomplete row asks for its key from an owner that has none."""
+    lacking = " or ".join(f"`{column}` is null" for column in (*table.key, *table.required))
+    complaint = f"{table.name} lacks a required value"
+    return _Rule(table, table.key, lacking, f"complete {table.name}", complaint)
+
+
+def _foreign_key(table: Table, column: str, parent: Table) -> _Rule:
+    complaint = f"{table.name}.{column} is not in {parent.name}"
+    return _Rule(table, [column], f"`{column}` is not null", parent.name, complaint)
+
+
+def _rules(tables: Sequence[Table]) -> Iterator[_Rule]:
+    """Unique keys come first, so that a repeated key is blamed on the table that repeats it."""
     parents = {parent.name: parent for table in tables for parent in table.parents.values()}
     keyed = parents | {table.name: table for table in tables if table.key}
-    yield from map(_holding, keyed.values())
+    yield from map(_unique_key, keyed.values())
     for table in tables:
-        if required := [*table.key, *table.required]:
-            # An incomplete row needs a key of an owner that doesn't exist.
-            complaint = f"{table.name} lacks a required value"
-            lacking = " or ".join(f"`{column}` is null" for column in required)
-            yield _Mention(table, table.key, complaint, False, lacking, complaint)
+        if table.key or table.required:
+            yield _required_values(table)
         for column, parent in table.parents.items():
-            complaint = f"{table.name}.{column} is not in {parent.name}"
-            yield _Mention(table, [column], parent.name, False, f"`{column}` is not null", complaint)
-
-
-def _slot_values(mention: _Mention) -> list[str]:
-    schema = mention.table.schema
-    numbers = [name for name in mention.columns if isinstance(schema[name].dataType, IntegralType)]
-    texts = [name for name in mention.columns if name not in numbers]
-    return [
-        f"cast({value} as {kind})"
-        for kind, names in (("string", texts), ("bigint", numbers))
-        for value in [*(f"`{name}`" for name in names), *["null"] * (_SLOTS_PER_TYPE - len(names))]
-    ]
+            yield _foreign_key(table, column, parent)
+
+
+def _mentions(view: Snapshot, rules: Sequence[_Rule]) -> DataFrame:
+    """`rule`, `owner`, `holders` and `key` for each row and rule; the first two are list indexes."""
+    owners = [rule.owner for rule in rules]
+    stacks: dict[str, list[str]] = defaultdict(list)
+    for number, rule in enumerate(rules):
+        parts = ", ".join(f"string(`{column}`)" for column in rule.columns)
+        key = f"if({rule.where}, cast(array({parts}) as array<string>), null)"
+        owner, holders = owners.index(rule.owner), int(rule.holds)
+        stacks[rule.table.name].append(f"{number}, {owner}, {holders}, {key}")
+    tables = {rule.table.name: rule.table for rule in rules}
+    return union_all(
+        view.read(tables[name]).selectExpr(
+            f"stack({len(stack)}, {', '.join(stack)}) as (rule, owner, holders, key)"
+        )
+        for name, stack in stacks.items()
+    ).where("key is not null")
+
+
+def violations(view: Snapshot, *tables: Table) -> list[str]:
+    """One line per broken constraint, with the number of offending keys and an example."""
+    rules = list(_rules(tables))
+    broken = (
+        _mentions(view, rules)
+        .groupBy("owner", "key")
+        .agg(F.expr("sum(holders) as holders"), F.expr("min(rule) as rule"))
+        .where("holders != 1")
+        .groupBy("rule")
+        .agg(F.count("*"), F.min("key"))
+        .collect()
+    )
+    return sorted(f"{rules[rule].complaint} ({keys}, such as {key})" for rule, keys, key in broken)
 
 
 def enforce(view: Snapshot, *tables: Table) -> None:
-    """Check keys, required values and parents of the tables; call it before committing them.
+    """Raise `IntegrityError` unless keys, required values and parents of the tables are in order.
 
-    Raises `IntegrityError` with the number of offending keys, and an example, for each broken rule.
+    Called on a pending change, it stops the change before any reader can see it.
     """
-    mentions = list(_mentions(tables))
-    owners = [mention.owner for mention in mentions]
-    stacks: dict[str, list[str]] = {}
-    for number, mention in enumerate(mentions):
-        owner = f"if({mention.where}, {owners.index(mention.owner)}, null)"
-        values = [owner, str(number), str(int(mention.holds)), *_slot_values(mention)]
-        stacks.setdefault(mention.table.name, []).append(", ".join(values))
-    scanned = {mention.table.name: mention.table for mention in mentions}
-    columns = ", ".join(["owner", "mention", "holders", *_SLOTS])
-    mentioned = union_all(
-        view.read(scanned[name]).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as ({columns})")
-        for name, rows in stacks.items()
-    )
-    broken = (
-        mentioned.where("owner is not null")
-        .groupBy("owner", *_SLOTS)
-        .agg(F.sum("holders").alias("holders"), F.min("mention").alias("mention"))
-        .where("holders != 1")
-        .groupBy("mention")
-        .agg(F.count("*"), F.min(F.concat_ws(", ", *_SLOTS)))
-        .collect()
-    )
-    if broken:
-        found = (f"{mentions[n].complaint} ({keys}, such as [{key}])" for n, keys, key in broken)
-        raise IntegrityError("; ".join(sorted(found)))
+    if found := violations(view, *tables):
+        raise IntegrityError("; ".join(found))

@@ -113,38 +113,36 @@ def build(change: Change, stations: Screened, network: Network, reset: bool = Fa
     enforce(change, *FACT_PARENTS, tables.DIM_ROUTE, tables.ROUTE_STOP, stored_facts)
 
 
-def upsert_stops(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+def upsert_stops(change: Change, incoming: Screened) -> DataFrame:
     """Merge stops into the dimension, keeping those that stored facts may point at.
 
     Returns all stops with the `action` taken. If no stop changes, nothing is written.
     """
-    with warehouse.begin() as change:
-        merged = materialize(merge_stops(change.read(tables.DIM_STOP), incoming))
-        if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
-            change.replace(tables.DIM_STOP, merged)
-            enforce(change, tables.DIM_STOP)
-            if change.has(tables.STOP_STATION):
-                load_assignments(change)
+    merged = materialize(merge_stops(change.read(tables.DIM_STOP), incoming.accepted))
+    if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
+        _load(change, tables.DIM_STOP, tables.REJECTED_STOPS, Screened(merged, incoming.rejected))
+        enforce(change, tables.DIM_STOP)
+        if change.has(tables.STOP_STATION):
+            load_assignments(change)
     return merged
 
 
-def refresh_stations(warehouse: Warehouse, incoming: Screened) -> DataFrame:
-    """Merge downloaded stations into the dimension and assign all stops afresh, in one commit.
+def refresh_stations(change: Change, incoming: Screened) -> DataFrame:
+    """Merge downloaded stations into the dimension and assign all stops afresh.
 
     Returns the new assignments with their distances.
     """
-    with warehouse.begin() as change:
-        merged = merge_stations(change.read(tables.DIM_STATION), incoming.accepted)
-        load_stations(change, Screened(merged, incoming.rejected))
-        assignments = load_assignments(change)
-        enforce(change, tables.DIM_STATION, tables.STOP_STATION)
+    merged = merge_stations(change.read(tables.DIM_STATION), incoming.accepted)
+    load_stations(change, Screened(merged, incoming.rejected))
+    assignments = load_assignments(change)
+    enforce(change, tables.DIM_STATION, tables.STOP_STATION)
     return assignments
 
 
 def row_counts(view: Snapshot) -> DataFrame:
     """`table_name` and `row_count` of each table of the star schema that exists."""
     present = [table for table in tables.STAR if view.has(table)]
-    names = F.lit([table.name for table in present]).cast("array<string>")
-    zeros = view.spark.range(1).select(F.explode(names).alias("table_name"), F.lit(0).alias("n"))
-    ones = [view.read(t).select(F.lit(t.name).alias("table_name"), F.lit(1).alias("n")) for t in present]
+    names = F.explode(F.lit([table.name for table in present]).cast("array<string>"))
+    zeros = view.spark.range(1).select(names.alias("table_name"), F.lit(0).alias("n"))
+    ones = [view.read(t).selectExpr(f"'{t.name}' as table_name", "1 as n") for t in present]
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("row_count"))

@@ -11,21 +11,21 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.timekeys import by_hour, day_before, hour_bit
+from rimeway.functions.timekeys import day_before, hour_bit, key_of
 from rimeway.operators.numbering import reserve_numbers
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.session import shuffle_partitions
-from rimeway.transforms.readings import entries_between, hourly_readings
+from rimeway.transforms.readings import entries_between, hourly_readings, station_days
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.checks import IntegrityError, enforce
 from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
-from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION, Table
+from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION
 
 OnConflict = Literal["refuse", "skip"]
 
@@ -34,15 +34,10 @@ LAST_SKEY = "last_skey"
 STAGED_DAYS = "staged_days"
 LOADED_DAYS = "loaded_days"
 
-STOPS_PER_LANE = 20_000
+# What the columns of a reading are called in a fact.
+AS_FACT = {"sourceid": "weatherskey", "datek": "kdate", "timek": "ktime", "value": "temperatur"}
 
-FACT_CORRECTIONS = Table(
-    "fact_corrections",
-    """bkey string, kdate int, ktime int, weatherskey string, old_temperatur double,
-    new_temperatur double, action string""",
-)
-
-_AS_FACT = {"sourceid": "weatherskey", "datek": "kdate", "timek": "ktime", "value": "temperatur"}
+_BUCKETS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -53,6 +48,9 @@ class LoadCounts:
     conflicts: int = 0
     added: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.offered} facts offered, {self.conflicts} already stored, {self.added} added"
+
 
 class FactConflict(IntegrityError):
     """Some offered facts are stored already, so none was added."""
@@ -62,17 +60,23 @@ class FactConflict(IntegrityError):
         self.counts = counts
 
 
-def stage_readings(change: Change, readings: DataFrame, allowlist: DataFrame) -> None:
-    """Replace the staging table with the readings of the allow-listed stations."""
+def stage_readings(
+    change: Change, readings: DataFrame, allowlist: DataFrame, days: list[int] | None = None
+) -> None:
+    """Replace the staging table with the readings of the allow-listed stations.
+
+    A caller that knows the `days` of the readings saves the scan that finds them.
+    """
     change.replace(STG_TEMPERATURE, only_listed(readings, allowlist))
-    change.marks[STAGED_DAYS] = days_in(change.read(STG_TEMPERATURE), "datek")
+    change.marks[STAGED_DAYS] = days or days_in(change.read(STG_TEMPERATURE), "datek")
     change.marks[LOADED_DAYS] = []
 
 
 def stage_day(change: Change, entries: DataFrame, allowlist: DataFrame, run_date: date) -> None:
     """Stage the day before `run_date`, whenever its entries were fetched."""
-    of_the_day = entries_between(entries, day_before(run_date), run_date)
-    stage_readings(change, hourly_readings(of_the_day), allowlist)
+    day = day_before(run_date)
+    readings = hourly_readings(entries_between(entries, day, run_date))
+    stage_readings(change, readings, allowlist, [key_of(day)])
 
 
 def load_day(
@@ -88,9 +92,13 @@ def load_day(
         return append_facts(change, on_conflict)
 
 
+def staged_days(view: Snapshot) -> list[int]:
+    return view.marks.get(STAGED_DAYS, [])
+
+
 def pending_days(view: Snapshot) -> list[int]:
     """The staged days whose facts have not been committed since they were staged."""
-    return sorted(set(view.marks.get(STAGED_DAYS, [])) - set(view.marks.get(LOADED_DAYS, [])))
+    return sorted(set(staged_days(view)) - set(view.marks.get(LOADED_DAYS, [])))
 
 
 def load_pending(warehouse: Warehouse, days_per_commit: int = 31) -> int:
@@ -105,6 +113,18 @@ def load_pending(warehouse: Warehouse, days_per_commit: int = 31) -> int:
     return added
 
 
+def backfill(
+    warehouse: Warehouse, entries: DataFrame, allowlist: DataFrame, days_per_commit: int = 31
+) -> int:
+    """Add the facts that `entries`, of any days, give and the warehouse lacks; return how many.
+
+    Stored facts never change, so this also merges entries that missed their nightly load.
+    """
+    with warehouse.begin() as change:
+        stage_readings(change, hourly_readings(entries), allowlist)
+    return load_pending(warehouse, days_per_commit)
+
+
 def clear_facts(change: Change) -> None:
     change.clear(FACT_TEMPERATURE)
     change.marks.update({LAST_SKEY: 0, LOADED_DAYS: []})
@@ -112,7 +132,7 @@ def clear_facts(change: Change) -> None:
 
 def stop_multiplicities(stop_station: DataFrame) -> DataFrame:
     """Assignments with repeats collapsed: `bkey`, `weatherskey` and their `multiplicity`."""
-    assigned = stop_station.dropna().withColumnsRenamed(_AS_FACT)
+    assigned = stop_station.dropna().withColumnsRenamed(AS_FACT)
     return assigned.groupBy("bkey", "weatherskey").agg(F.count("*").alias("multiplicity"))
 
 
@@ -125,107 +145,72 @@ def append_facts(
     keys continue from the greatest stored one without gaps. A fact that arises several times,
     through repeated assignments, is stored once and numbered after the rarer ones.
     """
-    if on_conflict not in ("refuse", "skip"):
-        raise ValueError(f"on_conflict must be 'refuse' or 'skip', not {on_conflict!r}")
-    days = sorted(change.marks.get(STAGED_DAYS, []) if days is None else days)
-    _, (stop_days, totals) = concurrently(
+    if on_conflict not in get_args(OnConflict):
+        raise ValueError(f"on_conflict must be one of {get_args(OnConflict)}, not {on_conflict!r}")
+    if not change.has(STOP_STATION):
+        raise IntegrityError(f"{change.warehouse.root} must be built before it can take facts")
+    days = sorted(staged_days(change) if days is None else days)
+    _, (stop_days, counts) = concurrently(
         change.spark,
-        lambda: _check_offer(change),
-        lambda: _number_new_hours(change, days),
+        lambda: _check_parents(change),
+        lambda: _number_new_hours(_offered_stop_days(change, days), len(days)),
     )
-    added, conflicts = totals["size"], totals["offered"] - totals["size"]
-    if conflicts and on_conflict == "refuse":
-        raise FactConflict(LoadCounts(totals["offered"], conflicts, 0))
+    if counts.conflicts and on_conflict == "refuse":
+        raise FactConflict(replace(counts, added=0))
 
     change.create(FACT_TEMPERATURE)
     last_skey = change.marks.get(LAST_SKEY, 0)
-    if added:
+    if counts.added:
         change.append(FACT_TEMPERATURE, _expand(stop_days, last_skey))
-    change.marks[LAST_SKEY] = last_skey + added
+    change.marks[LAST_SKEY] = last_skey + counts.added
     change.marks[LOADED_DAYS] = sorted({*change.marks.get(LOADED_DAYS, []), *days})
-    return LoadCounts(totals["offered"], conflicts, added)
+    return counts
 
 
-def _check_offer(view: Snapshot) -> None:
-    """Check the fact key and the four foreign keys on the two tables that facts are joined from.
+def _check_parents(view: Snapshot) -> None:
+    """Check the four foreign keys of the facts on the two tables that they are joined from.
 
-    The key is unique if the staged readings are; hour and date come from them, and stop and station
-    from the assignments, whose repeats are harmless.
+    Hour and date come from the staged readings, stop and station from the assignments.
     """
-    enforce(view, STG_TEMPERATURE, replace(STOP_STATION, key=()))
+    staged = replace(STG_TEMPERATURE, key=(), required=STG_TEMPERATURE.key)
+    enforce(view, staged, replace(STOP_STATION, key=()))
+
 
+def _offered_stop_days(view: Snapshot, days: list[int]) -> DataFrame:
+    """One row per stop and staged day; of its `hours`, the `new_hours` have no stored fact."""
+    staged = view.read(STG_TEMPERATURE).where(F.col("datek").isin(days))
+    readings = materialize(station_days(staged)).withColumnsRenamed(AS_FACT)
+    offered = stop_multiplicities(view.read(STOP_STATION)).join(readings, "weatherskey")
 
-def _number_new_hours(view: Snapshot, days: list[int]) -> tuple[DataFrame, dict[str, int]]:
-    """One row per stop and day, with the mask of its `new_hours` and their range of numbers."""
     stop_day = ["bkey", "weatherskey", "kdate"]
-    hours = F.bit_or(hour_bit("ktime"))
-    station_days = (
-        view.read(STG_TEMPERATURE)
-        .where(F.col("datek").isin(days))
-        .withColumnsRenamed(_AS_FACT)
-        .groupBy("weatherskey", "kdate")
-        .agg(hours.alias("hours"), by_hour("temperatur", "ktime").alias("temps"))
-    )
-    assignments = view.read(STOP_STATION)
-    offered = stop_multiplicities(assignments).join(station_days, "weatherskey")
-    stored = view.read(FACT_TEMPERATURE, days).groupBy(*stop_day).agg(hours.alias("taken"))
-    stop_days = offered.join(stored, stop_day, "left").withColumn(
-        "new_hours", F.expr("hours & ~coalesce(taken, 0)")
-    )
-    lanes = min(math.ceil(assignments.count() / STOPS_PER_LANE), shuffle_partitions(view.spark))
-    return reserve_numbers(
+    stored = view.read(FACT_TEMPERATURE, days).groupBy(*stop_day)
+    taken = stored.agg(F.bit_or(hour_bit("ktime")).alias("taken"))
+    new_hours = F.expr("hours & ~coalesce(taken, 0)")
+    return offered.join(taken, stop_day, "left").withColumn("new_hours", new_hours)
+
+
+def _number_new_hours(stop_days: DataFrame, day_count: int) -> tuple[DataFrame, LoadCounts]:
+    """Reserve a number for each new hour. The same pass finds any fact key offered twice."""
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(stop_days.sparkSession)
+    numbered, totals = reserve_numbers(
         stop_days,
         F.bit_count("new_hours"),
         tiers=["multiplicity", "kdate"],
         key=["weatherskey", "bkey"],
-        lanes=max(lanes, 1),
-        offered=F.bit_count("hours"),
+        lanes=math.ceil(buckets / max(day_count, 1)),
+        keys=F.bit_count("hours"),
+        offered=F.col("readings"),
     )
+    offered, added = totals["offered"], totals["size"]
+    if offered != totals["keys"]:
+        raise IntegrityError(f"{offered - totals['keys']} offered facts repeat another's key")
+    return numbered, LoadCounts(offered, offered - added, added)
 
 
 def _expand(stop_days: DataFrame, last_skey: int) -> DataFrame:
     earlier_hours = F.bit_count(F.col("new_hours").bitwiseAND(hour_bit("ktime") - 1))
     return (
-        stop_days.select("*", F.posexplode("temps").alias("ktime", "temperatur"))
-        .where(F.getbit("new_hours", "ktime") == 1)
+        stop_days.selectExpr("*", "posexplode(temps) as (ktime, temperatur)")
+        .where("getbit(new_hours, ktime) = 1")
         .withColumn("skey", F.col("offset") + earlier_hours + (last_skey + 1))
     )
-
-
-def upsert_facts(change: Change) -> None:
-    """Make the facts agree with the staged readings, and log what changed in `fact_corrections`.
-
-    Only days with a revised value are rewritten, and a revised fact keeps its surrogate key.
-    Missing facts are appended; nothing is deleted.
-    """
-    key = list(FACT_TEMPERATURE.key)
-    staged = change.read(STG_TEMPERATURE).withColumnsRenamed({**_AS_FACT, "value": "new_temperatur"})
-    incoming = stop_multiplicities(change.read(STOP_STATION)).join(staged, "weatherskey")
-    stored = change.read(FACT_TEMPERATURE, change.marks.get(STAGED_DAYS, []))
-    is_new = F.col("skey").isNull()
-    differences = (
-        incoming.join(stored.withColumnRenamed("temperatur", "old_temperatur"), key, "left")
-        .where(is_new | ~F.col("old_temperatur").eqNullSafe(F.col("new_temperatur")))
-        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-    )
-    is_update = F.col("action") == "updated"
-    corrections = materialize(FACT_CORRECTIONS.conform(differences))
-    days = dict(corrections.groupBy("action").agg(F.collect_set("kdate")).collect())
-    if not days:
-        return
-    days = {"updated": [], "inserted": [], **days}
-
-    updates = corrections.where(is_update).select(*key, "new_temperatur", "action")
-    revised = (
-        change.read(FACT_TEMPERATURE, days["updated"])
-        .join(updates, key, "left")
-        .withColumn(
-            "temperatur", F.when(is_update, F.col("new_temperatur")).otherwise(F.col("temperatur"))
-        )
-    )
-    change.replace_days(FACT_TEMPERATURE, revised, days["updated"])
-    concurrently(
-        change.spark,
-        lambda: append_facts(change, "skip", days["inserted"]),
-        lambda: change.append(FACT_CORRECTIONS, corrections),
-    )

@@ -1,4 +1,4 @@
-"""Tables that are kept up to date by rewriting only the days that new entries touch."""
+"""Tables that are kept up to date by touching only the days that new entries belong to."""
 
 from __future__ import annotations
 
@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.scratch import materialize
-from rimeway.transforms.readings import first_per_hour, good_observations
+from rimeway.transforms.readings import (
+    PAYLOAD_ORDER,
+    STATION_HOUR,
+    first_per_hour,
+    good_observations,
+)
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.store import Change, Warehouse, days_in
 from rimeway.warehouse.tables import STOP_STATION, Table
@@ -33,36 +38,57 @@ STOP_DAILY_SUMMARY = Table(
 
 
 class Merged(NamedTuple):
-    """The rows that arrived in a merge, and the days they touched."""
+    """The readings that a merge added or replaced, and their days."""
 
-    arrivals: DataFrame
+    readings: DataFrame
     days: list[int]
 
 
 def merge_by_day(
     change: Change, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> Merged:
-    """Fold `rows` into a table partitioned by day.
+) -> None:
+    """Fold `rows` into a table partitioned by day, rewriting the days they touch.
 
-    `combine` reduces rows of the table's shape to one per key. If it doesn't mind their order or
-    their being repeated, neither does the table.
+    `rows` has one row per key, and `combine` reduces a key's stored and new row to one.
     """
-    arrivals = materialize(combine(rows))
+    if not change.days(table):
+        change.append(table, rows)
+        return
+    arrivals = materialize(table.conform(rows))
     days = days_in(arrivals, table.day)
-    together = change.read(table, days).unionByName(arrivals)
-    overlaps = set(days) & set(change.days(table))
-    change.replace_days(table, combine(together) if overlaps else arrivals, days)
-    return Merged(arrivals, days)
+    change.replace_days(table, combine(change.read(table, days).union(arrivals)), days)
 
 
 def merge_readings(change: Change, entries: DataFrame) -> Merged:
-    """Fold entries, in whatever order they arrive, into the stored hourly readings."""
-    return merge_by_day(change, HOURLY_READING, good_observations(entries), first_per_hour)
+    """Fold entries, in whatever order they arrive, into the stored hourly readings.
+
+    New hours are appended and refetched ones ignored. A day is rewritten only in the rare case
+    that an arrival comes before a stored reading in payload order.
+    """
+    arrivals = first_per_hour(good_observations(entries))
+    if not change.days(HOURLY_READING):
+        change.append(HOURLY_READING, arrivals)
+        return Merged(change.read(HOURLY_READING), change.days(HOURLY_READING))
+
+    arrivals = materialize(arrivals)
+    order = F.struct(*PAYLOAD_ORDER)
+    stored = change.read(HOURLY_READING, days_in(arrivals, "datek"))
+    winners = materialize(
+        arrivals.join(stored.select(*STATION_HOUR, order.alias("held")), [*STATION_HOUR], "left")
+        .where(F.col("held").isNull() | (order < F.col("held")))
+        .selectExpr("* except (held)", "held is not null as overturns")
+    )
+    overturns = dict(winners.groupBy("datek").agg(F.bool_or("overturns")).collect())
+    overturned = [day for day in overturns if overturns[day]]
+    change.append(HOURLY_READING, winners)
+    resolved = first_per_hour(change.read(HOURLY_READING, overturned))
+    change.replace_days(HOURLY_READING, resolved, overturned)
+    return Merged(winners, sorted(overturns))
 
 
 def station_daily_figures(readings: DataFrame) -> DataFrame:
     """Daily temperature figures per station, ignoring readings without a value."""
-    valued = readings.where(F.col("value").isNotNull())
+    valued = readings.where("value is not null")
     return valued.groupBy("sourceid", F.col("datek").alias("kdate")).agg(
         F.count("*").alias("hours"),
         F.count_if(F.col("value") < 0).alias("freezing_hours"),
@@ -86,3 +112,12 @@ def refresh_daily_summary(
         per_stop = change.read(STOP_STATION).join(figures, "sourceid")
         change.replace_days(STOP_DAILY_SUMMARY, per_stop, days)
     return days
+
+
+def compact(warehouse: Warehouse, table: Table) -> list[int]:
+    """Rewrite the days that several appends have left in many small files; return those days."""
+    with warehouse.begin() as change:
+        if days := change.fragmented_days(table):
+            rows = change.read(table, days).hint("rebalance", table.day)
+            change.replace_days(table, rows.sortWithinPartitions(table.day, *table.key), days)
+    return days

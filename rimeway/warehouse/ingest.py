@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.operators.integrity import Screened
+from rimeway.operators.skew import lookup
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.sources import responses
@@ -18,25 +20,18 @@ from rimeway.transforms.releases import KEY_FAULTS, CombinedNetwork, Releases, k
 from rimeway.transforms.stations import downloaded_stations
 from rimeway.transforms.transit import Network
 from rimeway.warehouse import tables
-from rimeway.warehouse.dimensions import build
+from rimeway.warehouse.corrections import apply_revisions
+from rimeway.warehouse.dimensions import build, refresh_stations, upsert_stops
 from rimeway.warehouse.facts import LoadCounts, OnConflict, append_facts, stage_day
 from rimeway.warehouse.report import warmest_stops
 from rimeway.warehouse.store import Change, Warehouse
 from rimeway.warehouse.tables import Table
 
 
-def _per_release(name: str, table: Table) -> Table:
-    return Table(name, f"archive_id bigint, {table.ddl}", key=("archive_id", *table.key))
-
-
-RELEASE_STOP = _per_release("release_stop", tables.DIM_STOP)
-RELEASE_ROUTE = _per_release("release_route", tables.DIM_ROUTE)
-RELEASE_ROUTE_STOP = _per_release("release_route_stop", tables.ROUTE_STOP)
-
-
 def append_unseen(change: Change, table: Table, rows: DataFrame, by: str) -> None:
     """Append the rows whose `by` value the table doesn't hold yet, so a rerun adds nothing."""
-    change.append(table, rows.join(change.read(table).select(by), by, "left_anti"))
+    seen = change.read(table).select(by).distinct()
+    change.append(table, lookup(rows, seen, by, "left_anti"))
 
 
 def read_observations(change: Change, downloads: DataFrame) -> DataFrame:
@@ -53,7 +48,9 @@ def read_stations(change: Change, downloads: DataFrame) -> Screened:
     return downloaded_stations(responses.station_entries(parsed))
 
 
-def read_releases(change: Change, downloads: DataFrame, members=tuple(MEMBERS)) -> Releases:
+def read_releases(
+    change: Change, downloads: DataFrame, members: Collection[str] = tuple(MEMBERS)
+) -> Releases:
     """Open the feed archives. The unusable ones are recorded with the reason."""
     releases = Releases(downloads, members)
     append_unseen(change, tables.REJECTED_ARCHIVES, releases.faults(), "archive_id")
@@ -95,6 +92,21 @@ def run_from_files(
     return warmest_stops(warehouse, run_date)
 
 
+def correct_from_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Apply the landed responses, of any days, to the stored facts; return those that changed."""
+    with warehouse.begin() as change:
+        entries = read_observations(change, landing.read(OBSERVATIONS))
+        return apply_revisions(change, entries, landing.allowlist())
+
+
+def refresh_from_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Merge the landed stations and stops in one commit; return the stops with their `action`."""
+    with warehouse.begin() as change:
+        refresh_stations(change, read_stations(change, landing.read(STATIONS)))
+        releases = read_releases(change, landing.read(FEEDS), ["stops.txt"])
+        return upsert_stops(change, CombinedNetwork(releases).stops())
+
+
 def load_clean_releases(change: Change, releases: Releases) -> DataFrame:
     """Store each release that has no key fault under its `archive_id`, and nothing of the others.
 
@@ -107,8 +119,8 @@ def load_clean_releases(change: Change, releases: Releases) -> DataFrame:
     store = partial(append_unseen, change, by="archive_id")
     concurrently(
         change.spark,
-        lambda: store(RELEASE_ROUTE_STOP, clean.bridge().accepted),
-        lambda: store(RELEASE_STOP, clean.stops().accepted),
-        lambda: store(RELEASE_ROUTE, clean.routes().accepted),
+        lambda: store(tables.RELEASE_ROUTE_STOP, clean.bridge().accepted),
+        lambda: store(tables.RELEASE_STOP, clean.stops().accepted),
+        lambda: store(tables.RELEASE_ROUTE, clean.routes().accepted),
     )
     return verdicts

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from typing import Any
 
@@ -21,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rimeway.folders import Folder
 from rimeway.scratch import scratch_location
-from rimeway.session import apply_defaults
 from rimeway.warehouse.tables import Table
 
 
@@ -34,11 +35,15 @@ def _day_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Warehouse:
     """The warehouse at `root`. An empty or absent folder is an empty warehouse."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.location
         self.commits = Folder(spark, f"{self.root}/_commits")
@@ -48,6 +53,17 @@ class Warehouse:
         """A new, empty warehouse that lasts until the application ends."""
         return cls(spark, scratch_location(spark, "warehouse"))
 
+    def latest_version(self) -> int:
+        """The number of commits so far. They have no gaps, so none needs to be listed."""
+
+        def is_free(version: int) -> bool:
+            return not self.commits.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
     def snapshot(self) -> Snapshot:
         return Snapshot(self)
 
@@ -79,9 +95,8 @@ class Snapshot:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        commits = [name for name in warehouse.commits.names() if name.endswith(".json")]
-        state = json.loads(warehouse.commits.read_text(commits[-1])) if commits else {}
-        self.version: int = state.get("version", 0)
+        self.version = version = warehouse.latest_version()
+        state = json.loads(warehouse.commits.read_text(_commit_file(version))) if version else {}
         self.tables: dict[str, list[str]] = state.get("tables", {})
         self.marks: dict[str, Any] = state.get("marks", {})
 
@@ -92,6 +107,11 @@ class Snapshot:
         """The date keys for which a table partitioned by day has rows."""
         return sorted({_day_of(folder) for folder in self.tables.get(table.name, [])})
 
+    def fragmented_days(self, table: Table) -> list[int]:
+        """The days of a table whose rows came in more than one write."""
+        writes = Counter(_day_of(folder) for folder in self.tables.get(table.name, []))
+        return sorted(day for day, count in writes.items() if count > 1)
+
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """A table's rows, none if it is absent. With `days`, other days aren't even listed."""
         folders = self.tables.get(table.name, [])
@@ -103,7 +123,7 @@ class Snapshot:
             return table.conform(self.spark.range(1).selectExpr(*nulls)).limit(0)
         base = f"{self.warehouse.root}/{table.name}"
         reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        return reader.parquet(*[f"{base}/{name}" for name in folders]).select(table.schema.names)
+        return table.conform(reader.parquet(*[f"{base}/{name}" for name in folders]))
 
 
 class Change(Snapshot):
@@ -114,7 +134,7 @@ class Change(Snapshot):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._published = self._state(self.version)
+        self._published = self._state()
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
@@ -140,10 +160,11 @@ class Change(Snapshot):
 
     def commit(self) -> None:
         """Publish the change. Raises `FileExistsError` if another was published since `begin`."""
-        if self._state(self.version) != self._published:
-            version = self.version + 1
-            self.warehouse.commits.publish_text(f"{version:010d}.json", self._state(version))
-            self.version, self._published = version, self._state(version)
+        state = self._state()
+        if state != self._published:
+            self.warehouse.commits.publish_text(_commit_file(self.version + 1), state)
+            self.version += 1
+            self._published = state
 
     def __enter__(self) -> Change:
         return self
@@ -152,9 +173,8 @@ class Change(Snapshot):
         if error_type is None:
             self.commit()
 
-    def _state(self, version: int) -> str:
-        state = {"version": version, "tables": self.tables, "marks": self.marks}
-        return json.dumps(state, indent=1, sort_keys=True)
+    def _state(self) -> str:
+        return json.dumps({"tables": self.tables, "marks": self.marks}, indent=1, sort_keys=True)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:16]}"

@@ -1,4 +1,7 @@
-"""Schemas and constraints of everything the warehouse stores."""
+"""Schemas and constraints of the star, its staging table and its quarantines.
+
+A table that only one job maintains, such as the state of a stream, is declared beside that job.
+"""
 
 from __future__ import annotations
 
@@ -115,6 +118,8 @@ FACT_TEMPERATURE = Table(
     day="kdate",
 )
 
+NETWORK = (DIM_ROUTE, DIM_STOP, ROUTE_STOP)
+
 STAR = (
     DIM_TIME,
     DIM_DATE,
@@ -169,3 +174,27 @@ _FAILED_RESPONSE = """file_id bigint, subject string, status_code int, problem s
 
 FAILED_OBSERVATION_FILES = Table("failed_observation_files", _FAILED_RESPONSE, key=("file_id",))
 FAILED_STATION_FILES = Table("failed_station_files", _FAILED_RESPONSE, key=("file_id",))
+
+VALUE_VIOLATIONS = Table(
+    "value_violations", "table_name string, column_name string, problem string, row_json string"
+)
+
+STOP_HISTORY = Table(
+    "stop_history",
+    """feed_name string, stop_id string, from_archive bigint, to_archive bigint, stop_name string,
+    stop_lat double, stop_lon double""",
+    key=("feed_name", "stop_id", "from_archive"),
+)
+
+FREEZING_STOP_SKETCH = Table(
+    "freezing_stop_sketch", "kdate int, freezing_facts bigint, stops binary", key=("kdate",)
+)
+
+
+def _per_release(name: str, table: Table) -> Table:
+    return Table(name, f"archive_id bigint, {table.ddl}", key=("archive_id", *table.key))
+
+
+RELEASE_STOP = _per_release("release_stop", DIM_STOP)
+RELEASE_ROUTE = _per_release("release_route", DIM_ROUTE)
+RELEASE_ROUTE_STOP = _per_release("release_route_stop", ROUTE_STOP)
