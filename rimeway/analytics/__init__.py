@@ -1 +1 @@
-"""Reports and audits. They take DataFrames or a `Star` and return a DataFrame; none stores a table."""
+"""Reports and audits. Each takes DataFrames or a `Star` and returns a DataFrame."""

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from rimeway.analytics.star import Star
 from rimeway.functions.numbers import rounded
-from rimeway.functions.timekeys import hour_keys
+from rimeway.functions.timekeys import HOURS, hour_keys
 from rimeway.operators.runs import group_runs
 from rimeway.operators.skew import first_per_key, lookup, top_per_key
+from rimeway.parallel import concurrently
+from rimeway.scratch import materialize
 from rimeway.transforms.calendars import PERIOD_HOURS, TIME_PERIODS
+from rimeway.transforms.readings import station_days
 from rimeway.warehouse.report import daily_warmest, named_route_stations
 
 
@@ -53,25 +56,34 @@ def period_means(star: Star) -> DataFrame:
 
 
 def widest_spreads(star: Star) -> DataFrame:
-    """For each route and day, the hour in which its warmest and coldest stop differ most."""
+    """For each route and day, the hour in which its warmest and coldest stop differ most.
+
+    The hour is found from whole days and numbers alone; stops are looked up for that hour only.
+    """
+    days, links = concurrently(
+        star.bridge.sparkSession,
+        lambda: materialize(station_days(star.temperatures).withColumnRenamed("datek", "kdate")),
+        lambda: materialize(star.route_stations),
+    )
+    linked, route_day = links.join(days, "sourceid"), ["routekey", "kdate"]
+    extremes = ", ".join(f"struct(max(temps[{h}]) as high, min(temps[{h}]) as low)" for h in HOURS)
     route_hours = (
-        star.route_stations.join(star.temperatures, "sourceid")
-        .groupBy("routekey", F.col("datek").alias("kdate"), F.col("timek").alias("ktime"))
+        linked.groupBy(route_day)
+        .agg(F.expr(f"array({extremes}) as extremes"))
+        .selectExpr(*route_day, "posexplode(extremes) as (ktime, extreme)")
+        .selectExpr(*route_day, "ktime", "extreme.*", "extreme.high - extreme.low as spread")
+        .withColumn("spread", rounded("spread", 6))
+    )
+    widest = first_per_key(route_hours, route_day, [F.desc_nulls_last("spread"), "ktime"])
+    return (
+        lookup(linked, widest, route_day)
+        .where("temps[ktime] in (high, low)")
+        .groupBy(*route_day, "ktime", "spread")
         .agg(
-            F.expr("min(struct(-value as negated, least_bkey)) as warmest"),
-            F.expr("min(struct(value, least_bkey)) as coldest"),
-        )
-        .selectExpr(
-            "routekey",
-            "kdate",
-            "ktime",
-            "-warmest.negated - coldest.value as spread",
-            "warmest.least_bkey as warmest_bkey",
-            "coldest.least_bkey as coldest_bkey",
+            F.expr("min(if(temps[ktime] = high, least_bkey, null)) as warmest_bkey"),
+            F.expr("min(if(temps[ktime] = low, least_bkey, null)) as coldest_bkey"),
         )
-        .withColumn("spread", rounded("spread", 6))
     )
-    return first_per_key(route_hours, ["routekey", "kdate"], [F.desc("spread"), "ktime"])
 
 
 def freeze_thaw_counts(star: Star) -> DataFrame:

@@ -50,6 +50,7 @@ def route_percentiles(star: Star) -> DataFrame:
     )
     thinned = (
         lookup(links, routes, "routekey")
+        .hint("rebalance", "routekey")
         .join(stations, "sourceid")
         .where("step div 2 < stops * hours")
         .withColumn("fact", F.expr("explode(sequence(step div 2, stops * hours - 1, step))"))

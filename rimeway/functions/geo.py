@@ -18,12 +18,6 @@ def geometry_decimals(geometry: Column | str) -> Column:
     return F.regexp_extract_all(geometry, F.lit(r"-?[0-9]+\.[0-9]+"), 0).cast("array<double>")
 
 
-def squared_degrees(here: tuple[str, str], there: tuple[str, str]) -> Column:
-    """The planar distance by which stops get their station; the arguments name (lat, lon)."""
-    north, east = (F.col(a) - F.col(b) for a, b in zip(here, there))
-    return north * north + east * east
-
-
 def ground_km(here: tuple[str, str], there: tuple[str, str]) -> Column:
     """Great-circle distance by the haversine formula; the arguments name (lat, lon)."""
     north, east = (F.sin(F.radians(F.col(a) - F.col(b)) / 2) for a, b in zip(here, there))

@@ -30,7 +30,8 @@ def forecast_examples(series: DataFrame) -> DataFrame:
     baseline = F.col("baseline")
     trends = {f"trend_{h}": value_ago(LEAD_HOURS) - value_ago(LEAD_HOURS + h) for h in (1, 3, 24)}
     usual_change = F.avg("label").over(same_hour.rowsBetween(-_DAYS_REMEMBERED, -1))
-    features = [usual_change, *daily_waves(), *[clipped(F.col(t), _PLAUSIBLE_CHANGE) for t in trends]]
+    latest_trends = [clipped(F.col(trend), _PLAUSIBLE_CHANGE) for trend in trends]
+    features = [usual_change, *daily_waves(), *latest_trends]
     return (
         series.withColumns({"baseline": value_ago(LEAD_HOURS), **trends})
         .where(baseline.isNotNull())

@@ -42,12 +42,13 @@ def night_examples(series: DataFrame) -> DataFrame:
     earlier = [days_ago("afternoon", 1), days_ago("low", 1), days_ago("at_decision", 2)]
     usual_drop = F.avg("label").over(in_time.rangeBetween(-_NIGHTS_REMEMBERED, -1))
     features = [usual_drop, *[clipped(evening - value, _PLAUSIBLE_DROP) for value in earlier]]
+    unknown = [feature.isNull().cast("int") for feature in features]
     return (
         days.withColumn("evening", days_ago("at_decision", 1))
         .withColumn("label", clipped(F.col("low") - evening, _PLAUSIBLE_DROP))
-        .withColumn("features", feature_vector(features + [f.isNull().cast("int") for f in features]))
+        .withColumn("features", feature_vector(features + unknown))
         .where(F.col("label").isNotNull())
-        .select("sourceid", "datek", (F.col("low") < 0).alias("froze"), "evening", "label", "features")
+        .selectExpr("sourceid", "datek", "low < 0 as froze", "evening", "label", "features")
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.analytics.surroundings import Surroundings
+from rimeway.analytics.surroundings import weighted_means
 from rimeway.functions.geo import PLANE, SPACE, chord, is_on_globe, unit_vector
-from rimeway.models.linear import clipped, daily_waves, feature_vector, fit_ridge, linear_score
+from rimeway.models.linear import clipped, daily_waves, fit_ridge, linear_score
 from rimeway.operators.nearest import nearest_join
 from rimeway.operators.skew import top_per_key
 from rimeway.scratch import materialize
@@ -44,7 +44,7 @@ class TemperatureSurface:
         self.model = fit_ridge(materialize(examples.select(label, "features")))
 
     def estimate(self, places: DataFrame, key: str) -> DataFrame:
-        """`key`, `datek`, `timek`, `stations` and `value` for every hour with a station to go by."""
+        """`key`, `datek`, `timek`, `stations` and `value` for each hour that a neighbour has."""
         around = self._around(places.where(is_on_globe()).select(key, *PLANE), NEIGHBOURS)
         value = (F.col("base") + linear_score(self.model)).alias("value")
         return self._features(around, key).select(key, "datek", "timek", "stations", value)
@@ -54,12 +54,14 @@ class TemperatureSurface:
         return nearest_join(points, sites, SPACE, TIE_ORDER, neighbours=neighbours)
 
     def _features(self, around: DataFrame, key: str) -> DataFrame:
-        near = Surroundings(around, key, self._days, NEIGHBOURS)
-        means = {
-            f"local_{index}": near.weighted_mean(lambda d, km=km: F.exp(-F.sqrt(d) / chord(km)))
+        kernels = {
+            f"local{index}": F.exp(-F.sqrt("distance") / chord(km))
             for index, km in enumerate(BANDWIDTHS_KM)
         }
-        hours = near.hours.withColumns({"base": near.weighted_mean(lambda _: F.lit(1)), **means})
-        offsets = [clipped(F.col(name) - F.col("base"), _PLAUSIBLE_OFFSET) for name in means]
+        hours = weighted_means(around, key, self._days, NEIGHBOURS, base=F.lit(1), **kernels)
+        for name in kernels:
+            offset = clipped(F.zeroifnull(F.col(name) - F.col("base")), _PLAUSIBLE_OFFSET)
+            hours = hours.withColumn(name, offset)
         times = [F.lit(1), *daily_waves(harmonics=1)]
-        return hours.withColumn("features", feature_vector(o * t for o in offsets for t in times))
+        features = [F.col(name) * time for name in kernels for time in times]
+        return hours.withColumn("features", F.array(*features))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
@@ -251,19 +251,18 @@ def _visit(
     sizes: Sizes,
 ) -> DataFrame:
     """Bring visitors and blocks together. A popular block is copied to as many lanes as needed."""
-    lanes = F.broadcast(
-        visitors.groupBy("_block").agg(
-            F.ceil(F.count("*") / sizes.points_per_task).cast("int").alias("_lanes")
-        )
-    )
-    arriving = visitors.join(lanes, "_block").withColumn("_lane", lane(F.col("_lanes"), "_point"))
-    copies = blocks.join(lanes, "_block").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-    )
     visitor_columns = visitors.columns
+    needed = F.ceil(F.count("*") / sizes.points_per_task).cast("int")
+    # One short row per block, and `Sizes.blocks` bounds their number.
+    lanes = F.broadcast(visitors.groupBy("_block").agg(needed.alias("_lanes")))
+
+    def in_lanes(rows: DataFrame, number: Column) -> GroupedData:
+        placed = rows.join(lanes, "_block").select(*rows.columns, number.alias("_lane"))
+        return placed.groupBy("_block", "_lane")
 
-    def search_lane(left: pa.Table, right: pa.Table) -> pa.Table:
-        return search_block(left.select(visitor_columns), right)
+    def search_lane(arrived: pa.Table, block: pa.Table) -> pa.Table:
+        return search_block(arrived.select(visitor_columns), block)
 
-    together = arriving.groupBy("_block", "_lane").cogroup(copies.groupBy("_block", "_lane"))
-    return together.applyInArrow(search_lane, schema)
+    arriving = in_lanes(visitors, lane(F.col("_lanes"), "_point"))
+    copies = in_lanes(blocks, F.expr("explode(sequence(0, _lanes - 1))"))
+    return arriving.cogroup(copies).applyInArrow(search_lane, schema)

@@ -49,9 +49,7 @@ def reserve_numbers(
     )
     totals = {name: int(buckets[name].to_numpy().sum()) for name in sums}
 
-    wanted = max(math.ceil(totals["size"] / MIN_NUMBERS_PER_PARTITION), 1)
-    needed = math.ceil(totals["size"] / MAX_NUMBERS_PER_PARTITION)
-    partitions = max(min(wanted, shuffle_partitions(rows.sparkSession)), needed)
+    partitions = _partition_count(totals["size"], shuffle_partitions(rows.sparkSession))
     starts = rows.sparkSession.createDataFrame(_bucket_starts(buckets, bucket, partitions))
     if buckets.num_rows <= MAX_BROADCAST_BUCKETS:
         starts = F.broadcast(starts)
@@ -67,6 +65,13 @@ def reserve_numbers(
     return numbered.drop("_lane", "_size", "_start", "_partition"), totals
 
 
+def _partition_count(numbers: int, configured: int) -> int:
+    """The configured parallelism, unless that would make the partitions tiny or huge."""
+    at_most = math.ceil(numbers / MIN_NUMBERS_PER_PARTITION)
+    at_least = math.ceil(numbers / MAX_NUMBERS_PER_PARTITION)
+    return max(min(configured, at_most), at_least, 2)
+
+
 def _bucket_starts(buckets: pa.Table, bucket: Sequence[str], partitions: int) -> pa.Table:
     """Each bucket's first number, and which of `partitions` equal stretches that number is in."""
     sizes = buckets["size"].to_numpy()

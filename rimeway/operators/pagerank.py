@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +21,18 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     outgoing edges shares its score among all nodes.
 
     Each iteration moves scores along the edges and then gives every node the same top-up, which
-    brings their sum back to 1. Waiting for that sum would cost an action per iteration. But moving is
-    linear, so the final score is the sum, over all top-ups, of where one unit per node has got to in
-    the steps since. Spark follows that one unit; the top-ups are worked out from its totals.
+    brings their sum back to 1. Waiting for that sum would cost an action, and a new shuffle of the
+    edges, per iteration. But moving is linear, so Spark only follows where one unit per node gets
+    to. Each top-up has by the end spread like that unit after the steps since it was given.
     """
-    links = _links(edges, damping)
-    latest = links.where("share = 0").select(F.col("source").alias("node"), F.lit(1.0).alias("mass"))
-    walk = [latest.withColumn("steps", F.lit(0))]
-    for done in range(0, iterations, _STEPS_PER_WRITE):
-        steps = min(_STEPS_PER_WRITE, iterations - done)
-        stretch = materialize(_advance(latest, links, steps))
-        latest = stretch.select("node", F.col("masses")[steps - 1].alias("mass"))
-        unrolled = stretch.select("node", F.posexplode("masses").alias("steps", "mass"))
-        walk.append(unrolled.withColumn("steps", F.col("steps") + done + 1))
-    masses = union_all(walk)
-
+    masses = _walk(_links(edges, damping), iterations)
     totals = dict(masses.groupBy("steps").sum("mass").collect())
-    top_ups: list[float] = []
-    for _ in totals:
-        moved = sum(top_up * totals[steps] for steps, top_up in enumerate(top_ups, 1))
-        top_ups.insert(0, (1 - moved) / totals[0])
-    top_up = F.get(F.lit(top_ups).cast("array<double>"), "steps")
+    top_up = F.get(F.lit(_top_ups(totals)).cast("array<double>"), "steps")
     return masses.groupBy("node").agg(F.sum(top_up * F.col("mass")).alias("score"))
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """The damped `share` that each distinct edge passes on, and an empty link per node to itself."""
+    """The damped `share` that each distinct edge passes on, and an empty self-link per node."""
     weighted = materialize(edges.groupBy("source", "target").count())
     totals = weighted.groupBy("source").agg(F.sum("count").alias("total"))
     share = (damping * F.col("count") / F.col("total")).alias("share")
@@ -56,12 +44,33 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     )
 
 
+def _walk(links: DataFrame, iterations: int) -> DataFrame:
+    """The `mass` at each `node` after each number of `steps`, starting from one unit per node."""
+    latest = links.where("share = 0").selectExpr("source as node", "1d as mass")
+    walk = [latest.withColumn("steps", F.lit(0))]
+    for done in range(0, iterations, _STEPS_PER_WRITE):
+        stretch = materialize(_advance(latest, links, min(_STEPS_PER_WRITE, iterations - done)))
+        latest = stretch.selectExpr("node", "element_at(masses, -1) as mass")
+        unrolled = stretch.selectExpr("node", "posexplode(masses) as (steps, mass)")
+        walk.append(unrolled.withColumn("steps", F.col("steps") + done + 1))
+    return union_all(walk)
+
+
 def _advance(start: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """Each node's `masses` after each of the next steps; its empty link carries the earlier ones."""
-    state, earlier = start.withColumnRenamed("node", "source"), []
-    for step in range(steps):
-        kept = [F.expr(f"sum(if(share = 0, {name}, 0)) as {name}") for name in earlier]
-        moved = F.expr(f"sum(share * {earlier[-1] if earlier else 'mass'}) as mass_{step}")
-        state = links.join(state, "source").groupBy(F.col("target").alias("source")).agg(*kept, moved)
-        earlier.append(f"mass_{step}")
-    return state.select(F.col("source").alias("node"), F.array(*earlier).alias("masses"))
+    """Each node's `masses` after each of the next steps. Its self-link carries the earlier ones."""
+    state, names = start.toDF("source", "mass_0"), [f"mass_{step}" for step in range(steps + 1)]
+    for step in range(1, steps + 1):
+        sums = [f"sum(if(share = 0, {name}, 0)) as {name}" for name in names[1:step]]
+        sums.append(f"sum(share * {names[step - 1]}) as {names[step]}")
+        received = lookup(links, state, "source").groupBy(F.col("target").alias("source"))
+        state = received.agg(*map(F.expr, sums))
+    return state.select(F.col("source").alias("node"), F.array(*names[1:]).alias("masses"))
+
+
+def _top_ups(totals: Mapping[int, float]) -> list[float]:
+    """What every node was given, latest first, from the unit's total mass by number of steps."""
+    top_ups: list[float] = []
+    for _ in totals:
+        moved = sum(top_up * totals[steps] for steps, top_up in enumerate(top_ups, 1))
+        top_ups.insert(0, (1 - moved) / totals[0])
+    return top_ups

@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of raw tables and returns a DataFrame.
 
 They only wire the raw tables to the library's jobs and reports. A query that stores something does
-so in a temporary warehouse of its own. Where plain SQL can state a result, a `.sql` file of the same
-name lies beside the query's code as its specification.
+so in a temporary warehouse of its own. Where plain SQL can state a result, a `.sql` file of the
+same name lies beside the query's code as its specification.
 """

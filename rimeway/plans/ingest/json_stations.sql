@@ -1,8 +1,2 @@
--- uses: file_entries
-SELECT entry ->> 'id' AS weatherskey, entry ->> 'name' AS name,
-       (entry ->> '$.geometry.coordinates[1]')::DOUBLE AS latitude,
-       (entry ->> '$.geometry.coordinates[0]')::DOUBLE AS longitude,
-       subject AS county, file_id
-FROM file_entries
-WHERE endpoint = 'stations' AND weatherskey IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
-QUALIFY row_number() OVER (PARTITION BY weatherskey ORDER BY file_id DESC, entry_pos) = 1
+-- uses: winning_station_entries
+SELECT * EXCLUDE (entry_pos) FROM winning_station_entries

@@ -34,7 +34,10 @@ def temperature_forecast(
     scored_from: date = SCORED_FROM,
     model_location: str | None = None,
 ) -> DataFrame:
-    """Three-hour forecasts by a model that is saved, to a new `model_location`, and loaded again."""
+    """Each station's temperature forecast three hours ahead, beside the value that came.
+
+    The model is saved, to `model_location` if given, and the saved copy does the scoring.
+    """
     training, unseen = _split(forecast_examples(Inputs(spark, data_dir).series), scored_from)
     if model := fit_ridge(training):
         location = model_location or scratch_location(spark, "forecast")
@@ -48,7 +51,8 @@ def night_freeze_classifier(
 ) -> DataFrame:
     """For each station and night, the probability of freezing as seen the evening before."""
     training, unseen = _split(night_examples(Inputs(spark, data_dir).series), scored_from)
-    return freeze_probabilities(training, unseen).select("sourceid", "datek", "froze", "probability")
+    scored = freeze_probabilities(training, unseen)
+    return scored.select("sourceid", "datek", "froze", "probability")
 
 
 def quality_flag_classifier(

@@ -29,7 +29,7 @@ def _collect(name: str, texts: dict[str, str]) -> None:
 
 
 def specification(name: str) -> str:
-    """One self-contained statement for a query, with all that it uses as common table expressions."""
+    """One self-contained statement for a query; what it uses becomes its `WITH` clause."""
     texts: dict[str, str] = {}
     _collect(name, texts)
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())

@@ -12,11 +12,16 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Observations compress to a few bytes a row, so a file of some megabytes is worth many tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A few stops or routes fan out into very many rows, so even small partitions stay apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing thousands of feed folders doesn't need a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # A task that writes facts holds only a few days, so it can write them without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 STARTUP_DEFAULTS = {
+    "spark.app.name": "rimeway",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,12 +42,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Leave `master` out to use the one given to `spark-submit`."""
-    builder = SparkSession.builder.appName("rimeway")
+    """Start a session, or join the running one. Without `master`, `spark-submit` decides."""
+    running = SparkSession.getActiveSession()
+    builder = SparkSession.builder.config(map={} if running else STARTUP_DEFAULTS)
     if master:
         builder = builder.master(master)
-    builder = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

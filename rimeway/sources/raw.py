@@ -53,5 +53,5 @@ def watch_raw(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The files that keep arriving in the folder of a raw table, as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 
 RECORDS_PER_PART = 1_000_000
 
+_ALL_MEMBERS = {"pathGlobFilter": "*.txt", "recursiveFileLookup": True}
+
 
 def _parts(stream: IO[bytes], member: str, records_per_part: int) -> Iterator[tuple[str, bytes]]:
     records = csv_records(stream)
@@ -47,7 +49,7 @@ def unpack_archives(
 ) -> None:
     """Unpack each usable archive into a folder of its own, keeping its columns as they are.
 
-    CSV with line breaks inside quotes can't be split on reading, so members are cut into parts here.
+    CSV with line breaks in quotes can't be split on reading, so members are cut into parts here.
     """
     folder = Folder(downloads.sparkSession, location)
     folder.create()
@@ -70,43 +72,28 @@ class UnpackedFeeds:
     """Reads all feed folders under `location` as one table per member.
 
     Spark's CSV reader binds columns by position, but every feed has its own column order. So the
-    headers are read first; one scan then reads all files by position and picks each file's columns.
+    headers are read first; a scan then reads the files by position and picks each one's columns.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.root = root = Folder(spark, location).location
-
-        def read_headers(batches):
-            source = TaskFolder(root)
-            for batch in batches:
-                headers = []
-                for name in batch["file"].to_pylist():
-                    with source.open(name) as stream:
-                        headers.append(next(csv_records(stream), []))
-                yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
-
-        listing = self._reader("*.txt").format("binaryFile").load(root)
-        files = listing.select(F.substring_index("path", "/", -2).alias("file"))
-        headers = files.mapInArrow(read_headers, "file string, header array<string>")
-        self._headers = materialize(headers)
+        root = Folder(spark, location).location
+        self._headers = materialize(_headers(spark, root))
         (widest,) = self._headers.agg(F.max(F.size("header"))).first()
-        self._fields = [f"_c{position}" for position in range(widest or 1)]
-
-    def _reader(self, pattern: str):
-        return self.spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        fields = [f"_c{position}" for position in range(widest or 1)]
+        self._records = (
+            spark.read.schema(", ".join(f"{name} string" for name in fields))
+            .csv(root, header=True, multiLine=True, escape='"', **_ALL_MEMBERS)
+            .select(
+                "_metadata.file_name",
+                F.substring_index("_metadata.file_path", "/", -2).alias("file"),
+                F.array(*fields).alias("fields"),
+            )
+        )
 
     def member(self, member: str) -> DataFrame:
-        """`archive_id` and the needed columns of one member; a column a file lacks is null."""
-        reader = self._reader(member.replace(".", ".*"))
-        records = reader.schema(", ".join(f"{name} string" for name in self._fields)).csv(
-            self.root, header=True, multiLine=True, escape='"'
-        )
-        records = records.select(
-            F.substring_index("_metadata.file_path", "/", -2).alias("file"),
-            F.array(*self._fields).alias("fields"),
-        )
+        """`archive_id` and the needed columns of one member. Other members' files aren't opened."""
         columns = MEMBERS[member]
+        records = self._records.where(F.col("file_name").startswith(member.removesuffix("txt")))
         positions = self._headers.select(
             "file", *[(F.array_position("header", c) - 1).cast("int").alias(c) for c in columns]
         )
@@ -114,3 +101,20 @@ class UnpackedFeeds:
             F.substring_index("file", "/", 1).cast("bigint").alias("archive_id"),
             *[typed(column, F.get("fields", column)) for column in columns],
         )
+
+
+def _headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each `file` under `root` with its `header`; nothing beyond the first record is read."""
+
+    def read_headers(batches):
+        source = TaskFolder(root)
+        for batch in batches:
+            headers = []
+            for name in batch["file"].to_pylist():
+                with source.open(name) as stream:
+                    headers.append(next(csv_records(stream), []))
+            yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
+
+    listing = spark.read.load(root, format="binaryFile", **_ALL_MEMBERS)
+    files = listing.select(F.substring_index("path", "/", -2).alias("file"))
+    return files.mapInArrow(read_headers, "file string, header array<string>")

@@ -41,8 +41,8 @@ class StreamSetting:
 
     @property
     def route_stations(self) -> DataFrame:
-        view = self.warehouse.snapshot()
-        return named_route_stations(*map(view.read, (ROUTE_STOP, DIM_ROUTE, DIM_STOP, STOP_STATION)))
+        linked = (ROUTE_STOP, DIM_ROUTE, DIM_STOP, STOP_STATION)
+        return named_route_stations(*map(self.warehouse.snapshot().read, linked))
 
 
 STREAM_JOBS: dict[str, Callable[[StreamSetting], DataStreamWriter]] = {

@@ -14,6 +14,7 @@ from rimeway.transforms.readings import flatten, hourly_readings
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.facts import append_facts, stage_readings
 from rimeway.warehouse.incremental import HOURLY_READING, merge_readings
+from rimeway.warehouse.ingest import append_unseen
 from rimeway.warehouse.report import daily_warmest
 from rimeway.warehouse.store import Change, Warehouse
 from rimeway.warehouse.tables import FAILED_OBSERVATION_FILES, Table
@@ -40,7 +41,7 @@ def maintain_readings(entries: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def load_facts(entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame) -> DataStreamWriter:
-    """Append the facts of each batch. Late hours are added; hours already stored stay as they are."""
+    """Append the facts of each batch. Late hours are added; stored hours stay as they are."""
 
     def step(change: Change, batch: DataFrame) -> None:
         stage_readings(change, hourly_readings(batch), allowlist)
@@ -55,11 +56,12 @@ def ingest_responses(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWr
     def step(change: Change, batch: DataFrame) -> None:
         parsed = materialize(responses.parse_responses(batch, responses.OBSERVATION_ENTRY))
         flat = flatten(responses.observation_entries(parsed))
+        failed = responses.failures(parsed)
         concurrently(
             change.spark,
             lambda: change.append(OBSERVATION, flat.withColumnRenamed("payload_id", "file_id")),
             lambda: change.append(INGESTED_FILE, parsed.where(F.col("problem").isNull())),
-            lambda: change.append(FAILED_OBSERVATION_FILES, responses.failures(parsed)),
+            lambda: append_unseen(change, FAILED_OBSERVATION_FILES, failed, "file_id"),
         )
 
     return into_warehouse(downloads, warehouse, "responses", step)

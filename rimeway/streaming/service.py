@@ -39,6 +39,9 @@ SERVICE_HEALTH = Table(
 # How long after a request its entries may land. It must be less than a day.
 _PATIENCE = "interval 1 hour"
 
+# A watermark starts at 1970. Event times are moved 2,000 years on, so that none lies before it.
+_CLOCK_SHIFT_HOURS = 2000 * 365 * 24
+
 
 def track_service_health(
     requests: DataFrame, warehouse: Warehouse, max_delay: str = "1 day"
@@ -48,12 +51,13 @@ def track_service_health(
     Unlike an observation, a request is dated by its own arrival. A watermark can therefore close
     the hours and free their state; `max_delay` is how long the log may take to reach the stream.
     """
+    answered = F.timestamp_seconds(epoch_second("fetched_at") + _CLOCK_SHIFT_HOURS * 3600)
     counts = (
-        requests.withColumn("answered", F.timestamp_seconds(epoch_second("fetched_at")))
+        requests.withColumn("answered", answered)
         .withWatermark("answered", max_delay)
         .groupBy(F.window("answered", "1 hour"), "status_code")
         .agg(F.count("*").alias("requests"))
-        .withColumn("hour", F.expr("unix_seconds(window.start) div 3600"))
+        .withColumn("hour", F.expr("unix_seconds(window.start) div 3600") - _CLOCK_SHIFT_HOURS)
         .select(*hour_keys("hour", "fetch_datek", "fetch_timek"), "status_code", "requests")
     )
 
@@ -87,7 +91,7 @@ def reconcile_requests(
         known = change.days(REQUEST_EVENT)
         days_after = {later for day, later in zip(known, known[1:]) if day in days}
         outcomes = _outcomes(
-            change.read(REQUEST_EVENT, days).where("block is null"),
+            change.read(REQUEST_EVENT, days).where("block is null").distinct(),
             change.read(REQUEST_EVENT, days | days_after).where("block is not null"),
         )
         change.replace_days(REQUEST_OUTCOME, outcomes, days)

@@ -68,7 +68,7 @@ def _rules(tables: Sequence[Table]) -> Iterator[_Rule]:
 
 
 def _mentions(view: Snapshot, rules: Sequence[_Rule]) -> DataFrame:
-    """`rule`, `owner`, `holders` and `key` for each row and rule; the first two are list indexes."""
+    """Per row and `rule`, with the `key`, its `owner`'s number and 0 or 1 `holders`."""
     owners = [rule.owner for rule in rules]
     stacks: dict[str, list[str]] = defaultdict(list)
     for number, rule in enumerate(rules):

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.parallel import concurrently
+from rimeway.operators.integrity import union_all
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import revised_readings
 from rimeway.warehouse import facts
-from rimeway.warehouse.store import Change, Snapshot
-from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION, Table
+from rimeway.warehouse.store import Change, Snapshot, days_in
+from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, Table
 
 FACT_CORRECTIONS = Table(
     "fact_corrections",
@@ -18,48 +18,43 @@ FACT_CORRECTIONS = Table(
     new_temperatur double, action string""",
 )
 
-_FACT_KEY = list(FACT_TEMPERATURE.key)
-
 
 def apply_revisions(change: Change, entries: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Make the facts agree with the newest values in `entries`; return the facts that changed.
 
     Only days with a revised value are rewritten, and a revised fact keeps its surrogate key.
-    Missing facts are appended, nothing is deleted, and every change is logged in `fact_corrections`.
+    Missing facts are appended and nothing is deleted. Every change is logged in `fact_corrections`.
     """
     facts.stage_readings(change, revised_readings(entries), allowlist)
-    corrections = materialize(_differences(change))
-    touched = corrections.select("kdate", "action").distinct().collect()
-    updated = [day for day, action in touched if action == "updated"]
-    inserted = [day for day, action in touched if action == "inserted"]
-
-    def correct_facts() -> None:
-        revised = _with_updates(change.read(FACT_TEMPERATURE, updated), corrections)
-        change.replace_days(FACT_TEMPERATURE, revised, updated)
-        if inserted:
-            facts.append_facts(change, "skip", inserted)
-
-    if touched:
-        concurrently(
-            change.spark, correct_facts, lambda: change.append(FACT_CORRECTIONS, corrections)
-        )
-    return corrections
-
+    days, last_skey = facts.staged_days(change), facts.last_skey(change)
 
-def _differences(view: Snapshot) -> DataFrame:
-    """The facts of the staged readings that aren't stored, or are stored with another value."""
+    compared = _with_staged_values(change, days).withColumnRenamed("temperatur", "old_temperatur")
+    updated = materialize(
+        compared.where("new_temperatur is not null and not new_temperatur <=> old_temperatur")
+    )
+    updated_days = days_in(updated, "kdate")
+    revised = _with_staged_values(change, updated_days).withColumn(
+        "temperatur", F.coalesce("new_temperatur", "temperatur")
+    )
+    change.replace_days(FACT_TEMPERATURE, revised, updated_days)
+
+    added = facts.append_facts(change, "skip").added
+    inserted = change.read(FACT_TEMPERATURE, days).where(F.col("skey") > last_skey)
+    changes = {
+        "updated": updated,
+        "inserted": inserted.withColumnRenamed("temperatur", "new_temperatur"),
+    }
+    log = union_all(rows.withColumn("action", F.lit(action)) for action, rows in changes.items())
+    if updated_days or added:
+        change.append(FACT_CORRECTIONS, log)
+    return FACT_CORRECTIONS.conform(log)
+
+
+def _with_staged_values(view: Snapshot, days: list[int]) -> DataFrame:
+    """The stored facts of `days`, with their station's staged value as `new_temperatur`, if any."""
     staged = view.read(STG_TEMPERATURE).withColumnRenamed("value", "new_temperatur")
-    stops = facts.stop_multiplicities(view.read(STOP_STATION))
-    incoming = stops.join(staged.withColumnsRenamed(facts.AS_FACT), "weatherskey")
-    stored = view.read(FACT_TEMPERATURE, facts.staged_days(view))
-    return FACT_CORRECTIONS.conform(
-        incoming.join(stored.withColumnRenamed("temperatur", "old_temperatur"), _FACT_KEY, "left")
-        .where("skey is null or old_temperatur is distinct from new_temperatur")
-        .withColumn("action", F.expr("if(skey is null, 'inserted', 'updated')"))
+    return view.read(FACT_TEMPERATURE, days).join(
+        staged.drop("unit").withColumnsRenamed(facts.AS_FACT),
+        ["weatherskey", "kdate", "ktime"],
+        "left",
     )
-
-
-def _with_updates(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    updates = corrections.where("action = 'updated'").select(*_FACT_KEY, "new_temperatur")
-    joined = stored.join(updates, _FACT_KEY, "left")
-    return joined.withColumn("temperatur", F.coalesce("new_temperatur", "temperatur"))

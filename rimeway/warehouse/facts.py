@@ -42,7 +42,7 @@ _BUCKETS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """How many facts a load offered, how many of them were stored already, and how many it added."""
+    """How many facts a load offered, how many were stored already, and how many it added."""
 
     offered: int = 0
     conflicts: int = 0
@@ -92,7 +92,13 @@ def load_day(
         return append_facts(change, on_conflict)
 
 
+def last_skey(view: Snapshot) -> int:
+    """The greatest stored surrogate key, or 0; it is committed along with the facts."""
+    return view.marks.get(LAST_SKEY, 0)
+
+
 def staged_days(view: Snapshot) -> list[int]:
+    """The date keys of the readings in the staging table."""
     return view.marks.get(STAGED_DAYS, [])
 
 
@@ -141,9 +147,10 @@ def append_facts(
 ) -> LoadCounts:
     """Append the facts of the staged readings, or of some of the staged `days`.
 
-    A fact whose key is stored already raises `FactConflict`, or is left out on "skip". Surrogate
-    keys continue from the greatest stored one without gaps. A fact that arises several times,
-    through repeated assignments, is stored once and numbered after the rarer ones.
+    A fact for a stop and hour that has one already raises `FactConflict`, or is left out on "skip",
+    even if the stop has changed station since. Surrogate keys continue from the greatest stored
+    one without gaps. A fact that arises several times, through repeated assignments, is stored
+    once and numbered after the rarer ones.
     """
     if on_conflict not in get_args(OnConflict):
         raise ValueError(f"on_conflict must be one of {get_args(OnConflict)}, not {on_conflict!r}")
@@ -159,10 +166,9 @@ def append_facts(
         raise FactConflict(replace(counts, added=0))
 
     change.create(FACT_TEMPERATURE)
-    last_skey = change.marks.get(LAST_SKEY, 0)
     if counts.added:
-        change.append(FACT_TEMPERATURE, _expand(stop_days, last_skey))
-    change.marks[LAST_SKEY] = last_skey + counts.added
+        change.append(FACT_TEMPERATURE, _expand(stop_days, last_skey(change) + 1))
+    change.marks[LAST_SKEY] = last_skey(change) + counts.added
     change.marks[LOADED_DAYS] = sorted({*change.marks.get(LOADED_DAYS, []), *days})
     return counts
 
@@ -182,7 +188,7 @@ def _offered_stop_days(view: Snapshot, days: list[int]) -> DataFrame:
     readings = materialize(station_days(staged)).withColumnsRenamed(AS_FACT)
     offered = stop_multiplicities(view.read(STOP_STATION)).join(readings, "weatherskey")
 
-    stop_day = ["bkey", "weatherskey", "kdate"]
+    stop_day = ["bkey", "kdate"]
     stored = view.read(FACT_TEMPERATURE, days).groupBy(*stop_day)
     taken = stored.agg(F.bit_or(hour_bit("ktime")).alias("taken"))
     new_hours = F.expr("hours & ~coalesce(taken, 0)")
@@ -207,10 +213,10 @@ def _number_new_hours(stop_days: DataFrame, day_count: int) -> tuple[DataFrame,
     return numbered, LoadCounts(offered, offered - added, added)
 
 
-def _expand(stop_days: DataFrame, last_skey: int) -> DataFrame:
+def _expand(stop_days: DataFrame, first_skey: int) -> DataFrame:
     earlier_hours = F.bit_count(F.col("new_hours").bitwiseAND(hour_bit("ktime") - 1))
     return (
         stop_days.selectExpr("*", "posexplode(temps) as (ktime, temperatur)")
         .where("getbit(new_hours, ktime) = 1")
-        .withColumn("skey", F.col("offset") + earlier_hours + (last_skey + 1))
+        .withColumn("skey", F.col("offset") + earlier_hours + first_skey)
     )
