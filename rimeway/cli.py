@@ -62,6 +62,7 @@ _OPTIONS = {
     "run_date": {**_DAY, "help": "the day of the run; the day before it is loaded or reported"},
     "start": {**_DAY, "help": "first day"},
     "end": {**_DAY, "help": "the day after the last"},
+    "days_per_commit": {"type": int, "help": "the most days that a stopped run has to redo"},
     "on_conflict": {"choices": get_args(facts.OnConflict), "help": "if a fact is already stored"},
     "county": {"help": "use only the stations of this county"},
     "reset": {"action": "store_true", "help": "also drop the stored facts"},
@@ -115,17 +116,17 @@ def load(spark, inputs, warehouse, run_date, on_conflict="refuse"):
 
 
 @_command
-def backfill(spark, inputs, warehouse, start=FIRST_DAY, end=date.max):
+def backfill(spark, inputs, warehouse, start=FIRST_DAY, end=date.max, days_per_commit=31):
     """Add the missing facts of many days, including hours that arrived late."""
-    raw = Inputs(spark, inputs)
+    raw, target = Inputs(spark, inputs), _existing(spark, warehouse)
     entries = entries_between(raw.entries, start, end)
-    print(f"{facts.backfill(_existing(spark, warehouse), entries, raw.allowlist)} facts added")
+    print(f"{facts.backfill(target, entries, raw.allowlist, days_per_commit)} facts added")
 
 
 @_command
-def resume(spark, warehouse):
+def resume(spark, warehouse, days_per_commit=31):
     """Finish a backfill that was stopped."""
-    print(f"{facts.load_pending(_existing(spark, warehouse))} facts added")
+    print(f"{facts.load_pending(_existing(spark, warehouse), days_per_commit)} facts added")
 
 
 @_command
@@ -149,10 +150,10 @@ def land(spark, inputs, landing):
 
 
 @_command
-def run_files(spark, landing, warehouse, run_date, on_conflict="refuse", output=None):
+def run_files(spark, landing, warehouse, run_date, on_conflict="refuse", county=None, output=None):
     """From landed files alone: build the warehouse, load yesterday and report."""
     source, target = Landing(spark, landing), Warehouse(spark, warehouse)
-    _deliver(ingest.run_from_files(source, target, run_date, on_conflict), output)
+    _deliver(ingest.run_from_files(source, target, run_date, on_conflict, county), output)
 
 
 @_command
@@ -171,9 +172,10 @@ def correct(spark, landing, warehouse):
 
 @_command
 def refresh(spark, landing, warehouse):
-    """Merge landed station lists and feeds into the stations and stops, and reassign the stops."""
-    stops = ingest.refresh_from_files(Landing(spark, landing), _existing(spark, warehouse))
-    stops.groupBy("action").count().show()
+    """Merge landed station lists and feeds into the dimensions, without dropping any row."""
+    target = _existing(spark, warehouse)
+    ingest.refresh_from_files(Landing(spark, landing), target)
+    dimensions.row_counts(target.snapshot()).orderBy("table_name").show()
 
 
 @_command

@@ -11,6 +11,7 @@ EARTH_RADIUS_KM = 6371.0
 
 PLANE = ("latitude", "longitude")
 SPACE = ("x", "y", "z")
+CUBE = ("cube_x", "cube_y", "cube_z")
 
 
 def geometry_decimals(geometry: Column | str) -> Column:
@@ -46,6 +47,11 @@ def unit_vector(place: tuple[str, str] = PLANE) -> dict[str, Column]:
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
 
 
+def cube(side: float, place: tuple[str, str] = PLANE) -> dict[str, Column]:
+    """Columns `CUBE` of the cube that holds a place, in a grid laid through the unit sphere."""
+    return {name: F.floor(at / side) for name, at in zip(CUBE, unit_vector(place).values())}
+
+
 def chord(km: float) -> float:
     """The straight-line distance between unit vectors that are `km` apart on the ground."""
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)

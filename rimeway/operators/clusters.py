@@ -7,11 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import PLANE, SPACE, chord, ground_km, unit_vector
+from rimeway.functions.geo import CUBE, PLANE, SPACE, chord, cube, ground_km, unit_vector
 from rimeway.operators.components import connected_components
 from rimeway.operators.integrity import union_all
 from rimeway.operators.nearest import nearest_join
-from rimeway.operators.radius import radius_join
+from rimeway.operators.radius import occupied_cubes, radius_join
 from rimeway.scratch import materialize
 
 _THERE = ("latitude_b", "longitude_b")
@@ -26,18 +26,9 @@ def chain_clusters(places: DataFrame, km: float) -> DataFrame:
     nearest-neighbour search from one into the other decides.
     """
     side = chord(km) / math.sqrt(3) * (1 - 1e-9)
-    located = places.withColumns(unit_vector())
-    located = located.withColumn("_cube", F.struct(*[F.floor(F.col(a) / side) for a in SPACE]))
-    cubes = materialize(
-        located.groupBy("_cube")
-        .agg(
-            F.min(F.struct(*PLANE)).alias("sample"),
-            F.array(*map(F.min, SPACE)).alias("low"),
-            F.array(*map(F.max, SPACE)).alias("high"),
-        )
-        .select("_cube", "sample.*", "low", "high", F.monotonically_increasing_id().alias("a"))
-    )
-    located = located.join(cubes.select("_cube", "a"), "_cube")
+    located = places.withColumns(unit_vector() | cube(side))
+    cubes = materialize(occupied_cubes(located).withColumn("a", F.monotonically_increasing_id()))
+    located = located.join(cubes.select(*CUBE, "a"), list(CUBE))
 
     nearby = materialize(_nearby_cubes(cubes, km))
     doubtful = nearby.where(F.col("distance_km") > km).select("a", "b")

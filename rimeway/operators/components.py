@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
     elected = F.min_by("root", "priority").over(Window.partitionBy("node"))
     passes = []
     while True:
-        roots = edges.distinct().mapInArrow(contract, "node bigint, root bigint, priority bigint")
+        # Sorted, so that a task that is run again cuts the same chunks and finds the same roots.
+        in_order = edges.distinct().sortWithinPartitions("a", "b")
+        roots = in_order.mapInArrow(contract, "node bigint, root bigint, priority bigint")
         roots = materialize(roots.select("node", "root", elected.alias("component")))
         passes.append(roots.select("node", "component").distinct())
         edges = roots.where("root != component").selectExpr("root as a", "component as b")

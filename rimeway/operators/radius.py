@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import chord, ground_km, unit_vector
+from rimeway.functions.geo import CUBE, PLANE, chord, ground_km, unit_vector
 
 
 def radius_join(
@@ -38,3 +38,21 @@ def radius_join(
         .withColumn("distance_km", ground_km(left_place, right_place))
         .where(F.col("distance_km") <= km)
     )
+
+
+def occupied_cubes(places: DataFrame) -> DataFrame:
+    """Sum up the places of each `CUBE`, so that a crowd can take part in a join as one row.
+
+    Gives the coordinates of one of them, and the corners `low` and `high` of the box around all
+    their unit vectors.
+    """
+    axes = unit_vector().values()
+    return (
+        places.groupBy(*CUBE)
+        .agg(
+            F.min(F.struct(*PLANE)).alias("sample"),
+            F.array(*map(F.min, axes)).alias("low"),
+            F.array(*map(F.max, axes)).alias("high"),
+        )
+        .select(*CUBE, "sample.*", "low", "high")
+    )

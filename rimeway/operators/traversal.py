@@ -18,23 +18,29 @@ def steps_from(memberships: DataFrame, group: str, member: str, start: DataFrame
     """The fewest `steps` from the members in `start` to each member that can be reached.
 
     The search walks the memberships themselves, so no group is expanded into pairs of members. A
-    layer holds the memberships of the groups first entered at that step. It can touch only groups
-    of its own, the previous and the next layer, so no growing set of visited nodes is needed.
-    `memberships` is read twice per step and should be stored.
+    layer holds the groups first entered at one step. It can touch only groups of its own, the
+    previous and the next layer, so no growing set of visited nodes is needed. Only members of
+    several groups lead anywhere; the others get their steps at the end. `memberships` has distinct
+    rows and should be stored.
     """
     memberships = memberships.select(group, member)
-    frontier = start.select(member, F.lit(0).alias("steps"))
-    found, recent = [frontier], []
+    shared = memberships.groupBy(member).count().where("count > 1")
+    junctions = materialize(lookup(memberships, shared, member, "left_semi"))
+
+    entered = memberships.join(start, member, "left_semi").select(group).distinct()
+    layers, recent = [], []
     for steps in count(1):
-        touched = memberships.join(frontier, member, "left_semi").select(group).distinct()
-        if recent:
-            touched = touched.join(union_all(recent), group, "left_anti")
-        entered = lookup(memberships, touched, group, "left_semi")
-        frontier = materialize(entered.withColumn("steps", F.lit(steps)))
-        if frontier.isEmpty():
+        layer = materialize(entered)
+        layers.append(layer.withColumn("steps", F.lit(steps)))
+        if layer.isEmpty():
             break
-        recent = [*recent[-1:], frontier.select(group)]
-        found.append(frontier.drop(group))
-        if len(found) == _LAYERS_PER_UNION:
-            found = [materialize(union_all(found))]
-    return union_all(found).groupBy(member).agg(F.min("steps").alias("steps"))
+        if len(layers) == _LAYERS_PER_UNION:
+            layers = [materialize(union_all(layers))]
+        recent = [*recent[-1:], layer]
+        reached = junctions.join(layer, group, "left_semi").select(member).distinct()
+        touched = lookup(junctions, reached, member, "left_semi").select(group).distinct()
+        entered = touched.join(union_all(recent), group, "left_anti")
+
+    found = memberships.join(union_all(layers), group).select(member, "steps")
+    at_start = start.select(member, F.lit(0).alias("steps"))
+    return found.union(at_start).groupBy(member).agg(F.min("steps").alias("steps"))

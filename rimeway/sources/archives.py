@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Generator, Iterator
@@ -56,6 +57,7 @@ _DAMAGE = (
     zlib.error,
     lzma.LZMAError,
     csv.Error,
+    struct.error,
     EOFError,
     OSError,
     OverflowError,

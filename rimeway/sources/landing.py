@@ -6,7 +6,8 @@
     <root>/allowlist/*.json                 one {"station_id": ...} per line
 
 Ids rise in download order. The last part of a name, the subject of the request, is URL-encoded.
-Files may lie in subfolders. A name too long for the file system goes on after `/+`.
+A subject too long for a name is given as `@<n>` and is the first n bytes of the file itself.
+Files may lie in subfolders.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.folders import Folder
+from rimeway.parallel import ship_with_tasks
 from rimeway.scratch import scratch_location
 from rimeway.sources.raw import RAW_SCHEMAS
 from rimeway.sources.taskfiles import TaskFolder
 
+ship_with_tasks(__name__)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_NAME_PIECE = 200
+_FILE_NAME = r"/(-?[0-9]+)_(-?[0-9]+)_(@([0-9]+)|[^/]*)\.[a-z]+\z"
+_LONGEST_SUBJECT = 180
 
 # Spark doesn't list empty files, so a download without a body is landed as one line break.
 _NO_BODY = b"\n"
@@ -66,6 +71,14 @@ def as_downloads(table: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
+def _as_file(download: dict) -> tuple[str, bytes]:
+    """The name, without extension, and the content under which a download lands."""
+    subject, content = quote(download["subject"], safe=""), download["content"] or _NO_BODY
+    if len(subject) > _LONGEST_SUBJECT:
+        subject, content = f"@{len(subject)}", subject.encode() + content
+    return f"{download['file_id']}_{download['status_code']}_{subject}", content
+
+
 def write_downloads(downloads: DataFrame, endpoint: Endpoint, location: str) -> None:
     """Write each download as a file of its own. A retried task writes the same files again."""
     folder = Folder(downloads.sparkSession, location)
@@ -75,10 +88,8 @@ def write_downloads(downloads: DataFrame, endpoint: Endpoint, location: str) ->
     def write(batches):
         target = TaskFolder(root)
         for batch in batches:
-            for row in batch.to_pylist():
-                stem = f"{row['file_id']}_{row['status_code']}_{quote(row['subject'], safe='')}"
-                pieces = [stem[at : at + _NAME_PIECE] for at in range(0, len(stem), _NAME_PIECE)]
-                target.write(f"{'/+'.join(pieces)}.{extension}", row["content"] or _NO_BODY)
+            for name, content in map(_as_file, batch.to_pylist()):
+                target.write(f"{name}.{extension}", content)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     downloads.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
@@ -99,6 +110,9 @@ class Landing:
     def location(self, endpoint: Endpoint) -> str:
         return f"{self.root}/{endpoint.name}"
 
+    def has(self, endpoint: Endpoint) -> bool:
+        return Folder(self.spark, self.root).exists(endpoint.name)
+
     def land(self, endpoint: Endpoint, downloads: DataFrame) -> Landing:
         """Restore archived downloads, as `as_downloads` gives them, to files."""
         write_downloads(downloads, endpoint, self.location(endpoint))
@@ -128,13 +142,15 @@ class Landing:
             pathGlobFilter=f"*.{endpoint.extension}",
             recursiveFileLookup=True,
         )
-        name = F.substring_index(F.replace("path", F.lit("/+")), "/", -1)
-        pattern = r"^(-?[0-9]+)_(-?[0-9]+)_(.*)\.[a-z]+\z"
-        file_id, status_code, subject = (F.regexp_extract(name, pattern, n) for n in (1, 2, 3))
+        file_id, status_code, subject, inline = (
+            F.regexp_extract("path", _FILE_NAME, part) for part in (1, 2, 3, 4)
+        )
         misnamed = F.raise_error(F.concat(F.lit("Not named <id>_<status>_<subject>: "), "path"))
+        skipped = F.zeroifnull(inline.try_cast("int"))
+        start = F.substring("content", 1, skipped).cast("string")
         return files.select(
             F.when(file_id != "", file_id.cast("bigint")).otherwise(misnamed).alias("file_id"),
             status_code.try_cast("int").alias("status_code"),
-            F.url_decode(subject).alias("subject"),
-            F.nullif("content", F.lit(_NO_BODY)).alias("content"),
+            F.url_decode(F.when(skipped > 0, start).otherwise(subject)).alias("subject"),
+            F.nullif(F.substr("content", skipped + 1), F.lit(_NO_BODY)).alias("content"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.operators.integrity import Screened, union_all
+from rimeway.operators.skew import lookup
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.transforms.calendars import date_dimension, time_dimension
@@ -127,6 +128,20 @@ def upsert_stops(change: Change, incoming: Screened) -> DataFrame:
     return merged
 
 
+def upsert_routes(change: Change, network: Network) -> None:
+    """Replace the routes that `network` has, and all their stops in the bridge; keep the others."""
+    routes = network.routes()
+    bridge = network.bridge(materialize(network.judged_pairs()))
+    for table, quarantine, incoming in (
+        (tables.DIM_ROUTE, tables.REJECTED_ROUTES, routes),
+        (tables.ROUTE_STOP, tables.REJECTED_ROUTE_STOPS, bridge),
+    ):
+        kept = lookup(change.read(table), routes.accepted, "routekey", "left_anti")
+        merged = kept.unionByName(table.conform(incoming.accepted))
+        _load(change, table, quarantine, Screened(merged, incoming.rejected))
+    enforce(change, *tables.NETWORK)
+
+
 def refresh_stations(change: Change, incoming: Screened) -> DataFrame:
     """Merge downloaded stations into the dimension and assign all stops afresh.
 

@@ -107,10 +107,11 @@ def pending_days(view: Snapshot) -> list[int]:
     return sorted(set(staged_days(view)) - set(view.marks.get(LOADED_DAYS, [])))
 
 
-def load_pending(warehouse: Warehouse, days_per_commit: int = 31) -> int:
-    """Load the pending staged days, committing as it goes, and return the number of facts added.
+def load_pending(warehouse: Warehouse, days_per_commit: int | None = None) -> int:
+    """Load the pending staged days and return the number of facts added.
 
-    It needs nothing but the warehouse, so calling it again finishes a load that was stopped.
+    All days are one commit, unless `days_per_commit` is given. It needs nothing but the warehouse,
+    so calling it again finishes a load that was stopped.
     """
     added = 0
     while days := pending_days(warehouse.snapshot())[:days_per_commit]:
@@ -120,7 +121,10 @@ def load_pending(warehouse: Warehouse, days_per_commit: int = 31) -> int:
 
 
 def backfill(
-    warehouse: Warehouse, entries: DataFrame, allowlist: DataFrame, days_per_commit: int = 31
+    warehouse: Warehouse,
+    entries: DataFrame,
+    allowlist: DataFrame,
+    days_per_commit: int | None = None,
 ) -> int:
     """Add the facts that `entries`, of any days, give and the warehouse lacks; return how many.
 

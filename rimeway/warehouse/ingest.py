@@ -21,7 +21,7 @@ from rimeway.transforms.stations import downloaded_stations
 from rimeway.transforms.transit import Network
 from rimeway.warehouse import tables
 from rimeway.warehouse.corrections import apply_revisions
-from rimeway.warehouse.dimensions import build, refresh_stations, upsert_stops
+from rimeway.warehouse.dimensions import build, refresh_stations, upsert_routes, upsert_stops
 from rimeway.warehouse.facts import LoadCounts, OnConflict, append_facts, stage_day
 from rimeway.warehouse.report import warmest_stops
 from rimeway.warehouse.store import Change, Warehouse
@@ -72,15 +72,25 @@ def load_landed_day(
 
 
 def run_from_files(
-    landing: Landing, warehouse: Warehouse, run_date: date, on_conflict: OnConflict = "refuse"
+    landing: Landing,
+    warehouse: Warehouse,
+    run_date: date,
+    on_conflict: OnConflict = "refuse",
+    county: str | None = None,
 ) -> DataFrame:
-    """Build the warehouse, load the day before `run_date` and return that day's report."""
+    """Build the warehouse, load the day before `run_date` and return that day's report.
+
+    With `county`, only the station lists that were requested for it are used.
+    """
+    lists = landing.read(STATIONS)
+    if county is not None:
+        lists = lists.where(F.col("subject") == county)
     with warehouse.begin() as change:
 
         def build_from_files() -> None:
             stations, releases = concurrently(
                 change.spark,
-                lambda: read_stations(change, landing.read(STATIONS)),
+                lambda: read_stations(change, lists),
                 lambda: read_releases(change, landing.read(FEEDS)),
             )
             build(change, stations, CombinedNetwork(releases))
@@ -99,12 +109,15 @@ def correct_from_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
         return apply_revisions(change, entries, landing.allowlist())
 
 
-def refresh_from_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Merge the landed stations and stops in one commit; return the stops with their `action`."""
+def refresh_from_files(landing: Landing, warehouse: Warehouse) -> None:
+    """Merge whichever station lists and feeds have landed into the warehouse, in one commit."""
     with warehouse.begin() as change:
-        refresh_stations(change, read_stations(change, landing.read(STATIONS)))
-        releases = read_releases(change, landing.read(FEEDS), ["stops.txt"])
-        return upsert_stops(change, CombinedNetwork(releases).stops())
+        if landing.has(STATIONS):
+            refresh_stations(change, read_stations(change, landing.read(STATIONS)))
+        if landing.has(FEEDS):
+            network = CombinedNetwork(read_releases(change, landing.read(FEEDS)))
+            upsert_stops(change, network.stops())
+            upsert_routes(change, network)
 
 
 def load_clean_releases(change: Change, releases: Releases) -> DataFrame:

@@ -16,11 +16,9 @@ from rimeway.warehouse.tables import DIM_ROUTE, DIM_STOP, FACT_TEMPERATURE, ROUT
 
 def named_route_stops(bridge: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """The bridge with the names that the reports show."""
-    return (
-        bridge.join(routes.select("routekey", "route_long_name"), "routekey")
-        .join(stops.select("bkey", "buss_stopp_name"), "bkey")
-        .select("route_long_name", "bkey", "buss_stopp_name")
-    )
+    with_route = lookup(bridge, routes.select("routekey", "route_long_name"), "routekey")
+    with_both = lookup(with_route, stops.select("bkey", "buss_stopp_name"), "bkey")
+    return with_both.select("route_long_name", "bkey", "buss_stopp_name")
 
 
 def named_route_stations(

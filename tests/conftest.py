@@ -17,11 +17,13 @@ from rimeway.warehouse.store import Warehouse
 from tests.support.results import Results, session_settings
 from tests.support.worlds import awkward_world, small_town, write_raw
 
-# A small young generation and small sort pages keep the JVM reusing the same memory.
+# The tests run thousands of tiny jobs, so the JVM should compile quickly and reuse its memory.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn600m"
+
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+    "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     "spark.buffer.pageSize": "1m",
     # No result may depend on the zone; this one is far from UTC and has summer time.
     "spark.sql.session.timeZone": "Pacific/Chatham",

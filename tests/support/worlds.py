@@ -365,7 +365,7 @@ def _awkward_downloads(rng: random.Random) -> dict[str, list[tuple]]:
     broken += ["<html>Bad gateway</html>", "{'data': []}", '{"data": null}', refusal]
     failures = [(200, body) for body in broken]
     failures += [(500, good), (404, refusal), (-1, '{"error":{}}')]
-    subjects = ["a/b", "..", "50% + ø", "*[x]{y}?", "a:b=c", "_hidden", "long" * 100]
+    subjects = ["a/b", "..", "50% + ø", "*[x]{y}?", "_a:b=c", "@12", "lång" * 2000]
     bodies += [(rng.choice(subjects), *failure) for failure in failures]
     bodies += [(subject, 200, rng.choice([sparse, '{"data": []}'])) for subject in subjects]
 

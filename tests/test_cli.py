@@ -13,10 +13,11 @@ from rimeway.warehouse.tables import (
     DIM_TIME,
     FACT_TEMPERATURE,
     FAILED_OBSERVATION_FILES,
+    ROUTE_STOP,
     STOP_STATION,
 )
 from tests.support.compare import assert_same_table, rows_of
-from tests.support.worlds import entry, response, station_list, temperature
+from tests.support.worlds import entry, feed_zip, response, station_list, temperature
 
 REPORT = [("East", "Åsen", 2.5), ("West", "Øvre, nord", -3.0)]
 
@@ -54,17 +55,21 @@ def test_run_correct_and_refresh_from_landed_files(spark, town_dir, tmp_path):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
     places = {"landing": landing, "warehouse": warehouse.root}
     assert run("land", inputs=town_dir, landing=landing) == 0
-    assert run("run-files", run_date="2021-01-01", **places) == 0
+    assert run("run-files", run_date="2021-01-01", county="North", **places) == 0
     assert run("load-files", run_date="2021-01-02", **places) == 0
 
     revision = response(entry(0, 0, "WX2", "2021-01-01T00:00", temperature(-8.0)))
     (landing / "observations" / "9_200_WX2.json").write_text(revision)
     (landing / "stations" / "9_200_North.json").write_text(station_list(("WX1", "New", 60, 10.5)))
+    stops, routes = [("Y:8", "Ny", 60, 11)], [("Y:2", "2", "West", "700")]
+    release = feed_zip(stops, routes, trips=[("t", "Y:2")], calls=[("t", "Y:8")])
+    (landing / "feeds" / "9_200_town.zip").write_bytes(release)
     assert run("correct", **places) == run("refresh", **places) == 0
 
     values = rows_of(warehouse.read(FACT_TEMPERATURE), "temperatur")
     assert len(values) == 10 and values[:3] == [(-8.0,), (-8.0,), (1.5,)]
-    assert ("Bjørk2", "WX1") in rows_of(warehouse.read(STOP_STATION))
+    assert {("Bjørk2", "WX1"), ("Ny8", "WX7")} < set(rows_of(warehouse.read(STOP_STATION)))
+    assert rows_of(warehouse.read(ROUTE_STOP))[3:] == [(2, "Ny8"), (3, "Åsen5"), (4, "Ås4")]
 
     assert run("follow", "--once", job="responses", inputs=landing, warehouse=warehouse.root) == 0
     assert warehouse.read(OBSERVATION).count() == 10

@@ -1,9 +1,11 @@
 """The spatial joins against trying every pair."""
 
 import random
+from statistics import median
 
 import pytest
 
+from rimeway.analytics.neighbours import disagreeing_readings
 from rimeway.operators.clusters import chain_clusters
 from rimeway.operators.nearest import Sizes, nearest_join
 from rimeway.operators.radius import radius_join
@@ -143,3 +145,32 @@ def test_a_nearly_nearest_station_is_at_most_a_tenth_farther(results, data_dir):
     for found, best in zip(results.rows("approx_nearest_station", data_dir), exact, strict=True):
         if found != best:
             assert found[0] == best[0] and found[2] == distances[found[:2]] <= 1.21 * best[2]
+
+
+def test_the_vote_never_clears_a_reading_that_disagrees_in_a_crowded_area(spark):
+    rng = random.Random(6)
+    places = {f"s{key}": place for key, *place in around_the_globe(900, 7, 0.03)}
+    near = {
+        a: [b for b in places if a != b and kilometres(places[a], places[b]) <= 5] for a in places
+    }
+    # One noisy hour, one with a sharp front through each area, and one split into two camps.
+    weather = [
+        lambda place: rng.gauss(0, 3),
+        lambda place: 5.5 * (place[0] % 0.08 < 0.04) + rng.random(),
+        lambda place: rng.choice([0, 5.2]),
+    ]
+    readings, expected = [], []
+    for hour, measure in enumerate(weather):
+        values = {station: round(measure(place), 1) for station, place in places.items()}
+        for station, value in values.items():
+            readings.append((station, 20250101, hour, value))
+            others = [values[other] for other in near[station]]
+            if len(others) >= 3 and round(abs(value - median(others)), 6) > 5:
+                expected.append((*readings[-1], len(others), pytest.approx(median(others))))
+
+    stations = [(station, *place) for station, place in places.items()]
+    found = disagreeing_readings(
+        frame(spark, "sourceid string, datek int, timek int, value double", readings),
+        frame(spark, "weatherskey string, latitude double, longitude double", stations),
+    )
+    assert len(expected) > 100 and rows_of(found) == sorted(expected)
