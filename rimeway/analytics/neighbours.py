@@ -1,4 +1,4 @@
-"""Checking each reading against the stations around it."""
+"""Comparing stations with the stations around them."""
 
 from __future__ import annotations
 
@@ -7,12 +7,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import CUBE, EARTH_RADIUS_KM, PLANE, chord, cube, is_on_globe
+from rimeway.functions.geo import (
+    CUBE,
+    EARTH_RADIUS_KM,
+    PLANE,
+    chord,
+    cube,
+    ground_km,
+    is_on_globe,
+)
 from rimeway.functions.timekeys import HOURS
+from rimeway.operators.nearest import nearest_join
 from rimeway.operators.radius import occupied_cubes, radius_join
+from rimeway.operators.skew import first_per_key
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import station_days
+from rimeway.transforms.stations import TIE_ORDER, station_sites
 
 _HOUR = ["datek", "timek"]
 _SPOT = ("spot_latitude", "spot_longitude")
@@ -96,3 +107,31 @@ def _outvoted(valued: DataFrame, nearby: DataFrame, degrees: float) -> DataFrame
         # The station has voted for itself.
         .where("balance + 1 >= 0")
     )
+
+
+def borrowing_errors(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """How wrong a temperature borrowed from the nearest station is, per whole `km` of distance.
+
+    Each station plays a stop and borrows from its nearest other station. Over the `hours` in which
+    both have a value, this gives the `mean_error` and the share on different sides of 0 degrees.
+    """
+    placed = stations.where(is_on_globe())
+    borrowers = placed.select(F.col("weatherskey").alias("borrower"), *PLANE)
+    lenders = station_sites(placed, *[F.col(axis).alias(name) for axis, name in zip(PLANE, _SPOT)])
+    nearest = nearest_join(borrowers, lenders, PLANE, TIE_ORDER, neighbours=2)
+    pairs = first_per_key(nearest.where("sourceid != borrower"), ["borrower"], ["place"])
+    days = materialize(station_days(readings).select("sourceid", "datek", "temps"))
+    return (
+        pairs.select("borrower", "sourceid", ground_km(PLANE, _SPOT).cast("int").alias("km"))
+        .join(days.toDF("borrower", "datek", "own_temps"), "borrower")
+        .join(days, ["sourceid", "datek"])
+        .selectExpr("km", "borrower", "inline(arrays_zip(own_temps, temps)) as (own, borrowed)")
+        .dropna()
+        .groupBy("km")
+        .agg(
+            F.expr("count(distinct borrower) as stations"),
+            F.expr("count(*) as hours"),
+            F.expr("round(avg(abs(own - borrowed)), 9) as mean_error"),
+            F.expr("count_if((own < 0) != (borrowed < 0)) / count(*) as wrong_side_share"),
+        )
+    )

@@ -172,7 +172,7 @@ def correct(spark, landing, warehouse):
 
 @_command
 def refresh(spark, landing, warehouse):
-    """Merge landed station lists and feeds into the dimensions, without dropping any row."""
+    """Merge landed station lists and feeds into the warehouse, dropping no station or stop."""
     target = _existing(spark, warehouse)
     ingest.refresh_from_files(Landing(spark, landing), target)
     dimensions.row_counts(target.snapshot()).orderBy("table_name").show()

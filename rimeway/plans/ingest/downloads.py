@@ -12,6 +12,7 @@ from rimeway.parallel import concurrently
 from rimeway.plans.inputs import Inputs
 from rimeway.plans.loading.facts import FACT_COLUMNS
 from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS, Landing
+from rimeway.sources.responses import OBSERVATION_ENTRY, STATION_ENTRY, parse_responses
 from rimeway.transforms.readings import flatten
 from rimeway.transforms.stations import STATION_COLUMNS
 from rimeway.warehouse import ingest, tables
@@ -38,19 +39,17 @@ def json_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that failed or can't be read, with the service's message and reason."""
     inputs = Inputs(spark, data_dir)
+    kinds = [
+        (OBSERVATIONS, OBSERVATION_ENTRY, tables.FAILED_OBSERVATION_FILES),
+        (STATIONS, STATION_ENTRY, tables.FAILED_STATION_FILES),
+    ]
     with Warehouse.temporary(spark).begin() as change:
-        concurrently(
-            spark,
-            lambda: ingest.read_observations(change, inputs.downloads(OBSERVATIONS)),
-            lambda: ingest.read_stations(change, inputs.downloads(STATIONS)),
-        )
-    quarantines = {
-        OBSERVATIONS.name: tables.FAILED_OBSERVATION_FILES,
-        STATIONS.name: tables.FAILED_STATION_FILES,
-    }
+        for endpoint, entry_type, quarantine in kinds:
+            parsed = parse_responses(inputs.downloads(endpoint), entry_type)
+            ingest.quarantine_failures(change, quarantine, parsed)
     return union_all(
-        change.read(table).select(F.lit(endpoint).alias("endpoint"), "*").drop("body")
-        for endpoint, table in quarantines.items()
+        change.read(quarantine).select(F.lit(endpoint.name).alias("endpoint"), "*").drop("body")
+        for endpoint, _, quarantine in kinds
     )
 
 

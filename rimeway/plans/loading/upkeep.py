@@ -16,7 +16,7 @@ from rimeway.warehouse import dimensions, facts, ingest
 from rimeway.warehouse.corrections import FACT_CORRECTIONS, apply_revisions
 from rimeway.warehouse.incremental import STOP_DAILY_SUMMARY, refresh_daily_summary
 from rimeway.warehouse.store import Warehouse
-from rimeway.warehouse.tables import FACT_TEMPERATURE, STOP_STATION
+from rimeway.warehouse.tables import FACT_TEMPERATURE, ROUTE_STOP, STOP_STATION
 
 
 def stop_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,24 @@ def stop_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return dimensions.upsert_stops(change, CombinedNetwork(releases).stops())
 
 
+def route_bridge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest feed releases into the stored network, and return the bridge it then has.
+
+    A released route gets the stops of its release, and every other route keeps its own.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.begin() as change:
+        releases, _ = concurrently(
+            spark,
+            lambda: ingest.read_releases(change, inputs.downloads(FEEDS)),
+            lambda: dimensions.load_network(change, inputs.network),
+        )
+    with warehouse.begin() as change:
+        dimensions.upsert_network(change, CombinedNetwork(releases))
+    return warehouse.read(ROUTE_STOP)
+
+
 def station_refresh_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly downloaded stations into the stored ones; list the stops that change station."""
     inputs = Inputs(spark, data_dir)

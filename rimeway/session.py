@@ -17,7 +17,7 @@ RUNTIME_DEFAULTS = {
     # Listing thousands of feed folders doesn't need a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # A task that writes facts holds only a few days, so it can write them without sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 STARTUP_DEFAULTS = {

@@ -13,8 +13,8 @@ from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import flatten, hourly_readings
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.facts import append_facts, stage_readings
-from rimeway.warehouse.incremental import HOURLY_READING, merge_readings
-from rimeway.warehouse.ingest import append_unseen
+from rimeway.warehouse.incremental import merge_readings, readings_behind
+from rimeway.warehouse.ingest import quarantine_failures
 from rimeway.warehouse.report import daily_warmest
 from rimeway.warehouse.store import Change, Warehouse
 from rimeway.warehouse.tables import FAILED_OBSERVATION_FILES, Table
@@ -56,12 +56,11 @@ def ingest_responses(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWr
     def step(change: Change, batch: DataFrame) -> None:
         parsed = materialize(responses.parse_responses(batch, responses.OBSERVATION_ENTRY))
         flat = flatten(responses.observation_entries(parsed))
-        failed = responses.failures(parsed)
         concurrently(
             change.spark,
             lambda: change.append(OBSERVATION, flat.withColumnRenamed("payload_id", "file_id")),
             lambda: change.append(INGESTED_FILE, parsed.where(F.col("problem").isNull())),
-            lambda: append_unseen(change, FAILED_OBSERVATION_FILES, failed, "file_id"),
+            lambda: quarantine_failures(change, FAILED_OBSERVATION_FILES, parsed),
         )
 
     return into_warehouse(downloads, warehouse, "responses", step)
@@ -75,10 +74,11 @@ def maintain_route_warmest(
     A touched day is recomputed from its stored readings, since a replaced reading may lower a high.
     """
     links = materialize(only_listed(route_stations, allowlist))
+    readings = readings_behind(ROUTE_WARMEST)
 
     def step(change: Change, batch: DataFrame) -> None:
-        days = merge_readings(change, batch).days
-        report = daily_warmest(change.read(HOURLY_READING, days), links)
+        days = merge_readings(change, batch, readings).days
+        report = daily_warmest(change.read(readings, days), links)
         change.replace_days(ROUTE_WARMEST, report, days)
 
     return into_warehouse(entries, warehouse, "route_warmest", step)

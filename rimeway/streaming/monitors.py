@@ -17,7 +17,7 @@ from rimeway.scratch import materialize
 from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import good_observations, hourly_series, usable_entries
 from rimeway.transforms.stations import only_listed
-from rimeway.warehouse.incremental import HOURLY_READING, merge_by_day, merge_readings
+from rimeway.warehouse.incremental import merge_by_day, merge_readings, readings_behind
 from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
 from rimeway.warehouse.tables import Table
 
@@ -113,11 +113,12 @@ def maintain_freeze_alerts(
     """Keep the alerts of the allow-listed stations right, even when readings come out of order.
 
     A station is judged anew from its earliest new hour, or from the start of the alert open then.
-    Days before the earliest such point are neither read nor rewritten.
+    Readings before the earliest such point aren't read, and earlier alerts aren't rewritten.
     """
+    readings = readings_behind(FREEZE_ALERT)
 
     def step(change: Change, batch: DataFrame) -> None:
-        merged = merge_readings(change, batch)
+        merged = merge_readings(change, batch, readings)
         if not merged.days:
             return
         news = only_listed(merged.readings, allowlist)
@@ -125,8 +126,8 @@ def maintain_freeze_alerts(
         first_day, _ = restarts.agg(*hour_keys(F.min("since"))).first()
         if first_day is None:
             return
-        days = [day for day in change.days(HOURLY_READING) if day >= first_day]
-        recent = hourly_series(change.read(HOURLY_READING, days)).join(restarts, "sourceid")
+        days = [day for day in change.days(readings) if day >= first_day]
+        recent = hourly_series(change.read(readings, days)).join(restarts, "sourceid")
         revised = freeze_alerts(recent.where("hour >= since"))
         settled = (
             _alerts(change, days)

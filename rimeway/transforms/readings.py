@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -67,12 +68,17 @@ def flatten(entries: DataFrame) -> DataFrame:
     return listed.selectExpr(*PAYLOAD_ORDER, *inherited, "observation.*")
 
 
-def good_observations(entries: DataFrame, element: str = AIR_TEMPERATURE) -> DataFrame:
-    """Observations of `element` with a good quality code; a value that isn't finite is null."""
+def good_observations(
+    entries: DataFrame, element: str = AIR_TEMPERATURE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Observations of `element` with a good quality code; a value that isn't finite is null.
+
+    Each has its station, hour and place in payload order, and the entry's columns in `keep`.
+    """
     return (
         flatten(usable_entries(entries))
         .where((F.col("element_id") == element) & (F.col("quality_code") == GOOD_QUALITY))
-        .select(*STATION_HOUR, *PAYLOAD_ORDER, finite("value").alias("value"), "unit")
+        .select(*STATION_HOUR, *PAYLOAD_ORDER, finite("value").alias("value"), "unit", *keep)
     )
 
 

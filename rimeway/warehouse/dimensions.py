@@ -53,9 +53,13 @@ def load_routes(change: Change, network: Network) -> None:
     _load(change, tables.DIM_ROUTE, tables.REJECTED_ROUTES, network.routes())
 
 
+def _bridge(network: Network) -> Screened:
+    """Both the accepted and the rejected pairs from a single pass over the calls."""
+    return network.bridge(materialize(network.judged_pairs()))
+
+
 def load_bridge(change: Change, network: Network) -> None:
-    bridge = network.bridge(materialize(network.judged_pairs()))
-    _load(change, tables.ROUTE_STOP, tables.REJECTED_ROUTE_STOPS, bridge)
+    _load(change, tables.ROUTE_STOP, tables.REJECTED_ROUTE_STOPS, _bridge(network))
 
 
 def load_network(change: Change, network: Network) -> None:
@@ -128,17 +132,21 @@ def upsert_stops(change: Change, incoming: Screened) -> DataFrame:
     return merged
 
 
-def upsert_routes(change: Change, network: Network) -> None:
-    """Replace the routes that `network` has, and all their stops in the bridge; keep the others."""
+def upsert_network(change: Change, network: Network) -> None:
+    """Merge stops and routes in. A route of `network` brings all its pairs; others keep theirs."""
     routes = network.routes()
-    bridge = network.bridge(materialize(network.judged_pairs()))
-    for table, quarantine, incoming in (
-        (tables.DIM_ROUTE, tables.REJECTED_ROUTES, routes),
-        (tables.ROUTE_STOP, tables.REJECTED_ROUTE_STOPS, bridge),
-    ):
+
+    def replace_routes(table: Table, quarantine: Table, incoming: Screened) -> None:
         kept = lookup(change.read(table), routes.accepted, "routekey", "left_anti")
         merged = kept.unionByName(table.conform(incoming.accepted))
         _load(change, table, quarantine, Screened(merged, incoming.rejected))
+
+    concurrently(
+        change.spark,
+        lambda: replace_routes(tables.ROUTE_STOP, tables.REJECTED_ROUTE_STOPS, _bridge(network)),
+        lambda: replace_routes(tables.DIM_ROUTE, tables.REJECTED_ROUTES, routes),
+        lambda: upsert_stops(change, network.stops()),
+    )
     enforce(change, *tables.NETWORK)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -59,20 +60,28 @@ def merge_by_day(
     change.replace_days(table, combine(change.read(table, days).union(arrivals)), days)
 
 
-def merge_readings(change: Change, entries: DataFrame) -> Merged:
-    """Fold entries, in whatever order they arrive, into the stored hourly readings.
+def readings_behind(table: Table) -> Table:
+    """The readings that a derived table is kept from.
+
+    Each derived table has its own, because a merge reports a reading as new only once.
+    """
+    return replace(HOURLY_READING, name=f"{table.name}_readings")
+
+
+def merge_readings(change: Change, entries: DataFrame, table: Table = HOURLY_READING) -> Merged:
+    """Fold entries, in whatever order they arrive, into a table of hourly readings.
 
     New hours are appended and refetched ones ignored. A day is rewritten only in the rare case
     that an arrival comes before a stored reading in payload order.
     """
     arrivals = first_per_hour(good_observations(entries))
-    if not change.days(HOURLY_READING):
-        change.append(HOURLY_READING, arrivals)
-        return Merged(change.read(HOURLY_READING), change.days(HOURLY_READING))
+    if not change.days(table):
+        change.append(table, arrivals)
+        return Merged(change.read(table), change.days(table))
 
     arrivals = materialize(arrivals)
     order = F.struct(*PAYLOAD_ORDER)
-    stored = change.read(HOURLY_READING, days_in(arrivals, "datek"))
+    stored = change.read(table, days_in(arrivals, "datek"))
     winners = materialize(
         arrivals.join(stored.select(*STATION_HOUR, order.alias("held")), [*STATION_HOUR], "left")
         .where(F.col("held").isNull() | (order < F.col("held")))
@@ -80,9 +89,9 @@ def merge_readings(change: Change, entries: DataFrame) -> Merged:
     )
     overturns = dict(winners.groupBy("datek").agg(F.bool_or("overturns")).collect())
     overturned = [day for day in overturns if overturns[day]]
-    change.append(HOURLY_READING, winners)
-    resolved = first_per_hour(change.read(HOURLY_READING, overturned))
-    change.replace_days(HOURLY_READING, resolved, overturned)
+    change.append(table, winners)
+    resolved = first_per_hour(change.read(table, overturned))
+    change.replace_days(table, resolved, overturned)
     return Merged(winners, sorted(overturns))
 
 
@@ -106,9 +115,10 @@ def refresh_daily_summary(
 
     Figures are computed once per station and then copied to its stops.
     """
+    readings = readings_behind(STOP_DAILY_SUMMARY)
     with warehouse.begin() as change:
-        days = merge_readings(change, new_entries).days
-        figures = station_daily_figures(only_listed(change.read(HOURLY_READING, days), allowlist))
+        days = merge_readings(change, new_entries, readings).days
+        figures = station_daily_figures(only_listed(change.read(readings, days), allowlist))
         per_stop = change.read(STOP_STATION).join(figures, "sourceid")
         change.replace_days(STOP_DAILY_SUMMARY, per_stop, days)
     return days

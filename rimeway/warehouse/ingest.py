@@ -21,7 +21,7 @@ from rimeway.transforms.stations import downloaded_stations
 from rimeway.transforms.transit import Network
 from rimeway.warehouse import tables
 from rimeway.warehouse.corrections import apply_revisions
-from rimeway.warehouse.dimensions import build, refresh_stations, upsert_routes, upsert_stops
+from rimeway.warehouse.dimensions import build, refresh_stations, upsert_network
 from rimeway.warehouse.facts import LoadCounts, OnConflict, append_facts, stage_day
 from rimeway.warehouse.report import warmest_stops
 from rimeway.warehouse.store import Change, Warehouse
@@ -34,17 +34,22 @@ def append_unseen(change: Change, table: Table, rows: DataFrame, by: str) -> Non
     change.append(table, lookup(rows, seen, by, "left_anti"))
 
 
+def quarantine_failures(change: Change, quarantine: Table, parsed: DataFrame) -> None:
+    """Keep each parsed response that failed or can't be read, once and with its body."""
+    append_unseen(change, quarantine, responses.failures(parsed), "file_id")
+
+
 def read_observations(change: Change, downloads: DataFrame) -> DataFrame:
     """The entries of the good observation responses. The others go to their quarantine."""
     parsed = materialize(responses.parse_responses(downloads, responses.OBSERVATION_ENTRY))
-    append_unseen(change, tables.FAILED_OBSERVATION_FILES, responses.failures(parsed), "file_id")
+    quarantine_failures(change, tables.FAILED_OBSERVATION_FILES, parsed)
     return responses.observation_entries(parsed)
 
 
 def read_stations(change: Change, downloads: DataFrame) -> Screened:
     """The stations of the good station lists. The others go to their quarantine."""
     parsed = materialize(responses.parse_responses(downloads, responses.STATION_ENTRY))
-    append_unseen(change, tables.FAILED_STATION_FILES, responses.failures(parsed), "file_id")
+    quarantine_failures(change, tables.FAILED_STATION_FILES, parsed)
     return downloaded_stations(responses.station_entries(parsed))
 
 
@@ -115,9 +120,7 @@ def refresh_from_files(landing: Landing, warehouse: Warehouse) -> None:
         if landing.has(STATIONS):
             refresh_stations(change, read_stations(change, landing.read(STATIONS)))
         if landing.has(FEEDS):
-            network = CombinedNetwork(read_releases(change, landing.read(FEEDS)))
-            upsert_stops(change, network.stops())
-            upsert_routes(change, network)
+            upsert_network(change, CombinedNetwork(read_releases(change, landing.read(FEEDS))))
 
 
 def load_clean_releases(change: Change, releases: Releases) -> DataFrame:

@@ -179,7 +179,10 @@ class Change(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:16]}"
         location = f"{self.warehouse.root}/{table.name}/{write}"
-        table.conform(rows).write.parquet(location, partitionBy=table.day)
+        rows = table.conform(rows)
+        if table.day and not table.prearranged:
+            rows = rows.hint("rebalance", table.day)
+        rows.write.parquet(location, partitionBy=table.day)
         if table.day is None:
             return [write]
         names = self.warehouse.folder.names(f"{table.name}/{write}")

@@ -22,6 +22,8 @@ class Table:
         required: further columns that must be filled.
         parents: for a column, the table whose key its non-null values must be.
         day: the date-key column by which the table is partitioned, if it is.
+        prearranged: whether its jobs bring each day's rows together themselves. If not, a write
+            does, so that a day doesn't get one tiny file from every task.
         optional: columns that a writer may leave out; they are stored as null.
     """
 
@@ -31,6 +33,7 @@ class Table:
     required: tuple[str, ...] = ()
     parents: Mapping[str, Table] = field(default_factory=dict)
     day: str | None = None
+    prearranged: bool = False
     optional: tuple[str, ...] = ()
 
     @cached_property
@@ -116,6 +119,7 @@ FACT_TEMPERATURE = Table(
     required=("skey",),
     parents={"bkey": DIM_STOP, "weatherskey": DIM_STATION, "ktime": DIM_TIME, "kdate": DIM_DATE},
     day="kdate",
+    prearranged=True,
 )
 
 NETWORK = (DIM_ROUTE, DIM_STOP, ROUTE_STOP)

@@ -6,7 +6,15 @@ import pytest
 
 from rimeway.sources.unpacked import UnpackedFeeds, unpack_archives
 from tests.support import feeds
-from tests.support.compare import frame, grouped, in_order, raw_rows, rows_of, specified_table
+from tests.support.compare import (
+    frame,
+    grouped,
+    in_order,
+    raw_rows,
+    rows_of,
+    specified_rows,
+    specified_table,
+)
 from tests.support.worlds import feed_zip
 
 ARCHIVE_QUERIES = [
@@ -19,6 +27,7 @@ ARCHIVE_QUERIES = [
     "stop_history",
     "route_stop_changes",
     "stop_dimension_upsert",
+    "route_bridge_upsert",
 ]
 
 
@@ -115,6 +124,15 @@ def test_an_upsert_keeps_every_stored_stop(result, data_dir):
     assert result("stop_dimension_upsert") == in_order(expected)
 
 
+def test_a_released_route_brings_its_stops_and_others_keep_theirs(result, data_dir):
+    current = [releases[-1] for releases in feeds.releases_by_feed(data_dir).values()]
+    released = {route for archive in current for route in archive.routes}
+    stored = specified_rows("route_stop_bridge", data_dir)
+    kept = [pair for pair in stored if pair[0] not in released]
+    brought = [row[:2] for row in feeds.combined_network(data_dir)[1]]
+    assert result("route_bridge_upsert") == in_order(kept + brought)
+
+
 def test_the_report_comes_out_of_landed_files_alone(result, data_dir):
     stations = specified_table("winning_station_entries", data_dir).to_pylist()
     listed = {key for (key,) in raw_rows(data_dir, "station_allowlist", "station_id")}

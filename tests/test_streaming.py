@@ -81,6 +81,15 @@ def test_a_late_reading_splits_an_alert_and_an_overturned_one_joins_it_again(spa
     assert alerts_after(1, (3, 0.0), (9, 0.0)) == [(1, 8, -6.0)]
 
 
+def test_jobs_that_take_turns_on_one_warehouse_each_see_all_entries(town_warehouse, tmp_path):
+    setting = StreamSetting(write_raw(tmp_path, "part", **small_town()), town_warehouse)
+    for job in ("readings", "route-warmest", "alerts"):
+        sink.catch_up(STREAM_JOBS[job](setting))
+    assert town_warehouse.read(HOURLY_READING).count() == 5
+    assert town_warehouse.read(loads.ROUTE_WARMEST).count() == 4
+    assert rows_of(town_warehouse.read(monitors.FREEZE_ALERT), "sourceid") == [("WX2",)]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles_facts(
     town_warehouse, tmp_path, monkeypatch, committed
