@@ -28,7 +28,11 @@ def _on_globe(stations: DataFrame) -> DataFrame:
 
 
 def nearest_on_ground(stops: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each stop's nearest station by great-circle distance; `differs` if that isn't its own."""
+    """Each stop's nearest station by great-circle distance; `differs` if that isn't its own.
+
+    Of stations at one spot the first in the catalogue wins. Between different spots that are
+    equally far to within the precision of a double, either may.
+    """
     points = with_own_station(stops.where(is_on_globe()), stations).withColumns(unit_vector())
     sites = _on_globe(stations).withColumns(unit_vector(_STATION_PLACE))
     return nearest_join(points, sites, SPACE, TIE_ORDER).select(

@@ -52,4 +52,5 @@ def linear_score(model: LinearRegressionModel | LogisticRegressionModel | None)
 
 
 def logistic(log_odds: Column) -> Column:
+    """The probability that goes with some log-odds."""
     return 1 / (1 + F.exp(-log_odds))

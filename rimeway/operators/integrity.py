@@ -25,6 +25,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def any_null(columns: Sequence[str]) -> Column:
+    """Whether at least one of the columns is null."""
     return F.expr(" or ".join(f"`{column}` is null" for column in columns))
 
 

@@ -61,6 +61,7 @@ def nearest_join(
         ties: non-null site columns; among equally distant sites the least of them wins.
         neighbours: how many sites each point gets.
         by: an integer column (below 2**53) that must be equal between a point and its sites.
+            With it, a site more than 1e120 away is out of reach.
         slack: accept a site up to this fraction farther, in a straight line, than the nearest.
 
     Returns the point's columns, the site's other columns, `distance` and `place` (1 is nearest).

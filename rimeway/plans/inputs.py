@@ -32,6 +32,7 @@ class Inputs(Star):
         return read_raw(self.spark, self.data_dir, name)
 
     def downloads(self, endpoint: Endpoint) -> DataFrame:
+        """The archived downloads of one kind, in the shape of landed files."""
         return as_downloads(self.raw(endpoint.table), endpoint)
 
     @cached_property

@@ -111,6 +111,7 @@ class Landing:
         return f"{self.root}/{endpoint.name}"
 
     def has(self, endpoint: Endpoint) -> bool:
+        """Whether this kind of download has a folder here."""
         return Folder(self.spark, self.root).exists(endpoint.name)
 
     def land(self, endpoint: Endpoint, downloads: DataFrame) -> Landing:
@@ -131,6 +132,7 @@ class Landing:
         return self._downloads(reader, endpoint)
 
     def allowlist(self) -> DataFrame:
+        """The landed allow-list. A broken line is an error, not a station quietly left out."""
         reader = self.spark.read.schema(RAW_SCHEMAS["station_allowlist"])
         return reader.json(f"{self.root}/allowlist", mode="FAILFAST")
 

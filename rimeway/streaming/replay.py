@@ -66,6 +66,7 @@ class Replay:
         return reader.parquet(f"{self.root}/{self._inbox}", recursiveFileLookup=True)
 
     def deliver_next(self) -> None:
+        """Let the next delivery, if any is left, appear in the inbox."""
         if self.waiting:
             name = self.waiting.pop(0)
             self._folder.publish(name, f"{self._inbox}/{name}")

@@ -42,14 +42,17 @@ def _load(change: Change, table: Table, quarantine: Table, rows: Screened) -> No
 
 
 def load_stations(change: Change, stations: Screened) -> None:
+    """The stations; entries without an id or coordinates are quarantined."""
     _load(change, tables.DIM_STATION, tables.REJECTED_STATIONS, stations)
 
 
 def load_stops(change: Change, network: Network) -> None:
+    """The stops; records without a key, or that disagree on one, are quarantined."""
     _load(change, tables.DIM_STOP, tables.REJECTED_STOPS, network.stops())
 
 
 def load_routes(change: Change, network: Network) -> None:
+    """The routes; records without a key, or that disagree on one, are quarantined."""
     _load(change, tables.DIM_ROUTE, tables.REJECTED_ROUTES, network.routes())
 
 
@@ -59,6 +62,7 @@ def _bridge(network: Network) -> Screened:
 
 
 def load_bridge(change: Change, network: Network) -> None:
+    """The route-stop pairs; those whose route or stop isn't loaded are quarantined."""
     _load(change, tables.ROUTE_STOP, tables.REJECTED_ROUTE_STOPS, _bridge(network))
 
 

@@ -25,7 +25,7 @@ from rimeway.transforms.readings import entries_between, hourly_readings, statio
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.checks import IntegrityError, enforce
 from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
-from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION
+from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION, Table
 
 OnConflict = Literal["refuse", "skip"]
 
@@ -37,6 +37,9 @@ LOADED_DAYS = "loaded_days"
 # What the columns of a reading are called in a fact.
 AS_FACT = {"sourceid": "weatherskey", "datek": "kdate", "timek": "ktime", "value": "temperatur"}
 
+# The fact table with one more column: how many times each fact arose.
+COUNTED_FACTS = FACT_TEMPERATURE.with_columns("multiplicity bigint")
+
 _BUCKETS_PER_TASK = 8
 
 
@@ -136,25 +139,23 @@ def backfill(
 
 
 def clear_facts(change: Change) -> None:
+    """Empty the fact table, and let surrogate keys start from 1 again."""
     change.clear(FACT_TEMPERATURE)
     change.marks.update({LAST_SKEY: 0, LOADED_DAYS: []})
 
 
-def stop_multiplicities(stop_station: DataFrame) -> DataFrame:
-    """Assignments with repeats collapsed: `bkey`, `weatherskey` and their `multiplicity`."""
-    assigned = stop_station.dropna().withColumnsRenamed(AS_FACT)
-    return assigned.groupBy("bkey", "weatherskey").agg(F.count("*").alias("multiplicity"))
-
-
 def append_facts(
-    change: Change, on_conflict: OnConflict = "refuse", days: Collection[int] | None = None
+    change: Change,
+    on_conflict: OnConflict = "refuse",
+    days: Collection[int] | None = None,
+    stored_as: Table = FACT_TEMPERATURE,
 ) -> LoadCounts:
     """Append the facts of the staged readings, or of some of the staged `days`.
 
     A fact for a stop and hour that has one already raises `FactConflict`, or is left out on "skip",
     even if the stop has changed station since. Surrogate keys continue from the greatest stored
     one without gaps. A fact that arises several times, through repeated assignments, is stored
-    once and numbered after the rarer ones.
+    once and numbered after the rarer ones; `stored_as` may be `COUNTED_FACTS` to keep that number.
     """
     if on_conflict not in get_args(OnConflict):
         raise ValueError(f"on_conflict must be one of {get_args(OnConflict)}, not {on_conflict!r}")
@@ -171,7 +172,7 @@ def append_facts(
 
     change.create(FACT_TEMPERATURE)
     if counts.added:
-        change.append(FACT_TEMPERATURE, _expand(stop_days, last_skey(change) + 1))
+        change.append(stored_as, _expand(stop_days, last_skey(change) + 1))
     change.marks[LAST_SKEY] = last_skey(change) + counts.added
     change.marks[LOADED_DAYS] = sorted({*change.marks.get(LOADED_DAYS, []), *days})
     return counts
@@ -180,17 +181,23 @@ def append_facts(
 def _check_parents(view: Snapshot) -> None:
     """Check the four foreign keys of the facts on the two tables that they are joined from.
 
-    Hour and date come from the staged readings, stop and station from the assignments.
+    Hour and date come from the staged readings, stop and station from the assignments. Their own
+    keys need only be filled here, since repeats show when the facts are counted.
     """
-    staged = replace(STG_TEMPERATURE, key=(), required=STG_TEMPERATURE.key)
-    enforce(view, staged, replace(STOP_STATION, key=()))
+    sources = (STG_TEMPERATURE, STOP_STATION)
+    enforce(view, *[replace(table, key=(), required=table.key) for table in sources])
 
 
 def _offered_stop_days(view: Snapshot, days: list[int]) -> DataFrame:
     """One row per stop and staged day; of its `hours`, the `new_hours` have no stored fact."""
     staged = view.read(STG_TEMPERATURE).where(F.col("datek").isin(days))
     readings = materialize(station_days(staged)).withColumnsRenamed(AS_FACT)
-    offered = stop_multiplicities(view.read(STOP_STATION)).join(readings, "weatherskey")
+    offered = (
+        view.read(STOP_STATION)
+        .groupBy("bkey", F.col("sourceid").alias("weatherskey"))
+        .agg(F.count("*").alias("multiplicity"))
+        .join(readings, "weatherskey")
+    )
 
     stop_day = ["bkey", "kdate"]
     stored = view.read(FACT_TEMPERATURE, days).groupBy(*stop_day)

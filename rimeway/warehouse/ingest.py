@@ -63,6 +63,7 @@ def read_releases(
 
 
 def stage_landed_day(change: Change, landing: Landing, run_date: date) -> None:
+    """Stage the day before `run_date` from the landed responses and allow-list."""
     entries = read_observations(change, landing.read(OBSERVATIONS))
     stage_day(change, entries, landing.allowlist(), run_date)
 

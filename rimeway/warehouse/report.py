@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.timekeys import day_before, key_of
+from rimeway.functions.timekeys import by_hour, day_before, key_of
 from rimeway.operators.skew import lookup
 from rimeway.scratch import materialize
 from rimeway.warehouse.store import Warehouse
@@ -73,18 +73,19 @@ def warmest_stops(warehouse: Warehouse, run_date: date, same_day: bool = False)
 def _with_earlier_holders(report: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:
     """Let a stop with a later name take over if it had the route's temperature on another day.
 
-    The history is never multiplied through the bridge. It is scanned once for the few wanted pairs
-    of stop and temperature, which are stored first so that the planner knows how few they are.
+    The history is never multiplied through the bridge. A stop's facts of a day are stored together,
+    so they shrink to one row before they are shuffled to meet the few candidates.
     """
     holders = report.toDF("route", "holder", "temperatur")
     candidates = materialize(
         lookup(links, holders, F.col("route_long_name").eqNullSafe(F.col("route")))
-        .where(F.col("buss_stopp_name") >= F.col("holder"))
+        .where("buss_stopp_name >= holder")
         .drop("route")
     )
-    holds = F.col("buss_stopp_name") == F.col("holder")
-    challengers = candidates.where(~holds)
-    pair = ["bkey", "temperatur"]
-    reached = history.join(challengers, pair, "left_semi").select(pair).distinct()
-    qualified = candidates.where(holds).unionByName(challengers.join(reached, pair, "left_semi"))
+    stop_days = history.groupBy(F.col("bkey").alias("stop"), "kdate").agg(
+        by_hour("temperatur", "ktime").alias("temps")
+    )
+    had_it = F.expr("bkey = stop and array_contains(temps, temperatur)")
+    challengers = candidates.where("buss_stopp_name > holder").join(stop_days, had_it, "left_semi")
+    qualified = candidates.where("buss_stopp_name = holder").unionByName(challengers)
     return warmest_per(qualified, "route_long_name")

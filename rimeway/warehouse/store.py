@@ -65,6 +65,7 @@ class Warehouse:
         return bisect_left(range(1, beyond), True, key=is_free)
 
     def snapshot(self) -> Snapshot:
+        """The tables as they are now, for reading several of them consistently."""
         return Snapshot(self)
 
     def begin(self) -> Change:
@@ -72,6 +73,7 @@ class Warehouse:
         return Change(self)
 
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """The committed rows of one table, or of some of its days."""
         return self.snapshot().read(table, days)
 
     def unused_folders(self) -> list[str]:
@@ -141,12 +143,15 @@ class Change(Snapshot):
         self.tables.setdefault(table.name, [])
 
     def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
         self.tables[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole table. They may be derived from its present content."""
         self.tables[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows`, creating the table if it is absent."""
         self.tables[table.name] = self.tables.get(table.name, []) + self._write(table, rows)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[int]) -> None:

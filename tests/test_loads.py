@@ -110,6 +110,7 @@ def test_a_rerun_is_refused_or_adds_nothing(town, loaded):
         (STG_TEMPERATURE, ("WX7", 24, SECOND_DAY, 4.0, "degC"), "timek is not in dim_time"),
         (STG_TEMPERATURE, ("WX7", 5, 20210231, 4.0, "degC"), "datek is not in dim_date"),
         (STG_TEMPERATURE, ("WX7", None, SECOND_DAY, 4.0, "degC"), "lacks a required value"),
+        (STOP_STATION, (None, "WX7"), "lacks a required value"),
         (STOP_STATION, ("Nowhere9", "WX7"), "bkey is not in dim_stop"),
         (STOP_STATION, ("Alfa1", "WX0"), "sourceid is not in dim_station"),
     ],

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from rimeway.operators.skew import lookup
 from rimeway.plans.inputs import Inputs
+from rimeway.streaming.replay import Replay, run_replays
+from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import entries_between, hourly_readings
 from rimeway.warehouse import facts
 from rimeway.warehouse.report import warmest_stops
+from rimeway.warehouse.store import Warehouse
+from rimeway.warehouse.tables import Table
 from tests.support.compare import assert_same_table, specified_table
 from tests.support.results import QUERIES, Results
 
@@ -75,6 +79,20 @@ def test_a_lookup_splits_its_hot_key(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_stream_writes_a_large_day_with_several_tasks_and_a_small_one_with_one(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    table, warehouse = Table("log", "id bigint, day int", day="day"), Warehouse(spark, tmp_path)
+    # These two keys hash apart. A small day in the same shuffle partition would be split as well.
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 999 = 0, 2, 1) as day")
+    replay = Replay(rows, by="id", deliveries=1)
+    job = into_warehouse(replay.stream(), warehouse, "log", lambda to, new: to.append(table, new))
+    run_replays(job, replay)
+    small, large = (len(warehouse.read(table, [day]).inputFiles()) for day in (2, 1))
+    assert small == 1 and large > 3
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = ["warmest_stop_per_route", "nearest_reporting_station", "network_components"]
