@@ -22,14 +22,15 @@ from rimeway.plans.inputs import Inputs
 from rimeway.session import create_session
 from rimeway.sources.landing import Landing
 from rimeway.sources.relational import Database
-from rimeway.streaming.jobs import STREAM_JOBS, StreamSetting
+from rimeway.streaming.jobs import APPENDED_BY_STREAMS, STREAM_JOBS, StreamSetting
 from rimeway.streaming.sink import catch_up
 from rimeway.transforms.readings import entries_between
 from rimeway.transforms.stations import catalog_stations
 from rimeway.warehouse import dimensions, facts, ingest, tables
 from rimeway.warehouse.checks import IntegrityError, enforce
+from rimeway.warehouse.corrections import FACT_CORRECTIONS
 from rimeway.warehouse.export import export_tables
-from rimeway.warehouse.incremental import compact
+from rimeway.warehouse.incremental import STOP_DAILY_SUMMARY, compact, readings_behind
 from rimeway.warehouse.report import warmest_stops
 from rimeway.warehouse.store import Warehouse
 
@@ -50,6 +51,15 @@ STAR_REPORTS = {
     "stop_clusters": network.stop_areas,
 }
 
+_APPENDED_BY_LOADS = (
+    tables.FACT_TEMPERATURE,
+    tables.FAILED_OBSERVATION_FILES,
+    tables.FAILED_STATION_FILES,
+    tables.REJECTED_ARCHIVES,
+    FACT_CORRECTIONS,
+    readings_behind(STOP_DAILY_SUMMARY),
+)
+
 _STAR_TABLES = {table.name: table for table in tables.STAR}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -205,9 +215,11 @@ def check(spark, warehouse):
 
 @_command
 def tidy(spark, warehouse):
-    """Compact the days of facts that came in many appends, and list the folders no longer used."""
+    """Compact what came in many appends, and list the folders that are no longer used."""
     target = _existing(spark, warehouse)
-    compact(target, tables.FACT_TEMPERATURE)
+    with target.begin() as change:
+        for table in (*_APPENDED_BY_LOADS, *APPENDED_BY_STREAMS):
+            compact(change, table)
     print(*target.unused_folders(), sep="\n")
 
 

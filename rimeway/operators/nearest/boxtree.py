@@ -1,4 +1,4 @@
-"""The search that a task of the nearest-neighbour join runs on its batch of points."""
+"""The index that a task searches, for the sites of one block or the outlines of all blocks."""
 
 from __future__ import annotations
 
@@ -17,6 +17,12 @@ class BoxTree:
 
     Arrays have one row per axis, and a point is a box whose corners coincide. Distances are
     squared. A search returns three parallel arrays: point index, box index and distance.
+
+    Attributes:
+        order: the given boxes' indexes, sorted so that every node holds a contiguous range.
+        edges: per level, where the ranges of its nodes begin and end.
+        boxes: the low and high corners of the boxes, in that order.
+        nodes: per level, the low and high corners around each node's boxes.
     """
 
     def __init__(self, low: np.ndarray, high: np.ndarray, neighbours: int = 1):
@@ -26,6 +32,7 @@ class BoxTree:
         self.edges = [(np.arange(2**level + 1) * count) >> level for level in range(depth + 1)]
         self.order = np.arange(count)
         for edges in self.edges[:-1]:
+            # Sort each node along its widest axis; its two halves are then its children.
             corners = low[:, self.order]
             least, most = _extents(corners, corners, edges)
             node = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
@@ -47,7 +54,10 @@ class BoxTree:
         return _closest((_closest([hits], self.neighbours) for hits in found), self.neighbours)
 
     def _search(self, points: np.ndarray, limit: np.ndarray, stretch: float | None):
-        """Walk down with all open (point, node) pairs, in slices that keep memory bounded."""
+        """Walk down with all open (point, node) pairs, in slices that keep memory bounded.
+
+        With a `stretch`, each point's `limit` shrinks in place to the best distance seen so far.
+        """
         everyone = np.arange(points.shape[1])
         pending = [(0, everyone, np.zeros_like(everyone))] if self.nodes else []
         while pending:
@@ -69,6 +79,7 @@ class BoxTree:
             if level + 1 < len(self.nodes):
                 pending.append((level + 1, point.repeat(2), (2 * node[:, None] + [0, 1]).ravel()))
                 continue
+            # These nodes are leaves: pair each point with every box in its leaf.
             sizes = self.edges[level][node + 1] - first
             box = np.arange(sizes.sum()) + np.repeat(first - sizes.cumsum() + sizes, sizes)
             point = point.repeat(sizes)

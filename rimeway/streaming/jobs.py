@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rimeway.sources.landing import OBSERVATIONS, Landing
 from rimeway.sources.raw import read_raw, watch_raw
 from rimeway.streaming import loads, monitors, service
+from rimeway.warehouse.incremental import HOURLY_READING, readings_behind
 from rimeway.warehouse.report import named_route_stations
 from rimeway.warehouse.store import Warehouse
 from rimeway.warehouse.tables import DIM_ROUTE, DIM_STOP, ROUTE_STOP, STOP_STATION
@@ -58,3 +59,14 @@ STREAM_JOBS: dict[str, Callable[[StreamSetting], DataStreamWriter]] = {
     "requests": lambda at: service.reconcile_requests(at.requests, at.entries, at.warehouse),
     "service-health": lambda at: service.track_service_health(at.requests, at.warehouse),
 }
+
+# The tables to which these jobs append with every batch, and which so need compacting at times.
+APPENDED_BY_STREAMS = (
+    loads.OBSERVATION,
+    loads.INGESTED_FILE,
+    HOURLY_READING,
+    readings_behind(loads.ROUTE_WARMEST),
+    readings_behind(monitors.FREEZE_ALERT),
+    monitors.COUNTED_ENTRY,
+    service.REQUEST_EVENT,
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rimeway.functions.timekeys import is_calendar_stamp, stamp_date_key
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.sources import responses
@@ -19,11 +20,13 @@ from rimeway.warehouse.report import daily_warmest
 from rimeway.warehouse.store import Change, Warehouse
 from rimeway.warehouse.tables import FAILED_OBSERVATION_FILES, Table
 
+# Observations are filed under the day they were measured, or under 0 if their time is unusable.
 OBSERVATION = Table(
     "observation",
     """file_id bigint, entry_pos int, obs_pos int, source_id string, reference_time string,
-    element_id string, value double, unit string, quality_code double""",
+    element_id string, value double, unit string, quality_code double, datek int""",
     key=("file_id", "entry_pos", "obs_pos"),
+    day="datek",
 )
 
 INGESTED_FILE = Table("ingested_file", "file_id bigint, subject string", key=("file_id",))
@@ -52,10 +55,11 @@ def load_facts(entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame) -
 
 def ingest_responses(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store the observations of each good response file, and quarantine the other files."""
+    day = F.when(is_calendar_stamp("reference_time"), stamp_date_key("reference_time")).otherwise(0)
 
     def step(change: Change, batch: DataFrame) -> None:
         parsed = materialize(responses.parse_responses(batch, responses.OBSERVATION_ENTRY))
-        flat = flatten(responses.observation_entries(parsed))
+        flat = flatten(responses.observation_entries(parsed).withColumn("datek", day))
         concurrently(
             change.spark,
             lambda: change.append(OBSERVATION, flat.withColumnRenamed("payload_id", "file_id")),

@@ -2,7 +2,8 @@
 
 Facts outnumber everything else in the warehouse, so they are never shuffled on the way in. Checks,
 conflict tests and numbering work on one row per stop and day, whose hours are a bit mask; the
-facts themselves appear only in the task that writes them.
+facts themselves appear only in the task that writes them. Stops are spread over those tasks by a
+hash of their key, so a station that serves most of them is no bottleneck.
 """
 
 from __future__ import annotations

@@ -124,10 +124,13 @@ def refresh_daily_summary(
     return days
 
 
-def compact(warehouse: Warehouse, table: Table) -> list[int]:
-    """Rewrite the days that several appends have left in many small files; return those days."""
-    with warehouse.begin() as change:
-        if days := change.fragmented_days(table):
-            rows = change.read(table, days).hint("rebalance", table.day)
-            change.replace_days(table, rows.sortWithinPartitions(table.day, *table.key), days)
-    return days
+def compact(change: Change, table: Table) -> None:
+    """Rewrite a table, or just those days of it, that several appends have left in small files."""
+    if table.day is None:
+        if len(change.tables.get(table.name, [])) > 1:
+            change.replace(table, change.read(table).hint("rebalance"))
+    elif days := change.fragmented_days(table):
+        rows = change.read(table, days)
+        if table.prearranged:
+            rows = rows.hint("rebalance", table.day).sortWithinPartitions(table.day, *table.key)
+        change.replace_days(table, rows, days)

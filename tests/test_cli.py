@@ -72,6 +72,7 @@ def test_run_correct_and_refresh_from_landed_files(spark, town_dir, tmp_path):
     assert rows_of(warehouse.read(ROUTE_STOP))[3:] == [(2, "Ny8"), (3, "Åsen5"), (4, "Ås4")]
 
     assert run("follow", "--once", job="responses", inputs=landing, warehouse=warehouse.root) == 0
+    assert run("tidy", warehouse=warehouse.root) == 0
     assert warehouse.read(OBSERVATION).count() == 10
     assert rows_of(warehouse.read(FAILED_OBSERVATION_FILES), "message") == [("Not found",)]
 

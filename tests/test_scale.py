@@ -19,6 +19,7 @@ from rimeway.warehouse.store import Warehouse
 from rimeway.warehouse.tables import Table
 from tests.support.compare import assert_same_table, specified_table
 from tests.support.results import QUERIES, Results
+from tests.support.worlds import entry, point, temperature, write_raw
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,6 +62,21 @@ def test_facts_are_made_after_the_last_shuffle(spark, town_dir, town_warehouse,
     assert set(re.findall(r"kdate=(\d+)", " ".join(files))) == {"20210101"}
 
 
+def test_the_facts_of_a_station_that_serves_every_stop_are_spread_over_all_tasks(spark, tmp_path):
+    day = [entry(1, h, "WX1", f"2025-01-12T{h:02}:00", temperature(1.0)) for h in range(24)]
+    data_dir = write_raw(
+        tmp_path,
+        station_catalog=[(1, None, "WX1", None, point(60.0, 10.0))],
+        station_allowlist=[("WX1",)],
+        observation_entries=day * 500,
+        feed_stops=[(f"Q:{number}", "Same", 60.0, 10.0) for number in range(20_000)],
+    )
+    stored = QUERIES["daily_fact_load"](spark, data_dir)
+    per_file = [row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 480_000 and max(per_file) < 0.3 * 480_000
+    assert stored.agg(F.count_distinct("skey"), F.max("skey")).first() == (480_000, 480_000)
+
+
 @pytest.mark.parametrize(
     "name", ["warmest_stop_per_route", "route_overlap", "neighbour_check", "cold_waits"]
 )

@@ -3,11 +3,15 @@
 import random
 from statistics import median
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rimeway.analytics.neighbours import disagreeing_readings
 from rimeway.operators.clusters import chain_clusters
 from rimeway.operators.nearest import Sizes, nearest_join
+from rimeway.operators.nearest.boxtree import BoxTree
 from rimeway.operators.radius import radius_join
 from tests.support.compare import frame, in_order, rows_of, specified_rows
 from tests.support.geometry import kilometres, partition_of, walkable_sets
@@ -92,6 +96,20 @@ def test_a_long_site_is_not_broadcast(spark):
     assert matched.inputFiles()
 
 
+coordinates = st.integers(-3, 3).map(float) | st.floats(-1e6, 1e6)
+places_in_space = st.lists(st.tuples(*[coordinates] * 3), min_size=1, max_size=70)
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(points=places_in_space, sites=places_in_space, neighbours=st.integers(1, 7))
+def test_the_tree_of_a_task_agrees_with_sorting_all_distances(points, sites, neighbours):
+    here, there = np.array(points).T, np.array(sites * 3).T
+    distances = sum((a[:, None] - b) ** 2 for a, b in zip(here, there))
+    expected = distances.argsort(axis=1, kind="stable")[:, :neighbours]
+    _, found, _ = BoxTree(there, there, neighbours).nearest(here, np.full(len(points), np.inf))
+    assert found.tolist() == expected.ravel().tolist()
+
+
 def around_the_globe(count: int, seed: int, spread: float) -> list[tuple]:
     """Places near a town, both poles and the 180th meridian, many of them at the same spot."""
     rng = random.Random(seed)

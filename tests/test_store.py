@@ -83,13 +83,21 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, warehouse):
     assert {Path(file).parent.name for file in untouched} == {"day=1"}
 
 
-def test_compaction_keeps_the_rows(spark, warehouse):
+def test_compaction_keeps_the_rows_and_rewrites_only_what_is_fragmented(spark, warehouse):
     with warehouse.begin() as change:
         change.append(VISIT, frame(spark, VISIT.ddl, [(2, "b", 1), (2, "c", 1)]))
-    before = rows_of(warehouse.read(VISIT))
-    assert compact(warehouse, VISIT) == [2] and compact(warehouse, VISIT) == []
-    assert len(warehouse.read(VISIT, [2]).inputFiles()) == 1
-    assert rows_of(warehouse.read(VISIT)) == before
+        change.append(OWNER, frame(spark, OWNER.ddl, [(2, "two")]))
+    before = warehouse.snapshot()
+    for _ in range(2):
+        with warehouse.begin() as change:
+            compact(change, VISIT)
+            compact(change, OWNER)
+
+    assert warehouse.latest_version() == before.version + 1
+    assert warehouse.read(VISIT, [1]).inputFiles() == before.read(VISIT, [1]).inputFiles()
+    for table, days in ((VISIT, [2]), (OWNER, None)):
+        assert len(warehouse.read(table, days).inputFiles()) == 1
+        assert rows_of(warehouse.read(table)) == rows_of(before.read(table))
 
 
 def test_each_kind_of_broken_constraint_is_named(spark, warehouse):

@@ -90,6 +90,25 @@ def test_jobs_that_take_turns_on_one_warehouse_each_see_all_entries(town_warehou
     assert rows_of(town_warehouse.read(monitors.FREEZE_ALERT), "sourceid") == [("WX2",)]
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(town_warehouse, tmp_path):
+    watched, waiting = tmp_path / "watched", tmp_path / "waiting"
+    late = entry(9, 0, "WX2", "2021-01-01T05:00", temperature(6.0))
+    write_raw(waiting, "late", observation_entries=[late])
+    setting = StreamSetting(write_raw(watched, "first", **small_town()), town_warehouse)
+    running = STREAM_JOBS["facts"](setting).start()
+    try:
+        running.processAllAvailable()
+        assert town_warehouse.read(FACT_TEMPERATURE).count() == 10
+        late_file = "observation_entries.parquet/late.parquet"
+        (waiting / late_file).rename(watched / late_file)
+        # The first wait may end on a look at the folder that began before the file was there.
+        for _ in range(2):
+            running.processAllAvailable()
+        assert town_warehouse.read(FACT_TEMPERATURE).count() == 12
+    finally:
+        running.stop()
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles_facts(
     town_warehouse, tmp_path, monkeypatch, committed
