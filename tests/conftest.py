@@ -25,6 +25,9 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
     # No result may depend on the zone; this one is far from UTC and has summer time.
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
