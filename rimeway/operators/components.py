@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
 
     def contract(batches):
         for chunk in _chunks(batches, edges_per_chunk):
-            yield _local_roots(chunk["a"].to_numpy(), chunk["b"].to_numpy())
+            yield local_roots(chunk["a"].to_numpy(), chunk["b"].to_numpy())
 
     elected = F.min_by("root", "priority").over(Window.partitionBy("node"))
     passes = []
@@ -65,7 +65,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _local_roots(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+def local_roots(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     """For each node of some edges, the node of least priority that these edges connect it to."""
     ends = np.concatenate([a, b])
     priority, first, index = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimeway.session import shuffle_partitions
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -20,6 +22,18 @@ def lookup(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def salted_lookup(
+    rows: DataFrame, summary: DataFrame, on: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but a hot key is always spread over all tasks, by the column `spread_by`.
+
+    A row of `summary` is copied only to the lanes in which its key occurs. `rows` is read twice.
+    """
+    salted = rows.withColumn("_lane", lane(shuffle_partitions(rows.sparkSession), spread_by))
+    copies = salted.select(on, "_lane").distinct().join(summary, on)
+    return salted.join(copies, [on, "_lane"], how).drop("_lane")
+
+
 def top_per_key(
     rows: DataFrame,
     key: Sequence[str],
