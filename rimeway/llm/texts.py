@@ -113,4 +113,6 @@ def filter_texts(docs: DataFrame, test: Callable[..., np.ndarray], *models: Any)
             for chunk in chunks(batch, "text"):
                 yield chunk.filter(test(chunk["text"], *fetched))
 
-    return docs.mapInArrow(apply, docs.schema)
+    # Python tasks can't be handed a column with a dot in its name.
+    plain = docs.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)))
+    return plain.mapInArrow(apply, plain.schema).toDF(*docs.columns)
