@@ -27,7 +27,6 @@ def nearest_join(
     *,
     neighbours: int = 1,
     by: str | None = None,
-    slack: float = 0.0,
     sizes: Sizes = Sizes(),
 ) -> DataFrame:
     """Attach to each point its nearest sites by squared Euclidean distance.
@@ -37,15 +36,13 @@ def nearest_join(
         ties: non-null site columns; among equally distant sites the least of them wins.
         neighbours: how many sites each point gets.
         by: an integer column (below 2**53) that must be equal between a point and its sites.
-            With it, a site more than 1e120 away is out of reach.
-        slack: accept a site up to this fraction farther, in a straight line, than the nearest.
 
     Returns the point's columns, the site's other columns, `distance` and `place` (1 is nearest).
     A point without finite coordinates or without any site keeps one row, with nulls.
     """
     shared = [by, *axes] if by else list(axes)
     details = tuple(column for column in sites.columns if column not in shared)
-    search = Search(tuple(axes), by, tuple(ties), details, neighbours, (1 + slack) ** 2)
+    search = Search(tuple(axes), by, tuple(ties), details, neighbours)
     for column in shared:
         sites = sites.where(is_finite(column))
     # Of the sites at one spot, only the first few can ever be chosen.

@@ -89,7 +89,8 @@ def _broadcast_outline(blocks: DataFrame, search: Search) -> Outline:
     for column in search.columns:
         corners += [F.min(column).alias(f"low_{column}"), F.max(column).alias(f"high_{column}")]
     boxes = blocks.groupBy("_block").agg(*corners).toArrow()
-    tree = BoxTree(search.positions(boxes, "low_"), search.positions(boxes, "high_"))
+    low, high = search.positions(boxes, "low_"), search.positions(boxes, "high_")
+    tree = BoxTree(low, high, grouped=bool(search.by))
     return broadcast_to_tasks(blocks.sparkSession, (tree, boxes["_block"].to_numpy()))
 
 
@@ -100,7 +101,7 @@ def _choose_homes(points: DataFrame, outline: Outline, search: Search) -> DataFr
         tree, block_ids = outline()
         for batch in batches:
             rows = pa.table(batch)
-            point, block, _ = tree.nearest(search.positions(rows), search.horizon(rows))
+            point, block, _ = tree.nearest(search.positions(rows))
             home = np.full(rows.num_rows, _NO_BLOCK)
             home[point] = block_ids[block]
             yield batch.append_column("_block", pa.array(home))
@@ -116,8 +117,8 @@ def _rivals(matched: pa.Table, outline: Outline, search: Search) -> pa.Array:
         matched["_point"].to_numpy(), return_index=True, return_inverse=True, return_counts=True
     )
     worst = matched.take(first + found - 1)
-    to_beat = worst["distance"].to_numpy() / search.stretch
-    reach = np.where(found == search.neighbours, to_beat, search.horizon(worst))
+    reach = np.where(found == search.neighbours, worst["distance"].to_numpy(), np.inf)
+    reach[np.isnan(reach)] = np.inf
     point, rival, _ = tree.within(search.positions(worst), reach)
     elsewhere = block_ids[rival] != worst["_block"].to_numpy()[point]
     offsets = np.searchsorted(point[elsewhere], np.arange(worst.num_rows + 1))

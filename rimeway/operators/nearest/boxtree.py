@@ -18,6 +18,9 @@ class BoxTree:
     Arrays have one row per axis, and a point is a box whose corners coincide. Distances are
     squared. A search returns three parallel arrays: point index, box index and distance.
 
+    If `grouped`, the first axis holds a group's number. It adds nothing to a distance, but a point
+    finds only the boxes that span its own group.
+
     Attributes:
         order: the given boxes' indexes, sorted so that every node holds a contiguous range.
         edges: per level, where the ranges of its nodes begin and end.
@@ -25,38 +28,37 @@ class BoxTree:
         nodes: per level, the low and high corners around each node's boxes.
     """
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, neighbours: int = 1):
+    def __init__(self, low: np.ndarray, high: np.ndarray, neighbours: int = 1, grouped=False):
         count = low.shape[1]
+        self.grouped = grouped
         self.neighbours = min(neighbours, count)
         depth = max(count // max(MIN_LEAF, neighbours), 1).bit_length() - 1
         self.edges = [(np.arange(2**level + 1) * count) >> level for level in range(depth + 1)]
         self.order = np.arange(count)
         for edges in self.edges[:-1]:
-            # Sort each node along its widest axis; its two halves are then its children.
+            # Sort each node by group, or else along its widest axis; its halves are its children.
             corners = low[:, self.order]
             least, most = _extents(corners, corners, edges)
             node = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-            along_widest = corners[(most - least).argmax(axis=0)[node], np.arange(count)]
+            widest = np.where(grouped & (most[0] > least[0]), 0, (most - least).argmax(axis=0))
+            along_widest = corners[widest[node], np.arange(count)]
             self.order = self.order[np.lexsort((along_widest, node))]
         self.boxes = low[:, self.order], high[:, self.order]
         self.nodes = [_extents(*self.boxes, edges) for edges in self.edges] if count else []
 
     def within(self, points: np.ndarray, limit: np.ndarray):
         """Every box at most `limit` away from each point, ordered by point."""
-        return _closest(self._search(points, limit, None), len(self.order))
-
-    def nearest(self, points: np.ndarray, limit: np.ndarray, stretch: float = 1.0):
-        """Each point's nearest boxes within `limit`, ordered by point, distance and box index.
+        return _closest(self._search(points, limit, shrinking=False), len(self.order))
 
-        With `stretch` above 1 a distance may be that many times the least possible.
-        """
-        found = self._search(points, limit.copy(), stretch)
+    def nearest(self, points: np.ndarray):
+        """Each point's nearest boxes, however far, ordered by point, distance and box index."""
+        found = self._search(points, np.full(points.shape[1], np.inf), shrinking=True)
         return _closest((_closest([hits], self.neighbours) for hits in found), self.neighbours)
 
-    def _search(self, points: np.ndarray, limit: np.ndarray, stretch: float | None):
+    def _search(self, points: np.ndarray, limit: np.ndarray, shrinking: bool):
         """Walk down with all open (point, node) pairs, in slices that keep memory bounded.
 
-        With a `stretch`, each point's `limit` shrinks in place to the best distance seen so far.
+        If `shrinking`, each point's `limit` falls in place to the best distance seen so far.
         """
         everyone = np.arange(points.shape[1])
         pending = [(0, everyone, np.zeros_like(everyone))] if self.nodes else []
@@ -66,15 +68,11 @@ class BoxTree:
                 pending += zip([level] * 2, np.array_split(point, 2), np.array_split(node, 2))
                 continue
             here, first = points[:, point], self.edges[level][node]
-            gap = _gap(here, self.nodes[level], node)
-            if stretch is None:
-                promising = gap <= limit[point]
-            else:
+            if shrinking:
                 # A node's first boxes are an answer already, so nothing farther is of interest.
-                offers = [_gap(here, self.boxes, first + i) for i in range(self.neighbours)]
-                offer = np.max(offers, axis=0)
-                np.fmin.at(limit, point, offer)
-                promising = np.minimum(gap * stretch, offer) <= limit[point]
+                offers = [self._gap(here, self.boxes, first + i) for i in range(self.neighbours)]
+                np.fmin.at(limit, point, np.max(offers, axis=0))
+            promising = self._gap(here, self.nodes[level], node) <= limit[point]
             point, node, first = point[promising], node[promising], first[promising]
             if level + 1 < len(self.nodes):
                 pending.append((level + 1, point.repeat(2), (2 * node[:, None] + [0, 1]).ravel()))
@@ -83,25 +81,24 @@ class BoxTree:
             sizes = self.edges[level][node + 1] - first
             box = np.arange(sizes.sum()) + np.repeat(first - sizes.cumsum() + sizes, sizes)
             point = point.repeat(sizes)
-            distance = _gap(points[:, point], self.boxes, box)
+            distance = self._gap(points[:, point], self.boxes, box)
             hit = distance <= limit[point]
             yield point[hit], self.order[box[hit]], distance[hit]
 
+    def _gap(self, points: np.ndarray, boxes, which: np.ndarray) -> np.ndarray:
+        """Squared distance from each point to its chosen box: 0 inside, NaN outside its groups."""
+        total = np.zeros(len(which))
+        for axis, (position, low, high) in enumerate(zip(points, *boxes)):
+            step = position - np.minimum(np.maximum(position, low[which]), high[which])
+            total += np.where(step, np.nan, 0) if self.grouped and axis == 0 else step * step
+        return total
+
 
 def _extents(low: np.ndarray, high: np.ndarray, edges: np.ndarray):
     starts = edges[:-1]
     return np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
 
 
-def _gap(points: np.ndarray, boxes, which: np.ndarray) -> np.ndarray:
-    """Squared distance from each point to the box chosen for it; 0 inside the box."""
-    total = np.zeros(len(which))
-    for position, low, high in zip(points, *boxes):
-        step = position - np.minimum(np.maximum(position, low[which]), high[which])
-        total += step * step
-    return total
-
-
 def _closest(hit_lists, count: int):
     nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     point, box, distance = (np.concatenate(parts) for parts in zip(nothing, *hit_lists))

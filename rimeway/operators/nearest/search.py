@@ -15,9 +15,6 @@ from rimeway.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Groups are laid out this far apart on an extra axis. A power of two keeps the products exact.
-_GROUP_SPACING = 2.0**400
-
 
 class SiteIndex(NamedTuple):
     """Sites ready to be searched; a box of the `tree` is the row of that number in `details`."""
@@ -32,7 +29,6 @@ class Search:
 
     Attributes:
         details: the site columns that are attached to the points.
-        stretch: how many times the least squared distance is still acceptable.
     """
 
     axes: tuple[str, ...]
@@ -40,7 +36,6 @@ class Search:
     ties: tuple[str, ...]
     details: tuple[str, ...]
     neighbours: int
-    stretch: float
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -55,28 +50,21 @@ class Search:
     def positions(self, rows: pa.Table, prefix: str = "") -> np.ndarray:
         """One array row per axis. A missing or infinite coordinate is NaN, and near nothing."""
         positions = np.array([rows[prefix + name].to_numpy() for name in self.columns], float)
-        if self.by:
-            positions[0] *= _GROUP_SPACING
         return np.where(np.isfinite(positions), positions, np.nan)
 
-    def horizon(self, rows: pa.Table) -> np.ndarray:
-        """For each row, a distance beyond all sites of its group and short of any other group."""
-        return np.full(rows.num_rows, _GROUP_SPACING**2 / 2 if self.by else np.inf)
-
     def index(self, sites: pa.Table) -> SiteIndex:
         """Number the sites in tie order, since the tree gives a tie to the lower number."""
         sites = sites.sort_by([(column, "ascending") for column in self.ties])
         positions = self.positions(sites)
-        return SiteIndex(BoxTree(positions, positions, self.neighbours), sites.select(self.details))
+        tree = BoxTree(positions, positions, self.neighbours, grouped=bool(self.by))
+        return SiteIndex(tree, sites.select(self.details))
 
     def match(self, points: pa.Table, sites: SiteIndex) -> pa.Table:
         """One row per point and chosen site, a point's rows together and nearest first.
 
         A point without any site gets one row with nulls.
         """
-        point, site, distance = sites.tree.nearest(
-            self.positions(points), self.horizon(points), self.stretch
-        )
+        point, site, distance = sites.tree.nearest(self.positions(points))
         alone = np.flatnonzero(np.bincount(point, minlength=points.num_rows) == 0)
         is_alone = np.arange(len(point) + len(alone)) >= len(point)
 

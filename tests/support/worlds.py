@@ -130,6 +130,21 @@ def feed_zip(stops=(), routes=(), trips=(), calls=(), replaced=None, **layout) -
     return content.getvalue()
 
 
+def taking_turns(stop_latitude: float) -> dict[str, list[tuple]]:
+    """A stop whose own station is silent, and eight more that each report another hour."""
+    stations = [f"WX{hour}" for hour in range(9)]
+    return {
+        "station_catalog": [
+            (n, None, key, None, point(61.5 - n / 8, 10.5)) for n, key in enumerate(stations)
+        ],
+        "station_allowlist": list(zip(stations)),
+        "observation_entries": [
+            entry(n, 0, stations[n], f"2025-01-12T0{n}:00", temperature(float(n))) for n in range(8)
+        ],
+        "feed_stops": [("X:Quay:1", "Alfa", stop_latitude, 10.5)],
+    }
+
+
 def small_town() -> dict[str, list[tuple]]:
     """Six stops and four stations, few enough to work out every result by hand.
 

@@ -15,6 +15,8 @@ from rimeway.operators.nearest.boxtree import BoxTree
 from rimeway.operators.radius import radius_join
 from tests.support.compare import frame, in_order, rows_of, specified_rows
 from tests.support.geometry import kilometres, partition_of, walkable_sets
+from tests.support.results import QUERIES
+from tests.support.worlds import taking_turns, write_raw
 
 STRATEGIES = {
     "broadcast": Sizes(),
@@ -67,12 +69,18 @@ def test_nearest_sites_are_exact_and_ties_go_to_the_least(spark, sizes, neighbou
     assert actual == in_order(expected)
 
 
-def test_slack_bounds_every_distance(spark, sizes):
-    points, sites = sorted(scattered(400, 3, [0])), scattered(300, 4, [0])
-    actual = joined(spark, points, sites, slack=0.5, sizes=sizes)
-    for point, (_, _, distance, site) in zip(points, actual, strict=True):
-        ranked = ranked_sites(point, sites)
-        assert (distance, site) in ranked and distance <= 1.5**2 * ranked[0][0]
+@pytest.mark.parametrize("remote", [1e130, 1e300])
+def test_a_site_of_the_own_group_is_found_however_far(spark, sizes, remote):
+    points = [(team, remote, 0.0, team) for team in range(4)]
+    sites = [*scattered(200, 4, [0, 1, 2]), (200, remote, 1.0, 1)]
+    expected = [(point[0], 1, *ranked_sites(point, sites, "team")[0]) for point in points[:3]]
+    assert joined(spark, points, sites, by="team", sizes=sizes) == [*expected, (3, *[None] * 3)]
+
+
+def test_a_remote_stop_gets_a_station_in_every_hour(spark, tmp_path):
+    data_dir = write_raw(tmp_path, **taking_turns(stop_latitude=1e130))
+    found = rows_of(QUERIES["nearest_reporting_station"](spark, data_dir), "ktime", "temperatur")
+    assert found == [(hour, float(hour)) for hour in range(8)]
 
 
 def test_places_without_finite_coordinates_match_nothing(spark, sizes):
@@ -106,7 +114,7 @@ def test_the_tree_of_a_task_agrees_with_sorting_all_distances(points, sites, nei
     here, there = np.array(points).T, np.array(sites * 3).T
     distances = sum((a[:, None] - b) ** 2 for a, b in zip(here, there))
     expected = distances.argsort(axis=1, kind="stable")[:, :neighbours]
-    _, found, _ = BoxTree(there, there, neighbours).nearest(here, np.full(len(points), np.inf))
+    _, found, _ = BoxTree(there, there, neighbours).nearest(here)
     assert found.tolist() == expected.ravel().tolist()
 
 
