@@ -77,9 +77,9 @@ def _nearby_cubes(placed: DataFrame, km: float) -> DataFrame:
     diagonal = F.sqrt(F.expr(" + ".join(f"pow(high[{i}] - low[{i}], 2)" for i in range(3))))
     width_km = 2 * EARTH_RADIUS_KM * F.asin(diagonal / 2) + 1e-6
     cubes = occupied_cubes(placed).withColumnsRenamed(dict(zip(PLANE, _SPOT)))
-    distance = F.col("distance_km")
+    distance, reach = F.col("distance_km"), km * (1 + _CUBE_SHARE) + 1e-6
     return (
-        radius_join(placed.drop(*CUBE), PLANE, cubes, _SPOT, km * (1 + _CUBE_SHARE) + 1e-6)
+        radius_join(placed.drop(*CUBE), PLANE, cubes, _SPOT, reach, spread_by="sourceid")
         .where(distance - width_km <= km)
         .select("sourceid", *CUBE, (distance + width_km <= km).alias("inside"))
     )

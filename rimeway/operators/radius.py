@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.geo import CUBE, PLANE, chord, ground_km, unit_vector
+from rimeway.operators.skew import FanOut
 
 
 def radius_join(
@@ -17,13 +18,15 @@ def radius_join(
     right_place: tuple[str, str],
     km: float,
     by: Sequence[str] = (),
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Every pair of rows at most `km` apart and equal in `by`, with `distance_km`.
 
     The places name (latitude, longitude) columns holding valid coordinates. This is an equi-join
     on cubes of a grid laid through the globe, so poles and meridians need no special care. A left
     row lies in one cube and a right row asks the at most eight cubes within its reach, so no pair
-    comes twice. Pass the smaller side as `right`.
+    comes twice. Pass the smaller side as `right`. If very many left rows may share a cube, name
+    their key as `spread_by`, and `left` is read once more to split such cubes.
     """
     reach = chord(km) * (1 + 1e-9) + 1e-12
     side = 2 * reach
@@ -31,10 +34,13 @@ def radius_join(
     for axis, at in unit_vector(right_place).items():
         span = F.sequence(F.floor((at - reach) / side), F.floor((at + reach) / side))
         right = right.withColumn(f"_{axis}", F.explode(span))
+    left, on = left.withColumns(cubes), [*cubes, *by]
+    if spread_by:
+        pairs = FanOut(left, *on).join(left, right, on, [spread_by])
+    else:
+        pairs = left.join(right, on)
     return (
-        left.withColumns(cubes)
-        .join(right, [*cubes, *by])
-        .drop(*cubes)
+        pairs.drop(*cubes)
         .withColumn("distance_km", ground_km(left_place, right_place))
         .where(F.col("distance_km") <= km)
     )

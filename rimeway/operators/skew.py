@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.session import shuffle_partitions
 
+# Lanes are hashed to partitions, so it takes several for each to fill them evenly.
+LANES_PER_PARTITION = 8
+ROWS_PER_LANE = 1_000
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -29,11 +34,56 @@ def salted_lookup(
 
     A row of `summary` is copied only to the lanes in which its key occurs. `rows` is read twice.
     """
-    salted = rows.withColumn("_lane", lane(shuffle_partitions(rows.sparkSession), spread_by))
+    lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_lane", lane(lanes, spread_by))
     copies = salted.select(on, "_lane").distinct().join(summary, on)
     return salted.join(copies, [on, "_lane"], how).drop("_lane")
 
 
+class FanOut:
+    """Joins in which each of very many rows of one key turns into many rows.
+
+    Adaptive execution goes by the bytes that enter a join, so it overlooks these. Here the hottest
+    keys of `rows` get lanes in proportion to their rows, and the other side is copied to each lane.
+    Only their hashes are gathered, one for each shuffle partition at most; no other key can hold
+    more than a partition's fair share.
+    """
+
+    def __init__(self, rows: DataFrame, *key: str):
+        partitions = shuffle_partitions(rows.sparkSession)
+        self._hash = F.xxhash64(*key)
+        needed = F.ceil(F.count("*") / ROWS_PER_LANE)
+        counted = rows.groupBy(self._hash.alias("_key")).agg(needed.alias("_lanes"))
+        hottest = counted.where("_lanes > 1").orderBy(F.desc("_lanes"), "_key").take(partitions)
+        most = LANES_PER_PARTITION * partitions
+        self._lanes = {digest: min(lanes, most) for digest, lanes in hottest}
+
+    def join(
+        self, rows: DataFrame, others: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+    ) -> DataFrame:
+        """The inner join on `on`, which includes the key; `spread_by` tells a key's rows apart."""
+        if not self._lanes:
+            return rows.join(others, list(on))
+        hot = pa.table({"_key": list(self._lanes), "_lanes": list(self._lanes.values())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+
+        def in_lanes(side: DataFrame, number: Column) -> DataFrame:
+            counted = side.withColumn("_key", self._hash).join(hot, "_key", "left")
+            return counted.withColumn("_lane", number).drop("_key", "_lanes")
+
+        lanes = F.coalesce("_lanes", F.lit(1)).cast("int")
+        copies = in_lanes(others, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        # Broadcasting a side or merging small partitions would bring the lanes together again.
+        spread = in_lanes(rows, lane(lanes, *spread_by))
+        spread = spread.repartition(shuffle_partitions(rows.sparkSession), *on, "_lane")
+        return spread.join(copies.hint("merge"), [*on, "_lane"]).drop("_lane")
+
+
+def fan_out(rows: DataFrame, others: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A single `FanOut` join. `rows` is read twice, so it should be stored."""
+    return FanOut(rows, on).join(rows, others, [on], [spread_by])
+
+
 def top_per_key(
     rows: DataFrame,
     key: Sequence[str],
