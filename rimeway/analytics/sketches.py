@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.analytics.star import Star
@@ -15,8 +15,8 @@ from rimeway.scratch import materialize
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-# One value stands for this share of the facts that an average station gives a route.
-_THINNING = 0.004
+# Histograms have a bin per degree, with open bins at both ends.
+_BIN = "int(floor(greatest(least(value, 100), -100)))"
 
 # 2**15 registers: 16 KB a day, and a standard error of 0.6 percent.
 _DISTINCT_SKETCH_BITS = 15
@@ -25,53 +25,63 @@ _MERGING_TASKS = 512
 
 
 def route_percentiles(star: Star) -> DataFrame:
-    """Each route's cold, typical and warm temperature, within one percent in rank.
+    """Each route's cold, typical and warm temperature. Every value counts, and ranks are exact.
 
-    A station's sorted values, at most one per hour of the calendar, are thinned to every `step`-th
-    of the facts that it gives a route, so the work per route doesn't grow with the history. This
-    moves a rank by at most half a step per station, the total by as much, and the choice of a
-    value by one more step: 0.8 percent in all. A sketch good to 0.1 percent combines the stations.
+    The stations' histograms are added up per route, so the work per route doesn't grow with the
+    history. That shows the bin in which each percentile lies, and only the distinct values of those
+    three bins are then ranked.
     """
-    per_station = star.temperatures.groupBy("sourceid").agg(
-        F.sort_array(F.collect_list("value")).alias("ascending"), F.count("*").alias("hours")
-    )
-    stations, links = concurrently(
-        per_station.sparkSession,
-        lambda: materialize(per_station),
+    counted = star.temperatures.groupBy("sourceid", F.expr(_BIN).alias("bin"), "value").count()
+    values, links = concurrently(
+        counted.sparkSession,
+        lambda: materialize(counted),
         lambda: materialize(star.route_stations.drop("least_bkey")),
     )
-    routes = (
-        links.join(stations, "sourceid")
-        .groupBy("routekey")
-        .agg(
-            F.expr("sum(stops * hours) as facts"),
-            F.expr(f"greatest(floor({_THINNING} * avg(stops * hours)), 1) as step"),
-        )
-    )
-    thinned = (
-        lookup(links, routes, "routekey")
-        .hint("rebalance", "routekey")
-        .join(stations, "sourceid")
-        .where("step div 2 < stops * hours")
-        .withColumn("fact", F.expr("explode(sequence(step div 2, stops * hours - 1, step))"))
-        .selectExpr("routekey", "facts", "ascending[int(fact div stops)] as value")
+    weight = F.expr("sum(stops * `count`) as weight")
+    histograms = values.groupBy("sourceid", "bin").agg(F.sum("count").alias("count"))
+    route = Window.partitionBy("routekey")
+    sought = (
+        lookup(links, histograms, "sourceid")
+        .groupBy("routekey", "bin")
+        .agg(weight)
+        .withColumn("facts", F.sum("weight").over(route))
+        .withColumn("below", F.sum("weight").over(route.orderBy("bin")) - F.col("weight"))
+        .withColumn("share", F.explode(F.lit(list(PERCENTILES.values()))))
+        .withColumn("place", F.expr("ceil(share * facts) - below"))
+        .where("place between 1 and weight")
+        .select("routekey", "facts", "share", "bin", "place")
     )
-    estimates = thinned.groupBy("routekey", "facts").agg(
-        F.percentile_approx("value", list(PERCENTILES.values()), 1000).alias("estimates")
+    in_bin = Window.partitionBy("routekey", "share").orderBy("value")
+    reached = (
+        lookup(links, sought, "routekey")
+        .join(values, ["sourceid", "bin"])
+        .groupBy("routekey", "facts", "share", "place", "value")
+        .agg(weight)
+        .withColumn("so_far", F.sum("weight").over(in_bin))
+        .where("so_far >= place")
     )
-    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(PERCENTILES)]
-    return estimates.select("routekey", "facts", *named)
+    least = [
+        F.min(F.when(F.col("share") == share, F.col("value"))).alias(name)
+        for name, share in PERCENTILES.items()
+    ]
+    return reached.groupBy("routekey", "facts").agg(*least)
 
 
 def daily_freezing_sketches(star: Star) -> DataFrame:
-    """Per `kdate`, the exact number of `freezing_facts` and a sketch of their distinct `stops`."""
+    """Per `kdate`, the exact number of `freezing_facts` and a sketch of their distinct `stops`.
+
+    A station's stops are sketched once, so however many it has, it joins its days as one row.
+    """
     freezing = star.temperatures.where("value < 0").groupBy("sourceid", "datek").count()
+    catchments = star.assignments.groupBy("sourceid").agg(
+        F.count("*").alias("size"), F.hll_sketch_agg("bkey", _DISTINCT_SKETCH_BITS).alias("stops")
+    )
     return (
-        star.assignments.join(freezing, "sourceid")
+        catchments.join(freezing, "sourceid")
         .groupBy(F.col("datek").alias("kdate"))
         .agg(
-            F.sum("count").alias("freezing_facts"),
-            F.hll_sketch_agg("bkey", _DISTINCT_SKETCH_BITS).alias("stops"),
+            F.expr("sum(size * `count`)").alias("freezing_facts"),
+            F.hll_union_agg("stops").alias("stops"),
         )
     )
 

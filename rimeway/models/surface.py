@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.analytics.surroundings import weighted_means
+from rimeway.analytics.surroundings import due_hours, search_by_hour, weighted_means
 from rimeway.functions.geo import PLANE, SPACE, chord, is_on_globe, unit_vector
+from rimeway.functions.timekeys import hours_in
 from rimeway.models.linear import clipped, daily_waves, fit_ridge, linear_score
 from rimeway.operators.nearest import nearest_join
-from rimeway.operators.skew import top_per_key
+from rimeway.operators.skew import fan_out, top_per_key
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import station_days
 from rimeway.transforms.stations import TIE_ORDER, station_sites
@@ -17,6 +18,7 @@ from rimeway.transforms.stations import TIE_ORDER, station_sites
 NEIGHBOURS = 6
 BANDWIDTHS_KM = (1.0, 4.0)
 
+_LOCAL_MEANS = [f"local{index}" for index in range(len(BANDWIDTHS_KM))]
 _PLAUSIBLE_OFFSET = 8.0
 
 
@@ -38,30 +40,64 @@ class TemperatureSurface:
         actual = self._days.selectExpr(
             "sourceid as target", "datek", "posexplode(temps) as (timek, value)"
         )
-        examples = self._features(top_per_key(others, ["target"], ["place"], NEIGHBOURS), "target")
+        around = materialize(top_per_key(others, ["target"], ["place"], NEIGHBOURS))
+        examples = _features(self._means(around, "target"))
         label = clipped(F.col("value") - F.col("base"), _PLAUSIBLE_OFFSET).alias("label")
         examples = examples.join(actual.dropna(), ["target", "datek", "timek"])
         self.model = fit_ridge(materialize(examples.select(label, "features")))
 
     def estimate(self, places: DataFrame, key: str) -> DataFrame:
-        """`key`, `datek`, `timek`, `stations` and `value` for each hour that a neighbour has."""
-        around = self._around(places.where(is_on_globe()).select(key, *PLANE), NEIGHBOURS)
+        """`key`, `datek`, `timek`, `stations` and `value` for each hour that any station has.
+
+        An hour in which all of a place's neighbours are silent takes the nearest that aren't.
+        """
+        places = materialize(places.where(is_on_globe()).select(key, *PLANE))
+        around = materialize(self._around(places, NEIGHBOURS))
+        stand_ins = self._stand_in_means(self._silent_hours(places, around, key), key)
+        hours = _features(self._means(around, key).unionByName(stand_ins))
         value = (F.col("base") + linear_score(self.model)).alias("value")
-        return self._features(around, key).select(key, "datek", "timek", "stations", value)
+        return hours.select(key, "datek", "timek", "stations", value)
 
     def _around(self, places: DataFrame, neighbours: int) -> DataFrame:
         points, sites = places.withColumns(unit_vector()), self._sites.drop(*PLANE)
         return nearest_join(points, sites, SPACE, TIE_ORDER, neighbours=neighbours)
 
-    def _features(self, around: DataFrame, key: str) -> DataFrame:
-        kernels = {
-            f"local{index}": F.exp(-F.sqrt("distance") / chord(km))
-            for index, km in enumerate(BANDWIDTHS_KM)
-        }
-        hours = weighted_means(around, key, self._days, NEIGHBOURS, base=F.lit(1), **kernels)
-        for name in kernels:
-            offset = clipped(F.zeroifnull(F.col(name) - F.col("base")), _PLAUSIBLE_OFFSET)
-            hours = hours.withColumn(name, offset)
-        times = [F.lit(1), *daily_waves(harmonics=1)]
-        features = [F.col(name) * time for name in kernels for time in times]
-        return hours.withColumn("features", F.array(*features))
+    def _means(self, around: DataFrame, key: str) -> DataFrame:
+        return weighted_means(around, key, self._days, NEIGHBOURS, **_weights())
+
+    def _silent_hours(self, places: DataFrame, around: DataFrame, key: str) -> DataFrame:
+        masks = self._days.select("sourceid", "datek", "hours")
+        nearby = fan_out(around.select(key, "sourceid"), masks, "sourceid", key)
+        heard = nearby.groupBy(key, "datek").agg(F.bit_or("hours").alias("heard"))
+        return (
+            places.select("*", due_hours(masks.join(self._sites, "sourceid", "left_semi")))
+            .join(heard, [key, "datek"], "left")
+            .withColumn("silent", F.expr("due & ~coalesce(heard, 0)"))
+            .where("silent != 0")
+            .select(key, *PLANE, "datek", F.explode(hours_in("silent")).alias("timek"))
+        )
+
+    def _stand_in_means(self, place_hours: DataFrame, key: str) -> DataFrame:
+        points = materialize(place_hours.withColumns(unit_vector()))
+        found = search_by_hour(points, self._days.join(self._sites, "sourceid"), SPACE, NEIGHBOURS)
+        means = [
+            F.try_divide(F.sum(weight * F.col("value")), F.sum(weight)).alias(name)
+            for name, weight in _weights().items()
+        ]
+        stations = F.count("*").cast("int").alias("stations")
+        return found.groupBy(key, "datek", "timek").agg(stations, *means)
+
+
+def _weights() -> dict[str, Column]:
+    """Equal weights as `base`, and for each bandwidth weights that fall with the `distance`."""
+    kernels = (F.exp(-F.sqrt("distance") / chord(km)) for km in BANDWIDTHS_KM)
+    return {"base": F.lit(1), **dict(zip(_LOCAL_MEANS, kernels))}
+
+
+def _features(hours: DataFrame) -> DataFrame:
+    for name in _LOCAL_MEANS:
+        offset = clipped(F.zeroifnull(F.col(name) - F.col("base")), _PLAUSIBLE_OFFSET)
+        hours = hours.withColumn(name, offset)
+    times = [F.lit(1), *daily_waves(harmonics=1)]
+    features = [F.col(name) * time for name in _LOCAL_MEANS for time in times]
+    return hours.withColumn("features", F.array(*features))

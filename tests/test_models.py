@@ -14,6 +14,7 @@ from rimeway.models.quality_flags import flag_examples
 from rimeway.models.surface import TemperatureSurface
 from rimeway.plans.inputs import Inputs
 from tests.support.compare import grouped, in_order, rows_of, specified_rows, specified_table
+from tests.support.worlds import taking_turns, write_raw
 
 SCORED_FROM = 20250106
 MODEL_QUERIES = [
@@ -142,12 +143,21 @@ def test_the_surface_estimates_stations_that_it_has_never_seen(spark, sample_dir
     surface = TemperatureSurface(inputs.stations.where(~is_hidden), inputs.readings)
     hidden = inputs.stations.where(is_hidden).withColumnRenamed("weatherskey", "place_id")
     estimates = surface.estimate(hidden, "place_id").toArrow().to_pandas()
+    surface.model = None
+    unlearned = surface.estimate(hidden, "place_id").withColumnRenamed("value", "unlearned")
+    estimates = estimates.merge(unlearned.toArrow().to_pandas())
 
     actual = specified_table("hourly_readings", sample_dir).to_pandas().dropna(subset="value")
     actual["overall"] = actual.groupby(["datek", "timek"]).value.transform("mean")
     both = estimates.rename(columns={"place_id": "sourceid", "value": "estimate"}).merge(actual)
-    errors = both[["estimate", "overall"]].sub(both.value, axis=0).abs().mean()
-    assert errors.estimate < errors.overall
+    errors = both[["estimate", "unlearned", "overall"]].sub(both.value, axis=0).abs().mean()
+    assert errors.estimate < 0.95 * min(errors.unlearned, errors.overall)
+
+
+def test_the_surface_covers_hours_in_which_all_near_stations_are_silent(results, tmp_path):
+    data_dir = write_raw(tmp_path, **taking_turns(stop_latitude=60.5))
+    rows = results.rows("spatial_temperature_model", data_dir)
+    assert [row[2:] for row in rows] == [(hour, 1, float(hour)) for hour in range(8)]
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """The estimates stay within their promised error of the exact answers."""
 
+import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -19,8 +20,7 @@ def assert_percentiles(rows: list[tuple], values_by_route: dict) -> None:
         assert facts == len(values) and estimates == sorted(estimates)
         for share, estimate in zip((0.05, 0.5, 0.95), estimates):
             first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
-            slack = 0.01 * facts + 1
-            assert first <= last and first - slack <= share * facts <= last + slack
+            assert first <= math.ceil(share * facts) <= last
 
 
 def test_route_percentiles(results, data_dir):
