@@ -2,44 +2,96 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.operators.integrity import union_all
-from rimeway.operators.skew import lookup
+from rimeway.operators.skew import lane, lookup
+from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 
 _LAYERS_PER_UNION = 50
+_MAX_PARTS = 1_024
 
 
-def steps_from(memberships: DataFrame, group: str, member: str, start: DataFrame) -> DataFrame:
+class _Frontier(NamedTuple):
+    """Groups or members just reached, through how many rows, and the parts that they lead into."""
+
+    rows: DataFrame
+    size: int
+    parts: list[int]
+
+
+class Junctions:
+    """The memberships that can still lead anywhere, stored in hashed parts by either column."""
+
+    def __init__(self, rows: DataFrame, size: int, rows_per_part: int):
+        self.size = size
+        self._parts = min(max(math.ceil(size / rows_per_part), 1), _MAX_PARTS)
+        writes = [partial(self._store, rows, column) for column in rows.columns]
+        self.by = dict(zip(rows.columns, concurrently(rows.sparkSession, *writes)))
+
+    def _store(self, rows: DataFrame, column: str) -> DataFrame:
+        placed = rows.withColumn("part", lane(self._parts, column)).hint("rebalance", "part")
+        return materialize(placed, partition_by="part")
+
+    def frontier(self, rows: DataFrame, column: str) -> _Frontier:
+        """The distinct values of `column`, with the number of `rows` behind them."""
+        stored = materialize(rows.groupBy(column).count())
+        size, parts = stored.agg(F.sum("count"), F.collect_set(lane(self._parts, column))).first()
+        return _Frontier(stored.select(column), size or 0, parts)
+
+    def touching(self, frontier: _Frontier) -> DataFrame:
+        """The junction rows of the frontier's values; the other parts aren't read."""
+        (column,) = frontier.rows.columns
+        near = self.by[column].where(F.col("part").isin(frontier.parts))
+        return near.join(frontier.rows, column, "left_semi")
+
+
+def steps_from(
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    start: DataFrame,
+    rows_per_part: int = 1_000_000,
+) -> DataFrame:
     """The fewest `steps` from the members in `start` to each member that can be reached.
 
     The search walks the memberships themselves, so no group is expanded into pairs of members. A
     layer holds the groups first entered at one step. It can touch only groups of its own, the
     previous and the next layer, so no growing set of visited nodes is needed. Only members of
-    several groups lead anywhere; the others get their steps at the end. `memberships` has distinct
-    rows and should be stored.
+    several groups lead anywhere; the others get their steps at the end.
+
+    A small frontier reads only its own parts of the junctions, and whenever half of those belong to
+    settled groups, they are stored again without them. `memberships` has distinct rows and should
+    be stored.
     """
     memberships = memberships.select(group, member)
     shared = memberships.groupBy(member).count().where("count > 1")
-    junctions = materialize(lookup(memberships, shared, member, "left_semi"))
+    leading = materialize(lookup(memberships, shared, member, "left_semi"))
+    junctions, settled = Junctions(leading, leading.count(), rows_per_part), 0
 
-    entered = memberships.join(start, member, "left_semi").select(group).distinct()
+    entered = memberships.join(start, member, "left_semi")
     layers, recent = [], []
     for steps in count(1):
-        layer = materialize(entered)
-        layers.append(layer.withColumn("steps", F.lit(steps)))
-        if layer.isEmpty():
+        layer = junctions.frontier(entered, group)
+        layers.append(layer.rows.withColumn("steps", F.lit(steps)))
+        if not layer.size:
             break
         if len(layers) == _LAYERS_PER_UNION:
             layers = [materialize(union_all(layers))]
-        recent = [*recent[-1:], layer]
-        reached = junctions.join(layer, group, "left_semi").select(member).distinct()
-        touched = lookup(junctions, reached, member, "left_semi").select(group).distinct()
-        entered = touched.join(union_all(recent), group, "left_anti")
+        recent = [*recent[-1:], layer.rows]
+        reached = junctions.frontier(junctions.touching(layer), member)
+        entered = junctions.touching(reached).join(union_all(recent), group, "left_anti")
+        settled += reached.size
+        if 2 * settled > junctions.size > rows_per_part:
+            rest = junctions.by[group].drop("part").join(union_all(layers), group, "left_anti")
+            junctions, settled = Junctions(rest, junctions.size - settled, rows_per_part), 0
 
     found = memberships.join(union_all(layers), group).select(member, "steps")
     at_start = start.select(member, F.lit(0).alias("steps"))

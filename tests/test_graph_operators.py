@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from rimeway.operators import traversal
 from rimeway.operators.components import connected_components
 from rimeway.operators.overlap import overlapping_sets
 from rimeway.operators.pagerank import pagerank
@@ -43,6 +44,23 @@ def test_steps_are_the_fewest_through_shared_groups(spark):
     assert dict(rows_of(steps_from(rows, "line", "stop", start))) == breadth_first(memberships, 0)
 
 
+def test_a_long_chain_is_walked_through_a_shrinking_table(spark, monkeypatch):
+    memberships = {(group, group + offset) for group in range(24) for offset in (0, 1)}
+    sizes, parts_read = [], []
+
+    class Watched(traversal.Junctions):
+        def touching(self, frontier):
+            sizes.append(self.by["line"].count())
+            parts_read.append(len(frontier.parts))
+            return super().touching(frontier)
+
+    monkeypatch.setattr(traversal, "Junctions", Watched)
+    rows, start = frame(spark, "line int, stop int", memberships), frame(spark, "stop int", [(0,)])
+    found = dict(rows_of(steps_from(rows, "line", "stop", start, rows_per_part=5)))
+    assert found == breadth_first(memberships, 0)
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] <= 5 and max(parts_read) <= 2
+
+
 def power_iteration(edges: list[tuple], iterations: int = 20) -> dict:
     nodes, degree = {node for edge in edges for node in edge}, Counter(a for a, _ in edges)
     scores = dict.fromkeys(nodes, 1 / len(nodes))
