@@ -8,9 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimeway.operators.bloom import probably_among
+from rimeway.operators.skew import lookup
+from rimeway.scratch import materialize
 from rimeway.transforms.readings import hourly_series
 from rimeway.warehouse import tables
-from rimeway.warehouse.facts import AS_FACT
 from rimeway.warehouse.store import Snapshot
 
 
@@ -22,7 +24,7 @@ class Star:
     `route_stations`. The result is the same, from a small fraction of the rows.
 
     Attributes:
-        assignments: every stop's `bkey` and its station's `sourceid`, which may be null.
+        assignments: the `bkey` of at least each stop with temperatures, and their `sourceid`.
         temperatures: `sourceid`, `datek`, `timek`, running `hour` and non-null `value` of the
             readings that become facts.
     """
@@ -51,15 +53,29 @@ class Star:
 class StoredStar(Star):
     """The star of a stored warehouse, over all days or only the given date keys.
 
-    History is shown under the present assignments: a stop that has changed station counts with the
-    temperatures of its new one on earlier days too.
+    Every stop counts with its own stored facts, whichever stations they came from and whichever it
+    has now. Stops whose temperatures are the same throughout, as a 128-bit digest tells, share one
+    series; its `sourceid` is the least of their keys. The facts are scanned twice, and only those
+    of that one stop are shuffled.
     """
 
     def __init__(self, view: Snapshot, days: Collection[int] | None = None):
         self.stops = view.read(tables.DIM_STOP)
         self.routes = view.read(tables.DIM_ROUTE)
         self.bridge = view.read(tables.ROUTE_STOP)
-        self.assignments = view.read(tables.STOP_STATION)
-        facts = view.read(tables.FACT_TEMPERATURE, days)
-        readings = facts.select(*AS_FACT.values()).toDF(*AS_FACT).distinct()
-        self.temperatures = hourly_series(readings)
+        self._facts = view.read(tables.FACT_TEMPERATURE, days).where("temperatur is not null")
+
+    @cached_property
+    def assignments(self) -> DataFrame:
+        halves = (F.xxhash64(F.lit(half), "kdate", "ktime", "temperatur") for half in range(2))
+        digest = F.struct(F.count("*"), *map(F.bit_xor, halves)).cast("string")
+        histories = materialize(self._facts.groupBy("bkey").agg(digest.alias("history")))
+        series = histories.groupBy("history").agg(F.min("bkey").alias("sourceid"))
+        return materialize(lookup(histories, series, "history").drop("history"))
+
+    @cached_property
+    def temperatures(self) -> DataFrame:
+        samples = self.assignments.where("bkey = sourceid").select("bkey")
+        facts = probably_among(self._facts, samples).join(samples, "bkey", "left_semi")
+        readings = facts.select("bkey", "kdate", "ktime", "temperatur")
+        return hourly_series(readings.toDF("sourceid", "datek", "timek", "value"))

@@ -29,8 +29,8 @@ from rimeway.transforms.stations import catalog_stations
 from rimeway.warehouse import dimensions, facts, ingest, tables
 from rimeway.warehouse.checks import IntegrityError, enforce
 from rimeway.warehouse.corrections import FACT_CORRECTIONS
-from rimeway.warehouse.export import export_tables
-from rimeway.warehouse.incremental import STOP_DAILY_SUMMARY, compact, readings_behind
+from rimeway.warehouse.export import export_day, export_tables
+from rimeway.warehouse.incremental import STOP_DAILY_SUMMARY, readings_behind
 from rimeway.warehouse.report import warmest_stops
 from rimeway.warehouse.store import Warehouse
 
@@ -53,6 +53,7 @@ STAR_REPORTS = {
 
 _APPENDED_BY_LOADS = (
     tables.FACT_TEMPERATURE,
+    tables.LOADED_HOURS,
     tables.FAILED_OBSERVATION_FILES,
     tables.FAILED_STATION_FILES,
     tables.REJECTED_ARCHIVES,
@@ -81,6 +82,7 @@ _OPTIONS = {
     "url": {"help": "JDBC address of the database"},
     "properties": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
     "table": {"action": "append", "choices": _STAR_TABLES, "help": "default: the network's three"},
+    "text_key_type": {"help": "SQL type that compares text keys exactly, such as TEXT"},
     "analysis": {"choices": STAR_REPORTS},
     "job": {"choices": STREAM_JOBS},
     "name": {"help": "a name that the command `queries` lists"},
@@ -101,6 +103,11 @@ def _existing(spark: SparkSession, location: str) -> Warehouse:
     return warehouse
 
 
+def _database(url: str, properties: Path | None, text_key_type: str | None) -> Database:
+    options = json.loads(properties.read_text()) if properties else {}
+    return Database(url, options, text_key_type=text_key_type)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -188,6 +195,12 @@ def refresh(spark, landing, warehouse):
     dimensions.row_counts(target.snapshot()).orderBy("table_name").show()
 
 
+@_command
+def cycle(spark, landing, warehouse, run_date):
+    """Refresh stations and stops, and load yesterday under the new assignments, all or nothing."""
+    print(ingest.refresh_and_load(Landing(spark, landing), _existing(spark, warehouse), run_date))
+
+
 @_command
 def follow(spark, job, inputs, warehouse, once=False):
     """Run a streaming job on the files that arrive in the folders of the raw tables."""
@@ -199,11 +212,16 @@ def follow(spark, job, inputs, warehouse, once=False):
 
 
 @_command
-def export(spark, warehouse, url, properties=None, table=None):
-    """Replace tables of a relational database with those of the warehouse."""
-    database = Database(url, json.loads(properties.read_text()) if properties else {})
+def export(spark, warehouse, url, properties=None, text_key_type=None, table=None):
+    """Publish whole tables, and those they refer to, to a relational database with their keys."""
     chosen = [_STAR_TABLES[name] for name in table] if table else tables.NETWORK
-    export_tables(_existing(spark, warehouse), database, chosen)
+    export_tables(_existing(spark, warehouse), _database(url, properties, text_key_type), chosen)
+
+
+@_command
+def export_night(spark, warehouse, url, run_date, properties=None, text_key_type=None):
+    """Publish the dimensions and bridge to a relational database, and add yesterday's facts."""
+    export_day(_existing(spark, warehouse), _database(url, properties, text_key_type), run_date)
 
 
 @_command
@@ -219,7 +237,7 @@ def tidy(spark, warehouse):
     target = _existing(spark, warehouse)
     with target.begin() as change:
         for table in (*_APPENDED_BY_LOADS, *APPENDED_BY_STREAMS):
-            compact(change, table)
+            change.compact(table)
     print(*target.unused_folders(), sep="\n")
 
 

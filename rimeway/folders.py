@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,25 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all; an existing one is never replaced."""
+        """Create a file that appears complete or not at all; an existing one is never replaced.
+
+        Of two callers at the same instant only one succeeds, on a local or mounted file system and
+        on any whose rename refuses to overwrite, as in HDFS. Object stores give no such guarantee.
+        """
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        try:
+            if self.location.startswith("file:"):
+                # A local rename would overwrite, but making a link fails if the name is taken.
+                os.link(*(self._at(each).toUri().getPath() for each in (draft, name)))
+            else:
+                self.publish(draft, name)
+        finally:
+            self._fs.delete(self._at(draft), False)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or subfolder its final name, which must still be free."""

@@ -17,52 +17,63 @@ MIN_NUMBERS_PER_PARTITION = 100_000
 MAX_NUMBERS_PER_PARTITION = 50_000_000
 
 
-def reserve_numbers(
-    rows: DataFrame,
-    size: Column,
-    tiers: Sequence[str],
-    key: Sequence[str],
-    lanes: int,
-    **measures: Column,
-) -> tuple[DataFrame, dict[str, int]]:
-    """Give each row a range of `size` numbers of its own; the ranges cover 0 to total - 1.
-
-    The range starts at the new column `offset`, and rows of size 0 are dropped. Rows of a lower
-    tier get lower numbers. `tiers` are non-null columns with few distinct values, such as a day;
-    `key` identifies a row in its tier.
+class Numbering:
+    """Reserves a range of `size` numbers for each of `rows`; the ranges cover 0 to total - 1.
+
+    Rows of a lower tier get lower numbers. `tiers` are non-null columns with few distinct values,
+    such as a day; `key` identifies a row in its tier.
 
     Every tier is spread over `lanes` buckets. Only the bucket sizes are gathered and summed; the
     buckets then number their rows independently. Numbers depend on the data alone, so a retried
-    task hands out the same ones. Each output partition holds a stretch of consecutive numbers, and
-    so only one or two tiers.
+    task hands out the same ones.
 
-    Also returns the totals of `size` and of each of the `measures`, by name.
+    Attributes:
+        totals: the sum of "size" and of each of the `measures`, by name.
     """
-    bucket = [*tiers, "_lane"]
-    sized = rows.withColumns({"_lane": lane(lanes, *key), "_size": size.cast("bigint")})
-    sums = {"size": F.col("_size"), **measures}
-    buckets = (
-        sized.groupBy(*bucket)
-        .agg(*[F.sum(column).alias(name) for name, column in sums.items()])
-        .toArrow()
-        .sort_by([(column, "ascending") for column in bucket])
-    )
-    totals = {name: int(buckets[name].to_numpy().sum()) for name in sums}
-
-    partitions = _partition_count(totals["size"], shuffle_partitions(rows.sparkSession))
-    starts = rows.sparkSession.createDataFrame(_bucket_starts(buckets, bucket, partitions))
-    if buckets.num_rows <= MAX_BROADCAST_BUCKETS:
-        starts = F.broadcast(starts)
-
-    in_bucket = Window.partitionBy("_partition", *bucket).orderBy(*key)
-    so_far = F.sum("_size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = (
-        sized.where("_size > 0")
-        .join(starts, bucket)
-        .repartitionById(partitions, "_partition")
-        .withColumn("offset", F.col("_start") + so_far - F.col("_size"))
-    )
-    return numbered.drop("_lane", "_size", "_start", "_partition"), totals
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        size: Column,
+        tiers: Sequence[str],
+        key: Sequence[str],
+        lanes: int,
+        **measures: Column,
+    ):
+        self._bucket, self._key = [*tiers, "_lane"], key
+        self._sizing = {"_lane": lane(lanes, *key), "_size": size.cast("bigint")}
+        sums = {"size": F.col("_size"), **measures}
+        self._buckets = (
+            rows.withColumns(self._sizing)
+            .groupBy(*self._bucket)
+            .agg(*[F.sum(column).alias(name) for name, column in sums.items()])
+            .toArrow()
+            .sort_by([(column, "ascending") for column in self._bucket])
+        )
+        self.totals = {name: int(self._buckets[name].to_numpy().sum()) for name in sums}
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `offset`, where its range starts, to the same rows, which may have more columns now.
+
+        Rows of size 0 are dropped. Each output partition holds a stretch of consecutive numbers,
+        and so only one or two tiers.
+        """
+        spark = rows.sparkSession
+        partitions = _partition_count(self.totals["size"], shuffle_partitions(spark))
+        starts = spark.createDataFrame(_bucket_starts(self._buckets, self._bucket, partitions))
+        if self._buckets.num_rows <= MAX_BROADCAST_BUCKETS:
+            starts = F.broadcast(starts)
+
+        in_bucket = Window.partitionBy("_partition", *self._bucket).orderBy(*self._key)
+        so_far = F.sum("_size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+        return (
+            rows.withColumns(self._sizing)
+            .where("_size > 0")
+            .join(starts, self._bucket)
+            .repartitionById(partitions, "_partition")
+            .withColumn("offset", F.col("_start") + so_far - F.col("_size"))
+            .drop("_lane", "_size", "_start", "_partition")
+        )
 
 
 def _partition_count(numbers: int, configured: int) -> int:

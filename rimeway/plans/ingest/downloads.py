@@ -16,6 +16,7 @@ from rimeway.sources.responses import OBSERVATION_ENTRY, STATION_ENTRY, parse_re
 from rimeway.transforms.readings import flatten
 from rimeway.transforms.stations import STATION_COLUMNS
 from rimeway.warehouse import ingest, tables
+from rimeway.warehouse.report import supplying_stations
 from rimeway.warehouse.store import Warehouse
 
 RUN_DATE = date(2025, 1, 14)
@@ -81,3 +82,15 @@ def files_to_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """From landed files alone: build a warehouse, load yesterday and report the warmest stops."""
     landing = land_downloads(Inputs(spark, data_dir), Landing.temporary(spark))
     return ingest.run_from_files(landing, Warehouse.temporary(spark), run_date)
+
+
+def warehouse_refresh_cycle(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Refresh a warehouse with history, load the next day, and list each stop's stations so far."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, landing = concurrently(
+        spark, inputs.loaded_warehouse, lambda: land_downloads(inputs, Landing.temporary(spark))
+    )
+    ingest.refresh_and_load(landing, warehouse, run_date)
+    return supplying_stations(warehouse)

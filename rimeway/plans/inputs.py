@@ -16,8 +16,8 @@ from rimeway.sources.raw import read_raw
 from rimeway.transforms.readings import hourly_readings, hourly_series
 from rimeway.transforms.stations import assign_stations, catalog_stations, only_listed
 from rimeway.transforms.transit import Feed, Network
-from rimeway.warehouse.dimensions import load_fact_parents
-from rimeway.warehouse.facts import stage_readings
+from rimeway.warehouse.dimensions import build, load_fact_parents
+from rimeway.warehouse.facts import load_pending, stage_readings
 from rimeway.warehouse.store import Change, Warehouse
 
 
@@ -109,3 +109,14 @@ class Inputs(Star):
         return self.warehouse_for_facts(
             lambda change: stage_readings(change, hourly_readings(entries), self.allowlist)
         )
+
+    def loaded_warehouse(self) -> Warehouse:
+        """A temporary warehouse with the whole star schema and the facts of all entries."""
+        with Warehouse.temporary(self.spark).begin() as change:
+            concurrently(
+                self.spark,
+                lambda: build(change, self.catalog, self.network),
+                lambda: stage_readings(change, self.readings, self.allowlist),
+            )
+        load_pending(change.warehouse)
+        return change.warehouse

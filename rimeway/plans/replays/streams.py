@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.analytics.sensors import reporting_periods
-from rimeway.functions.timekeys import epoch_second, hour_bit
+from rimeway.functions.timekeys import hour_bit
 from rimeway.operators.integrity import union_all
 from rimeway.parallel import concurrently
 from rimeway.plans.inputs import Inputs
 from rimeway.sources.landing import OBSERVATIONS, Landing, write_downloads
-from rimeway.streaming import loads, monitors, service
+from rimeway.streaming import alerts, loads, monitors, service
 from rimeway.streaming.replay import Replay, run_replays
 from rimeway.transforms.readings import READING_COLUMNS
 from rimeway.warehouse.incremental import HOURLY_READING
@@ -61,8 +61,7 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         inbox=OBSERVATIONS.name,
     )
     warehouse = Warehouse.temporary(spark)
-    arriving = Landing(spark, files.root).watch(OBSERVATIONS)
-    run_replays(loads.ingest_responses(arriving, warehouse), files)
+    run_replays(loads.ingest_responses(Landing(spark, files.root), warehouse), files)
 
     per_file = warehouse.read(loads.OBSERVATION).groupBy("file_id").count()
     good = warehouse.read(loads.INGESTED_FILE).join(per_file, "file_id", "left")
@@ -108,9 +107,9 @@ def stream_freeze_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised when a listed station freezes, and cleared once it has properly thawed."""
     inputs = Inputs(spark, data_dir)
     entries, warehouse = _entries(inputs), Warehouse.temporary(spark)
-    job = monitors.maintain_freeze_alerts(entries.stream(), warehouse, inputs.allowlist)
+    job = alerts.maintain_freeze_alerts(entries.stream(), warehouse, inputs.allowlist)
     run_replays(job, entries)
-    return warehouse.read(monitors.FREEZE_ALERT)
+    return warehouse.read(alerts.FREEZE_ALERT)
 
 
 def stream_request_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +129,6 @@ def stream_request_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather service's answers per hour and status code, so that bursts of failures show."""
     log = Inputs(spark, data_dir).raw("observation_requests")
-    requests, warehouse = Replay(log, by=epoch_second("fetched_at")), Warehouse.temporary(spark)
+    requests, warehouse = Replay(log, by="payload_id"), Warehouse.temporary(spark)
     run_replays(service.track_service_health(requests.stream(), warehouse), requests)
     return warehouse.read(service.SERVICE_HEALTH)

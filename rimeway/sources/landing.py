@@ -7,7 +7,7 @@
 
 Ids rise in download order. The last part of a name, the subject of the request, is URL-encoded.
 A subject too long for a name is given as `@<n>` and is the first n bytes of the file itself.
-Files may lie in subfolders.
+Files may lie in subfolders. Write them under a name that starts with a dot, and then rename them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.folders import Folder
@@ -28,11 +28,10 @@ from rimeway.sources.taskfiles import TaskFolder
 ship_with_tasks(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = r"/(-?[0-9]+)_(-?[0-9]+)_(@([0-9]+)|[^/]*)\.[a-z]+\z"
+_FILE_NAME = r"/(-?[0-9]+)_(-?[0-9]+)_(@([0-9]+)|[^/]*)\.{extension}\z"
 _LONGEST_SUBJECT = 180
 
-# Spark doesn't list empty files, so a download without a body is landed as one line break.
-_NO_BODY = b"\n"
+MISNAMED = "misnamed"
 
 
 @dataclass(frozen=True)
@@ -71,9 +70,14 @@ def as_downloads(table: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
+def is_misnamed() -> Column:
+    """Whether a download came from a file whose name doesn't follow the layout."""
+    return F.col("status_code").isNull()
+
+
 def _as_file(download: dict) -> tuple[str, bytes]:
     """The name, without extension, and the content under which a download lands."""
-    subject, content = quote(download["subject"], safe=""), download["content"] or _NO_BODY
+    subject, content = quote(download["subject"], safe=""), download["content"] or b""
     if len(subject) > _LONGEST_SUBJECT:
         subject, content = f"@{len(subject)}", subject.encode() + content
     return f"{download['file_id']}_{download['status_code']}_{subject}", content
@@ -123,36 +127,60 @@ class Landing:
         allowlist.write.mode("append").json(f"{self.root}/allowlist")
 
     def read(self, endpoint: Endpoint) -> DataFrame:
-        """One row per file: `file_id`, `status_code`, `subject` and `content`."""
-        return self._downloads(self.spark.read, endpoint)
+        """One row per file: `file_id`, `status_code`, `subject` and `content`, null if empty.
+
+        A misnamed file has no status, its path as the subject and a negative id made from that.
+        """
+        files = self._files(self.spark.read, endpoint)
+        return _downloads(files.union(_empty_files(files)), endpoint)
 
     def watch(self, endpoint: Endpoint, files_per_batch: int = 100_000) -> DataFrame:
-        """`read` as a stream of the files that keep arriving."""
+        """`read` as a stream. An empty file starts a batch but isn't in it; see `empty_files`."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._downloads(reader, endpoint)
+        return _downloads(self._files(reader, endpoint), endpoint)
+
+    def empty_files(self, endpoint: Endpoint) -> DataFrame:
+        """The rows of `read` for the files of no bytes. No file is opened."""
+        return _downloads(_empty_files(self._files(self.spark.read, endpoint)), endpoint)
 
     def allowlist(self) -> DataFrame:
         """The landed allow-list. A broken line is an error, not a station quietly left out."""
         reader = self.spark.read.schema(RAW_SCHEMAS["station_allowlist"])
         return reader.json(f"{self.root}/allowlist", mode="FAILFAST")
 
-    def _downloads(self, reader, endpoint: Endpoint) -> DataFrame:
-        files = reader.load(
-            self.location(endpoint),
-            format="binaryFile",
-            schema=_FILE_SCHEMA,
-            pathGlobFilter=f"*.{endpoint.extension}",
-            recursiveFileLookup=True,
-        )
-        file_id, status_code, subject, inline = (
-            F.regexp_extract("path", _FILE_NAME, part) for part in (1, 2, 3, 4)
-        )
-        misnamed = F.raise_error(F.concat(F.lit("Not named <id>_<status>_<subject>: "), "path"))
-        skipped = F.zeroifnull(inline.try_cast("int"))
-        start = F.substring("content", 1, skipped).cast("string")
-        return files.select(
-            F.when(file_id != "", file_id.cast("bigint")).otherwise(misnamed).alias("file_id"),
-            status_code.try_cast("int").alias("status_code"),
-            F.url_decode(F.when(skipped > 0, start).otherwise(subject)).alias("subject"),
-            F.nullif(F.substr("content", skipped + 1), F.lit(_NO_BODY)).alias("content"),
-        )
+    def _files(self, reader, endpoint: Endpoint) -> DataFrame:
+        location = self.location(endpoint)
+        files = reader.load(location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        return files.select(_bare_path().alias("path"), "content")
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark listed for a scan but skips. Their names stay inside the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    names = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    paths = DataFrame(listed.toDF(), spark).selectExpr(
+        "url_decode(replace(value, '+', '%2B')) as path", "binary(null) as content"
+    )
+    return paths.withColumn("path", _bare_path()).join(files.select("path"), "path", "left_anti")
+
+
+def _bare_path() -> Column:
+    return F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+
+
+def _downloads(files: DataFrame, endpoint: Endpoint) -> DataFrame:
+    pattern = _FILE_NAME.format(extension=endpoint.extension)
+    file_id, status, subject, inline = (F.regexp_extract("path", pattern, n) for n in (1, 2, 3, 4))
+    file_id, status = file_id.try_cast("bigint"), status.try_cast("int")
+    skipped = F.zeroifnull(inline.try_cast("int"))
+    start = F.substring("content", 1, skipped).cast("string")
+    is_named = file_id.isNotNull() & status.isNotNull() & F.try_url_decode(subject).isNotNull()
+    subject = F.try_url_decode(F.when(skipped > 0, start).otherwise(subject))
+    made_up_id = F.xxhash64("path").bitwiseOR(-(2**63))
+    return files.select(
+        F.when(is_named, file_id).otherwise(made_up_id).alias("file_id"),
+        F.when(is_named, status).alias("status_code"),
+        F.coalesce(F.when(is_named, subject), "path").alias("subject"),
+        F.nullif(F.substr("content", skipped + 1), F.lit(b"")).alias("content"),
+    )

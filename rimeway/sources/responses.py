@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.numbers import finite
+from rimeway.sources.landing import MISNAMED, is_misnamed
 from rimeway.sources.raw import OBSERVATIONS
 
 OBSERVATION_ENTRY = """struct<sourceId: string, referenceTime: string, observations:
@@ -20,20 +21,26 @@ def parse_responses(downloads: DataFrame, entry_type: str) -> DataFrame:
     A response is good if its status is 200 and its body is exactly one JSON object with a `data`
     array. `from_json` stops after the first value and would accept anything behind it. The body is
     therefore parsed as the first of two array elements, and counts only if the second is reached.
+    That one holds the body's digest, so no body can supply it itself.
     """
     body = F.col("content").cast("string")
+    digest = F.sha2("content", 256)
     framed = F.from_json(
-        F.concat(F.lit("["), body, F.lit(', {"_end": true}]')),
+        F.concat(F.lit("["), body, F.lit(', {"_end": "'), "digest", F.lit('"}]')),
         f"""array<struct<data: array<{entry_type}>,
-            error: struct<message: string, reason: string>, _end: boolean>>""",
+            error: struct<message: string, reason: string>, _end: string>>""",
         {"allowSingleQuotes": "false"},
     )
     # Going through a generator keeps the optimizer from repeating the parse in later filters.
-    parsed = downloads.withColumn("framed", F.explode(F.array(framed)))
-    complete = (F.size("framed") == 2) & F.get("framed", 1)["_end"]
+    parsed = downloads.withColumn("digest", digest).withColumn("framed", F.explode(F.array(framed)))
+    complete = (F.size("framed") == 2) & (F.get("framed", 1)["_end"] == F.col("digest"))
     response = F.when(complete, F.get("framed", 0))
-    good = (F.col("status_code") == 200) & response["data"].isNotNull()
-    problem = F.when(response["error"].isNotNull(), "service_error").otherwise("unreadable")
+    good = F.col("status_code").eqNullSafe(200) & response["data"].isNotNull()
+    problem = (
+        F.when(is_misnamed(), MISNAMED)
+        .when(response["error"].isNotNull(), "service_error")
+        .otherwise("unreadable")
+    )
     return parsed.select(
         "file_id",
         "subject",

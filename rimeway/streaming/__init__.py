@@ -2,5 +2,5 @@
 
 Observations can be days late and must never be dropped, so no watermark could ever release the
 state of an operator over them. Their jobs therefore keep that state in warehouse tables partitioned
-by day. A batch works only on the days it touches, and memory doesn't grow with the history.
+by day. A batch scans only the days it touches, and shuffles and writes only its own keys.
 """

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rimeway.sources.landing import OBSERVATIONS, Landing
+from rimeway.sources.landing import Landing
 from rimeway.sources.raw import read_raw, watch_raw
-from rimeway.streaming import loads, monitors, service
+from rimeway.streaming import alerts, loads, monitors, service
 from rimeway.warehouse.incremental import HOURLY_READING, readings_behind
 from rimeway.warehouse.report import named_route_stations
 from rimeway.warehouse.store import Warehouse
@@ -33,8 +33,8 @@ class StreamSetting:
         return watch_raw(self.warehouse.spark, self.inputs, "observation_requests")
 
     @property
-    def responses(self) -> DataFrame:
-        return Landing(self.warehouse.spark, self.inputs).watch(OBSERVATIONS)
+    def landing(self) -> Landing:
+        return Landing(self.warehouse.spark, self.inputs)
 
     @property
     def allowlist(self) -> DataFrame:
@@ -47,7 +47,7 @@ class StreamSetting:
 
 
 STREAM_JOBS: dict[str, Callable[[StreamSetting], DataStreamWriter]] = {
-    "responses": lambda at: loads.ingest_responses(at.responses, at.warehouse),
+    "responses": lambda at: loads.ingest_responses(at.landing, at.warehouse),
     "readings": lambda at: loads.maintain_readings(at.entries, at.warehouse),
     "facts": lambda at: loads.load_facts(at.entries, at.warehouse, at.allowlist),
     "route-warmest": lambda at: loads.maintain_route_warmest(
@@ -55,7 +55,7 @@ STREAM_JOBS: dict[str, Callable[[StreamSetting], DataStreamWriter]] = {
     ),
     "extremes": lambda at: monitors.track_extremes(at.entries, at.warehouse),
     "activity": lambda at: monitors.track_activity(at.entries, at.warehouse),
-    "alerts": lambda at: monitors.maintain_freeze_alerts(at.entries, at.warehouse, at.allowlist),
+    "alerts": lambda at: alerts.maintain_freeze_alerts(at.entries, at.warehouse, at.allowlist),
     "requests": lambda at: service.reconcile_requests(at.requests, at.entries, at.warehouse),
     "service-health": lambda at: service.track_service_health(at.requests, at.warehouse),
 }
@@ -65,8 +65,16 @@ APPENDED_BY_STREAMS = (
     loads.OBSERVATION,
     loads.INGESTED_FILE,
     HOURLY_READING,
+    loads.ROUTE_WARMEST,
     readings_behind(loads.ROUTE_WARMEST),
-    readings_behind(monitors.FREEZE_ALERT),
+    alerts.FREEZE_ALERT,
+    alerts.FREEZE_STATE,
+    alerts.ALERT_READING,
+    monitors.SLIDING_EXTREMES,
     monitors.COUNTED_ENTRY,
+    monitors.STATION_ACTIVITY,
+    service.REQUEST_OUTCOME,
     service.REQUEST_EVENT,
+    service.SERVICE_HEALTH,
+    service.COUNTED_REQUEST,
 )

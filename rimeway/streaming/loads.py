@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rimeway.functions.ids import station_of
 from rimeway.functions.timekeys import is_calendar_stamp, stamp_date_key
+from rimeway.operators.bloom import probably_among
+from rimeway.operators.integrity import union_all
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.sources import responses
+from rimeway.sources.landing import OBSERVATIONS, Landing
 from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import flatten, hourly_readings
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.facts import append_facts, stage_readings
-from rimeway.warehouse.incremental import merge_readings, readings_behind
+from rimeway.warehouse.incremental import Merged, merge_by_key, merge_readings, readings_behind
 from rimeway.warehouse.ingest import quarantine_failures
-from rimeway.warehouse.report import daily_warmest
+from rimeway.warehouse.report import daily_warmest, warmest_per
 from rimeway.warehouse.store import Change, Warehouse
 from rimeway.warehouse.tables import FAILED_OBSERVATION_FILES, Table
 
@@ -34,7 +38,9 @@ INGESTED_FILE = Table("ingested_file", "file_id bigint, subject string", key=("f
 ROUTE_WARMEST = Table(
     "route_warmest",
     "route_long_name string, kdate int, buss_stopp_name string, temperatur double",
+    key=("route_long_name", "kdate"),
     day="kdate",
+    revisable=True,
 )
 
 
@@ -47,18 +53,20 @@ def load_facts(entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame) -
     """Append the facts of each batch. Late hours are added; stored hours stay as they are."""
 
     def step(change: Change, batch: DataFrame) -> None:
-        stage_readings(change, hourly_readings(batch), allowlist)
+        stations = batch.select(station_of("source_id").alias("station_id"))
+        stage_readings(change, hourly_readings(batch), probably_among(allowlist, stations))
         append_facts(change, "skip")
 
     return into_warehouse(entries, warehouse, "facts", step)
 
 
-def ingest_responses(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_responses(landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
     """Store the observations of each good response file, and quarantine the other files."""
     day = F.when(is_calendar_stamp("reference_time"), stamp_date_key("reference_time")).otherwise(0)
 
     def step(change: Change, batch: DataFrame) -> None:
-        parsed = materialize(responses.parse_responses(batch, responses.OBSERVATION_ENTRY))
+        files = batch.union(landing.empty_files(OBSERVATIONS))
+        parsed = materialize(responses.parse_responses(files, responses.OBSERVATION_ENTRY))
         flat = flatten(responses.observation_entries(parsed).withColumn("datek", day))
         concurrently(
             change.spark,
@@ -67,7 +75,7 @@ def ingest_responses(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWr
             lambda: quarantine_failures(change, FAILED_OBSERVATION_FILES, parsed),
         )
 
-    return into_warehouse(downloads, warehouse, "responses", step)
+    return into_warehouse(landing.watch(OBSERVATIONS), warehouse, "responses", step)
 
 
 def maintain_route_warmest(
@@ -75,14 +83,33 @@ def maintain_route_warmest(
 ) -> DataStreamWriter:
     """Keep each route's warmest stop per day; `route_stations` is from `named_route_stations`.
 
-    A touched day is recomputed from its stored readings, since a replaced reading may lower a high.
+    New readings can only raise a high, so they are compared with the stored one.
     """
     links = materialize(only_listed(route_stations, allowlist))
-    readings = readings_behind(ROUTE_WARMEST)
 
     def step(change: Change, batch: DataFrame) -> None:
-        days = merge_readings(change, batch, readings).days
-        report = daily_warmest(change.read(readings, days), links)
-        change.replace_days(ROUTE_WARMEST, report, days)
+        merged = merge_readings(change, batch, readings_behind(ROUTE_WARMEST))
+        touched = probably_among(links, merged.readings.select("sourceid"))
+        if merged.overturned:
+            change.revise(ROUTE_WARMEST, _recomputed_highs(change, merged, touched, links))
+        else:
+            merge_by_key(change, ROUTE_WARMEST, daily_warmest(merged.readings, touched), _warmest)
 
     return into_warehouse(entries, warehouse, "route_warmest", step)
+
+
+def _warmest(rows: DataFrame) -> DataFrame:
+    return warmest_per(rows, *ROUTE_WARMEST.key)
+
+
+def _recomputed_highs(
+    change: Change, merged: Merged, touched: DataFrame, links: DataFrame
+) -> DataFrame:
+    """A replaced reading may lower a high, so the batch's route-days are worked out afresh."""
+    station_days = merged.readings.select("sourceid", F.col("datek").alias("kdate")).distinct()
+    route_days = touched.join(station_days, "sourceid").select(*ROUTE_WARMEST.key)
+    stale = materialize(route_days.distinct())
+    needed = probably_among(links, stale.select("route_long_name"))
+    readings = change.read(readings_behind(ROUTE_WARMEST), merged.days, needed.select("sourceid"))
+    highs = probably_among(daily_warmest(readings, needed), stale)
+    return _warmest(union_all([highs, stale])).withColumn("deleted", F.isnull("temperatur"))

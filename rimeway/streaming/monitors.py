@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rimeway.analytics.sensors import freeze_alerts
 from rimeway.functions.numbers import position_mask
 from rimeway.functions.timekeys import hour_bit, hour_keys, hour_number
 from rimeway.operators.skew import lookup
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.streaming.sink import into_warehouse
-from rimeway.transforms.readings import good_observations, hourly_series, usable_entries
-from rimeway.transforms.stations import only_listed
-from rimeway.warehouse.incremental import merge_by_day, merge_readings, readings_behind
-from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
+from rimeway.transforms.readings import good_observations, usable_entries
+from rimeway.warehouse.incremental import merge_by_key
+from rimeway.warehouse.store import Change, Warehouse, days_in
 from rimeway.warehouse.tables import Table
 
 COUNTED_ENTRY = Table(
@@ -31,6 +29,7 @@ SLIDING_EXTREMES = Table(
     min_value double, max_value double""",
     key=("sourceid", "start_datek", "start_timek"),
     day="start_datek",
+    revisable=True,
 )
 
 STATION_ACTIVITY = Table(
@@ -38,14 +37,7 @@ STATION_ACTIVITY = Table(
     "sourceid string, datek int, hours int",
     key=("sourceid", "datek"),
     day="datek",
-)
-
-FREEZE_ALERT = Table(
-    "freeze_alert",
-    """sourceid string, raised_datek int, raised_timek int, cleared_datek int, cleared_timek int,
-    min_value double""",
-    key=("sourceid", "raised_datek", "raised_timek"),
-    day="raised_datek",
+    revisable=True,
 )
 
 
@@ -72,7 +64,8 @@ def track_extremes(
     def step(change: Change, batch: DataFrame) -> None:
         valued = good_observations(batch).where("value is not null").drop("unit")
         arrivals = materialize(valued.distinct()).withColumns(position_mask("entry_pos"))
-        counted = change.read(COUNTED_ENTRY, days_in(arrivals, "datek")).groupBy(block)
+        days = days_in(arrivals, "datek")
+        counted = change.read(COUNTED_ENTRY, days, arrivals.select("payload_id")).groupBy(block)
         fresh = lookup(arrivals, counted.agg(F.bit_or("positions").alias("counted")), block, "left")
         observations = fresh.where("positions & coalesce(counted, 0) = 0").select(
             "sourceid",
@@ -87,7 +80,7 @@ def track_extremes(
         seen = arrivals.groupBy(block).agg(F.bit_or("positions").alias("positions"))
         concurrently(
             change.spark,
-            lambda: merge_by_day(change, SLIDING_EXTREMES, windows, _combine_extremes),
+            lambda: merge_by_key(change, SLIDING_EXTREMES, windows, _combine_extremes),
             lambda: change.append(COUNTED_ENTRY, seen),
         )
 
@@ -102,60 +95,6 @@ def track_activity(entries: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         return rows.groupBy(*STATION_ACTIVITY.key).agg(F.bit_or("hours").alias("hours"))
 
     def step(change: Change, batch: DataFrame) -> None:
-        merge_by_day(change, STATION_ACTIVITY, combine(batch), combine)
+        merge_by_key(change, STATION_ACTIVITY, combine(batch), combine)
 
     return into_warehouse(active, warehouse, "station_activity", step)
-
-
-def maintain_freeze_alerts(
-    entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame
-) -> DataStreamWriter:
-    """Keep the alerts of the allow-listed stations right, even when readings come out of order.
-
-    A station is judged anew from its earliest new hour, or from the start of the alert open then.
-    Readings before the earliest such point aren't read, and earlier alerts aren't rewritten.
-    """
-    readings = readings_behind(FREEZE_ALERT)
-
-    def step(change: Change, batch: DataFrame) -> None:
-        merged = merge_readings(change, batch, readings)
-        if not merged.days:
-            return
-        news = only_listed(merged.readings, allowlist)
-        restarts = materialize(_restart_hours(change, news, merged.days[0]))
-        first_day, _ = restarts.agg(*hour_keys(F.min("since"))).first()
-        if first_day is None:
-            return
-        days = [day for day in change.days(readings) if day >= first_day]
-        recent = hourly_series(change.read(readings, days)).join(restarts, "sourceid")
-        revised = freeze_alerts(recent.where("hour >= since"))
-        settled = (
-            _alerts(change, days)
-            .join(restarts, "sourceid", "left")
-            .where("since is null or raised < since")
-        )
-        change.replace_days(FREEZE_ALERT, settled.select(revised.columns).union(revised), days)
-
-    return into_warehouse(entries, warehouse, "freeze_alerts", step)
-
-
-def _alerts(view: Snapshot, days: list[int] | None = None) -> DataFrame:
-    return view.read(FREEZE_ALERT, days).withColumns(
-        {
-            "raised": hour_number("raised_datek", "raised_timek"),
-            "cleared": hour_number("cleared_datek", "cleared_timek"),
-        }
-    )
-
-
-def _restart_hours(view: Snapshot, news: DataFrame, first_new_day: int) -> DataFrame:
-    """For each station with new readings, the hour `since` which its alerts may have changed."""
-    first_new = news.groupBy("sourceid").agg(F.min(hour_number()).alias("since"))
-    reopened = (
-        _alerts(view)
-        .where(F.isnull("cleared_datek") | (F.col("cleared_datek") >= first_new_day))
-        .join(first_new, "sourceid")
-        .where("cleared is null or cleared >= since")
-        .selectExpr("sourceid", "raised as since")
-    )
-    return first_new.union(reopened).groupBy("sourceid").agg(F.min("since").alias("since"))

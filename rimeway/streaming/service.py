@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rimeway.functions.numbers import position_mask
-from rimeway.functions.timekeys import date_key, epoch_second, hour_keys
+from rimeway.functions.timekeys import date_key
 from rimeway.operators.integrity import union_all
+from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.streaming.sink import into_warehouse
-from rimeway.warehouse.incremental import merge_by_day
+from rimeway.warehouse.incremental import merge_by_key
 from rimeway.warehouse.store import Change, Warehouse, days_in
 from rimeway.warehouse.tables import Table
 
@@ -27,6 +28,7 @@ REQUEST_OUTCOME = Table(
     "payload_id bigint, station_id string, entries bigint, outcome string, fetch_datek int",
     key=("payload_id",),
     day="fetch_datek",
+    revisable=True,
 )
 
 SERVICE_HEALTH = Table(
@@ -34,40 +36,48 @@ SERVICE_HEALTH = Table(
     "fetch_datek int, fetch_timek int, status_code int, requests bigint",
     key=("fetch_datek", "fetch_timek", "status_code"),
     day="fetch_datek",
+    revisable=True,
+)
+
+COUNTED_REQUEST = Table(
+    "counted_request",
+    "fetch_datek int, fetch_timek int, status_code int, block bigint, positions bigint",
+    day="fetch_datek",
 )
 
 # How long after a request its entries may land. It must be less than a day.
 _PATIENCE = "interval 1 hour"
 
-# A watermark starts at 1970. Event times are moved 2,000 years on, so that none lies before it.
-_CLOCK_SHIFT_HOURS = 2000 * 365 * 24
 
-
-def track_service_health(
-    requests: DataFrame, warehouse: Warehouse, max_delay: str = "1 day"
-) -> DataStreamWriter:
+def track_service_health(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count the service's answers per hour and status code, so that a burst of failures shows.
 
-    Unlike an observation, a request is dated by its own arrival. A watermark can therefore close
-    the hours and free their state; `max_delay` is how long the log may take to reach the stream.
+    A request counts once, however late or often it reaches the stream. For that, the counted ids
+    are remembered as bit masks of 64.
     """
-    answered = F.timestamp_seconds(epoch_second("fetched_at") + _CLOCK_SHIFT_HOURS * 3600)
-    counts = (
-        requests.withColumn("answered", answered)
-        .withWatermark("answered", max_delay)
-        .groupBy(F.window("answered", "1 hour"), "status_code")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("hour", F.expr("unix_seconds(window.start) div 3600") - _CLOCK_SHIFT_HOURS)
-        .select(*hour_keys("hour", "fetch_datek", "fetch_timek"), "status_code", "requests")
-    )
+    block = [*SERVICE_HEALTH.key, "block"]
+    moment = {"fetch_datek": _day_of("fetched_at"), "fetch_timek": F.hour("fetched_at")}
+    answers = requests.withColumns({**moment, **position_mask("payload_id")})
+
+    def masks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(block).agg(F.bit_or("positions").alias(name))
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SERVICE_HEALTH.key).agg(F.max("requests").alias("requests"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERVICE_HEALTH.key).agg(F.sum("requests").alias("requests"))
 
-    def step(change: Change, updated: DataFrame) -> None:
-        merge_by_day(change, SERVICE_HEALTH, updated, latest)
+    def step(change: Change, batch: DataFrame) -> None:
+        arrivals = materialize(masks(batch, "positions"))
+        days = days_in(arrivals, "fetch_datek")
+        counted = masks(change.read(COUNTED_REQUEST, days, arrivals.select("block")), "counted")
+        uncounted = F.expr("bit_count(positions & ~coalesce(counted, 0))")
+        fresh = arrivals.join(counted, block, "left").withColumn("requests", uncounted)
+        concurrently(
+            change.spark,
+            lambda: merge_by_key(change, SERVICE_HEALTH, add_up(fresh), add_up),
+            lambda: change.append(COUNTED_REQUEST, arrivals),
+        )
 
-    return into_warehouse(counts, warehouse, "service_health", step).outputMode("update")
+    return into_warehouse(answers.select(*block, "positions"), warehouse, "service_health", step)
 
 
 def reconcile_requests(
@@ -90,11 +100,12 @@ def reconcile_requests(
         days = set(days_in(arrivals, asked_on))
         known = change.days(REQUEST_EVENT)
         days_after = {later for day, later in zip(known, known[1:]) if day in days}
+        payloads = arrivals.select("payload_id")
         outcomes = _outcomes(
-            change.read(REQUEST_EVENT, days).where("block is null").distinct(),
-            change.read(REQUEST_EVENT, days | days_after).where("block is not null"),
+            change.read(REQUEST_EVENT, days, payloads).where("block is null").distinct(),
+            change.read(REQUEST_EVENT, days | days_after, payloads).where("block is not null"),
         )
-        change.replace_days(REQUEST_OUTCOME, outcomes, days)
+        change.revise(REQUEST_OUTCOME, outcomes)
 
     return into_warehouse(events, warehouse, "request_outcomes", step)
 

@@ -12,6 +12,8 @@ from rimeway.warehouse.store import Change, Warehouse
 
 BatchStep = Callable[[Change, DataFrame], object]
 
+WRITES_PER_MERGE = 8
+
 
 def apply_once(
     warehouse: Warehouse, name: str, step: BatchStep, batch: DataFrame, batch_id: int
@@ -21,10 +23,21 @@ def apply_once(
     with scratch_scope(warehouse.spark), warehouse.begin() as change:
         if batch_id > change.marks.get(mark, -1):
             step(change, batch)
+            _merge_recent_writes(change)
             change.marks[mark] = batch_id
-        else:
-            # The stream's own operators save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
+
+
+def _merge_recent_writes(change: Change) -> None:
+    """Every 8th version merges the writes of the last 8, every 64th those of 64, and so on.
+
+    So the folders of a day, and how often a row is rewritten, grow only with the logarithm of the
+    number of batches.
+    """
+    version, span = change.version + 1, 1
+    while version % (span * WRITES_PER_MERGE) == 0:
+        span *= WRITES_PER_MERGE
+    for table in change.grown.values():
+        change.compact(table, after_version=version - span)
 
 
 def into_warehouse(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.ids import short_number
+from rimeway.operators.bloom import probably_among
 from rimeway.operators.integrity import Screened, repeated_keys, union_all
 from rimeway.operators.runs import group_runs
 from rimeway.operators.skew import first_per_key, lookup
@@ -19,14 +20,28 @@ KEY_FAULTS = ("bad_keys", "repeated_keys", "orphan_routes")
 
 
 class Releases:
-    """Downloaded archives, opened once. Only records of `members` are kept."""
+    """Downloaded archives. Only records of `members` are kept.
 
-    def __init__(self, downloads: DataFrame, members: Collection[str] = tuple(MEMBERS)):
-        self._scanned = materialize(scan_archives(downloads, members), partition_by="kind")
+    With `only_current`, all archives are judged first, and records are then taken only from the
+    `current` ones, so what is stored doesn't grow with the number of superseded releases.
+    """
+
+    def __init__(
+        self,
+        downloads: DataFrame,
+        members: Collection[str] = tuple(MEMBERS),
+        only_current: bool = False,
+    ):
+        first_pass = scan_archives(downloads, () if only_current else members)
+        self._judged = self._scanned = materialize(first_pass, partition_by="kind")
+        if only_current and members:
+            ids = self.current().select(F.col("archive_id").alias("file_id"))
+            second_pass = scan_archives(probably_among(downloads, ids), members)
+            self._scanned = materialize(second_pass, partition_by="kind")
 
     def verdicts(self) -> DataFrame:
         """One row per archive and needed member, with its `status` and number of `records`."""
-        verdicts = self._scanned.where(F.col("kind") == VERDICT)
+        verdicts = self._judged.where(F.col("kind") == VERDICT)
         return verdicts.select("archive_id", "feed_name", "member", "status", "records", "usable")
 
     def faults(self) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.operators.integrity import union_all
+from rimeway.parallel import concurrently
+from rimeway.scratch import materialize
 from rimeway.warehouse.store import Snapshot
 from rimeway.warehouse.tables import Table
 
@@ -85,6 +88,10 @@ def _mentions(view: Snapshot, rules: Sequence[_Rule]) -> DataFrame:
     ).where("key is not null")
 
 
+def _describe(rule: _Rule, keys: int, example: list[str]) -> str:
+    return f"{rule.complaint} ({keys}, such as {example})"
+
+
 def violations(view: Snapshot, *tables: Table) -> list[str]:
     """One line per broken constraint, with the number of offending keys and an example."""
     rules = list(_rules(tables))
@@ -97,7 +104,7 @@ def violations(view: Snapshot, *tables: Table) -> list[str]:
         .agg(F.count("*"), F.min("key"))
         .collect()
     )
-    return sorted(f"{rules[rule].complaint} ({keys}, such as {key})" for rule, keys, key in broken)
+    return sorted(_describe(rules[rule], keys, key) for rule, keys, key in broken)
 
 
 def enforce(view: Snapshot, *tables: Table) -> None:
@@ -107,3 +114,24 @@ def enforce(view: Snapshot, *tables: Table) -> None:
     """
     if found := violations(view, *tables):
         raise IntegrityError("; ".join(found))
+
+
+def enforce_parents_kept(before: Snapshot, after: Snapshot, table: Table) -> None:
+    """Raise `IntegrityError` if `table` uses a key that its parents had `before` but not `after`.
+
+    The table is probed for the dropped keys alone, and isn't read at all if there are none.
+    """
+
+    def complaint(column: str, parent: Table) -> str | None:
+        old, new = (view.read(parent).select(*parent.key).toDF(column) for view in (before, after))
+        dropped = materialize(old.join(new, column, "left_anti"))
+        if dropped.isEmpty():
+            return None
+        used = after.read(table, among=dropped).select(column).distinct().join(dropped, column)
+        keys, key = used.agg(F.count("*"), F.min(column)).first()
+        return _describe(_foreign_key(table, column, parent), keys, [str(key)]) if keys else None
+
+    if after.tables.get(table.name):
+        checks = [partial(complaint, *reference) for reference in table.parents.items()]
+        if found := list(filter(None, concurrently(after.spark, *checks))):
+            raise IntegrityError("; ".join(found))

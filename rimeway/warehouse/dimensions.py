@@ -6,8 +6,6 @@ stored until the change has been checked and committed, as `build` does for all
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from rimeway.transforms.calendars import date_dimension, time_dimension
 from rimeway.transforms.stations import assign_stations, merge_stations
 from rimeway.transforms.transit import Network, merge_stops
 from rimeway.warehouse import tables
-from rimeway.warehouse.checks import enforce
+from rimeway.warehouse.checks import enforce, enforce_parents_kept
 from rimeway.warehouse.facts import clear_facts
 from rimeway.warehouse.store import Change, Snapshot
 from rimeway.warehouse.tables import Table
@@ -112,14 +110,18 @@ def build(change: Change, stations: Screened, network: Network, reset: bool = Fa
         change.clear(tables.DIM_STOP)
         change.clear(tables.ROUTE_STOP)
         clear_facts(change)
+    before = change.frozen()
     concurrently(
         change.spark,
         lambda: load_bridge(change, network),
         lambda: load_fact_parents(change, stations, network),
         lambda: load_routes(change, network),
     )
-    stored_facts = replace(tables.FACT_TEMPERATURE, key=(), required=())
-    enforce(change, *FACT_PARENTS, tables.DIM_ROUTE, tables.ROUTE_STOP, stored_facts)
+    concurrently(
+        change.spark,
+        lambda: enforce(change, *FACT_PARENTS, tables.DIM_ROUTE, tables.ROUTE_STOP),
+        lambda: enforce_parents_kept(before, change, tables.FACT_TEMPERATURE),
+    )
 
 
 def upsert_stops(change: Change, incoming: Screened) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Facts outnumber everything else in the warehouse, so they are never shuffled on the way in. Checks,
 conflict tests and numbering work on one row per stop and day, whose hours are a bit mask; the
-facts themselves appear only in the task that writes them. Stops are spread over those tasks by a
-hash of their key, so a station that serves most of them is no bottleneck.
+facts themselves appear only in the task that writes them. Stops are spread over the tasks of every
+step by a hash of their key, so a station that serves most of them is no bottleneck.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.timekeys import day_before, hour_bit, key_of
-from rimeway.operators.numbering import reserve_numbers
+from rimeway.operators.numbering import Numbering
+from rimeway.operators.skew import FanOut
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.session import shuffle_partitions
@@ -26,7 +27,13 @@ from rimeway.transforms.readings import entries_between, hourly_readings, statio
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.checks import IntegrityError, enforce
 from rimeway.warehouse.store import Change, Snapshot, Warehouse, days_in
-from rimeway.warehouse.tables import FACT_TEMPERATURE, STG_TEMPERATURE, STOP_STATION, Table
+from rimeway.warehouse.tables import (
+    FACT_TEMPERATURE,
+    LOADED_HOURS,
+    STG_TEMPERATURE,
+    STOP_STATION,
+    Table,
+)
 
 OnConflict = Literal["refuse", "skip"]
 
@@ -34,6 +41,7 @@ OnConflict = Literal["refuse", "skip"]
 LAST_SKEY = "last_skey"
 STAGED_DAYS = "staged_days"
 LOADED_DAYS = "loaded_days"
+CHECKED_ASSIGNMENTS = "checked_assignments"
 
 # What the columns of a reading are called in a fact.
 AS_FACT = {"sourceid": "weatherskey", "datek": "kdate", "timek": "ktime", "value": "temperatur"}
@@ -142,6 +150,7 @@ def backfill(
 def clear_facts(change: Change) -> None:
     """Empty the fact table, and let surrogate keys start from 1 again."""
     change.clear(FACT_TEMPERATURE)
+    change.clear(LOADED_HOURS)
     change.marks.update({LAST_SKEY: 0, LOADED_DAYS: []})
 
 
@@ -163,55 +172,76 @@ def append_facts(
     if not change.has(STOP_STATION):
         raise IntegrityError(f"{change.warehouse.root} must be built before it can take facts")
     days = sorted(staged_days(change) if days is None else days)
-    _, (stop_days, counts) = concurrently(
-        change.spark,
-        lambda: _check_parents(change),
-        lambda: _number_new_hours(_offered_stop_days(change, days), len(days)),
+    _record_unmasked_days(change, days)
+    _, (masks, stop_days, counts) = concurrently(
+        change.spark, lambda: _check_parents(change), lambda: _plan_load(change, days)
     )
     if counts.conflicts and on_conflict == "refuse":
         raise FactConflict(replace(counts, added=0))
 
     change.create(FACT_TEMPERATURE)
     if counts.added:
-        change.append(stored_as, _expand(stop_days, last_skey(change) + 1))
+        concurrently(
+            change.spark,
+            lambda: change.append(stored_as, _expand(stop_days, last_skey(change) + 1)),
+            lambda: change.append(LOADED_HOURS, masks.withColumn("hours", F.col("new_hours"))),
+        )
     change.marks[LAST_SKEY] = last_skey(change) + counts.added
     change.marks[LOADED_DAYS] = sorted({*change.marks.get(LOADED_DAYS, []), *days})
     return counts
 
 
-def _check_parents(view: Snapshot) -> None:
+def _check_parents(change: Change) -> None:
     """Check the four foreign keys of the facts on the two tables that they are joined from.
 
-    Hour and date come from the staged readings, stop and station from the assignments. Their own
-    keys need only be filled here, since repeats show when the facts are counted.
+    Hour and date come from the staged readings, stop and station from the assignments, which are
+    checked again only after they or their parents were rewritten. The tables' own keys need only be
+    filled here, since repeats show when the facts are counted.
     """
-    sources = (STG_TEMPERATURE, STOP_STATION)
-    enforce(view, *[replace(table, key=(), required=table.key) for table in sources])
+    folders = [change.tables.get(t.name) for t in (STOP_STATION, *STOP_STATION.parents.values())]
+    is_checked = change.marks.get(CHECKED_ASSIGNMENTS) == folders
+    sources = [STG_TEMPERATURE] if is_checked else [STG_TEMPERATURE, STOP_STATION]
+    enforce(change, *[replace(table, key=(), required=table.key) for table in sources])
+    change.marks[CHECKED_ASSIGNMENTS] = folders
 
 
-def _offered_stop_days(view: Snapshot, days: list[int]) -> DataFrame:
-    """One row per stop and staged day; of its `hours`, the `new_hours` have no stored fact."""
+def _record_unmasked_days(change: Change, days: list[int]) -> None:
+    """Derive the loaded hours of any of the `days` whose facts were stored without them."""
+    unmasked = (set(days) & set(change.days(FACT_TEMPERATURE))) - set(change.days(LOADED_HOURS))
+    if unmasked:
+        stored = change.read(FACT_TEMPERATURE, unmasked).groupBy("bkey", "kdate")
+        change.append(LOADED_HOURS, stored.agg(F.bit_or(hour_bit("ktime")).alias("hours")))
+
+
+def _plan_load(view: Snapshot, days: list[int]) -> tuple[DataFrame, DataFrame, LoadCounts]:
+    """The stop-days that have `new_hours`, the same with `temps` and an `offset`, and the counts.
+
+    The narrow masks are worked out and stored once; the temperatures join them only at the end.
+    """
     staged = view.read(STG_TEMPERATURE).where(F.col("datek").isin(days))
-    readings = materialize(station_days(staged)).withColumnsRenamed(AS_FACT)
-    offered = (
-        view.read(STOP_STATION)
-        .groupBy("bkey", F.col("sourceid").alias("weatherskey"))
-        .agg(F.count("*").alias("multiplicity"))
-        .join(readings, "weatherskey")
+    stops = view.read(STOP_STATION, among=staged.select("sourceid")).withColumnsRenamed(AS_FACT)
+    readings, by_station = concurrently(
+        view.spark,
+        lambda: materialize(station_days(staged)).withColumnsRenamed(AS_FACT),
+        lambda: FanOut(stops, "weatherskey"),
     )
+    assigned = stops.groupBy("bkey", "weatherskey").agg(F.count("*").alias("multiplicity"))
+    offered = by_station.join(assigned, readings.drop("temps"), ["weatherskey"], ["bkey"])
+    loaded = view.read(LOADED_HOURS, days, among=stops.select("bkey")).groupBy("bkey", "kdate")
+    compared = offered.join(loaded.agg(F.bit_or("hours").alias("taken")), ["bkey", "kdate"], "left")
+    masks = materialize(compared.withColumn("new_hours", F.expr("hours & ~coalesce(taken, 0)")))
 
-    stop_day = ["bkey", "kdate"]
-    stored = view.read(FACT_TEMPERATURE, days).groupBy(*stop_day)
-    taken = stored.agg(F.bit_or(hour_bit("ktime")).alias("taken"))
-    new_hours = F.expr("hours & ~coalesce(taken, 0)")
-    return offered.join(taken, stop_day, "left").withColumn("new_hours", new_hours)
+    numbering, counts = _number_new_hours(masks, len(days))
+    masks, station_day = masks.where("new_hours != 0"), ["weatherskey", "kdate"]
+    filled = by_station.join(masks, readings.select(*station_day, "temps"), station_day, ["bkey"])
+    return masks, numbering.apply(filled), counts
 
 
-def _number_new_hours(stop_days: DataFrame, day_count: int) -> tuple[DataFrame, LoadCounts]:
+def _number_new_hours(masks: DataFrame, day_count: int) -> tuple[Numbering, LoadCounts]:
     """Reserve a number for each new hour. The same pass finds any fact key offered twice."""
-    buckets = _BUCKETS_PER_TASK * shuffle_partitions(stop_days.sparkSession)
-    numbered, totals = reserve_numbers(
-        stop_days,
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(masks.sparkSession)
+    numbering = Numbering(
+        masks,
         F.bit_count("new_hours"),
         tiers=["multiplicity", "kdate"],
         key=["weatherskey", "bkey"],
@@ -219,10 +249,10 @@ def _number_new_hours(stop_days: DataFrame, day_count: int) -> tuple[DataFrame,
         keys=F.bit_count("hours"),
         offered=F.col("readings"),
     )
-    offered, added = totals["offered"], totals["size"]
-    if offered != totals["keys"]:
-        raise IntegrityError(f"{offered - totals['keys']} offered facts repeat another's key")
-    return numbered, LoadCounts(offered, offered - added, added)
+    offered, added, keys = (numbering.totals[name] for name in ("offered", "size", "keys"))
+    if offered != keys:
+        raise IntegrityError(f"{offered - keys} offered facts repeat another's key")
+    return numbering, LoadCounts(offered, offered - added, added)
 
 
 def _expand(stop_days: DataFrame, first_skey: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables that are kept up to date by touching only the days that new entries belong to."""
+"""Tables that are kept up to date by touching only what new entries change."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimeway.operators.skew import fan_out
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import (
     PAYLOAD_ORDER,
@@ -27,6 +28,7 @@ HOURLY_READING = Table(
     payload_id bigint, entry_pos int, obs_pos int""",
     key=("sourceid", "datek", "timek"),
     day="datek",
+    revisable=True,
 )
 
 STOP_DAILY_SUMMARY = Table(
@@ -39,16 +41,17 @@ STOP_DAILY_SUMMARY = Table(
 
 
 class Merged(NamedTuple):
-    """The readings that a merge added or replaced, and their days."""
+    """The readings that a merge added or replaced, their days, and whether it replaced any."""
 
     readings: DataFrame
     days: list[int]
+    overturned: bool = False
 
 
-def merge_by_day(
+def merge_by_key(
     change: Change, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Fold `rows` into a table partitioned by day, rewriting the days they touch.
+    """Fold `rows` into a revisable table partitioned by day, writing only the keys they touch.
 
     `rows` has one row per key, and `combine` reduces a key's stored and new row to one.
     """
@@ -56,8 +59,8 @@ def merge_by_day(
         change.append(table, rows)
         return
     arrivals = materialize(table.conform(rows))
-    days = days_in(arrivals, table.day)
-    change.replace_days(table, combine(change.read(table, days).union(arrivals)), days)
+    stored = change.read(table, days_in(arrivals, table.day), among=arrivals.select(*table.key))
+    change.revise(table, combine(stored.union(arrivals)))
 
 
 def readings_behind(table: Table) -> Table:
@@ -71,8 +74,8 @@ def readings_behind(table: Table) -> Table:
 def merge_readings(change: Change, entries: DataFrame, table: Table = HOURLY_READING) -> Merged:
     """Fold entries, in whatever order they arrive, into a table of hourly readings.
 
-    New hours are appended and refetched ones ignored. A day is rewritten only in the rare case
-    that an arrival comes before a stored reading in payload order.
+    New hours are appended and refetched ones ignored. A stored reading is revised only in the rare
+    case that an arrival comes before it in payload order.
     """
     arrivals = first_per_hour(good_observations(entries))
     if not change.days(table):
@@ -81,18 +84,17 @@ def merge_readings(change: Change, entries: DataFrame, table: Table = HOURLY_REA
 
     arrivals = materialize(arrivals)
     order = F.struct(*PAYLOAD_ORDER)
-    stored = change.read(table, days_in(arrivals, "datek"))
+    stored = change.read(table, days_in(arrivals, "datek"), arrivals.select("sourceid", "datek"))
     winners = materialize(
         arrivals.join(stored.select(*STATION_HOUR, order.alias("held")), [*STATION_HOUR], "left")
         .where(F.col("held").isNull() | (order < F.col("held")))
         .selectExpr("* except (held)", "held is not null as overturns")
     )
     overturns = dict(winners.groupBy("datek").agg(F.bool_or("overturns")).collect())
-    overturned = [day for day in overturns if overturns[day]]
-    change.append(table, winners)
-    resolved = first_per_hour(change.read(table, overturned))
-    change.replace_days(table, resolved, overturned)
-    return Merged(winners, sorted(overturns))
+    merged = Merged(winners, sorted(overturns), any(overturns.values()))
+    store = change.revise if merged.overturned else change.append
+    store(table, winners)
+    return merged
 
 
 def station_daily_figures(readings: DataFrame) -> DataFrame:
@@ -119,18 +121,6 @@ def refresh_daily_summary(
     with warehouse.begin() as change:
         days = merge_readings(change, new_entries, readings).days
         figures = station_daily_figures(only_listed(change.read(readings, days), allowlist))
-        per_stop = change.read(STOP_STATION).join(figures, "sourceid")
+        per_stop = fan_out(change.read(STOP_STATION), figures, "sourceid", "bkey")
         change.replace_days(STOP_DAILY_SUMMARY, per_stop, days)
     return days
-
-
-def compact(change: Change, table: Table) -> None:
-    """Rewrite a table, or just those days of it, that several appends have left in small files."""
-    if table.day is None:
-        if len(change.tables.get(table.name, [])) > 1:
-            change.replace(table, change.read(table).hint("rebalance"))
-    elif days := change.fragmented_days(table):
-        rows = change.read(table, days)
-        if table.prearranged:
-            rows = rows.hint("rebalance", table.day).sortWithinPartitions(table.day, *table.key)
-        change.replace_days(table, rows, days)

@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.operators.integrity import Screened
+from rimeway.operators.integrity import Screened, union_all
 from rimeway.operators.skew import lookup
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.sources import responses
 from rimeway.sources.archives import MEMBERS
-from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS, Landing
+from rimeway.sources.landing import FEEDS, MISNAMED, OBSERVATIONS, STATIONS, Landing, is_misnamed
 from rimeway.transforms.releases import KEY_FAULTS, CombinedNetwork, Releases, key_faults
 from rimeway.transforms.stations import downloaded_stations
 from rimeway.transforms.transit import Network
@@ -56,9 +56,13 @@ def read_stations(change: Change, downloads: DataFrame) -> Screened:
 def read_releases(
     change: Change, downloads: DataFrame, members: Collection[str] = tuple(MEMBERS)
 ) -> Releases:
-    """Open the feed archives. The unusable ones are recorded with the reason."""
-    releases = Releases(downloads, members)
-    append_unseen(change, tables.REJECTED_ARCHIVES, releases.faults(), "archive_id")
+    """Open each feed's current archive. All unusable ones are recorded with the reason."""
+    releases = Releases(downloads.where(~is_misnamed()), members, only_current=True)
+    misnamed = downloads.where(is_misnamed()).selectExpr(
+        "file_id as archive_id", "subject as feed_name", f"'{MISNAMED}' as reason"
+    )
+    faults = union_all([releases.faults(), misnamed])
+    append_unseen(change, tables.REJECTED_ARCHIVES, faults, "archive_id")
     return releases
 
 
@@ -118,10 +122,28 @@ def correct_from_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
 def refresh_from_files(landing: Landing, warehouse: Warehouse) -> None:
     """Merge whichever station lists and feeds have landed into the warehouse, in one commit."""
     with warehouse.begin() as change:
-        if landing.has(STATIONS):
-            refresh_stations(change, read_stations(change, landing.read(STATIONS)))
-        if landing.has(FEEDS):
-            upsert_network(change, CombinedNetwork(read_releases(change, landing.read(FEEDS))))
+        _refresh(change, landing)
+
+
+def refresh_and_load(landing: Landing, warehouse: Warehouse, run_date: date) -> LoadCounts:
+    """`refresh_from_files`, and the day before `run_date` under the new assignments, in one commit.
+
+    Stored facts keep their station, and their hours are skipped, so a rerun changes nothing.
+    """
+    with warehouse.begin() as change:
+        concurrently(
+            change.spark,
+            lambda: _refresh(change, landing),
+            lambda: stage_landed_day(change, landing, run_date),
+        )
+        return append_facts(change, "skip")
+
+
+def _refresh(change: Change, landing: Landing) -> None:
+    if landing.has(STATIONS):
+        refresh_stations(change, read_stations(change, landing.read(STATIONS)))
+    if landing.has(FEEDS):
+        upsert_network(change, CombinedNetwork(read_releases(change, landing.read(FEEDS))))
 
 
 def load_clean_releases(change: Change, releases: Releases) -> DataFrame:

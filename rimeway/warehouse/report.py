@@ -1,4 +1,4 @@
-"""The daily report, from the stored star schema."""
+"""The daily report and the origin of the facts, from the stored star schema."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.timekeys import by_hour, day_before, key_of
+from rimeway.functions.timekeys import day_before, key_of
+from rimeway.operators.bloom import probably_among
 from rimeway.operators.skew import lookup
 from rimeway.scratch import materialize
 from rimeway.warehouse.store import Warehouse
-from rimeway.warehouse.tables import DIM_ROUTE, DIM_STOP, FACT_TEMPERATURE, ROUTE_STOP
+from rimeway.warehouse.tables import DIM_ROUTE, DIM_STOP, FACT_TEMPERATURE, ROUTE_STOP, STOP_STATION
 
 
 def named_route_stops(bridge: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def warmest_stops(warehouse: Warehouse, run_date: date, same_day: bool = False)
 def _with_earlier_holders(report: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:
     """Let a stop with a later name take over if it had the route's temperature on another day.
 
-    The history is never multiplied through the bridge. A stop's facts of a day are stored together,
-    so they shrink to one row before they are shuffled to meet the few candidates.
+    The history is never multiplied through the bridge. It is filtered by the candidates' stops and
+    temperatures as it is scanned, so hardly any fact but a match is shuffled.
     """
     holders = report.toDF("route", "holder", "temperatur")
     candidates = materialize(
@@ -82,10 +83,27 @@ def _with_earlier_holders(report: DataFrame, links: DataFrame, history: DataFram
         .where("buss_stopp_name >= holder")
         .drop("route")
     )
-    stop_days = history.groupBy(F.col("bkey").alias("stop"), "kdate").agg(
-        by_hour("temperatur", "ktime").alias("temps")
-    )
-    had_it = F.expr("bkey = stop and array_contains(temps, temperatur)")
-    challengers = candidates.where("buss_stopp_name > holder").join(stop_days, had_it, "left_semi")
+    later, sought = candidates.where("buss_stopp_name > holder"), ["bkey", "temperatur"]
+    reached = probably_among(history.select(sought), later.select(sought)).distinct()
+    challengers = later.join(reached, sought, "left_semi")
     qualified = candidates.where("buss_stopp_name = holder").unionByName(challengers)
     return warmest_per(qualified, "route_long_name")
+
+
+def supplying_stations(warehouse: Warehouse) -> DataFrame:
+    """Per stop and station that gave it facts: their span and range, and whether it still does."""
+    view = warehouse.snapshot()
+    supplied = (
+        view.read(FACT_TEMPERATURE)
+        .groupBy("bkey", "weatherskey")
+        .agg(
+            F.min("kdate").alias("first_kdate"),
+            F.max("kdate").alias("last_kdate"),
+            F.count("*").alias("facts"),
+            F.min("temperatur").alias("min_temperatur"),
+            F.max("temperatur").alias("max_temperatur"),
+        )
+    )
+    return supplied.join(view.read(STOP_STATION), "bkey", "left").selectExpr(
+        "bkey", "weatherskey", "weatherskey <=> sourceid as is_current", *supplied.columns[2:]
+    )

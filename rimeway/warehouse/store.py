@@ -12,6 +12,7 @@ Nothing is overwritten or deleted. A warehouse has one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from bisect import bisect_left
@@ -20,19 +21,37 @@ from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rimeway.folders import Folder
+from rimeway.operators.bloom import probably_among
+from rimeway.operators.skew import first_per_key
 from rimeway.scratch import scratch_location
 from rimeway.warehouse.tables import Table
 
+# How the folders of added and of revised rows begin; the version follows.
+_ADDED, _REVISED = "write=v", "write=r"
+
 
 def days_in(rows: DataFrame, day: Column | str) -> list[int]:
     """The distinct date keys of `rows`, in order. The calendar bounds their number."""
     return sorted(key for (key,) in rows.select(day).distinct().collect())
 
 
-def _day_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _day_of(folder: str) -> int | None:
+    return int(folder.rpartition("=")[2]) if "/" in folder else None
+
+
+def _version_of(folder: str) -> int:
+    return int(folder[len(_ADDED) : folder.index("-")])
+
+
+def _as_stored(table: Table) -> Table:
+    return table.with_columns("revision bigint, deleted boolean") if table.revisable else table
+
+
+def _latest(table: Table, stored: DataFrame) -> DataFrame:
+    return first_per_key(stored, table.key, [F.desc("revision")])
 
 
 def _commit_file(version: int) -> str:
@@ -109,17 +128,31 @@ class Snapshot:
         """The date keys for which a table partitioned by day has rows."""
         return sorted({_day_of(folder) for folder in self.tables.get(table.name, [])})
 
-    def fragmented_days(self, table: Table) -> list[int]:
-        """The days of a table whose rows came in more than one write."""
-        writes = Counter(_day_of(folder) for folder in self.tables.get(table.name, []))
-        return sorted(day for day, count in writes.items() if count > 1)
+    def read(
+        self, table: Table, days: Collection[int] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's rows, none if it is absent. With `days`, other days aren't even listed.
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """A table's rows, none if it is absent. With `days`, other days aren't even listed."""
+        With `among`, the scan keeps only the rows that are `probably_among` those. In a revisable
+        table its columns must belong to the key.
+        """
+        wanted = None if days is None else set(days)
         folders = self.tables.get(table.name, [])
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
+        folders = [folder for folder in folders if wanted is None or _day_of(folder) in wanted]
+        revised = {_day_of(folder) for folder in folders if folder.startswith(_REVISED)}
+
+        def scan(of_revised_days: bool) -> DataFrame:
+            chosen = [name for name in folders if (_day_of(name) in revised) == of_revised_days]
+            rows = self._scan(table, chosen)
+            return probably_among(rows, among) if chosen and among is not None else rows
+
+        rows = scan(False)
+        if revised:
+            rows = rows.union(_latest(table, scan(True)).where("deleted is not true"))
+        return table.conform(rows) if table.revisable else rows
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        table = _as_stored(table)
         if not folders:
             nulls = [f"null as `{name}`" for name in table.schema.names]
             return table.conform(self.spark.range(1).selectExpr(*nulls)).limit(0)
@@ -131,13 +164,21 @@ class Snapshot:
 class Change(Snapshot):
     """Writes that only this object can read until `commit` publishes them together.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. `grown` holds the tables that were
+    appended to or revised, by name.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        self.grown: dict[str, Table] = {}
         self._published = self._state()
 
+    def frozen(self) -> Snapshot:
+        """The tables as this change has them now; its later writes don't show there."""
+        view = copy.copy(self)
+        view.tables, view.marks = dict(self.tables), dict(self.marks)
+        return view
+
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
         self.tables.setdefault(table.name, [])
@@ -152,7 +193,37 @@ class Change(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, creating the table if it is absent."""
-        self.tables[table.name] = self.tables.get(table.name, []) + self._write(table, rows)
+        self._grow(table, self._write(table, rows))
+
+    def revise(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` in place of any with the same key, once per change, and rewrite no others.
+
+        A row that is true in an optional column `deleted` only removes its key. Until a day is
+        compacted, reading it picks each key's latest row.
+        """
+        self._grow(table, self._write(table, rows, _REVISED))
+
+    def compact(self, table: Table, after_version: int = 0) -> None:
+        """Rewrite as one the several writes that the table, or a day of it, got after a version."""
+        folders = self.tables.get(table.name, [])
+        recent = [folder for folder in folders if _version_of(folder) > after_version]
+        writes = Counter(map(_day_of, recent))
+        merged = {folder for folder in recent if writes[_day_of(folder)] > 1}
+        if not merged:
+            return
+        rows, kind = self._scan(table, sorted(merged)), _ADDED
+        if any(folder.startswith(_REVISED) for folder in merged):
+            rows = _latest(table, rows)
+            if after_version:
+                kind = _REVISED
+            else:
+                rows = rows.where("deleted is not true")
+        if table.day is None:
+            rows = rows.hint("rebalance")
+        elif table.prearranged:
+            rows = rows.hint("rebalance", table.day).sortWithinPartitions(table.day, *table.key)
+        kept = [folder for folder in folders if folder not in merged]
+        self.tables[table.name] = kept + self._write(table, rows, kind)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[int]) -> None:
         """Make `rows` the whole content of `days`; the files of other days stay as they are."""
@@ -164,7 +235,10 @@ class Change(Snapshot):
         self.tables[table.name] = kept + written
 
     def commit(self) -> None:
-        """Publish the change. Raises `FileExistsError` if another was published since `begin`."""
+        """Publish the change. Raises `FileExistsError` if another was published since `begin`.
+
+        `Folder.publish_text` says where that holds even for two commits at the same instant.
+        """
         state = self._state()
         if state != self._published:
             self.warehouse.commits.publish_text(_commit_file(self.version + 1), state)
@@ -181,10 +255,17 @@ class Change(Snapshot):
     def _state(self) -> str:
         return json.dumps({"tables": self.tables, "marks": self.marks}, indent=1, sort_keys=True)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:16]}"
+    def _grow(self, table: Table, folders: list[str]) -> None:
+        self.tables[table.name] = self.tables.get(table.name, []) + folders
+        self.grown[table.name] = table
+
+    def _write(self, table: Table, rows: DataFrame, kind: str = _ADDED) -> list[str]:
+        write = f"{kind}{self.version + 1}-{uuid.uuid4().hex[:16]}"
         location = f"{self.warehouse.root}/{table.name}/{write}"
-        rows = table.conform(rows)
+        if table.revisable:
+            stamps, given = {"revision": self.version + 1, "deleted": False}, rows.columns
+            rows = rows.withColumns({k: F.lit(v) for k, v in stamps.items() if k not in given})
+        rows = _as_stored(table).conform(rows)
         if table.day and not table.prearranged:
             rows = rows.hint("rebalance", table.day)
         rows.write.parquet(location, partitionBy=table.day)

@@ -20,21 +20,25 @@ class Table:
     Attributes:
         key: columns that are filled and together unique.
         required: further columns that must be filled.
+        surrogate: a required column that numbers the rows, and is the primary key in a database.
         parents: for a column, the table whose key its non-null values must be.
         day: the date-key column by which the table is partitioned, if it is.
         prearranged: whether its jobs bring each day's rows together themselves. If not, a write
             does, so that a day doesn't get one tiny file from every task.
         optional: columns that a writer may leave out; they are stored as null.
+        revisable: whether single rows can be replaced by key, through `Change.revise`.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    surrogate: str | None = None
     parents: Mapping[str, Table] = field(default_factory=dict)
     day: str | None = None
     prearranged: bool = False
     optional: tuple[str, ...] = ()
+    revisable: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -117,6 +121,7 @@ FACT_TEMPERATURE = Table(
     "skey bigint, bkey string, weatherskey string, ktime int, kdate int, temperatur double",
     key=("bkey", "weatherskey", "ktime", "kdate"),
     required=("skey",),
+    surrogate="skey",
     parents={"bkey": DIM_STOP, "weatherskey": DIM_STATION, "ktime": DIM_TIME, "kdate": DIM_DATE},
     day="kdate",
     prearranged=True,
@@ -135,6 +140,9 @@ STAR = (
     FACT_TEMPERATURE,
 )
 
+# The hours, as a bit mask, for which each load gave a stop facts. Conflicts are found from these.
+LOADED_HOURS = Table("loaded_hours", "bkey string, kdate int, hours int", day="kdate")
+
 STG_TEMPERATURE = Table(
     "stg_temperature",
     "sourceid string, timek int, datek int, value double, unit string",

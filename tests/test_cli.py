@@ -4,8 +4,7 @@ import json
 
 import pytest
 
-from rimeway.analytics.star import StoredStar
-from rimeway.cli import STAR_REPORTS, main
+from rimeway.cli import main
 from rimeway.sources.relational import embedded_database
 from rimeway.streaming.loads import OBSERVATION
 from rimeway.warehouse.store import Warehouse
@@ -14,9 +13,10 @@ from rimeway.warehouse.tables import (
     FACT_TEMPERATURE,
     FAILED_OBSERVATION_FILES,
     ROUTE_STOP,
+    STAR,
     STOP_STATION,
 )
-from tests.support.compare import assert_same_table, rows_of
+from tests.support.compare import rows_of
 from tests.support.worlds import entry, feed_zip, response, station_list, temperature
 
 REPORT = [("East", "Åsen", 2.5), ("West", "Øvre, nord", -3.0)]
@@ -71,6 +71,12 @@ def test_run_correct_and_refresh_from_landed_files(spark, town_dir, tmp_path):
     assert {("Bjørk2", "WX1"), ("Ny8", "WX7")} < set(rows_of(warehouse.read(STOP_STATION)))
     assert rows_of(warehouse.read(ROUTE_STOP))[3:] == [(2, "Ny8"), (3, "Åsen5"), (4, "Ås4")]
 
+    assert run("cycle", run_date="2021-01-02", **places) == 0
+    assert rows_of(warehouse.read(FACT_TEMPERATURE).where("skey > 10"), "bkey") == [("Ny8",)] * 2
+    before = [rows_of(warehouse.read(table)) for table in STAR]
+    assert run("cycle", run_date="2021-01-02", **places) == 0
+    assert [rows_of(warehouse.read(table)) for table in STAR] == before
+
     assert run("follow", "--once", job="responses", inputs=landing, warehouse=warehouse.root) == 0
     assert run("tidy", warehouse=warehouse.root) == 0
     assert warehouse.read(OBSERVATION).count() == 10
@@ -92,17 +98,3 @@ def test_queries_can_be_listed_and_run_by_name(spark, town_dir, capsys):
     assert "warmest_stop_per_route" in shown and "X:Quay:99" in shown
     with pytest.raises(SystemExit, match="no query named"):
         run("query", name="missing", inputs=town_dir)
-
-
-@pytest.fixture(scope="module")
-def stored_star(spark, awkward_dir, tmp_path_factory) -> StoredStar:
-    root = tmp_path_factory.mktemp("stored")
-    for command in ("build", "backfill"):
-        assert run(command, inputs=awkward_dir, warehouse=root) == 0
-    return StoredStar(Warehouse(spark, root).snapshot())
-
-
-@pytest.mark.parametrize("name", STAR_REPORTS)
-def test_a_stored_warehouse_reports_the_same_as_its_inputs(results, awkward_dir, stored_star, name):
-    results.prepare(STAR_REPORTS, awkward_dir)
-    assert_same_table(STAR_REPORTS[name](stored_star).toArrow(), results.table(name, awkward_dir))

@@ -4,7 +4,11 @@ from collections import Counter
 
 import pytest
 
+from rimeway.plans.inputs import Inputs
+from rimeway.sources.landing import FEEDS
 from rimeway.sources.unpacked import UnpackedFeeds, unpack_archives
+from rimeway.warehouse.ingest import read_releases
+from rimeway.warehouse.store import Warehouse
 from tests.support import feeds
 from tests.support.compare import (
     frame,
@@ -28,6 +32,7 @@ ARCHIVE_QUERIES = [
     "route_stop_changes",
     "stop_dimension_upsert",
     "route_bridge_upsert",
+    "warehouse_refresh_cycle",
 ]
 
 
@@ -56,6 +61,16 @@ def test_the_newest_usable_release_supplies_stops_and_routes(result, data_dir):
     assert result("archive_route_stops") == in_order(pairs)
 
 
+def test_superseded_releases_are_judged_but_their_records_are_not_stored(spark, awkward_dir):
+    with Warehouse.temporary(spark).begin() as change:
+        releases = read_releases(change, Inputs(spark, awkward_dir).downloads(FEEDS))
+    assert releases.verdicts().count() == 4 * len(feeds.all_archives(awkward_dir))
+    current = {each[-1].archive_id for each in feeds.releases_by_feed(awkward_dir).values()}
+    stored = rows_of(releases.records("stops.txt", releases.usable()), "archive_id")
+    assert stored and {archive for (archive,) in stored} <= current
+    assert len(current) < len(feeds.usable_archives(awkward_dir))
+
+
 def test_a_release_is_stored_only_without_any_key_fault(result, data_dir):
     expected = []
     for archive in feeds.usable_archives(data_dir):
@@ -133,29 +148,59 @@ def test_a_released_route_brings_its_stops_and_others_keep_theirs(result, data_d
     assert result("route_bridge_upsert") == in_order(kept + brought)
 
 
-def test_the_report_comes_out_of_landed_files_alone(result, data_dir):
-    stations = specified_table("winning_station_entries", data_dir).to_pylist()
+def landed_values(data_dir: str) -> dict[str, list]:
+    """Each listed station's hours and values for the day that the response files bring."""
     listed = {key for (key,) in raw_rows(data_dir, "station_allowlist", "station_id")}
     readings = {}
     observations = specified_table("good_file_observations", data_dir).to_pylist()
     for row in sorted(observations, key=lambda o: (o["file_id"], o["entry_pos"], o["obs_pos"])):
         if row["datek"] == 20250113 and row["sourceid"] in listed:
             readings.setdefault((row["sourceid"], row["timek"]), row["value"])
-    values = grouped((station, v) for (station, _), v in readings.items() if v is not None)
+    return grouped((station, (hour, value)) for (station, hour), value in readings.items())
+
+
+def closest(stations: list[dict], latitude: float, longitude: float) -> dict:
+    """The nearest station; a tie goes to the earlier one."""
+
+    def distance(station):
+        north, east = latitude - station["latitude"], longitude - station["longitude"]
+        return north * north + east * east
 
-    def nearest(latitude, longitude):
-        def rank(station):
-            north, east = latitude - station["latitude"], longitude - station["longitude"]
-            return north * north + east * east, station["file_id"], station["entry_pos"]
+    return min(stations, key=distance)
 
-        return min(stations, key=rank)["weatherskey"]
 
+def test_a_refresh_keeps_the_history_and_loads_the_next_day_from_new_stations(result, data_dir):
+    stations = specified_table("refreshed_stations", data_dir)
+    stations = stations.sort_by([("entry_no", "ascending"), ("id", "ascending")]).to_pylist()
+    places = {row[0]: row[3:] for row in specified_rows("stop_dimension", data_dir)}
+    places |= {key: stop[2:4] for key, stop in feeds.combined_network(data_dir)[0].items()}
+    now = {key: closest(stations, *at)["id"] for key, at in places.items() if None not in at}
+
+    stored, landed = specified_rows("fact_backfill", data_dir), landed_values(data_dir)
+    facts = {(key, 20250113, h): (now[key], v) for key in now for h, v in landed[now[key]]}
+    facts |= {fact[:3]: fact[3:] for fact in stored}
+    supplies = grouped(((key, by), (day, value)) for (key, day, _), (by, value) in facts.items())
+    expected = []
+    for (key, station), supplied in supplies.items():
+        days, values = zip(*supplied)
+        known = sorted(value for value in values if value is not None) or [None]
+        span = (min(days), max(days), len(days), known[0], known[-1])
+        expected.append((key, station, now.get(key) == station, *span))
+    assert result("warehouse_refresh_cycle") == in_order(expected)
+    assert {row[2] for row in expected} == {False, True}
+
+
+def test_the_report_comes_out_of_landed_files_alone(result, data_dir):
+    stations = specified_table("winning_station_entries", data_dir)
+    stations = stations.sort_by([("file_id", "ascending"), ("entry_pos", "ascending")]).to_pylist()
+    values = landed_values(data_dir)
     stops, pairs = feeds.combined_network(data_dir)
     reached = grouped(
         (long_name, (value, stops[key][1]))
         for _, key, long_name, *_ in pairs
         if None not in stops[key][2:4]
-        for value in values[nearest(*stops[key][2:4])]
+        for _, value in values[closest(stations, *stops[key][2:4])["weatherskey"]]
+        if value is not None
     )
     expected = in_order((name, *reversed(max(found))) for name, found in reached.items())
     assert expected and result("files_to_report") == expected

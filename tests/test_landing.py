@@ -1,10 +1,15 @@
 """Downloads survive the trip through the landing folder, and broken ones are set aside."""
 
+from collections import Counter
+from datetime import date
+
 import pytest
-from pyspark.errors import PySparkException
 
+from rimeway.plans.ingest.downloads import land_downloads
 from rimeway.plans.inputs import Inputs
 from rimeway.sources.landing import FEEDS, OBSERVATIONS, STATIONS, Landing
+from rimeway.streaming.loads import ingest_responses
+from rimeway.streaming.sink import catch_up
 from rimeway.warehouse import ingest, tables
 from rimeway.warehouse.store import Warehouse
 from tests.support import feeds
@@ -18,15 +23,50 @@ def test_landing_twice_gives_each_download_back_once(spark, awkward_dir, tmp_pat
     for _ in range(2):
         landing.land(endpoint, downloads)
     assert rows_of(landing.read(endpoint)) == [
-        (*name, None if body in (b"", b"\n") else body) for *name, body in rows_of(downloads)
+        (*name, body or None) for *name, body in rows_of(downloads)
     ]
 
 
-def test_a_misnamed_file_is_reported_and_not_skipped(spark, tmp_path):
-    (tmp_path / "observations").mkdir()
-    (tmp_path / "observations" / "yesterday.json").write_text('{"data": []}')
-    with pytest.raises(PySparkException, match="yesterday.json"):
-        Landing(spark, tmp_path).read(OBSERVATIONS).collect()
+# Broken downloads, made up for the test, with the problem that each should be given.
+BAD_FILES = {
+    "20_503_WX2.json": ("", "unreadable"),
+    "21_200_W+X%202.json": ("", "unreadable"),
+    "22_200_WX2.json": ('{"data": []}, {"_end": true}] <html>', "unreadable"),
+    "yesterday.json": ('{"data": []}', "misnamed"),
+    "23_200_WX2.txt": ('{"data": []}', "misnamed"),
+    "24_200_%zz.json": ('{"data": []}', "misnamed"),
+    "99999999999999999999_200_WX2.json": ("", "misnamed"),
+}
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_bad_file_reaches_a_quarantine_once(spark, town_dir, tmp_path, streamed):
+    folder, warehouse = tmp_path / "a folder", Warehouse(spark, tmp_path / "warehouse")
+    landing = land_downloads(Inputs(spark, town_dir), Landing(spark, folder))
+    for name in ("feeds/latest.zip", "feeds/30_200_town.zip", "stations/30_200_North.json"):
+        (folder / name).touch()
+    first, *others = BAD_FILES
+    for arriving in (others, [first]):
+        for name in arriving:
+            (folder / "observations" / name).write_text(BAD_FILES[name][0])
+        if streamed:
+            catch_up(ingest_responses(landing, warehouse))
+        else:
+            assert ingest.run_from_files(landing, warehouse, date(2021, 1, 2), "skip").count() == 2
+
+    failed = warehouse.read(tables.FAILED_OBSERVATION_FILES).where("problem != 'service_error'")
+    found = [
+        (subject.rpartition("/")[2] if problem == "misnamed" else key, problem)
+        for key, subject, problem in rows_of(failed, "file_id", "subject", "problem")
+    ]
+    assert Counter(found) == Counter(
+        (name if problem == "misnamed" else int(name[:2]), problem)
+        for name, (_, problem) in BAD_FILES.items()
+    )
+    if not streamed:
+        assert rows_of(warehouse.read(tables.FAILED_STATION_FILES), "file_id") == [(30,)]
+        reasons = rows_of(warehouse.read(tables.REJECTED_ARCHIVES), "reason")
+        assert reasons == [("bad_archive",)] * 4 + [("misnamed",)]
 
 
 def test_failed_responses_are_quarantined_once_with_their_bodies(spark, awkward_dir, tmp_path):

@@ -1,31 +1,36 @@
 """Properties of the plans that only matter on a cluster, checked on small inputs."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rimeway.operators.skew import lookup
+from rimeway.operators.skew import FanOut, lookup
 from rimeway.plans.inputs import Inputs
 from rimeway.streaming.replay import Replay, run_replays
 from rimeway.streaming.sink import into_warehouse
 from rimeway.transforms.readings import entries_between, hourly_readings
 from rimeway.warehouse import facts
+from rimeway.warehouse.dimensions import build
 from rimeway.warehouse.report import warmest_stops
 from rimeway.warehouse.store import Warehouse
 from rimeway.warehouse.tables import Table
-from tests.support.compare import assert_same_table, specified_table
+from tests.support.compare import assert_same_table, entry_frame, rows_of, specified_table
 from tests.support.results import QUERIES, Results
+from tests.support.work import NO_BROADCAST, plan_of, shuffled_rows
 from tests.support.worlds import entry, point, temperature, write_raw
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+BATCH_QUERIES = [name for name in sorted(QUERIES) if not name.startswith("stream_")]
 
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+# These take a total over a whole table, for which every task sends one row to a single task.
+WITH_GRAND_TOTALS = {"daily_load_rerun", "missing_required_values", "stop_coverage"}
 
 
 @pytest.fixture
@@ -62,7 +67,18 @@ def test_facts_are_made_after_the_last_shuffle(spark, town_dir, town_warehouse,
     assert set(re.findall(r"kdate=(\d+)", " ".join(files))) == {"20210101"}
 
 
-def test_the_facts_of_a_station_that_serves_every_stop_are_spread_over_all_tasks(spark, tmp_path):
+def test_a_station_that_serves_every_stop_is_spread_over_all_tasks(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure(NO_BROADCAST)
+    largest_tasks, join = [], FanOut.join
+
+    def measure(*arguments):
+        joined = join(*arguments)
+        largest_tasks.append(max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")))
+        return joined
+
+    monkeypatch.setattr(FanOut, "join", measure)
     day = [entry(1, h, "WX1", f"2025-01-12T{h:02}:00", temperature(1.0)) for h in range(24)]
     data_dir = write_raw(
         tmp_path,
@@ -75,15 +91,56 @@ def test_the_facts_of_a_station_that_serves_every_stop_are_spread_over_all_tasks
     per_file = [row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 480_000 and max(per_file) < 0.3 * 480_000
     assert stored.agg(F.count_distinct("skey"), F.max("skey")).first() == (480_000, 480_000)
+    assert len(largest_tasks) == 2 and max(largest_tasks) < (10_000,)
+
+
+def test_no_batch_query_pairs_all_rows_or_runs_in_one_partition(spark, town_dir, monkeypatch):
+    running, plans, write = ContextVar("query"), defaultdict(list), DataFrameWriter.parquet
+
+    def record(writer, location, **options):
+        plans[running.get()].append(plan_of(writer._df))
+        write(writer, location, **options)
 
+    def run(name: str) -> None:
+        running.set(name)
+        last = plan_of(QUERIES[name](spark, town_dir))
+        plans[name].append(last)
 
-@pytest.mark.parametrize(
-    "name", ["warmest_stop_per_route", "route_overlap", "neighbour_check", "cold_waits"]
-)
-def test_no_step_pairs_all_rows_or_runs_in_one_partition(spark, town_dir, written_plans, name):
-    last = plan_of(QUERIES[name](spark, town_dir))
-    forbidden = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
-    assert not re.search(forbidden, " ".join([last, *written_plans.values()]))
+    def showing(nodes: str) -> set[str]:
+        return {name for name in BATCH_QUERIES if re.search(nodes, " ".join(plans[name]))}
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run, BATCH_QUERIES))
+    assert showing("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython") == set()
+    assert showing("SinglePartition") == WITH_GRAND_TOTALS
+
+
+def test_history_without_a_candidates_temperature_is_not_shuffled(
+    spark, town_dir, town_warehouse, configure
+):
+    town = Inputs(spark, town_dir)
+    facts.backfill(town_warehouse, town.entries, town.allowlist)
+    configure(NO_BROADCAST)
+    before = warmest_stops(town_warehouse, date(2021, 1, 2))
+    summer = [
+        entry(9, 24 * day + hour, station, f"2020-07-{day:02}T{hour:02}:00", temperature(9.0))
+        for station, day, hour in product(["WX2", "WX7"], range(1, 31), range(24))
+    ]
+    assert facts.backfill(town_warehouse, entry_frame(spark, *summer), town.allowlist) == 3600
+    after = warmest_stops(town_warehouse, date(2021, 1, 2))
+    assert shuffled_rows(after) == shuffled_rows(before) and after.collect() == before.collect()
+
+
+def test_a_rebuild_that_drops_no_key_reads_no_fact(spark, town_dir, town_warehouse, tmp_path):
+    town = Inputs(spark, town_dir)
+    facts.backfill(town_warehouse, town.entries, town.allowlist)
+    stored = list(tmp_path.glob("*/fact_temperature/**/*.parquet"))
+    for file in stored:
+        file.write_text("Made unreadable for the test")
+    with town_warehouse.begin() as change:
+        build(change, town.catalog, town.network)
+    assert stored and town_warehouse.latest_version() == change.version
 
 
 def test_a_lookup_splits_its_hot_key(spark, configure):

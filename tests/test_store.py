@@ -1,11 +1,13 @@
 """Tables change together or not at all, and constraints stop a change before it is seen."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from rimeway.warehouse.checks import IntegrityError, enforce, violations
-from rimeway.warehouse.incremental import compact
 from rimeway.warehouse.store import Warehouse
 from rimeway.warehouse.tables import Table
 from tests.support.compare import frame, rows_of
@@ -64,6 +66,41 @@ def test_the_second_of_two_writers_is_refused(warehouse):
     assert warehouse.snapshot().marks == {"winner": "first"}
 
 
+def test_two_commits_at_the_same_instant_never_both_succeed(warehouse):
+    together = Barrier(2)
+
+    def commit(writer: str) -> bool:
+        change = warehouse.begin()
+        change.marks["winner"] = writer
+        together.wait()
+        try:
+            change.commit()
+        except FileExistsError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(2) as pool:
+        for race in range(100):
+            writers = [f"first {race}", f"second {race}"]
+            winners = [writer for writer, won in zip(writers, pool.map(commit, writers)) if won]
+            assert winners == [warehouse.snapshot().marks["winner"]]
+    assert len(warehouse.commits.names()) == 101
+
+
+def test_revised_and_deleted_rows_stay_so_through_any_compaction(spark, tmp_path):
+    table, warehouse = replace(VISIT, revisable=True), Warehouse(spark, tmp_path)
+    with warehouse.begin() as change:
+        change.append(table, frame(spark, table.ddl, [(1, "a", 1), (1, None, 1), (2, "a", 1)]))
+    for rows in ([(1, "a", 2, False)], [(1, "a", 3, False), (1, None, None, True)]):
+        with warehouse.begin() as change:
+            change.revise(table, frame(spark, f"{table.ddl}, deleted boolean", rows))
+    for after_version, folders in ((3, 4), (1, 3), (0, 2)):
+        with warehouse.begin() as change:
+            change.compact(table, after_version)
+        assert len(change.tables[table.name]) == folders
+        assert rows_of(warehouse.read(table)) == [(1, "a", 3), (2, "a", 1)]
+
+
 def test_versions_count_the_commits_that_changed_something(warehouse):
     for version in range(2, 20):
         for _ in range(2):
@@ -90,8 +127,8 @@ def test_compaction_keeps_the_rows_and_rewrites_only_what_is_fragmented(spark, w
     before = warehouse.snapshot()
     for _ in range(2):
         with warehouse.begin() as change:
-            compact(change, VISIT)
-            compact(change, OWNER)
+            change.compact(VISIT)
+            change.compact(OWNER)
 
     assert warehouse.latest_version() == before.version + 1
     assert warehouse.read(VISIT, [1]).inputFiles() == before.read(VISIT, [1]).inputFiles()

@@ -10,21 +10,32 @@ from pyspark.errors import StreamingQueryException
 from rimeway.analytics.sensors import reporting_periods
 from rimeway.plans.loading.dimensions import build_warehouse
 from rimeway.streaming import loads, monitors, service, sink
+from rimeway.streaming.alerts import ALERT_READING, FREEZE_ALERT
 from rimeway.streaming.jobs import STREAM_JOBS, StreamSetting
 from rimeway.streaming.replay import Replay
 from rimeway.warehouse.incremental import HOURLY_READING
 from rimeway.warehouse.store import Change, Warehouse
 from rimeway.warehouse.tables import FACT_TEMPERATURE
 from tests.support.compare import assert_same_table, frame, rows_of, specified_table
-from tests.support.worlds import awkward_world, entry, small_town, temperature, write_raw
+from tests.support.work import NO_BROADCAST, watching_writes
+from tests.support.worlds import (
+    NIGHT,
+    awkward_world,
+    entry,
+    point,
+    small_town,
+    temperature,
+    write_raw,
+)
 
 FINAL_STATES = {
     "readings": ("stream_hourly_readings", HOURLY_READING),
     "route-warmest": ("stream_route_warmest", loads.ROUTE_WARMEST),
     "extremes": ("stream_sliding_extremes", monitors.SLIDING_EXTREMES),
     "activity": ("stream_station_uptime", monitors.STATION_ACTIVITY),
-    "alerts": ("stream_freeze_alerts", monitors.FREEZE_ALERT),
+    "alerts": ("stream_freeze_alerts", FREEZE_ALERT),
     "requests": ("stream_request_reconciliation", service.REQUEST_OUTCOME),
+    "service-health": ("stream_service_health", service.SERVICE_HEALTH),
 }
 
 
@@ -72,7 +83,7 @@ def test_a_late_reading_splits_an_alert_and_an_overturned_one_joins_it_again(spa
             for day, value in readings
         ]
         feeder.deliver(station_allowlist=[("WX1",)], observation_entries=entries)
-        alerts = feeder.warehouse.read(monitors.FREEZE_ALERT)
+        alerts = feeder.warehouse.read(FREEZE_ALERT)
         return rows_of(alerts.selectExpr("raised_datek % 100", "cleared_datek % 100", "min_value"))
 
     assert alerts_after(5, (1, -1.0), (2, 0.5), (4, -6.0)) == [(1, None, -6.0)]
@@ -81,13 +92,66 @@ def test_a_late_reading_splits_an_alert_and_an_overturned_one_joins_it_again(spa
     assert alerts_after(1, (3, 0.0), (9, 0.0)) == [(1, 8, -6.0)]
 
 
+def test_a_reading_after_a_frozen_month_needs_no_earlier_day(spark, tmp_path):
+    feeder = Feeder("alerts", tmp_path, Warehouse(spark, tmp_path / "warehouse"))
+    *month, latest = (
+        entry(day, 0, "WX1", f"2025-01-{day:02}T00:00", temperature(-float(day % 9 + 1)))
+        for day in range(1, 30)
+    )
+    feeder.deliver(station_allowlist=[("WX1",)], observation_entries=month)
+    with watching_writes() as work:
+        feeder.deliver(observation_entries=[latest])
+    assert work.files and not work.files_of(ALERT_READING.name) + work.files_of(FREEZE_ALERT.name)
+    assert rows_of(feeder.warehouse.read(FREEZE_ALERT)) == [("WX1", 20250101, 0, None, None, -9.0)]
+
+
+def crowded_night(stations: int) -> dict[str, list[tuple]]:
+    """Stations that each have a stop, a route, a request and one freezing reading."""
+    numbers, reading = range(stations), ("2025-01-12T03:00", temperature(-1.0))
+    return {
+        "station_catalog": [(n, None, f"WX{n}", None, point(n / 8, 1.5)) for n in numbers],
+        "station_allowlist": [(f"WX{n}",) for n in numbers],
+        "observation_requests": [(64 * n, f"WX{n}", None, None, NIGHT, 200) for n in numbers],
+        "observation_entries": [entry(64 * n, 0, f"WX{n}", *reading) for n in numbers],
+        "feed_stops": [(f"Q:{n}", "Stop", n / 8, 1.5) for n in numbers],
+        "feed_routes": [(f"L:{n}", None, f"Line {n}", None) for n in numbers],
+        "feed_trips": [(f"t{n}", f"L:{n}") for n in numbers],
+        "feed_stop_times": [(f"t{n}", f"Q:{n}") for n in numbers],
+    }
+
+
+@pytest.mark.parametrize("job", [*FINAL_STATES, "facts"])
+def test_a_batch_of_one_station_shuffles_no_other_stations_state(spark, tmp_path, configure, job):
+    world, feeder = crowded_night(300), Feeder(job, tmp_path, Warehouse(spark, tmp_path / "store"))
+    if job in ("route-warmest", "facts"):
+        build_warehouse(spark, write_raw(tmp_path / "raw", **world), feeder.warehouse.root)
+    feeder.deliver(**world)
+    configure(NO_BROADCAST)
+    request = (-1, "WX7", None, None, NIGHT, 200)
+    thaw = [entry(-1, hour, "WX7", f"2025-01-12T0{hour}:00", temperature(2.0)) for hour in (3, 4)]
+    write_raw(tmp_path, "thaw", observation_requests=[request], observation_entries=thaw)
+    writer = STREAM_JOBS[job](StreamSetting(str(tmp_path), feeder.warehouse))
+    with watching_writes() as work:
+        sink.catch_up(writer)
+    assert 0 < max(work.shuffled) < 30
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path):
+    warehouse, table = Warehouse(spark, tmp_path), loads.INGESTED_FILE
+    for number in range(18):
+        batch = frame(spark, table.ddl, [(number, "a")])
+        sink.apply_once(warehouse, "files", lambda to, rows: to.append(table, rows), batch, number)
+    assert len(warehouse.snapshot().tables[table.name]) == 4
+    assert rows_of(warehouse.read(table), "file_id") == list(zip(range(18)))
+
+
 def test_jobs_that_take_turns_on_one_warehouse_each_see_all_entries(town_warehouse, tmp_path):
     setting = StreamSetting(write_raw(tmp_path, "part", **small_town()), town_warehouse)
     for job in ("readings", "route-warmest", "alerts"):
         sink.catch_up(STREAM_JOBS[job](setting))
     assert town_warehouse.read(HOURLY_READING).count() == 5
     assert town_warehouse.read(loads.ROUTE_WARMEST).count() == 4
-    assert rows_of(town_warehouse.read(monitors.FREEZE_ALERT), "sourceid") == [("WX2",)]
+    assert rows_of(town_warehouse.read(FREEZE_ALERT), "sourceid") == [("WX2",)]
 
 
 def test_a_running_job_picks_up_files_as_they_arrive(town_warehouse, tmp_path):
