@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rimeway.llm.ragged import Ragged, row_sums
 from rimeway.llm.texts import map_texts, starts_character
-from rimeway.llm.tokens.machines import UNKNOWN_PENALTY, Lexicon, PreTokeniser
+from rimeway.llm.tokens.machines import UNKNOWN_PENALTY, Lexicon, PreTokeniser, lockstep_depth
 from rimeway.llm.tokens.model_file import NORMAL, PieceModel, read_model
 from rimeway.parallel import ship_with_tasks
 
@@ -49,7 +49,8 @@ def log_probabilities(model: PieceModel) -> np.ndarray:
 class Trie:
     """The prefixes of distinct, non-empty strings, numbered level by level from the root, 0.
 
-    `levels` holds the first node of each depth from 1 and the number of nodes.
+    `levels` holds the first node of each depth from 1, and then the first of the tails. Those are
+    what the few longest strings have beyond the `lockstep_depth`, each as a chain of its own.
     """
 
     def __init__(self, strings: Ragged):
@@ -59,7 +60,7 @@ class Trie:
         self.terminal = np.zeros(len(rows), np.intp)
         self.levels = [1]
         edges = np.zeros(len(strings.values) + 1, np.intp)
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(min(lengths.max(initial=0), lockstep_depth(lengths))):
             edge = nodes << 8 | strings.values[strings.offsets[rows] + depth]
             is_new = np.concatenate([[True], edge[1:] != edge[:-1]])
             nodes = is_new.cumsum() + (self.levels[-1] - 1)
@@ -67,7 +68,13 @@ class Trie:
             self.levels.append(int(nodes[-1]) + 1)
             longer = lengths[rows] > depth + 1
             rows, nodes = rows[longer], nodes[longer]
-        self.parent, self.label = np.divmod(edges[: self.levels[-1]], 256)
+        size = self.levels[-1]
+        for row, node in zip(rows, nodes):
+            tail = strings.values[slice(*strings.offsets[row : row + 2])][len(self.levels) - 1 :]
+            chain = np.arange(size, size + len(tail))
+            edges[chain], self.terminal[row] = np.append(node, chain[:-1]) << 8 | tail, chain[-1]
+            size += len(tail)
+        self.parent, self.label = np.divmod(edges[:size], 256)
 
 
 class UnigramCounter:
@@ -103,6 +110,12 @@ class UnigramCounter:
             # Longer pieces come later, so they win ties.
             won = offers == forward[end]
             tokens[end[won]] = tokens[origin[won]] + 1
+
+        best, count = memoryview(forward), memoryview(tokens)
+        in_tails = (memoryview(column[bounds[-1] :]) for column in (ends, origins, scores))
+        for end, origin, score in zip(*in_tails):
+            if best[origin] + score >= best[end]:
+                best[end], count[end] = best[origin] + score, count[origin] + 1
         return forward, tokens
 
     def _pieces_ending(self, trie: Trie) -> tuple[np.ndarray, ...]:

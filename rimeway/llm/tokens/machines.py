@@ -22,6 +22,15 @@ _IN_WORD, _IN_GAP, _AT_START = range(3)
 _COPY, _MARK_AND_COPY, _DROP = range(3)
 
 
+def lockstep_depth(lengths: np.ndarray) -> int:
+    """Up to which byte it pays to step strings of these lengths together, as arrays.
+
+    An array step costs about as much as 32 steps of a single string, so the last 32 strings of any
+    great length are better off alone.
+    """
+    return int(np.sort(lengths[lengths > 64])[:-32].max(initial=64))
+
+
 class Normaliser:
     """The model's rules for blanks, as a deterministic transducer with three states."""
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
 from rimeway.llm.ragged import Ragged
 from rimeway.llm.texts import starts_character
-from rimeway.llm.tokens.machines import UNKNOWN_PENALTY, Lexicon, PreTokeniser
+from rimeway.llm.tokens.machines import UNKNOWN_PENALTY, Lexicon, PreTokeniser, lockstep_depth
 from rimeway.llm.tokens.merge_filter import MergeFilter
 from rimeway.llm.tokens.model_file import BYTE, NORMAL, UNKNOWN, PieceModel
 from rimeway.parallel import ship_with_tasks
@@ -66,10 +69,14 @@ class PieceTransducer:
         All inputs are composed with the transducer in step, a byte at a time. A live state of the
         composition is an input `row`, a lexicon `state`, the `previous` piece and a `distance`.
         """
-        lengths = inputs.lengths
+        lengths, best_arcs = inputs.lengths, np.empty(len(inputs.values), np.int32)
+        for long_input in np.flatnonzero(lengths > lockstep_depth(lengths)):
+            span = slice(*inputs.offsets[long_input : long_input + 2])
+            best_arcs[span] = np.fromiter(self._best_arcs_alone(inputs.values[span]), np.int32)
+            lengths[long_input] = 0
+
         starts = inputs.offsets[np.argsort(-lengths)]
         unfinished = len(inputs) - np.cumsum(np.bincount(lengths))[:-1]
-        best_arcs = np.empty(len(inputs.values), np.int32)
         shortest, last = np.zeros(len(inputs)), np.full(len(inputs), self._unknown_id)
         row = state = previous = np.empty(0, np.intp)
         distance = np.empty(0)
@@ -100,6 +107,31 @@ class PieceTransducer:
             best_arcs[at] = last
         return best_arcs
 
+    def _best_arcs_alone(self, labels: np.ndarray) -> Iterator[int]:
+        """`_best_arcs` of a single input, expanding the composed machine as it goes."""
+
+        @lru_cache(1 << 16)
+        def arc(state: int, previous: int, label: int) -> tuple[int, int, float] | None:
+            _, reached = self._lexicon.step(np.array([state]), label)
+            if not len(reached):
+                return None
+            piece = self._lexicon.piece[reached]
+            ends = piece >= 0 and (not self._filter or self._filter.allows(previous, piece))
+            return reached.item(), piece.item(), self._weights[piece].item() if ends else np.inf
+
+        byte_ids, byte_weights = self._byte_ids.tolist(), self._byte_weights.tolist()
+        shortest, last, live = 0.0, self._unknown_id, []
+        for label in memoryview(labels):
+            before, live = [(0, last, shortest), *live], []
+            shortest, last = shortest + byte_weights[label], byte_ids[label]
+            for state, previous, distance in before:
+                if taken := arc(state, previous, label):
+                    state, piece, weight = taken
+                    live.append((state, previous, distance))
+                    if distance + weight <= shortest:
+                        shortest, last = distance + weight, piece
+            yield last
+
     def _trace_back(self, inputs: Ragged, best_arcs: np.ndarray) -> Ragged:
         on_path, widths = np.zeros(len(best_arcs), bool), self._surfaces.lengths
         start, at = inputs.offsets[:-1], inputs.offsets[1:] - 1

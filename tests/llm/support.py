@@ -109,7 +109,3 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     repeated = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -22,7 +22,7 @@ def signed(code: int) -> int:
 
 
 def clustered_codes(seed: int) -> set[int]:
-    """Chains of small steps, a dense crowd, many codes with one band in common, and the extremes."""
+    """Chains of small steps, a dense crowd, many codes that share a band, and the extremes."""
     rng, codes = random.Random(seed), {0, 7, 2**63, 2**64 - 1}
 
     def flipped(code: int, bits: int) -> int:

@@ -1,6 +1,7 @@
 """Encodings and counts against the SentencePiece library, for BPE and unigram models."""
 
 import os
+import random
 import struct
 from pathlib import Path
 
@@ -16,12 +17,13 @@ from rimeway.llm.tokens.coding import decode, encode, encode_and_decode
 from rimeway.llm.tokens.counts import Trie, UnigramCounter, count_tokens, log_probabilities
 from rimeway.llm.tokens.model_file import BYTE, DEFAULT_MODEL, read_model
 from rimeway.llm.tokens.transducer import PieceTransducer
-from tests.llm.support import documents, odd_rows, plan_of
+from tests.llm.support import documents, odd_rows
 from tests.support.compare import frame, in_order, raw_rows, rows_of
+from tests.support.work import plan_of
 
 TEXTS = st.lists(
     st.text(st.characters(exclude_categories=["Cs"], exclude_characters="▁"), max_size=20)
-    | st.text("aeinst -=.\r", max_size=60)
+    | st.text("aeinst -=.\r", max_size=150)
     | st.text(" =*", max_size=80),
     max_size=8,
 )
@@ -105,6 +107,16 @@ def test_odd_rows_are_encoded_and_come_back(spark, library):
     assert rows_of(decode(encode(docs))) == in_order((row[0], row[3]) for row in expected)
 
 
+def test_one_endless_word_among_short_ones(library, unigram_library):
+    letters = "".join(random.Random(0).choices("aeinst", k=5_000))
+    texts = ["short words", "a" * 300_001, "ab" * 700 + " " * 999 + "x", letters, letters + "ed"]
+    model, strings = read_model(), pa.array(texts)
+    assert as_lists(PieceTransducer(model).encode(strings)) == library.encode(texts)
+    counts = UnigramCounter(model).count(strings)["n_tokens"]
+    # The library adds scores up in single precision, which over a long text can tip a near tie.
+    assert counts.tolist() == pytest.approx(list(map(len, unigram_library.encode(texts))), rel=2e-3)
+
+
 def test_any_ids_can_be_decoded(spark, library):
     hello, broken = library.encode("Hello you"), library.piece_to_id("<0xFF>")
     rows = enumerate([[1, *hello, 2], [broken], [0, None, -5, 2**31 - 1], [1], [], None])
