@@ -6,7 +6,6 @@ and layout. Patterns have no unbounded group, so no text can exhaust the matcher
 
 from __future__ import annotations
 
-import calendar
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -223,7 +222,8 @@ class CalendarDate(Format):
         return F.try_make_timestamp_ntz(*numbers, *[F.lit(0)] * 3).cast("date")
 
 
-_MONTHS = [month.name.title() for month in calendar.Month]
+_MONTHS = """January February March April May June July August September October November
+    December""".split()
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", f"(?:{'|'.join(_MONTHS)})", r"[1-9]\d?"
 _DATES = (
     rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]{_YEAR}"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
+import sys
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,15 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, TRIAL_KEY)
 
 
+def corpus_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of this module that start with (spark, data_dir), by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(sys.modules[__name__], inspect.isfunction)
+        if function.__module__ == __name__ and "data_dir" in inspect.signature(function).parameters
+    }
+
+
 def specification(name: str) -> str:
     """The DuckDB statement, stored beside this module, of what the query `name` returns."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")

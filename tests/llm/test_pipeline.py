@@ -1,6 +1,5 @@
 """Each stage's decisions take effect, and the stages together give the pipeline's result."""
 
-import inspect
 from collections import Counter
 
 import pytest
@@ -8,7 +7,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from rimeway.llm import queries
+from rimeway.llm.__main__ import main
+from rimeway.llm.queries import corpus_queries, token_counts
 from rimeway.llm.tables import read_table
 from rimeway.llm.tokens.coding import decode
 from rimeway.scratch import materialize
@@ -19,11 +19,7 @@ from tests.support.compare import rows_of
 ADDRESS = "someone@example.org"
 GOOD = list(range(60))
 
-QUERIES = [
-    query
-    for _, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and "data_dir" in inspect.signature(query).parameters
-]
+QUERIES = corpus_queries().values()
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +93,12 @@ def test_later_stages_also_take_unfiltered_rows(spark, corpus_dir, outputs, name
     assert len(stage(spark, outputs[0], corpus_dir).collect()) >= len(GOOD)
 
 
+def test_a_query_can_be_run_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["token_counts", f"--inputs={corpus_dir}", f"--output={tmp_path}/counts"])
+    written = spark.read.parquet(f"{tmp_path}/counts")
+    assert rows_of(written) == rows_of(token_counts(spark, corpus_dir))
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda each: each.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
