@@ -28,6 +28,7 @@ class Training:
     buckets: int = 1 << 17
     dimensions: int = 8
     epochs: int = 5
+    min_steps: int = 4_000
     learning_rate: float = 0.2
     seed: int = 0
 
@@ -76,11 +77,16 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
 def descend(
     bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], training: Training
 ) -> SubwordModel:
-    """Minimise the cross-entropy one example at a time, at a rate that falls to zero."""
+    """Minimise the cross-entropy one example at a time, at a rate that falls to zero.
+
+    The labels take turns, so that the rarer one is learned as well as the other.
+    """
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(training.epochs)])
+    turns = max(training.epochs * len(bags), training.min_steps) // 2
+    by_label = (np.flatnonzero(np.equal(labels, label)) for label in sorted(set(labels)))
+    order = np.ravel([np.resize(random.permutation(each), turns) for each in by_label], "F")
     for example, rate in zip(order, np.linspace(training.learning_rate, 0, len(order))):
         used, shares = bags[example]
         rows = vectors.take(used, axis=0)
