@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimeway.llm.prefix_sums import key_range, with_positions
+from rimeway.llm.prefix_sums import stretch_totals
 from rimeway.session import shuffle_partitions
 
 
@@ -26,8 +27,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
         raise ValueError("Shard weights must be finite and not negative, and one must be positive")
 
     def draw(weight: Column, shard: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, shard), 12) + 0.5) / 2.0**52
-        return weight / -F.log(uniform)
+        return weight / -F.log(_uniform(key, shard))
 
     draws = F.transform(F.lit([float(weight) for weight in weights]), draw)
     ranked = F.transform(draws, lambda drawn, shard: F.struct(drawn, (-shard).alias("precedence")))
@@ -38,19 +38,30 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     """Each row as the struct `record`, so that no name can clash, with its `shard` and `slot`.
 
     Slots number a shard's records from 0 without gaps, in the order of a hash of the key, so
-    reading them in turn gives a reproducible shuffle. No shard is sorted in one task. Only the key
+    reading them in turn gives a reproducible shuffle. Each shard is cut into ranges of that hash,
+    as many as its share of the shuffle partitions, and a task sorts one of them. Only the key
     matters: null is a key like any other, and rows that share one take neighbouring slots.
     """
-    stretches = math.ceil(4 * shuffle_partitions(rows.sparkSession) * max(weights) / sum(weights))
-    order = F.xxhash64(key, F.lit("slot"))
+    shard, order = F.col("group"), F.col("order")
     placed = rows.select(
         F.struct("*").alias("record"),
         shard_of(F.col(key), weights).alias("group"),
-        key_range(order, stretches).alias("stretch"),
-        order.alias("order"),
+        _uniform(F.col(key), F.lit("slot")).alias("order"),
+    )
+    shares = np.array(weights) / sum(weights)
+    stretches = np.ceil(shares * shuffle_partitions(rows.sparkSession)).astype(np.int32)
+    first, count = F.lit(stretches.cumsum() - stretches)[shard], F.lit(stretches)[shard]
+    placed = placed.withColumn("stretch", (first + F.floor(order * count)).cast("int"))
+
+    # One row for each partition of the result.
+    starts = F.broadcast(stretch_totals(placed, F.lit(1)))
+    in_stretch = Window.partitionBy("group", "stretch").orderBy(order, F.col("record")[key])
+    slot = F.col("start") + F.row_number().over(in_stretch) - 1
+    return (
+        placed.join(starts, ["group", "stretch"])
+        .repartitionById(int(stretches.sum()), "stretch")
+        .select("record", shard.alias("shard"), slot.alias("slot"))
     )
-    numbered = with_positions(placed, ["order", F.col("record")[key]])
-    return numbered.selectExpr("record", "`group` as shard", "position as slot")
 
 
 def write_shards(
@@ -58,11 +69,10 @@ def write_shards(
 ) -> DataFrame:
     """Store the result of `assign_shards` as Parquet, a folder per shard, and read it back.
 
-    `location` must not exist yet. Each file is in slot order; an empty shard has no folder.
+    `location` must not exist yet. A file holds consecutive slots; an empty shard has no folder.
     """
     assigned = assign_shards(rows, weights, key)
-    in_order = assigned.sortWithinPartitions("shard", "slot")
-    in_order.write.parquet(location, partitionBy="shard", compression="zstd")
+    assigned.write.parquet(location, partitionBy="shard", compression="zstd")
     return rows.sparkSession.read.schema(assigned.schema).parquet(location)
 
 
@@ -70,3 +80,8 @@ def moves(sharded: DataFrame, new_weights: Sequence[float], key: str = "doc_id")
     """The rows of an `assign_shards` result that change their shard, with their `new_shard`."""
     new_shard = shard_of(F.col("record")[key], new_weights)
     return sharded.withColumn("new_shard", new_shard).where("new_shard != shard")
+
+
+def _uniform(*columns: Column) -> Column:
+    """A hash of the columns, strictly between 0 and 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
