@@ -18,7 +18,7 @@ BASE = 1.3
 # Neighbouring query nodes that descend together, as the rows of one matrix product.
 _QUERY_GROUP = 32
 # Bounds are widened by this share of the largest possible score, to outweigh any rounding.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -110,8 +110,8 @@ def contenders(
         our_level, their_level = queries.level(depth), data.level(depth)
         our_centres, their_centres = our_level.starts[ours], their_level.starts[theirs]
         our_norms, their_norms = queries.norms[our_centres], data.norms[their_centres]
-        our_radii = our_level.radii[ours] * (1 + _SLACK) + our_norms * _SLACK
-        their_radii = their_level.radii[theirs] * (1 + _SLACK)
+        our_radii = our_level.radii[ours] * (1 + SLACK) + our_norms * SLACK
+        their_radii = their_level.radii[theirs] * (1 + SLACK)
 
         scores = queries.points[our_centres] @ data.points[their_centres].T
         spread = np.outer(our_radii, their_norms)

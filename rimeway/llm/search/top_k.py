@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rimeway.llm.search.cover_tree import CoverTree, contenders
+from rimeway.llm.search.cells import Cells
+from rimeway.llm.search.tiles import EXACT_IN_DOUBLE, search_tile
 from rimeway.operators.skew import first_per_key, lane, top_per_key
-from rimeway.parallel import ship_with_tasks
+from rimeway.scratch import materialize
 
-ship_with_tasks(__name__)
-
-_LONG = np.iinfo(np.int64)
-_EXACT_IN_DOUBLE = 2.0**53
+MAX_CELLS = 1_024
+_HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantise(vector: Column | str, scale: float) -> Column:
@@ -26,7 +22,7 @@ def quantise(vector: Column | str, scale: float) -> Column:
 
     def floored(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLE, F.floor(scaled)).otherwise(scaled)
+        return F.when(F.abs(scaled) < EXACT_IN_DOUBLE, F.floor(scaled)).otherwise(scaled)
 
     return F.transform(vector, floored)
 
@@ -39,9 +35,10 @@ def top_inner_products(
     Both sides have a bigint `vec_id` and a `vector` of whole numbers. A query never finds its own
     id, ties go to the smaller `vec_id`, and with fewer than `k` candidates all are returned.
 
-    Each side is hashed into blocks of about `tile_rows` by id, so equal vectors spread out. A task
-    takes one block of each side, indexes both in cover trees of `tree_rows` and searches those in
-    turn, each search starting from the scores found so far. It passes on only `k` rows per query.
+    The data is covered by up to `MAX_CELLS` cells. A query searches the most promising one first,
+    and is then sent only to those whose radius could hold something as good as its kth score.
+    Within a cell both sides are hashed by id into blocks of about `tile_rows`, so equal vectors
+    spread out, and a task searches one block of each through cover trees of `tree_rows`.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Of rows that
     share an id the least vector counts. Shorter vectors are padded with zeros, and scores beyond
@@ -49,80 +46,59 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, data_blocks = (
-        max(math.ceil(side.count() / tile_rows), 1) for side in (queries, data)
-    )
-    query_tiles = _tiles(queries, "query_block", query_blocks, "data_block", data_blocks)
-    data_tiles = _tiles(data, "data_block", data_blocks, "query_block", query_blocks)
-    found = (
-        query_tiles.groupBy("query_block", "data_block")
-        .cogroup(data_tiles.groupBy("query_block", "data_block"))
-        .applyInArrow(
-            lambda asking, stored: _search_tile(asking, stored, k, tree_rows),
-            "query_id bigint, vec_id bigint, score bigint",
+    queries, data = _usable(queries), materialize(_usable(data))
+    if not (size := data.count()):
+        return _ranked(data.sparkSession.createDataFrame([], _HITS), k)
+    cells = Cells(data, min(math.ceil(size / tree_rows), MAX_CELLS))
+
+    def search(visitors: DataFrame) -> DataFrame:
+        asking, stored = _tiles(visitors, cells, tile_rows)
+        return asking.cogroup(stored).applyInArrow(
+            lambda one, other: search_tile(one, other, k, tree_rows), _HITS
         )
-    )
-    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    homed = materialize(cells.with_homes(queries))
+    at_home = search(homed.withColumns({"cell": F.col("home"), "known": F.lit(-math.inf)}))
+    at_home = materialize(_ranked(at_home, k))
+    kth = at_home.where(f"rank = {k}").selectExpr("query_id as vec_id", "double(score) as known")
+    informed = homed.join(kth, "vec_id", "left").fillna(-math.inf, "known")
+    travellers = materialize(cells.with_rivals(informed))
+    abroad = search(travellers.withColumn("cell", F.explode("rivals")))
+    return _ranked(at_home.drop("rank").unionByName(abroad), k)
 
 
-def _tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """The usable rows with their `own` block, once for each block of the `other` side."""
+def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector")
     )
-    return first_per_key(usable, ["vec_id"], ["vector"]).select(
-        "vec_id",
-        "vector",
-        lane(own_blocks, "vec_id").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
+    return first_per_key(usable, ["vec_id"], ["vector"])
+
+
+def _tiles(visitors: DataFrame, cells: Cells, tile_rows: int) -> tuple[GroupedData, GroupedData]:
+    """Queries and data, grouped so that within a cell each block meets each of the other side."""
+    visits = np.zeros_like(cells.sizes)
+    for cell, count in visitors.groupBy("cell").count().collect():
+        visits[cell] = count
+    query_blocks, data_blocks = (
+        F.lit(np.ceil(rows / tile_rows).astype(np.int32))[F.col("cell")]
+        for rows in (visits, cells.sizes)
+    )
+
+    def tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
+        placed = rows.where(other_blocks > 0).withColumn(own, lane(own_blocks, "vec_id"))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        return copies.groupBy("cell", "query_block", "data_block")
+
+    asking = visitors.select("cell", "vec_id", "vector", "known")
+    stored = cells.rows.select("cell", "vec_id", "vector")
+    return (
+        tiled(asking, "query_block", query_blocks, "data_block", data_blocks),
+        tiled(stored, "data_block", data_blocks, "query_block", query_blocks),
     )
 
 
-def _search_tile(queries: pa.Table, data: pa.Table, k: int, tree_rows: int) -> pa.Table:
-    lengths = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, data))
-    width = max(length or 1 for length in lengths)
-    data_trees = list(_trees(data, width, tree_rows)) if queries.num_rows else []
-    results = [np.empty((3, 0), np.int64)]
-    for query_ids, query_points, query_tree in _trees(queries, width, tree_rows):
-        best, known = np.empty((3, 0), np.int64), np.full(len(query_ids), -np.inf)
-        for data_ids, data_points, data_tree in data_trees:
-            found = [best]
-            # One more than k, since a query may meet itself.
-            for query, row in contenders(query_tree, data_tree, k + 1, known):
-                scores = _exact_products(query_points[query], data_points[row])
-                hits = np.stack([query, data_ids[row], scores])
-                found.append(_best(hits[:, query_ids[query] != data_ids[row]], k)[0])
-            best, places = _best(np.hstack(found), k)
-            known[best[0, places == k]] = best[2, places == k]
-        results.append(np.stack([query_ids[best[0]], best[1], best[2]]))
-    return pa.table(list(np.hstack(results)), names=["query_id", "vec_id", "score"])
-
-
-def _trees(rows: pa.Table, width: int, tree_rows: int) -> Iterator[tuple]:
-    """The ids, the padded points and the tree of each slice of `rows`."""
-    for start in range(0, rows.num_rows, tree_rows):
-        part = rows.slice(start, tree_rows)
-        lengths = pc.list_value_length(part["vector"]).to_numpy()
-        points = np.zeros((part.num_rows, width))
-        points[np.arange(width) < lengths[:, None]] = pc.list_flatten(part["vector"]).to_numpy()
-        yield part["vec_id"].to_numpy(), points, CoverTree(points)
-
-
-def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    terms = left * right
-    large = np.abs(terms).sum(axis=1) >= _EXACT_IN_DOUBLE
-    scores = np.where(large, 0, terms.sum(axis=1)).astype(np.int64)
-    for row in np.flatnonzero(large):
-        exact = sum(int(a) * int(b) for a, b in zip(left[row], right[row]))
-        scores[row] = min(max(exact, _LONG.min), _LONG.max)
-    return scores
-
-
-def _best(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of columns (query, id, score), each query's `k` best and their places from 1."""
-    hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
-    places = np.arange(1, hits.shape[1] + 1) - np.searchsorted(hits[0], hits[0])
-    return hits[:, places <= k], places[places <= k]
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")

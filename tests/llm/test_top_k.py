@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from rimeway.llm import queries
+from rimeway.llm.search.cells import Cells
 from rimeway.llm.search.cover_tree import CoverTree, contenders
 from rimeway.llm.search.top_k import top_inner_products
 from tests.llm.support import with_clashes, write_corpus
@@ -83,6 +84,21 @@ def test_queries_never_visit_the_points_of_distant_clusters():
     assert len(visited) < 300
 
 
+def test_queries_are_sent_only_to_cells_that_could_matter(spark, monkeypatch):
+    rng, routed, with_rivals = np.random.default_rng(3), [], Cells.with_rivals
+    points = np.rint(1000 * np.eye(12).repeat(50, axis=0) + rng.normal(0, 9, (600, 12)))
+
+    def watched(cells, asking):
+        routed.append(with_rivals(cells, asking))
+        return routed[0]
+
+    monkeypatch.setattr(Cells, "with_rivals", watched)
+    rows = list(enumerate(points.tolist()))
+    found = search(spark, rows[::10], rows, 5, tree_rows=50)
+    assert len(found) == 300 and all(query // 50 == key // 50 for query, _, key, _ in found)
+    assert routed[0].where("size(rivals) > 0").isEmpty()
+
+
 def test_the_query_meets_its_specification(spark, sample_dir, tmp_path):
     rows = raw_rows(sample_dir, "embeddings", "vec_id", "embedding")
     rows += [(-50, rows[1][1]), (-100, None), (-150, [NAN] * 64), (-1, [None] * 64)]
