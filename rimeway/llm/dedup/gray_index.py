@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.llm.dedup.gray_tree import close_pairs
-from rimeway.llm.prefix_sums import with_positions
+from rimeway.llm.prefix_sums import key_range, with_positions
 from rimeway.operators.components import local_roots
 from rimeway.parallel import ship_with_tasks
 from rimeway.scratch import materialize
@@ -31,9 +31,16 @@ ship_with_tasks(__name__)
 
 _SIGN_BIT = -(2**63)
 
+# A block: the bits set in all and in any of its codes, and the Gray ranks of the first and last.
+_BLOCK = {
+    "tree": "int",
+    **dict.fromkeys(["in_all", "in_any", "first", "last"], "bigint"),
+    "codes": "array<bigint>",
+}
+
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, block_size: int = 16_384, fan_out: int = 32
+    fingerprints: DataFrame, max_distance: int, block_size: int = 10_000, fan_out: int = 32
 ) -> DataFrame:
     """Edges `a`, `b` that connect the distinct bigints of the column `fingerprint`.
 
@@ -44,7 +51,7 @@ def hamming_links(
         raise ValueError("max_distance must be from 0 to 63")
     band_bits = 64 // (max_distance + 1)
     blocks = materialize(_blocks(fingerprints, max_distance + 1, band_bits, block_size))
-    pairs = _close_blocks(blocks.drop("codes"), max_distance, fan_out)
+    pairs = _close_blocks(blocks.drop("codes"), max_distance, band_bits, fan_out)
 
     def search(batches):
         for batch in batches:
@@ -52,7 +59,7 @@ def hamming_links(
                 codes = left.values.to_numpy(), right.values.to_numpy() if right.is_valid else None
                 yield from _forest(*codes, max_distance, band_bits, tree.as_py() * band_bits)
 
-    codes = blocks.select("tree", "node", "codes")
+    codes = blocks.select("tree", "first", "codes")
     return (
         pairs.join(codes.toDF("tree", "one", "left"), ["tree", "one"])
         .join(codes.toDF("tree", "other", "right"), ["tree", "other"])
@@ -63,53 +70,53 @@ def hamming_links(
 
 
 def _blocks(fingerprints: DataFrame, trees: int, band_bits: int, block_size: int) -> DataFrame:
-    """The lowest nodes that Spark sees: `block_size` consecutive `codes` of a `tree` each."""
-    rotated = fingerprints.withColumn("group", F.explode(F.lit(list(range(trees)))))
-    turn = f"`group` * {band_bits}"
+    """The lowest nodes that Spark sees: up to `block_size` consecutive `codes` of a `tree` each."""
+    rotated = fingerprints.withColumn("tree", F.explode(F.lit(list(range(trees)))))
+    turn = f"tree * {band_bits}"
     code = F.expr(f"shiftleft(fingerprint, {turn}) | shiftrightunsigned(fingerprint, 64 - {turn})")
-    entries = rotated.select("group", code.alias("code"), code.alias("rank"))
+    entries = rotated.select("tree", code.alias("code"), code.alias("rank"))
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
     entries = entries.withColumn("rank", F.col("rank").bitwiseXOR(_SIGN_BIT))
 
-    # The range bounds are sampled, so the ranges are stored before anything is numbered by them.
-    ranged = entries.repartitionByRange("group", "rank")
-    stretches = materialize(ranged.withColumn("stretch", F.spark_partition_id()))
-    numbered = with_positions(stretches, ["rank"])
-    band = F.shiftright("rank", 64 - band_bits)
-    node = F.expr(f"position div {block_size}")
-    return numbered.groupBy(F.col("group").alias("tree"), node.alias("node")).agg(
-        *_summary("code", "code", band, band),
-        F.sort_array(F.collect_list(F.struct("rank", "code")))["code"].alias("codes"),
-    )
-
-
-def _summary(in_all, in_any, first_band, last_band) -> list[Column]:
-    """A node's bits that are set in all and in any of its codes, and its span of band ranks."""
-    return [
-        F.bit_and(in_all).alias("in_all"),
-        F.bit_or(in_any).alias("in_any"),
-        F.min(first_band).alias("first_band"),
-        F.max(last_band).alias("last_band"),
-    ]
-
-
-def _close_blocks(blocks: DataFrame, max_distance: int, fan_out: int) -> DataFrame:
-    """The pairs of blocks, `one` not after `other`, that survive the descent from each root."""
-    last_block = blocks.agg(F.max("node")).first()[0] or 0
-    depth = max(math.ceil(math.log(last_block + 2, fan_out)), 1)
+    def pack(batches):
+        for batch in batches:
+            trees, codes, ranks = (column.to_numpy() for column in batch.columns)
+            cuts = {*range(0, len(trees), block_size), *np.flatnonzero(np.diff(trees)) + 1}
+            starts = np.array(sorted(cuts), np.intp)
+            offsets = np.append(starts, len(trees))
+            shared = (bits.reduceat(codes, starts) for bits in (np.bitwise_and, np.bitwise_or))
+            block = [trees[starts], *shared, ranks[starts], ranks[offsets[1:] - 1]]
+            yield pa.record_batch([*block, pa.ListArray.from_arrays(offsets, codes)], list(_BLOCK))
+
+    ranged = entries.repartitionByRange("tree", "rank").sortWithinPartitions("tree", "rank")
+    return ranged.mapInArrow(pack, ", ".join(map(" ".join, _BLOCK.items())))
+
+
+def _close_blocks(blocks: DataFrame, max_distance: int, band_bits: int, fan_out: int) -> DataFrame:
+    """The pairs of blocks that survive the descent from each root, as their first ranks."""
+    stretches = {"group": F.col("tree"), "stretch": key_range(F.col("first"), 64)}
+    numbered = materialize(with_positions(blocks.withColumns(stretches), ["first"]))
+    last_block = numbered.agg(F.max("position")).first()[0] or 0
     differing = "(a.in_all & ~b.in_any) | (b.in_all & ~a.in_any)"
-    pairs = blocks.where("node = 0").selectExpr("tree", "node as one", "node as other")
-    for level in reversed(range(depth)):
-        nodes = blocks.groupBy("tree", F.expr(f"node div {fan_out**level}").alias("node"))
-        nodes = nodes.agg(*_summary("in_all", "in_any", "first_band", "last_band"))
+    bands_meet = F.shiftright("a.last", 64 - band_bits) >= F.shiftright("b.first", 64 - band_bits)
+
+    pairs = numbered.where("position = 0").selectExpr("tree", "0L as one", "0L as other")
+    for level in reversed(range(math.ceil(math.log(last_block + 2, fan_out)))):
+        nodes = numbered.groupBy("tree", F.expr(f"position div {fan_out**level} as node")).agg(
+            F.bit_and("in_all").alias("in_all"),
+            F.bit_or("in_any").alias("in_any"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
         children = nodes.select("tree", F.expr(f"node div {fan_out}"), F.struct("*"))
+        name = "node" if level else "first"
         pairs = (
             pairs.join(children.toDF("tree", "one", "a"), ["tree", "one"])
             .join(children.toDF("tree", "other", "b"), ["tree", "other"])
-            .where("a.node <= b.node and a.last_band >= b.first_band")
-            .where(f"bit_count({differing}) <= {max_distance}")
-            .selectExpr("tree", "a.node as one", "b.node as other")
+            .where(f"a.node <= b.node and bit_count({differing}) <= {max_distance}")
+            .where(bands_meet)
+            .selectExpr("tree", f"a.{name} as one", f"b.{name} as other")
         )
     return pairs
 

@@ -44,7 +44,7 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     return in_order((key, code, min(members[least[code]], default=None)) for key, code in prints)
 
 
-@pytest.mark.parametrize("max_distance, block_size", [(3, 16_384), (3, 20), (5, 150), (0, 150)])
+@pytest.mark.parametrize("max_distance, block_size", [(3, 10_000), (3, 20), (5, 150), (0, 150)])
 def test_links_connect_exactly_what_all_pairs_would(spark, max_distance, block_size):
     codes = clustered_codes(max_distance)
     fingerprints = frame(spark, "fingerprint bigint", zip(map(signed, codes)))
