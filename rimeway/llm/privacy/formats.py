@@ -39,7 +39,7 @@ def _found(value: Column, pattern: str) -> Column:
 
 @dataclass(frozen=True)
 class Format:
-    """One `kind` of value. `pattern` finds candidates, and `is_valid` decides."""
+    """One `kind` of value. `pattern` finds candidates at an `OPENING`, and `is_valid` decides."""
 
     kind: str
     pattern: str
@@ -229,10 +229,13 @@ _DATES = (
     rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]{_YEAR}"
     rf"|{_DAY} {_MONTH} {_YEAR}|{_MONTH} {_DAY}, {_YEAR}"
 )
-_SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
+_SECRET_NAMES = "[a-z]{0,24}?(?:password|passwd|secret|token|api[_-]?key)"
 
 # Every value holds one of these, so a text without any needs no search.
 TRIGGER = r"[\d@=:]|AKIA"
+# No value starts inside a word, and each has a trigger in or just after its first word. Testing
+# that first spares nearly every place in a text the patterns themselves.
+OPENING = r"(?<![A-Za-z])(?=[^\s\d@=:]{0,64}+ ?[\d@=:]|AKIA)"
 
 
 def standard_formats(day_first: bool = False) -> list[Format]:
@@ -253,7 +256,7 @@ def standard_formats(day_first: bool = False) -> list[Format]:
         Characters(
             "secret",
             rf"""(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?(?=[^\s"']{{0,255}}\d)[^\s"']{{8,}}+""",
-            r"[A-Za-z\d](?<!^[^=:]{1,16})",
+            r"[A-Za-z\d](?<!^[^=:]{1,32})",
             _KEEPING_HEX,
         ),
         Characters(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.llm.privacy.feistel import let, permute
-from rimeway.llm.privacy.formats import TRIGGER, Format, standard_formats, weave
+from rimeway.llm.privacy.formats import OPENING, TRIGGER, Format, standard_formats, weave
 
 _SPANS = "array<struct<kind: string, start: int, length: int>>"
 
@@ -28,7 +28,7 @@ def pseudonymised(
     and has no spans. Plans and event logs show a digest that serves as the key: guard them like it.
     """
     formats = formats or standard_formats()
-    pattern = "|".join(f"(?:{each.pattern})" for each in formats)
+    pattern = f"{OPENING}(?:{'|'.join(each.pattern for each in formats)})"
     secret = hashlib.sha256(key.encode()).hexdigest()
     candidates = F.regexp_extract_all(text, F.lit(pattern), 0)
     replaced = F.transform(candidates, lambda value: _replace(value, formats, secret, inverse))
