@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimeway.scratch import materialize
+
 SIDES = ("chosen", "rejected")
-_PART = ["conv_id", "part"]
+_PART = ["conv_id", "stretch"]
 
 
 @dataclass(frozen=True)
@@ -69,30 +71,33 @@ def format_preferences(
     `conv_id`, `part`, `prompt_turns`, `prompt`, the completions `chosen` and `rejected`, their
     trained spans `chosen_mask` and `rejected_mask`, and `trainable`: both have such a span.
 
-    A pair is one row, of part 0. Turn numbers from `turns_per_part` on continue in further parts,
-    which join up to the whole texts, so that no endless conversation is gathered in one place.
+    A pair is one row, of part 0. One that runs past `turns_per_part` turn numbers, or has far more
+    rows than numbers, continues in further parts, which join up to the whole texts. So no endless
+    conversation is gathered in one place.
 
-    Turns go by number, then role and text; those without a number come first. Repeated rows count
+    Turns go by number, then by content; those without a number come first. Repeated rows count
     once. A null text is empty, a null role is `missing_role`, and rows without a `conv_id` belong
     to no pair. Equal conversations are all prompt; if a side is missing, the prompt is empty. Other
     columns are ignored.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    part = F.greatest(F.expr(f"turn div {turns_per_part}"), F.lit(0))
-    turns = turns.withColumn("part", part)
+    turns = _in_stretches(turns, turns_per_part)
 
     # Whether an earlier part has forked is found from digests, so the texts are shuffled only once.
-    digests = _aligned(turns.withColumn("text", F.sha2("text", 256)))
-    parts = Window.partitionBy("conv_id").orderBy("part")
-    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
     forks = F.col("common") < F.greatest(*map(F.size, SIDES))
-    forked = digests.select(*_PART, F.max(forks).over(earlier).alias("forked")).where("forked")
+    history = _aligned(turns.withColumn("text", F.sha2("text", 256))).select(
+        *_PART,
+        (F.row_number().over(in_order) - 1).alias("part"),
+        F.max(forks).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("forked"),
+    )
 
-    pairs = _aligned(turns).join(forked, _PART, "left")
+    pairs = _aligned(turns).join(history.where("part > 0"), _PART, "left")
     pairs = pairs.withColumn("common", F.when(F.col("forked"), 0).otherwise(F.col("common")))
     rest = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in SIDES}
     formatted = pairs.select(
-        *_PART,
+        "conv_id",
+        F.zeroifnull("part").alias("part"),
         F.col("common").alias("prompt_turns"),
         template.render(F.slice("chosen", 1, F.col("common"))).alias("prompt"),
         *(template.render(rest[side]).alias(side) for side in SIDES),
@@ -111,6 +116,17 @@ def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     )
 
 
+def _in_stretches(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the `stretch` of each turn: its block of numbers, split by number and hash if crowded."""
+    turns = turns.withColumn("block", F.greatest(F.expr(f"turn div {turns_per_part}"), F.lit(0)))
+    digest = F.xxhash64("turn", "role", "text")
+    sizes = turns.groupBy("conv_id", "block").agg(F.count_distinct(digest).alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > 2 * turns_per_part))
+    finer = F.struct("turn", F.pmod(digest, F.expr(f"size div {turns_per_part}")).alias("lane"))
+    stretch = F.struct("block", F.when(F.col("size").isNotNull(), finer).alias("finer"))
+    return turns.join(crowded, ["conv_id", "block"], "left").withColumn("stretch", stretch)
+
+
 def _aligned(turns: DataFrame) -> DataFrame:
     """Per part, each side's turns in order, and how many opening turns are `common` to both."""
     turn = F.struct("turn", "role", "text")

@@ -67,6 +67,16 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
     assert row.rejected_mask == [(12, 10**6 + 14)] and row.trainable
 
 
+def test_a_flood_of_turns_under_one_number_is_split_and_kept_whole(spark):
+    flood = [(1, 0, "user", f"message {n}") for n in range(3000)]
+    chosen, rejected = ([*flood, (1, 1, "assistant", answer)] for answer in ("yes", "no"))
+    parts = formatted(spark, chosen, rejected, SHORT, 100)
+    assert [part.part for part in parts] == list(range(len(parts)))
+    assert sum(part.prompt_turns for part in parts) == 3000
+    assert max(part.prompt_turns for part in parts) < 200
+    assert "".join(part.chosen + part.rejected for part in parts).count("[[") == 2
+
+
 def test_equal_and_lone_conversations_are_kept_but_not_trainable(spark):
     equal = [(1, 0, "user", "hi"), (1, 1, "assistant", "ho")]
     rows = formatted(spark, equal, [*equal, (2, 0, "assistant", "alone")], SHORT)
