@@ -3,54 +3,40 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.operators.integrity import union_all
 from rimeway.operators.skew import lane, lookup
-from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 
 _LAYERS_PER_UNION = 50
 _MAX_PARTS = 1_024
 
 
-class _Frontier(NamedTuple):
-    """Groups or members just reached, through how many rows, and the parts that they lead into."""
-
-    rows: DataFrame
-    size: int
-    parts: list[int]
-
-
 class Junctions:
-    """The memberships that can still lead anywhere, stored in hashed parts by either column."""
-
-    def __init__(self, rows: DataFrame, size: int, rows_per_part: int):
-        self.size = size
-        self._parts = min(max(math.ceil(size / rows_per_part), 1), _MAX_PARTS)
-        writes = [partial(self._store, rows, column) for column in rows.columns]
-        self.by = dict(zip(rows.columns, concurrently(rows.sparkSession, *writes)))
-
-    def _store(self, rows: DataFrame, column: str) -> DataFrame:
-        placed = rows.withColumn("part", lane(self._parts, column)).hint("rebalance", "part")
-        return materialize(placed, partition_by="part")
-
-    def frontier(self, rows: DataFrame, column: str) -> _Frontier:
-        """The distinct values of `column`, with the number of `rows` behind them."""
-        stored = materialize(rows.groupBy(column).count())
-        size, parts = stored.agg(F.sum("count"), F.collect_set(lane(self._parts, column))).first()
-        return _Frontier(stored.select(column), size or 0, parts)
-
-    def touching(self, frontier: _Frontier) -> DataFrame:
-        """The junction rows of the frontier's values; the other parts aren't read."""
-        (column,) = frontier.rows.columns
-        near = self.by[column].where(F.col("part").isin(frontier.parts))
-        return near.join(frontier.rows, column, "left_semi")
+    """The memberships that can still lead anywhere, stored in hashed `parts` by either column."""
+
+    def __init__(self, rows: DataFrame, rows_per_part: int):
+        self.rows = materialize(rows)
+        self.size = self.rows.count()
+        self.parts = min(math.ceil(self.size / rows_per_part), _MAX_PARTS)
+        self._by: dict[str, DataFrame] = {}
+
+    def touching(self, values: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct `values` of a column; other parts aren't read."""
+        (column,) = values.columns
+        if self.parts <= 1:
+            return lookup(self.rows, values, column, "left_semi")
+        part = lane(self.parts, column).alias("part")
+        if column not in self._by:
+            placed = self.rows.select("*", part).hint("rebalance", "part")
+            self._by[column] = materialize(placed, partition_by="part")
+        values = materialize(values)
+        wanted = values.agg(F.collect_set(part)).first()[0]
+        return self._by[column].where(F.col("part").isin(wanted)).join(values, column, "left_semi")
 
 
 def steps_from(
@@ -73,25 +59,26 @@ def steps_from(
     """
     memberships = memberships.select(group, member)
     shared = memberships.groupBy(member).count().where("count > 1")
-    leading = materialize(lookup(memberships, shared, member, "left_semi"))
-    junctions, settled = Junctions(leading, leading.count(), rows_per_part), 0
+    junctions = Junctions(lookup(memberships, shared, member, "left_semi"), rows_per_part)
 
-    entered = memberships.join(start, member, "left_semi")
-    layers, recent = [], []
+    entered = memberships.join(start, member, "left_semi").select(group).distinct()
+    layers, recent, settled = [], [], 0
     for steps in count(1):
-        layer = junctions.frontier(entered, group)
-        layers.append(layer.rows.withColumn("steps", F.lit(steps)))
-        if not layer.size:
+        layer = materialize(entered)
+        layers.append(layer.withColumn("steps", F.lit(steps)))
+        if layer.isEmpty():
             break
         if len(layers) == _LAYERS_PER_UNION:
             layers = [materialize(union_all(layers))]
-        recent = [*recent[-1:], layer.rows]
-        reached = junctions.frontier(junctions.touching(layer), member)
-        entered = junctions.touching(reached).join(union_all(recent), group, "left_anti")
-        settled += reached.size
-        if 2 * settled > junctions.size > rows_per_part:
-            rest = junctions.by[group].drop("part").join(union_all(layers), group, "left_anti")
-            junctions, settled = Junctions(rest, junctions.size - settled, rows_per_part), 0
+        recent = [*recent[-1:], layer]
+        exits = junctions.touching(layer)
+        touched = junctions.touching(exits.select(member).distinct()).select(group).distinct()
+        entered = touched.join(union_all(recent), group, "left_anti")
+        if junctions.parts > 1:
+            settled += exits.count()
+        if 2 * settled > junctions.size:
+            unsettled = junctions.rows.join(union_all(layers), group, "left_anti")
+            junctions, settled = Junctions(unsettled, rows_per_part), 0
 
     found = memberships.join(union_all(layers), group).select(member, "steps")
     at_start = start.select(member, F.lit(0).alias("steps"))

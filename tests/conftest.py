@@ -89,5 +89,7 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def results(spark) -> Results:
-    return Results(spark)
+def results(spark, awkward_dir) -> Iterator[Results]:
+    shared = Results(spark)
+    with shared.auditing(awkward_dir):
+        yield shared

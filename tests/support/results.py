@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rimeway.plans.catalog import ready_made_queries
 from tests.support.compare import as_tuples, in_order
+from tests.support.work import plan_of
 
 QUERIES = ready_made_queries()
 
@@ -21,6 +25,25 @@ class Results:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._runs: dict[tuple[str, str], Future] = {}
+        self._plans: dict[tuple[str, str], list[str]] = defaultdict(list)
+        self._audited: str | None = None
+        self._running: ContextVar[tuple] = ContextVar("run", default=(None, None))
+
+    @contextmanager
+    def auditing(self, data_dir: str) -> Iterator[None]:
+        """Keep the plan of every step of the queries that run on `data_dir` meanwhile."""
+        self._audited, write = data_dir, DataFrameWriter.parquet
+
+        def record(writer, location, **options):
+            self._record(writer._df)
+            write(writer, location, **options)
+
+        with patch.object(DataFrameWriter, "parquet", record):
+            yield
+
+    def plans(self, name: str, data_dir: str) -> str:
+        self.table(name, data_dir)
+        return "\n".join(self._plans[name, data_dir])
 
     def prepare(self, names: Iterable[str], data_dir: str) -> None:
         """Run the queries now. A failure is raised only to the test that asks for that result."""
@@ -37,7 +60,15 @@ class Results:
         return in_order(as_tuples(self.table(name, data_dir)))
 
     def _run(self, name: str, data_dir: str) -> pa.Table:
-        return QUERIES[name](self._spark, data_dir).toArrow()
+        self._running.set((name, data_dir))
+        result = QUERIES[name](self._spark, data_dir)
+        self._record(result)
+        return result.toArrow()
+
+    def _record(self, rows: DataFrame) -> None:
+        name, data_dir = self._running.get()
+        if name and data_dir == self._audited:
+            self._plans[name, data_dir].append(plan_of(rows))
 
 
 @contextmanager

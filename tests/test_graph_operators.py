@@ -1,6 +1,7 @@
 """The graph and set operators against their textbook forms."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -14,6 +15,7 @@ from rimeway.operators.pagerank import pagerank
 from rimeway.operators.traversal import steps_from
 from tests.support.compare import frame, grouped, raw_rows, rows_of
 from tests.support.geometry import flood_fill, partition_of
+from tests.support.work import plan_of
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
@@ -44,21 +46,22 @@ def test_steps_are_the_fewest_through_shared_groups(spark):
     assert dict(rows_of(steps_from(rows, "line", "stop", start))) == breadth_first(memberships, 0)
 
 
-def test_a_long_chain_is_walked_through_a_shrinking_table(spark, monkeypatch):
-    memberships = {(group, group + offset) for group in range(24) for offset in (0, 1)}
-    sizes, parts_read = [], []
+def test_a_chain_is_walked_through_parts_of_a_shrinking_table(spark, monkeypatch):
+    memberships = {(group, group + offset) for group in range(11) for offset in (0, 1)}
+    sizes, parts_read, touching = [], [], traversal.Junctions.touching
 
-    class Watched(traversal.Junctions):
-        def touching(self, frontier):
-            sizes.append(self.by["line"].count())
-            parts_read.append(len(frontier.parts))
-            return super().touching(frontier)
+    def watched(junctions, values):
+        rows = touching(junctions, values)
+        sizes.append(junctions.size)
+        parts_read.extend(re.findall(r"PartitionFilters: \[(.*?part.*?)\]", plan_of(rows)))
+        return rows
 
-    monkeypatch.setattr(traversal, "Junctions", Watched)
+    monkeypatch.setattr(traversal.Junctions, "touching", watched)
     rows, start = frame(spark, "line int, stop int", memberships), frame(spark, "stop int", [(0,)])
-    found = dict(rows_of(steps_from(rows, "line", "stop", start, rows_per_part=5)))
+    found = dict(rows_of(steps_from(rows, "line", "stop", start, rows_per_part=4)))
     assert found == breadth_first(memberships, 0)
-    assert sizes == sorted(sizes, reverse=True) and sizes[-1] <= 5 and max(parts_read) <= 2
+    assert list(dict.fromkeys(sizes)) == [20, 9, 3]
+    assert parts_read and all(chosen.count(",") <= 1 for chosen in parts_read)
 
 
 def power_iteration(edges: list[tuple], iterations: int = 20) -> dict:

@@ -1,9 +1,6 @@
 """Properties of the plans that only matter on a cluster, checked on small inputs."""
 
 import re
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import ContextVar
 from datetime import date
 from itertools import product
 
@@ -27,8 +24,6 @@ from tests.support.results import QUERIES, Results
 from tests.support.work import NO_BROADCAST, plan_of, shuffled_rows
 from tests.support.worlds import entry, point, temperature, write_raw
 
-BATCH_QUERIES = [name for name in sorted(QUERIES) if not name.startswith("stream_")]
-
 # These take a total over a whole table, for which every task sends one row to a single task.
 WITH_GRAND_TOTALS = {"daily_load_rerun", "missing_required_values", "stop_coverage"}
 
@@ -94,24 +89,12 @@ def test_a_station_that_serves_every_stop_is_spread_over_all_tasks(
     assert len(largest_tasks) == 2 and max(largest_tasks) < (10_000,)
 
 
-def test_no_batch_query_pairs_all_rows_or_runs_in_one_partition(spark, town_dir, monkeypatch):
-    running, plans, write = ContextVar("query"), defaultdict(list), DataFrameWriter.parquet
-
-    def record(writer, location, **options):
-        plans[running.get()].append(plan_of(writer._df))
-        write(writer, location, **options)
-
-    def run(name: str) -> None:
-        running.set(name)
-        last = plan_of(QUERIES[name](spark, town_dir))
-        plans[name].append(last)
-
+def test_no_query_pairs_all_rows_or_runs_in_one_partition(results, awkward_dir):
     def showing(nodes: str) -> set[str]:
-        return {name for name in BATCH_QUERIES if re.search(nodes, " ".join(plans[name]))}
+        return {name for name in QUERIES if re.search(nodes, results.plans(name, awkward_dir))}
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    with ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, BATCH_QUERIES))
+    results.prepare(QUERIES, awkward_dir)
+    assert showing("Scan") == set(QUERIES)
     assert showing("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython") == set()
     assert showing("SinglePartition") == WITH_GRAND_TOTALS
 
