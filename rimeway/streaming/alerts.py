@@ -68,7 +68,7 @@ def _advance(change: Change, news: DataFrame) -> None:
         hourly_series(news).join(in_order, "sourceid", "left_semi"),
     ]
     doubtful = None
-    if change.has(FREEZE_STATE) and not late.isEmpty():
+    if change.has(FREEZE_ALERT) and not late.isEmpty():
         doubtful = materialize(_alerts_in_doubt(change, late))
         series.append(_replayed_series(change, late, doubtful))
 
@@ -92,7 +92,8 @@ def _with_state(view: Snapshot, news: DataFrame) -> DataFrame:
         F.min(hour_number()).alias("first_new"), F.max(hour_number()).alias("last_new")
     )
     state = view.read(FREEZE_STATE, among=news.select("sourceid"))
-    is_late = F.expr("coalesce(first_new <= last_hour, false)")
+    # A station without a state may still have stored readings, from before it was listed.
+    is_late = F.coalesce(F.expr("first_new <= last_hour"), F.lit(view.has(FREEZE_ALERT)))
     return spans.join(state, "sourceid", "left").withColumn("is_late", is_late)
 
 

@@ -27,6 +27,7 @@ from tests.support.compare import (
     specified_rows,
     specified_table,
 )
+from tests.support.work import watching_writes
 from tests.support.worlds import entry, temperature
 
 FIRST_RUN, SECOND_RUN = date(2021, 1, 1), date(2021, 1, 2)
@@ -123,6 +124,21 @@ def test_a_failed_check_writes_no_fact(spark, town, town_warehouse, table, row,
     assert not town_warehouse.folder.exists(FACT_TEMPERATURE.name)
 
 
+def test_a_load_reads_stored_facts_only_if_their_hours_were_not_recorded(town, loaded):
+    for are_recorded in (True, False):
+        with watching_writes() as work, loaded.begin() as change:
+            if not are_recorded:
+                change.clear(tables.LOADED_HOURS)
+            assert facts.append_facts(change, "skip") == facts.LoadCounts(10, 10, 0)
+        assert bool(work.files_of(FACT_TEMPERATURE.name)) != are_recorded
+
+
+def test_assignments_are_checked_again_once_they_change(spark, loaded):
+    with pytest.raises(IntegrityError, match="not in dim_stop"), loaded.begin() as change:
+        change.append(STOP_STATION, frame(spark, STOP_STATION.ddl, [("Nowhere9", "WX7")]))
+        facts.append_facts(change, "skip")
+
+
 def test_facts_need_a_built_warehouse(spark, town, tmp_path):
     with pytest.raises(IntegrityError, match="must be built"):
         facts.load_day(Warehouse(spark, tmp_path), town.entries, town.allowlist, SECOND_RUN)

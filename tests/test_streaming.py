@@ -105,6 +105,14 @@ def test_a_reading_after_a_frozen_month_needs_no_earlier_day(spark, tmp_path):
     assert rows_of(feeder.warehouse.read(FREEZE_ALERT)) == [("WX1", 20250101, 0, None, None, -9.0)]
 
 
+def test_a_station_that_is_listed_later_is_judged_with_its_stored_readings(spark, tmp_path):
+    feeder = Feeder("alerts", tmp_path, Warehouse(spark, tmp_path / "warehouse"))
+    feeder.deliver(observation_entries=[entry(1, 0, "WX1", "2025-01-02T00:00", temperature(3.0))])
+    frost = entry(2, 0, "WX1", "2025-01-01T00:00", temperature(-2.0))
+    feeder.deliver(station_allowlist=[("WX1",)], observation_entries=[frost])
+    assert rows_of(feeder.warehouse.read(FREEZE_ALERT)) == [("WX1", 20250101, 0, 20250102, 0, -2.0)]
+
+
 def crowded_night(stations: int) -> dict[str, list[tuple]]:
     """Stations that each have a stop, a route, a request and one freezing reading."""
     numbers, reading = range(stations), ("2025-01-12T03:00", temperature(-1.0))
