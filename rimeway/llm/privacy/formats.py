@@ -18,13 +18,15 @@ from rimeway.llm.privacy.feistel import let
 
 # A number stands alone: it isn't part of a word, a longer number, a version or a decimal.
 _BEFORE, _AFTER = r"(?<![\w+])(?<!\d[.\-/])", r"(?!\w)(?![.\-/]\d)"
+# One without inner dashes or slashes may also end a range or be a field between slashes.
+_FIELD_START, _FIELD_END = r"(?<![\w+])(?<!\d\.)", r"(?!\w)(?!\.\d)"
 
 _DIGITS = (string.digits,)
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _KEEPING_HEX = (string.digits, "abcdef", "ABCDEF", *(letters[6:] for letters in _ALPHANUMERIC[1:]))
 
 
-def weave(gaps: Column, parts: Column) -> Column:
+def _weave(gaps: Column, parts: Column) -> Column:
     """The strings of both arrays in turn; `gaps` has one more."""
     return F.array_join(F.zip_with(gaps, parts, lambda gap, part: F.concat_ws("", gap, part)), "")
 
@@ -74,7 +76,7 @@ class Characters(Format):
 
     def render(self, value: Column, digits: Column) -> Column:
         parts = self._each(value, lambda _, alphabet, at: F.substring(alphabet, digits[at] + 1, 1))
-        return weave(F.split(value, self.variable), parts)
+        return _weave(F.split(value, self.variable), parts)
 
     def _each(self, value: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
         return F.transform(
@@ -217,25 +219,52 @@ class CalendarDate(Format):
         fields = _found(value, r"\w+")
         order = sorted("yMd", key=layout.index)
         year, month, day = (fields[order.index(letter)] for letter in "yMd")
-        month = F.coalesce(month.try_cast("int"), F.array_position(F.lit(_MONTHS), month))
+        named = F.array_position(F.lit(_SHORT_MONTHS), F.left(month, F.lit(3)))
+        month = F.coalesce(month.try_cast("int"), named)
         numbers = [year.try_cast("int"), month.cast("int"), day.try_cast("int")]
         return F.try_make_timestamp_ntz(*numbers, *[F.lit(0)] * 3).cast("date")
 
 
 _MONTHS = """January February March April May June July August September October November
     December""".split()
-_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", f"(?:{'|'.join(_MONTHS)})", r"[1-9]\d?"
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})", r"[1-9]\d?"
 _DATES = (
-    rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]{_YEAR}"
+    rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d\.\d\d\.{_YEAR}|\d\d?/\d\d?/{_YEAR}"
     rf"|{_DAY} {_MONTH} {_YEAR}|{_MONTH} {_DAY}, {_YEAR}"
 )
 _SECRET_NAMES = "[a-z]{0,24}?(?:password|passwd|secret|token|api[_-]?key)"
 
+# The countries whose IBANs end with a full group, by the number of groups after the first.
+_FULL_GROUP_COUNTRIES = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_GROUP = r"(?: [A-Z\d]{4})"
+_IBANS = [
+    *(rf"(?:{codes})\d\d{_IBAN_GROUP}{{{n}}}" for n, codes in _FULL_GROUP_COUNTRIES.items()),
+    rf"[A-Z]{{2}}\d\d{_IBAN_GROUP}{{2,7}}(?: (?=[A-Z]?\d)[A-Z\d]{{1,3}})?",
+    r"[A-Z]{2}\d\d[A-Z\d]{11,30}",
+]
+
+# A shortened IPv6 address must start like a global or local one, since code has `a::b` too.
+_HEX = r"[\dA-Fa-f]"
+_HEXTET = f"{_HEX}{{1,4}}"
+_IPV6 = (
+    rf"{_HEX}{{4}}(?::{_HEXTET}){{7}}|(?:[23]{_HEX}{{3}}:{_HEXTET}|(?i:fe80|f[cd]{_HEX}{{2}}))"
+    rf"(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+)
+
 # Every value holds one of these, so a text without any needs no search.
 TRIGGER = r"[\d@=:]|AKIA"
 # No value starts inside a word, and each has a trigger in or just after its first word. Testing
 # that first spares nearly every place in a text the patterns themselves.
 OPENING = r"(?<![A-Za-z])(?=[^\s\d@=:]{0,64}+ ?[\d@=:]|AKIA)"
+# Groups of digits after a candidate: if it fails its check, a card number may reach into them.
+FURTHER_GROUPS = rf"(?: \d{{4,6}}{_AFTER}(?![^\s@]{{0,64}}+@)){{0,60}}"
 
 
 def standard_formats(day_first: bool = False) -> list[Format]:
@@ -243,10 +272,14 @@ def standard_formats(day_first: bool = False) -> list[Format]:
 
     `day_first` says that 01/02/2003 is in February.
     """
-    slashed = "dd/MM/yyyy" if day_first else "MM/dd/yyyy"
-    layouts = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", slashed, "d MMMM yyyy", "MMMM d, yyyy"]
+    slashed = ["dd/MM/yyyy", "d/M/yyyy"] if day_first else ["MM/dd/yyyy", "M/d/yyyy"]
+    worded = ["d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy"]
+    layouts = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", *slashed, *worded]
     octet = r"(?:0|[1-9]\d{0,2})"
-    card = r"\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
+    card = (
+        rf"{_FIELD_START}[2-6]\d{{12,18}}{_FIELD_END}"
+        rf"|{_BEFORE}[2-6]\d{{3}}(?:(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_AFTER}"
+    )
     return [
         Characters(
             "email",
@@ -265,13 +298,8 @@ def standard_formats(day_first: bool = False) -> list[Format]:
             "(?<=....).",
             (string.ascii_uppercase, "234567", "0189"),
         ),
-        BankAccount(
-            "iban",
-            rf"{_BEFORE}[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}"
-            rf"|(?: [A-Z\d]{{4}}){{2,7}}(?: (?=[A-Z]?\d)[A-Z\d]{{1,3}})?){_AFTER}",
-            r"(?<=....)\w",
-        ),
-        CardNumber("card", rf"{_BEFORE}[2-6]\d{{3}}(?:{card}){_AFTER}", r"(?<=.)\d(?=.)", _DIGITS),
+        BankAccount("iban", f"{_BEFORE}(?:{'|'.join(_IBANS)}){_AFTER}", r"(?<=....)\w"),
+        CardNumber("card", card, r"(?<=.)\d(?=.)", _DIGITS),
         NorthAmericanPhone(
             "phone",
             rf"{_BEFORE}(?:\+1\d{{6}}|(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-])"
@@ -285,6 +313,8 @@ def standard_formats(day_first: bool = False) -> list[Format]:
             _DIGITS,
         ),
         SocialSecurityNumber("ssn", rf"{_BEFORE}\d{{3}}-\d\d-\d{{4}}{_AFTER}"),
-        NetworkAddress("ipv4", rf"{_BEFORE}{octet}(?:\.{octet}){{3}}(?!\w)(?!\.\d)"),
+        NetworkAddress("ipv4", rf"{_FIELD_START}{octet}(?:\.{octet}){{3}}{_FIELD_END}"),
+        Characters("ipv6", rf"(?<!\w)(?:{_IPV6})(?!:?\w|\.\d)", r"(?<=....)\w", _KEEPING_HEX),
+        Characters("mac", rf"(?<!\w){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:?\w)", r"\w", _KEEPING_HEX),
         CalendarDate("date", rf"{_BEFORE}(?:{_DATES})(?:(?=T\d)|{_AFTER})", layouts),
     ]

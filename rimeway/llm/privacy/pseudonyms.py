@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.llm.privacy.feistel import let, permute
-from rimeway.llm.privacy.formats import OPENING, TRIGGER, Format, standard_formats, weave
+from rimeway.llm.privacy.formats import FURTHER_GROUPS, OPENING, TRIGGER, Format, standard_formats
 
+_PARTS = "array<struct<kind: string, value: string>>"
 _SPANS = "array<struct<kind: string, start: int, length: int>>"
 
 
@@ -22,23 +23,27 @@ def pseudonymised(
     Every valid value of the `formats`, by default `standard_formats`, is permuted within its format
     under `key`. Equal values thus get equal pseudonyms in all documents, and different values
     different ones, with no lookup table. Candidates that fail their check are left alone, as is all
-    other text. With `inverse`, pseudonyms turn back into the values.
+    other text, but don't hide a valid value that starts at one of their later words. With
+    `inverse`, pseudonyms turn back into the values, as `restore` describes.
 
     Starts count code points from 0. Texts are searched whole. A null or empty one stays as it is
     and has no spans. Plans and event logs show a digest that serves as the key: guard them like it.
     """
     formats = formats or standard_formats()
-    pattern = f"{OPENING}(?:{'|'.join(each.pattern for each in formats)})"
+    candidate = f"(?:{'|'.join(each.pattern for each in formats)})"
+    stretch = f"{OPENING}{candidate}{FURTHER_GROUPS}"
     secret = hashlib.sha256(key.encode()).hexdigest()
-    candidates = F.regexp_extract_all(text, F.lit(pattern), 0)
-    replaced = F.transform(candidates, lambda value: _replace(value, formats, secret, inverse))
 
-    def rewritten(parts: Column, gaps: Column) -> Column:
-        woven = weave(gaps, parts["value"])
-        return F.struct(woven.alias("text"), _spans(gaps, parts).alias("spans"))
+    def in_parts(gap: Column, found: Column) -> Column:
+        parts = _scan(found, candidate, lambda value: _replace(value, formats, secret, inverse))
+        return F.array_prepend(F.coalesce(parts, F.array().cast(_PARTS)), _kept(gap))
 
-    pieces = F.struct(replaced.alias("parts"), F.split(text, pattern).alias("gaps"))
-    searched = let(pieces, lambda found: rewritten(found["parts"], found["gaps"]))
+    def rewritten(parts: Column) -> Column:
+        joined = F.array_join(parts["value"], "")
+        return F.struct(joined.alias("text"), _spans(parts).alias("spans"))
+
+    stretches = F.regexp_extract_all(text, F.lit(stretch), 0)
+    searched = let(F.flatten(F.zip_with(F.split(text, stretch), stretches, in_parts)), rewritten)
     untouched = F.struct(text.alias("text"), F.array().cast(_SPANS).alias("spans"))
     return F.when(text.rlike(TRIGGER), searched).otherwise(untouched)
 
@@ -49,12 +54,46 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] | None = N
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] | None = None) -> DataFrame:
-    """Undo `pseudonymise`, given the same key and formats."""
+    """Undo `pseudonymise`, given the same key and formats.
+
+    This is exact unless a pseudonym can be read in two ways. A date in a short spelling may come
+    back in the full one, and a card number amid further groups of digits may come back wrong.
+    """
     return docs.withColumn("text", pseudonymised(F.col("text"), key, formats, True)["text"])
 
 
+def _kept(text: Column) -> Column:
+    return F.struct(F.lit(None).cast("string").alias("kind"), text.alias("value"))
+
+
+def _scan(stretch: Column, candidate: str, replace: Callable[[Column], Column]) -> Column:
+    """Cut a stretch into parts from the left: a valid value is replaced, or else a word is kept."""
+
+    def advance(state: Column, _: Column) -> Column:
+        rest = state["rest"]
+
+        def past(used: Column, part: Column) -> Column:
+            left = F.substr(rest, F.length(used) + 1)
+            return F.struct(left.alias("rest"), F.array_append(state["parts"], part).alias("parts"))
+
+        def settled(value: Column, part: Column) -> Column:
+            word = F.regexp_extract(rest, "^[^ ]* ?", 0)
+            skipped = past(word, _kept(word))
+            return F.when(part["kind"].isNull(), skipped).otherwise(past(value, part))
+
+        opening = F.regexp_extract(rest, f"^{candidate}", 0)
+        moved = let(opening, lambda value: let(replace(value), lambda part: settled(value, part)))
+        return F.when(rest == "", state).otherwise(moved)
+
+    start = F.struct(stretch.alias("rest"), F.array().cast(_PARTS).alias("parts"))
+    steps = F.sequence(F.lit(0), 2 * F.regexp_count(stretch, F.lit(" ")))
+    return F.aggregate(
+        steps, start, advance, lambda end: F.array_append(end["parts"], _kept(end["rest"]))
+    )
+
+
 def _replace(value: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
-    """A candidate's `kind` and new `value`; if it isn't valid, null and the old one."""
+    """A candidate's `kind` and new `value`; both are null if it isn't valid."""
 
     def by_kind(kind: Column, use: Callable[[Format], Column]) -> Column:
         return F.coalesce(*(F.when(kind == each.kind, use(each)) for each in formats))
@@ -66,8 +105,7 @@ def _replace(value: Column, formats: Sequence[Format], secret: str, inverse: boo
     def replacement(kind: Column) -> Column:
         digits = let(by_kind(kind, lambda each: each.digits(value)), lambda c: permuted(kind, c))
         pseudonym = let(digits, lambda new: by_kind(kind, lambda each: each.render(value, new)))
-        changed = F.when(kind.isNull(), value).otherwise(pseudonym)
-        return F.struct(kind.alias("kind"), changed.alias("value"))
+        return F.struct(kind.alias("kind"), F.when(kind.isNotNull(), pseudonym).alias("value"))
 
     kinds = (
         F.when(value.rlike(f"^(?:{each.pattern})$"), F.when(each.is_valid(value), each.kind))
@@ -76,8 +114,8 @@ def _replace(value: Column, formats: Sequence[Format], secret: str, inverse: boo
     return let(F.coalesce(*kinds), replacement)
 
 
-def _spans(gaps: Column, parts: Column) -> Column:
-    """Where the parts that have a kind lie once they are woven between the gaps."""
+def _spans(parts: Column) -> Column:
+    """Where the parts that have a kind lie once all are joined."""
 
     def span(part: Column, end: Column) -> Column:
         length = F.length(part["value"])
@@ -88,7 +126,7 @@ def _spans(gaps: Column, parts: Column) -> Column:
         return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
 
     # Running totals by doubling the reach, since appending to an array would take quadratic time.
-    lengths = F.transform(parts, lambda part, at: F.length(gaps[at]) + F.length(part["value"]))
-    powers = F.sequence(F.lit(0), F.log2(F.size(gaps)).cast("int"))
+    lengths = F.transform(parts, lambda part: F.length(part["value"]))
+    powers = F.sequence(F.lit(0), F.log2(F.size(parts)).cast("int"))
     ends = F.aggregate(powers, lengths.cast("array<int>"), doubled)
     return F.filter(F.zip_with(parts, ends, span).cast(_SPANS), lambda it: it["kind"].isNotNull())
