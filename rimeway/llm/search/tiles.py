@@ -43,11 +43,9 @@ def search_tile(queries: pa.Table, data: pa.Table, k: int, tree_rows: int) -> pa
         best = np.empty((3, 0), np.int64)
         for stored, data_points, data_tree in data_trees:
             found, data_ids = [best], stored["vec_id"].to_numpy()
-            # One more than k, since a query may meet itself.
-            for query, row in contenders(query_tree, data_tree, k + 1, known):
+            for query, row in contenders(query_tree, data_tree, k, known):
                 scores = _exact_products(query_points[query], data_points[row])
-                hits = np.stack([query, data_ids[row], scores])
-                found.append(_best(hits[:, query_ids[query] != data_ids[row]], k)[0])
+                found.append(_best(np.stack([query, data_ids[row], scores]), k)[0])
             best, places = _best(np.hstack(found), k)
             np.maximum.at(known, best[0, places == k], best[2, places == k])
         results.append(np.stack([query_ids[best[0]], best[1], best[2]]))

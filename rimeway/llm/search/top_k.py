@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rimeway.llm.search.cells import Cells
 from rimeway.llm.search.tiles import EXACT_IN_DOUBLE, search_tile
-from rimeway.operators.skew import first_per_key, lane, top_per_key
+from rimeway.operators.skew import first_per_key, lane, salted_lookup, top_per_key
+from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 
 MAX_CELLS = 1_024
@@ -37,8 +38,9 @@ def top_inner_products(
 
     The data is covered by up to `MAX_CELLS` cells. A query searches the most promising one first,
     and is then sent only to those whose radius could hold something as good as its kth score.
-    Within a cell both sides are hashed by id into blocks of about `tile_rows`, so equal vectors
-    spread out, and a task searches one block of each through cover trees of `tree_rows`.
+    Within a cell both sides are hashed by id into blocks of about `tile_rows`, and a task searches
+    one block of each through cover trees of `tree_rows`. Equal queries are searched once, and of
+    equal data rows only those whose ids are small enough to win a tie, so copies cost no pairs.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Of rows that
     share an id the least vector counts. Shorter vectors are padded with zeros, and scores beyond
@@ -46,7 +48,32 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, data = _usable(queries), materialize(_usable(data))
+    # One more than k throughout, since a query may find itself.
+    queries, data = concurrently(
+        data.sparkSession,
+        lambda: materialize(_usable(queries)),
+        lambda: materialize(top_per_key(_usable(data), ["vector"], ["vec_id"], k + 1)),
+    )
+    distinct = queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
+    answers = (
+        _best_rows(distinct, data.drop("place"), k + 1, tile_rows, tree_rows)
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("hits"))
+        .join(distinct.toDF("vector", "query_id"), "query_id")
+        .select("vector", "hits")
+    )
+    others = F.slice(F.filter("hits", lambda hit: hit["vec_id"] != F.col("vec_id")), 1, k)
+    return (
+        salted_lookup(queries, answers, "vector", "vec_id")
+        .select(F.col("vec_id").alias("query_id"), F.posexplode(others).alias("place", "hit"))
+        .selectExpr("query_id", "place + 1 as rank", "hit.vec_id", "hit.score")
+    )
+
+
+def _best_rows(
+    queries: DataFrame, data: DataFrame, k: int, tile_rows: int, tree_rows: int
+) -> DataFrame:
+    """Each query's `k` best rows, ranked, the one with its own id included."""
     if not (size := data.count()):
         return _ranked(data.sparkSession.createDataFrame([], _HITS), k)
     cells = Cells(data, min(math.ceil(size / tree_rows), MAX_CELLS))

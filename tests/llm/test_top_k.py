@@ -99,6 +99,23 @@ def test_queries_are_sent_only_to_cells_that_could_matter(spark, monkeypatch):
     assert routed[0].where("size(rivals) > 0").isEmpty()
 
 
+def test_copies_are_searched_once_and_still_find_each_other(spark, monkeypatch):
+    searched, with_homes = [], Cells.with_homes
+
+    def watched(cells, asking):
+        searched.append((asking.count(), cells.sizes.sum()))
+        return with_homes(cells, asking)
+
+    monkeypatch.setattr(Cells, "with_homes", watched)
+    copies = [(key, [3.0, 0.0 if key % 2 else -0.0]) for key in range(900)]
+    found = search(spark, copies, [*copies, (900, [4.0, 1.0])], 3)
+    expected = []
+    for query in range(900):
+        first, second, *_ = (key for key in range(3) if key != query)
+        expected += [(query, 1, 900, 12), (query, 2, first, 9), (query, 3, second, 9)]
+    assert found == expected and searched == [(1, 5)]
+
+
 def test_the_query_meets_its_specification(spark, sample_dir, tmp_path):
     rows = raw_rows(sample_dir, "embeddings", "vec_id", "embedding")
     rows += [(-50, rows[1][1]), (-100, None), (-150, [NAN] * 64), (-1, [None] * 64)]
