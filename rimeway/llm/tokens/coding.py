@@ -46,7 +46,7 @@ def encode_and_decode(docs: DataFrame, model_path: str | None = None) -> DataFra
     """The columns of `encode`, the text `decoded` from the ids, and whether that is `lossless`.
 
     Nulls and empty texts are lossless. A text isn't if it holds the word mark U+2581, which comes
-    back as a blank, or blanks that the model trims.
+    back as a blank, or anything that the model's normaliser trims or rewrites.
     """
     fields = f"{_ENCODED}, decoded string, lossless boolean"
     return map_texts(docs, _there_and_back, fields, PieceTransducer(read_model(model_path)))

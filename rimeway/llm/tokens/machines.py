@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 from rimeway.llm.ragged import Ragged, offsets_of
 from rimeway.llm.texts import BLANK, starts_character
+from rimeway.llm.tokens.character_map import CharacterMap
 from rimeway.llm.tokens.model_file import WORD_MARK, PieceModel
 from rimeway.parallel import ship_with_tasks
 
@@ -32,7 +33,7 @@ def lockstep_depth(lengths: np.ndarray) -> int:
 
 
 class Normaliser:
-    """The model's rules for blanks, as a deterministic transducer with three states."""
+    """The model's `CharacterMap`, and then its rules for blanks: a transducer of three states."""
 
     def __init__(self, model: PieceModel):
         opening = _MARK_AND_COPY if model.adds_prefix else _COPY
@@ -43,10 +44,22 @@ class Normaliser:
             arcs = [(_COPY, _COPY), (_COPY, _COPY), (opening, opening)]
         self._outputs = np.array(arcs, np.uint8).ravel()
         self._start_loops_on_blanks = model.trims_blanks
+        self._marks_erased_texts = model.adds_prefix and not model.trims_blanks
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
 
     def apply(self, strings: pa.Array) -> Ragged:
         """Each text's output. The word mark is a blank, both in the input and in the output."""
-        texts = Ragged.of_strings(pc.replace_substring(strings, WORD_MARK, " "))
+        given = Ragged.of_strings(strings)
+        mapped = self._character_map.apply(given) if self._character_map else given
+        unmarked = pc.replace_substring(mapped.to_binary(), WORD_MARK, " ")
+        texts = self._with_blanks(Ragged.of_strings(unmarked))
+        is_erased = (given.lengths > 0) & (mapped.lengths == 0)
+        if self._marks_erased_texts and is_erased.any():
+            values = np.insert(texts.values, texts.offsets[:-1][is_erased], BLANK)
+            return Ragged(values, texts.offsets + offsets_of(is_erased))
+        return texts
+
+    def _with_blanks(self, texts: Ragged) -> Ragged:
         is_blank = texts.values == BLANK
         output = self._outputs[2 * self._states(texts, is_blank) + is_blank]
         marked, dropped = np.flatnonzero(output == _MARK_AND_COPY), np.flatnonzero(output == _DROP)

@@ -32,6 +32,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     trims_blanks: bool
+    character_map: bytes
 
     @property
     def normal_ids(self) -> dict[str, int]:
@@ -49,12 +50,13 @@ def read_model(path: str | None = None) -> PieceModel:
     """Read the file at `path`, or else `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names.
 
     Only the submitting process needs the file. Unigram and BPE models with byte fallback are
-    supported. One with a character map, user-defined pieces or trailing word marks is refused.
+    supported, with or without a character map. One with user-defined pieces or trailing word marks
+    is refused.
     """
     location = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     fields = list(_fields(location.read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-    trainer, normaliser = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALISER))
+    trainer, normaliser = _merged(fields, _TRAINER), _merged(fields, _NORMALISER)
     kinds = np.array([entry.get(_KIND, NORMAL) for entry in entries])
     algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
 
@@ -62,7 +64,6 @@ def read_model(path: str | None = None) -> PieceModel:
         "is neither a unigram nor a BPE model": algorithm not in (_UNIGRAM, _BPE),
         "has no byte fallback": np.count_nonzero(kinds == BYTE) != 256,
         "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
-        "rewrites characters": normaliser.get(_CHARACTER_MAP),
         "marks the ends of words": trainer.get(_MARK_IS_SUFFIX),
     }
     for reason, applies in unsupported.items():
@@ -75,9 +76,15 @@ def read_model(path: str | None = None) -> PieceModel:
         is_bpe=algorithm == _BPE,
         adds_prefix=bool(normaliser.get(_ADDS_PREFIX, True)),
         trims_blanks=bool(normaliser.get(_TRIMS_BLANKS, True)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
     )
 
 
+def _merged(fields: list[tuple[int, bytes]], wanted: int) -> dict[int, int | bytes]:
+    """The fields of an inner message, which may be stored in several parts."""
+    return dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and the raw value of each field of a protocol buffer message."""
     at = 0

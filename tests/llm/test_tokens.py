@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from rimeway.llm import queries
 from rimeway.llm.ragged import Ragged
@@ -27,6 +27,8 @@ TEXTS = st.lists(
     | st.text(" =*", max_size=80),
     max_size=8,
 )
+# Ligatures, wide and decomposed letters, control characters and blanks that the maps rewrite.
+REWRITTEN = "aeAE \t\x01\xa0\xa8ﬁＡ½ｶﾞﷺ\u0301\u0323\u0302\u0344\u1100\u1161\u11a8\u200b"
 FUZZING = settings(max_examples=120, deadline=None, derandomize=True, database=None)
 
 
@@ -34,6 +36,10 @@ def field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, len(content)]) + content
 
 
+def default_file() -> str:
+    return f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}"
+
+
 def unigram_file(path: Path, adds_prefix=True, trims_blanks=False, with_bytes=True) -> str:
     """The default vocabulary with its unigram scores, written as a unigram model."""
     model = read_model()
@@ -50,7 +56,7 @@ def unigram_file(path: Path, adds_prefix=True, trims_blanks=False, with_bytes=Tr
 
 @pytest.fixture(scope="module")
 def library() -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}")
+    return SentencePieceProcessor(model_file=default_file())
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +101,46 @@ def test_unigram_models_agree_under_each_normaliser(tmp_path, adds_prefix, trims
     check()
 
 
+def mapping_file(path: Path, rules: str, base: str, trims_blanks: bool = True) -> str:
+    """The model at `base` with a built-in character map; in such a file, later fields win."""
+    mapping = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    blanks = field(3, bytes([0x18, True, 0x20, trims_blanks, 0x28, True]))
+    path.write_bytes(Path(base).read_bytes() + mapping + blanks)
+    return str(path)
+
+
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("trims_blanks", [False, True])
+def test_character_maps_rewrite_as_the_library_does(tmp_path, rules, trims_blanks):
+    path = mapping_file(tmp_path / "model", rules, default_file(), trims_blanks)
+    library, transducer = SentencePieceProcessor(model_file=path), PieceTransducer(read_model(path))
+    assert library.encode("ﬁｎe") == library.encode("fine")
+
+    @FUZZING
+    @given(TEXTS | st.lists(st.text(REWRITTEN, max_size=12), max_size=30))
+    def check(texts):
+        ids = transducer.encode(pa.array(texts, pa.string()))
+        assert as_lists(ids) == [library.encode(text) for text in texts]
+
+    check()
+
+
+def test_odd_rows_under_a_character_map(spark, tmp_path):
+    rows = [*odd_rows(), (99, REWRITTEN * 50)]
+
+    def by_library(path: str) -> list[tuple]:
+        library = SentencePieceProcessor(model_file=path)
+        return in_order((key, library.encode(text or "")) for key, text in rows)
+
+    bpe = mapping_file(tmp_path / "bpe", "nmt_nfkc", default_file())
+    encoded = rows_of(encode(documents(spark, rows), bpe), "doc_id", "ids")
+    assert [(key, ids or []) for key, ids in encoded] == by_library(bpe)
+
+    unigram = mapping_file(tmp_path / "unigram", "nmt_nfkc", unigram_file(tmp_path / "plain"))
+    counted = rows_of(count_tokens(documents(spark, rows), unigram), "doc_id", "n_tokens")
+    assert counted == [(key, len(ids)) for key, ids in by_library(unigram)]
+
+
 def test_odd_rows_are_encoded_and_come_back(spark, library):
     rows = [*odd_rows(), (99, "marked▁word")]
     docs = documents(spark, rows)
