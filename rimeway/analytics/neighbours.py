@@ -60,7 +60,7 @@ def disagreeing_readings(
     others = valued.groupBy(*PLANE, *_HOUR, "value").count().toDF(*_SPOT, *_HOUR, "other", "count")
     is_own = (F.struct(*PLANE, "value") == F.struct(*_SPOT, "other")).cast("int")
     return (
-        radius_join(others, _SPOT, suspects, PLANE, km, by=_HOUR)
+        radius_join(others, _SPOT, suspects, PLANE, km, by=_HOUR, spread_by=[*_SPOT, "other"])
         .withColumn("count", F.col("count") - is_own)
         .groupBy("sourceid", *_HOUR, "value")
         .agg(
@@ -79,7 +79,7 @@ def _nearby_cubes(placed: DataFrame, km: float) -> DataFrame:
     cubes = occupied_cubes(placed).withColumnsRenamed(dict(zip(PLANE, _SPOT)))
     distance, reach = F.col("distance_km"), km * (1 + _CUBE_SHARE) + 1e-6
     return (
-        radius_join(placed.drop(*CUBE), PLANE, cubes, _SPOT, reach, spread_by="sourceid")
+        radius_join(placed.drop(*CUBE), PLANE, cubes, _SPOT, reach, spread_by=["sourceid"])
         .where(distance - width_km <= km)
         .select("sourceid", *CUBE, (distance + width_km <= km).alias("inside"))
     )

@@ -46,7 +46,7 @@ def nearest_on_ground(stops: DataFrame, stations: DataFrame) -> DataFrame:
 def stations_within(stops: DataFrame, stations: DataFrame, km: float) -> DataFrame:
     """Every stop and station that are at most `km` apart on the ground."""
     placed = materialize(stops.where(is_on_globe()).select("bkey", *PLANE))
-    pairs = radius_join(placed, PLANE, _on_globe(stations), _STATION_PLACE, km, spread_by="bkey")
+    pairs = radius_join(placed, PLANE, _on_globe(stations), _STATION_PLACE, km, spread_by=["bkey"])
     return pairs.select("bkey", "sourceid", "distance_km")
 
 

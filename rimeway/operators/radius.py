@@ -18,7 +18,7 @@ def radius_join(
     right_place: tuple[str, str],
     km: float,
     by: Sequence[str] = (),
-    spread_by: str | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Every pair of rows at most `km` apart and equal in `by`, with `distance_km`.
 
@@ -36,7 +36,7 @@ def radius_join(
         right = right.withColumn(f"_{axis}", F.explode(span))
     left, on = left.withColumns(cubes), [*cubes, *by]
     if spread_by:
-        pairs = FanOut(left, *on).join(left, right, on, [spread_by])
+        pairs = FanOut(left, *on).join(left, right, on, spread_by)
     else:
         pairs = left.join(right, on)
     return (

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rimeway.analytics.neighbours import disagreeing_readings
 from rimeway.operators.clusters import chain_clusters
 from rimeway.operators.nearest import Sizes, nearest_join
 from rimeway.operators.nearest.boxtree import BoxTree
 from rimeway.operators.radius import radius_join
+from rimeway.operators.skew import FanOut
 from tests.support.compare import frame, in_order, rows_of, specified_rows
 from tests.support.geometry import kilometres, partition_of, walkable_sets
 from tests.support.results import QUERIES
@@ -200,3 +202,24 @@ def test_the_vote_never_clears_a_reading_that_disagrees_in_a_crowded_area(spark)
         frame(spark, "weatherskey string, latitude double, longitude double", stations),
     )
     assert len(expected) > 100 and rows_of(found) == sorted(expected)
+
+
+def test_the_neighbours_of_one_crowded_hour_are_met_in_several_tasks(spark, monkeypatch):
+    pairs_per_task, join = [], FanOut.join
+
+    def measure(fan_out, rows, others, on, spread_by):
+        pairs = join(fan_out, rows, others, on, spread_by)
+        if "timek" in on:
+            pairs_per_task.extend(rows_of(pairs.groupBy(F.spark_partition_id()).count(), "count"))
+        return pairs
+
+    monkeypatch.setattr(FanOut, "join", measure)
+    crowd = spark.range(20_000)
+    readings = crowd.selectExpr("string(id)", "20250101", "0", "if(id < 2, 9d, 0)")
+    stations = crowd.selectExpr("string(id)", "60 + id / 1e9", "9d")
+    found = disagreeing_readings(
+        readings.toDF("sourceid", "datek", "timek", "value"),
+        stations.toDF("weatherskey", "latitude", "longitude"),
+    )
+    assert rows_of(found) == [(station, 20250101, 0, 9.0, 19_999, 0.0) for station in "01"]
+    assert max(pairs_per_task) < (20_000,)
