@@ -1,7 +1,7 @@
 """The kinds of personal data: how to find and validate each, and which digits may be permuted.
 
 A format turns a value into mixed-radix digits, and other digits back into a value of the same kind
-and layout. Patterns have no unbounded group, so no text can exhaust the matcher's stack.
+and layout. Groups are bounded or possessive, so no text can exhaust the matcher's stack.
 """
 
 from __future__ import annotations
@@ -264,7 +264,7 @@ TRIGGER = r"[\d@=:]|AKIA"
 # that first spares nearly every place in a text the patterns themselves.
 OPENING = r"(?<![A-Za-z])(?=[^\s\d@=:]{0,64}+ ?[\d@=:]|AKIA)"
 # Groups of digits after a candidate: if it fails its check, a card number may reach into them.
-FURTHER_GROUPS = rf"(?: \d{{4,6}}{_AFTER}(?![^\s@]{{0,64}}+@)){{0,60}}"
+FURTHER_GROUPS = rf"(?: \d{{4,6}}{_AFTER}(?![^\s@]{{0,64}}+@))*+"
 
 
 def standard_formats(day_first: bool = False) -> list[Format]:

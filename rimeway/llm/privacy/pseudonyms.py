@@ -13,6 +13,8 @@ from rimeway.llm.privacy.formats import FURTHER_GROUPS, OPENING, TRIGGER, Format
 
 _PARTS = "array<struct<kind: string, value: string>>"
 _SPANS = "array<struct<kind: string, start: int, length: int>>"
+# Up to 64 words. The last match in a text is empty.
+_PORTION = "(?:[^ ]*+ ){0,63}+[^ ]*+ ?"
 
 
 def pseudonymised(
@@ -67,29 +69,49 @@ def _kept(text: Column) -> Column:
 
 
 def _scan(stretch: Column, candidate: str, replace: Callable[[Column], Column]) -> Column:
-    """Cut a stretch into parts from the left: a valid value is replaced, or else a word is kept."""
+    """Cut a stretch of any length into parts from the left.
 
-    def advance(state: Column, _: Column) -> Column:
-        rest = state["rest"]
+    A step sees only what is left of its own portion and the whole next one. So it copies little,
+    and a value may still reach across the border.
+    """
 
-        def past(used: Column, part: Column) -> Column:
-            left = F.substr(rest, F.length(used) + 1)
-            return F.struct(left.alias("rest"), F.array_append(state["parts"], part).alias("parts"))
+    def read(done: Column, ahead: Column) -> Column:
+        def advance(state: Column, _: Column) -> Column:
+            is_open = F.length(state["rest"]) > F.length(ahead)
+            return F.when(is_open, _step(state, candidate, replace)).otherwise(state)
 
-        def settled(value: Column, part: Column) -> Column:
-            word = F.regexp_extract(rest, "^[^ ]* ?", 0)
-            skipped = past(word, _kept(word))
-            return F.when(part["kind"].isNull(), skipped).otherwise(past(value, part))
+        return F.aggregate(
+            F.sequence(F.lit(0), 2 * F.regexp_count(done["rest"], F.lit(" ")) + 1),
+            _state(F.concat(done["rest"], ahead), F.array().cast(_PARTS)),
+            advance,
+            lambda end: _state(end["rest"], F.array_append(done["parts"], end["parts"])),
+        )
 
-        opening = F.regexp_extract(rest, f"^{candidate}", 0)
-        moved = let(opening, lambda value: let(replace(value), lambda part: settled(value, part)))
-        return F.when(rest == "", state).otherwise(moved)
+    def finished(end: Column) -> Column:
+        return F.array_append(F.flatten(end["parts"]), _kept(end["rest"]))
 
-    start = F.struct(stretch.alias("rest"), F.array().cast(_PARTS).alias("parts"))
-    steps = F.sequence(F.lit(0), 2 * F.regexp_count(stretch, F.lit(" ")))
-    return F.aggregate(
-        steps, start, advance, lambda end: F.array_append(end["parts"], _kept(end["rest"]))
-    )
+    portions = F.regexp_extract_all(stretch, F.lit(_PORTION), 0)
+    start = _state(F.lit(""), F.array().cast(f"array<{_PARTS}>"))
+    return F.aggregate(portions, start, read, finished)
+
+
+def _state(rest: Column, parts: Column) -> Column:
+    return F.struct(rest.alias("rest"), parts.alias("parts"))
+
+
+def _step(state: Column, candidate: str, replace: Callable[[Column], Column]) -> Column:
+    """Move the start of `rest` to `parts`: a valid value is replaced, or else a word is kept."""
+    rest = state["rest"]
+
+    def past(used: Column, part: Column) -> Column:
+        return _state(F.substr(rest, F.length(used) + 1), F.array_append(state["parts"], part))
+
+    def settled(value: Column, part: Column) -> Column:
+        word = F.regexp_extract(rest, "^[^ ]* ?", 0)
+        return F.when(part["kind"].isNull(), past(word, _kept(word))).otherwise(past(value, part))
+
+    opening = F.regexp_extract(rest, f"^{candidate}", 0)
+    return let(opening, lambda value: let(replace(value), lambda part: settled(value, part)))
 
 
 def _replace(value: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
