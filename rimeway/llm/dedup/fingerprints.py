@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from xxhash import xxh64_intdigest
 
 from rimeway.llm.ragged import Ragged, ranges
@@ -17,14 +19,16 @@ ship_with_tasks(__name__)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
-def simhash(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
+def simhash(
+    docs: DataFrame, shingle_words: int = 3, seed: int = 42, beside: Sequence[Column] = ()
+) -> DataFrame:
     """Each row's `doc_id` and `fingerprint`: the bits set in over half of its shingles' XXH64.
 
     Shingles are taken from the whole text with A to Z in lower case, joined by single blanks, and
     count as often as they occur. A shorter text is one shingle; a text without words, or null, has
-    fingerprint 0.
+    fingerprint 0. The columns `beside` are passed on.
     """
-    return map_texts(docs, _fingerprints, "fingerprint bigint", shingle_words, seed)
+    return map_texts(docs, _fingerprints, "fingerprint bigint", shingle_words, seed, beside=beside)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> dict[str, np.ndarray]:

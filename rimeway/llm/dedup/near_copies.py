@@ -23,8 +23,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     prints = materialize(simhash(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(hamming_links(distinct, max_distance))
-    linked = materialize(distinct.join(labels.toDF("fingerprint", "component"), "fingerprint"))
+    linked = materialize(distinct.join(_components(distinct, max_distance), "fingerprint"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
     named = salted_lookup(linked.drop("first_id"), names, "component", "fingerprint")
     groups = distinct.join(named, "fingerprint", "left").select(
@@ -35,12 +34,28 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The row with the least `doc_id` of each of the `near_copy_groups`, with all its columns.
+    """Exactly one row of each of the `near_copy_groups`, with all its columns.
 
-    Of rows that share that id, the one with the least text stays. A row without an id never does.
+    It is the one with the least `doc_id`, null last. Rows that share an id are told apart by their
+    texts, so neither a missing nor a reused id loses a group. Ties go by content, so reruns agree.
     """
-    groups = near_copy_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    kept = rows.join(keepers, "doc_id", "left_semi")
-    return first_per_key(kept, ["doc_id"], ["document.text"]).select("document.*")
+    member = F.struct(
+        F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("digest")
+    ).alias("member")
+    first = F.min("member").alias("member")
+    prints = simhash(docs, shingle_words, beside=[member])
+    distinct = materialize(prints.groupBy("fingerprint").agg(first))
+    keepers = (
+        distinct.join(_components(distinct, max_distance), "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint"))
+        .agg(first)
+    )
+    kept = docs.select(member, F.struct("*").alias("document")).join(keepers, "member", "left_semi")
+    other_columns = F.col("document").dropFields("text").cast("string")
+    return first_per_key(kept, ["member"], [other_columns]).select("document.*")
+
+
+def _components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Each `fingerprint` that has a link, and one of those it is connected to as `component`."""
+    labels = connected_components(hamming_links(distinct, max_distance))
+    return labels.toDF("fingerprint", "component")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -69,14 +69,23 @@ def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def map_column(
-    rows: DataFrame, column: Column, kernel: Callable[..., Mapping], fields: str, *models: Any
+    rows: DataFrame,
+    column: Column,
+    kernel: Callable[..., Mapping],
+    fields: str,
+    *models: Any,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per input row, with no shuffle: `doc_id` and the `fields` that `kernel` computes.
 
     `kernel` gets a chunk of `column` as an Arrow array, then the `models`, and returns an array for
-    each field. The models are broadcast, so their size must not depend on the data.
+    each field. The models are broadcast, so their size must not depend on the data. The columns
+    `beside` are passed on after `doc_id`.
     """
-    schema = StructType.fromDDL(f"doc_id bigint, {fields}")
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    narrow = rows.select(doc_id, *beside, column.alias("value"))
+    passed_on = narrow.drop("value").schema
+    schema = StructType([*passed_on, *StructType.fromDDL(fields)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
     fetch_models = broadcast_to_tasks(rows.sparkSession, models)
 
@@ -84,10 +93,10 @@ def map_column(
         fetched = fetch_models()
         for batch in batches:
             for chunk in chunks(batch, "value"):
-                found = {"doc_id": chunk["doc_id"], **kernel(chunk["value"], *fetched)}
+                found = {name: chunk[name] for name in passed_on.names}
+                found |= kernel(chunk["value"], *fetched)
                 yield pa.record_batch(found).select(arrow_schema.names).cast(arrow_schema)
 
-    narrow = rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), column.alias("value"))
     return narrow.mapInArrow(apply, schema)
 
 
@@ -97,10 +106,14 @@ def valid_text() -> Column:
 
 
 def map_texts(
-    docs: DataFrame, kernel: Callable[..., Mapping], fields: str, *models: Any
+    docs: DataFrame,
+    kernel: Callable[..., Mapping],
+    fields: str,
+    *models: Any,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """`map_column` over the whole texts of `docs`."""
-    return map_column(docs, valid_text(), kernel, fields, *models)
+    return map_column(docs, valid_text(), kernel, fields, *models, beside=beside)
 
 
 def filter_texts(docs: DataFrame, test: Callable[..., np.ndarray], *models: Any) -> DataFrame:

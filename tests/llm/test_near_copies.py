@@ -83,8 +83,16 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
 
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    keepers = sorted({component for *_, component in expected} - {None})
-    assert rows_of(kept, "doc_id", "text") == [(key, dict(rows)[key]) for key in keepers]
+    keepers = {component for *_, component in expected}
+    assert rows_of(kept, "doc_id", "text") == in_order((key, dict(rows)[key]) for key in keepers)
+
+
+def test_missing_and_reused_ids_lose_no_group(spark):
+    a, b, c, d, e = (prose(seed, 60) for seed in range(5))
+    staying = [(1, a, "x"), (1, b, "x"), (None, c, "x"), (None, d, "x"), (2, e, "x")]
+    copies = [(1, a, "y"), (2, b, "x"), (None, c, "y"), (None, e, "a"), (2, e, "x")]
+    kept = drop_near_copies(documents(spark, copies + staying, ", source string"))
+    assert rows_of(kept, "doc_id", "text", "source") == in_order(staying)
 
 
 def test_the_sample_documents(spark, sample_dir):
