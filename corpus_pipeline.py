@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group of near copies, once even if its row is repeated."""
+    """Keep exactly one row of each group of near copies: the least `doc_id`, null last."""
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
