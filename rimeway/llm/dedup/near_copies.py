@@ -48,9 +48,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     keepers = (
         distinct.join(_components(distinct, max_distance), "fingerprint", "left")
         .groupBy(F.coalesce("component", "fingerprint"))
-        .agg(first)
+        .agg(first.cast("string").alias("member"))
     )
-    kept = docs.select(member, F.struct("*").alias("document")).join(keepers, "member", "left_semi")
+    # On a flat key the ranking reuses the join's partitions, so the texts are shuffled only once.
+    rows = docs.select(member.cast("string").alias("member"), F.struct("*").alias("document"))
+    kept = rows.join(keepers.select("member"), "member")
     other_columns = F.col("document").dropFields("text").cast("string")
     return first_per_key(kept, ["member"], [other_columns]).select("document.*")
 

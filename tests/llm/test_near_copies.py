@@ -1,6 +1,7 @@
 """Fingerprints and groups against comparing every pair."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -95,6 +96,13 @@ def test_missing_and_reused_ids_lose_no_group(spark):
     assert rows_of(kept, "doc_id", "text", "source") == in_order(staying)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_copies(documents(spark, [(1, "one"), (2, "two")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("document#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = expected_groups(raw_rows(sample_dir, "documents", "doc_id", "text"))
     found = rows_of(queries.near_copies(spark, sample_dir))
