@@ -42,7 +42,8 @@ class SubwordModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1. Averaging is linear, so the output layer may go first."""
-        margins = self.vectors @ (self.output[:, 1] - self.output[:, 0])
+        # A matrix product would round differently with the number of threads on each machine.
+        margins = (self.vectors * (self.output[:, 1] - self.output[:, 0])).sum(axis=1)
         logits = Subwords.of_texts(texts, len(self.vectors)).means(margins)
         return np.exp(logits - np.logaddexp(0, logits))
 
