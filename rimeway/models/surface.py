@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.analytics.surroundings import due_hours, search_by_hour, weighted_means
+from rimeway.analytics.surroundings import (
+    search_by_hour,
+    silent_hours,
+    tile_surroundings,
+    weighted_means,
+)
 from rimeway.functions.geo import PLANE, SPACE, chord, is_on_globe, unit_vector
-from rimeway.functions.timekeys import hours_in
 from rimeway.models.linear import clipped, daily_waves, fit_ridge, linear_score
 from rimeway.operators.nearest import nearest_join
-from rimeway.operators.skew import fan_out, top_per_key
+from rimeway.operators.skew import top_per_key
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import station_days
 from rimeway.transforms.stations import TIE_ORDER, station_sites
@@ -31,20 +35,14 @@ class TemperatureSurface:
     """
 
     def __init__(self, stations: DataFrame, readings: DataFrame):
-        self._days = materialize(station_days(readings.where("value is not null")))
-        reporting = station_sites(stations).join(self._days, "sourceid", "left_semi")
+        days = materialize(station_days(readings.where("value is not null")))
+        reporting = station_sites(stations).join(days, "sourceid", "left_semi")
         self._sites = materialize(reporting.where(is_on_globe()).withColumns(unit_vector()))
+        self._days = materialize(days.join(self._sites.drop(*PLANE), "sourceid"))
 
-        themselves = self._sites.select(F.col("sourceid").alias("target"), *PLANE)
-        others = self._around(themselves, NEIGHBOURS + 1).where("sourceid != target")
-        actual = self._days.selectExpr(
-            "sourceid as target", "datek", "posexplode(temps) as (timek, value)"
-        )
-        around = materialize(top_per_key(others, ["target"], ["place"], NEIGHBOURS))
-        examples = _features(self._means(around, "target"))
-        label = clipped(F.col("value") - F.col("base"), _PLAUSIBLE_OFFSET).alias("label")
-        examples = examples.join(actual.dropna(), ["target", "datek", "timek"])
-        self.model = fit_ridge(materialize(examples.select(label, "features")))
+        label = clipped(F.col("actual") - F.col("base"), _PLAUSIBLE_OFFSET).alias("label")
+        hours = materialize(_offsets(self._means_of_others()).select(label, "timek", *_LOCAL_MEANS))
+        self.model = fit_ridge(_features(hours.dropna(subset="label")).select("label", "features"))
 
     def estimate(self, places: DataFrame, key: str) -> DataFrame:
         """`key`, `datek`, `timek`, `stations` and `value` for each hour that any station has.
@@ -52,9 +50,10 @@ class TemperatureSurface:
         An hour in which all of a place's neighbours are silent takes the nearest that aren't.
         """
         places = materialize(places.where(is_on_globe()).select(key, *PLANE))
-        around = materialize(self._around(places, NEIGHBOURS))
-        stand_ins = self._stand_in_means(self._silent_hours(places, around, key), key)
-        hours = _features(self._means(around, key).unionByName(stand_ins))
+        tiles = tile_surroundings(self._around(places, NEIGHBOURS), places.columns, **_weights())
+        stand_ins = self._stand_in_means(silent_hours(tiles, self._days, NEIGHBOURS), key)
+        means = weighted_means(tiles, key, self._days, NEIGHBOURS, *_weights())
+        hours = _features(_offsets(means.unionByName(stand_ins)))
         value = (F.col("base") + linear_score(self.model)).alias("value")
         return hours.select(key, "datek", "timek", "stations", value)
 
@@ -62,24 +61,25 @@ class TemperatureSurface:
         points, sites = places.withColumns(unit_vector()), self._sites.drop(*PLANE)
         return nearest_join(points, sites, SPACE, TIE_ORDER, neighbours=neighbours)
 
-    def _means(self, around: DataFrame, key: str) -> DataFrame:
-        return weighted_means(around, key, self._days, NEIGHBOURS, **_weights())
-
-    def _silent_hours(self, places: DataFrame, around: DataFrame, key: str) -> DataFrame:
-        masks = self._days.select("sourceid", "datek", "hours")
-        nearby = fan_out(around.select(key, "sourceid"), masks, "sourceid", key)
-        heard = nearby.groupBy(key, "datek").agg(F.bit_or("hours").alias("heard"))
-        return (
-            places.select("*", due_hours(masks.join(self._sites, "sourceid", "left_semi")))
-            .join(heard, [key, "datek"], "left")
-            .withColumn("silent", F.expr("due & ~coalesce(heard, 0)"))
-            .where("silent != 0")
-            .select(key, *PLANE, "datek", F.explode(hours_in("silent")).alias("timek"))
-        )
+    def _means_of_others(self) -> DataFrame:
+        """Each station's `actual` readings, beside the means of the other stations around it.
+
+        A station is its own last neighbour, and there has no weight but that for `actual`.
+        """
+        themselves = self._sites.select(F.col("sourceid").alias("target"), *PLANE)
+        others = self._around(themselves, NEIGHBOURS + 1).where("sourceid != target")
+        own = themselves.selectExpr("*", "target as sourceid", f"{NEIGHBOURS + 1} as place")
+        nearest = top_per_key(others, ["target"], ["place"], NEIGHBOURS)
+        is_own = F.col("sourceid") == F.col("target")
+        weights = {name: F.when(~is_own, weight) for name, weight in _weights().items()}
+        weights["actual"] = is_own.cast("int")
+        around = nearest.unionByName(own, allowMissingColumns=True)
+        tiles = tile_surroundings(around, themselves.columns, **weights)
+        return weighted_means(tiles, "target", self._days, NEIGHBOURS + 1, *weights)
 
     def _stand_in_means(self, place_hours: DataFrame, key: str) -> DataFrame:
-        points = materialize(place_hours.withColumns(unit_vector()))
-        found = search_by_hour(points, self._days.join(self._sites, "sourceid"), SPACE, NEIGHBOURS)
+        points = place_hours.withColumns(unit_vector())
+        found = search_by_hour(points, self._days, SPACE, NEIGHBOURS)
         means = [
             F.try_divide(F.sum(weight * F.col("value")), F.sum(weight)).alias(name)
             for name, weight in _weights().items()
@@ -94,10 +94,14 @@ def _weights() -> dict[str, Column]:
     return {"base": F.lit(1), **dict(zip(_LOCAL_MEANS, kernels))}
 
 
-def _features(hours: DataFrame) -> DataFrame:
+def _offsets(hours: DataFrame) -> DataFrame:
     for name in _LOCAL_MEANS:
         offset = clipped(F.zeroifnull(F.col(name) - F.col("base")), _PLAUSIBLE_OFFSET)
         hours = hours.withColumn(name, offset)
+    return hours
+
+
+def _features(hours: DataFrame) -> DataFrame:
     times = [F.lit(1), *daily_waves(harmonics=1)]
     features = [F.col(name) * time for name in _LOCAL_MEANS for time in times]
     return hours.withColumn("features", F.array(*features))
