@@ -14,7 +14,15 @@ from rimeway.operators.runs import group_runs
 
 
 def stuck_runs(series: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Runs of at least `min_hours` consecutive hours in which a station repeats one value."""
+    """Runs of at least `min_hours` consecutive hours in which a station repeats one value.
+
+    Nearly every reading is a run of its own. Those are left out before the runs are grouped, since
+    each group takes memory.
+    """
+    if min_hours > 1:
+        in_time, value = Window.partitionBy("sourceid").orderBy("hour"), F.col("value")
+        before, after = (value.eqNullSafe(step(value).over(in_time)) for step in (F.lag, F.lead))
+        series = series.withColumn("repeated", before | after).where("repeated")
     return (
         group_runs(series, ["sourceid"], "hour", constant=["value"])
         .agg(
