@@ -19,9 +19,11 @@ from rimeway.functions.geo import (
 from rimeway.functions.timekeys import HOURS
 from rimeway.operators.nearest import nearest_join
 from rimeway.operators.radius import occupied_cubes, radius_join
-from rimeway.operators.skew import first_per_key
+from rimeway.operators.skew import first_per_key, lookup
+from rimeway.operators.tiles import Tiles
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
+from rimeway.session import shuffle_partitions
 from rimeway.transforms.readings import station_days
 from rimeway.transforms.stations import TIE_ORDER, station_sites
 
@@ -31,6 +33,9 @@ _SPOT = ("spot_latitude", "spot_longitude")
 # Stations vote together with the others of their cube, whose diagonal is this share of the radius.
 _CUBE_SHARE = 1 / 3
 
+# A day becomes up to 24 groups in the task that sorts values into bands.
+_DAYS_PER_TASK = 20_000
+
 
 def disagreeing_readings(
     readings: DataFrame,
@@ -43,7 +48,7 @@ def disagreeing_readings(
 
     A median can be far from a reading only if at least half of the neighbours are. A vote on that
     clears nearly all readings, at a cost that doesn't grow with how crowded their area is. Only
-    the rest meet their actual neighbours for the exact median.
+    the rest meet their actual neighbours for the exact median. Until then, readings move as days.
     """
     placed = (
         stations.where(is_on_globe())
@@ -51,13 +56,22 @@ def disagreeing_readings(
         .withColumns(cube(chord(km * _CUBE_SHARE) / math.sqrt(3)))
     )
     values = readings.where("value is not null").select("sourceid", *_HOUR, "value")
-    valued, nearby = concurrently(
+    days, tiles = concurrently(
         readings.sparkSession,
-        lambda: materialize(values.join(placed, "sourceid")),
-        lambda: materialize(_nearby_cubes(placed, km)),
+        lambda: materialize(station_days(values).join(placed, "sourceid")),
+        lambda: Tiles(_nearby_cubes(placed, km), "cube"),
+    )
+    doubts = materialize(_outvoted(days, tiles, degrees))
+    suspects = _doubted_hours(days.join(doubts, ["sourceid", "datek"]))
+    consulted = (
+        doubts.join(tiles.places, "sourceid")
+        .select(F.inline("near.cube"), "datek", "doubted")
+        .groupBy(*CUBE, "datek")
+        .agg(F.bit_or("doubted").alias("doubted"))
     )
-    suspects = valued.join(_outvoted(valued, nearby, degrees), ["sourceid", *_HOUR], "left_semi")
-    others = valued.groupBy(*PLANE, *_HOUR, "value").count().toDF(*_SPOT, *_HOUR, "other", "count")
+    witnesses = _doubted_hours(lookup(days, consulted, [*CUBE, "datek"]))
+    counted = witnesses.groupBy(*PLANE, *_HOUR, "value").count()
+    others = materialize(counted.toDF(*_SPOT, *_HOUR, "other", "count"))
     is_own = (F.struct(*PLANE, "value") == F.struct(*_SPOT, "other")).cast("int")
     return (
         radius_join(others, _SPOT, suspects, PLANE, km, by=_HOUR, spread_by=[*_SPOT, "other"])
@@ -72,40 +86,69 @@ def disagreeing_readings(
     )
 
 
+def _hourly(days: DataFrame) -> DataFrame:
+    return days.selectExpr("*", "posexplode(temps) as (timek, value)").where("value is not null")
+
+
+def _doubted_hours(days: DataFrame) -> DataFrame:
+    doubted = _hourly(days).where("getbit(doubted, timek) = 1")
+    return doubted.select("sourceid", *_HOUR, "value", *PLANE)
+
+
 def _nearby_cubes(placed: DataFrame, km: float) -> DataFrame:
-    """For each station, the cubes that may hold neighbours; `inside` if all their stations are."""
+    """Per station, each `near` cube that may hold neighbours; `inside` if all its stations are."""
     diagonal = F.sqrt(F.expr(" + ".join(f"pow(high[{i}] - low[{i}], 2)" for i in range(3))))
     width_km = 2 * EARTH_RADIUS_KM * F.asin(diagonal / 2) + 1e-6
     cubes = occupied_cubes(placed).withColumnsRenamed(dict(zip(PLANE, _SPOT)))
     distance, reach = F.col("distance_km"), km * (1 + _CUBE_SHARE) + 1e-6
+    near = F.struct(F.struct(*CUBE).alias("cube"), (distance + width_km <= km).alias("inside"))
     return (
         radius_join(placed.drop(*CUBE), PLANE, cubes, _SPOT, reach, spread_by=["sourceid"])
         .where(distance - width_km <= km)
-        .select("sourceid", *CUBE, (distance + width_km <= km).alias("inside"))
+        .groupBy("sourceid", *PLANE)
+        .agg(F.sort_array(F.collect_list(near)).alias("near"))
     )
 
 
-def _outvoted(valued: DataFrame, nearby: DataFrame, degrees: float) -> DataFrame:
-    """The station-hours from whose value half or more of the neighbours may be far.
+def _bands(days: DataFrame) -> DataFrame:
+    """Per `cube` and day, its values in `bands` of one hour and degree, as parallel arrays."""
+    tasks = max(shuffle_partitions(days.sparkSession), math.ceil(days.count() / _DAYS_PER_TASK))
+    fields = ["timek", "voters", "low", "high"]
+    return (
+        _hourly(days.repartition(tasks, *CUBE, "datek"))
+        .groupBy(*CUBE, *_HOUR, F.rint("value"))
+        .agg(*map(F.expr, ["count(*) as voters", "min(value) as low", "max(value) as high"]))
+        .groupBy(*CUBE, "datek")
+        .agg(F.collect_list(F.struct(*fields)).alias("bands"))
+        .select(
+            F.struct(*CUBE).alias("cube"),
+            "datek",
+            F.struct(*[F.col("bands")[name].alias(name) for name in fields]).alias("bands"),
+        )
+    )
+
+
+def _outvoted(days: DataFrame, tiles: Tiles, degrees: float) -> DataFrame:
+    """Per station and day, the `doubted` hours: half or more of the neighbours may be far off.
 
     A cube's values vote in bands of one degree. Any doubt counts against the reading.
     """
-    bands = valued.groupBy(*CUBE, *_HOUR, F.rint("value")).agg(
-        F.count("*").alias("voters"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    may_be_far = F.expr("greatest(temps[timek] - low, high - temps[timek])") > degrees
+    gaps = "temps[timek] - bands.low[band], bands.high[band] - temps[timek]"
+    may_be_far = F.expr(f"greatest({gaps})") > degrees
     vote = F.when(may_be_far, 1.0).when(F.col("inside"), -1.0).otherwise(0.0)
-    balances = ", ".join(f"sum(if(timek = {hour}, votes, 0))" for hour in HOURS)
+    # The station has voted for itself.
+    bits = (f"if(sum(if(timek = {hour}, votes, 0)) + 1 >= 0, {1 << hour}, 0)" for hour in HOURS)
     return (
-        materialize(station_days(valued))
-        .join(nearby, "sourceid")
-        .join(bands, [*CUBE, "datek"])
-        .withColumn("votes", F.col("voters") * vote)
-        .groupBy("sourceid", "datek")
-        .agg(F.expr(f"array({balances}) as balances"))
-        .selectExpr("sourceid", "datek", "posexplode(balances) as (timek, balance)")
-        # The station has voted for itself.
-        .where("balance + 1 >= 0")
+        days.join(tiles.places.drop(*PLANE), "sourceid")
+        .join(tiles.gather(_bands(days), "bands"), ["tile", "datek"])
+        .selectExpr("*", "inline(near)")
+        .selectExpr("*", "nearby[cube] as bands")
+        .selectExpr("*", "posexplode(bands.timek) as (band, timek)")
+        .withColumn("votes", F.expr("bands.voters[band]") * vote)
+        .groupBy("tile", "datek", "sourceid", "hours")
+        .agg(F.expr(f"hours & ({' | '.join(bits)}) as doubted"))
+        .where("doubted != 0")
+        .select("sourceid", "datek", "doubted")
     )
 
 
