@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.numbers import is_finite
-from rimeway.functions.timekeys import hour_number
+from rimeway.functions.timekeys import HOURS, key_date
 from rimeway.models.linear import clipped, feature_vector, linear_score, logistic, vectorized
+from rimeway.operators.skew import lookup
 from rimeway.scratch import materialize
 from rimeway.transforms.readings import (
     AIR_TEMPERATURE,
@@ -19,7 +20,10 @@ from rimeway.transforms.readings import (
 )
 
 # Beyond any air temperature ever measured; such a value says nothing about its neighbours.
-_IMPOSSIBLE_DEGREES = 90
+_IS_POSSIBLE = "abs(value) < 90"
+
+_BUNDLED = ("entry_pos", "obs_pos", "timek", "value", "suspect")
+_ENTRIES_PER_BUNDLE = 256
 
 
 def flag_examples(entries: DataFrame) -> DataFrame:
@@ -28,37 +32,17 @@ def flag_examples(entries: DataFrame) -> DataFrame:
     The features say how far the value lies from the station's hours on either side. They use
     values and times only, never a quality code.
     """
-    observations = materialize(
-        flatten(usable_entries(entries))
-        .where((F.col("element_id") == AIR_TEMPERATURE) & is_finite("value"))
-        .select(
-            *PAYLOAD_ORDER,
-            "sourceid",
-            "datek",
-            hour_number().alias("hour"),
-            "value",
-            (F.col("quality_code") != GOOD_QUALITY).alias("suspect"),
-        )
-        .distinct()
-    )
-    possible = F.abs("value") < _IMPOSSIBLE_DEGREES
-    in_time = Window.partitionBy("sourceid").orderBy("hour")
-
-    def level(first: int, last: int) -> Column:
-        return F.avg("level").over(in_time.rangeBetween(first, last))
-
-    context = (
-        observations.groupBy("sourceid", "hour")
-        .agg(F.avg(F.when(possible, F.col("value"))).alias("level"))
-        .withColumns(
-            {
-                "before": F.coalesce(level(-1, -1), level(-2, -2)),
-                "after": F.coalesce(level(1, 1), level(2, 2)),
-                "between": (level(-1, -1) + level(1, 1)) / 2,
-                "wider": (level(-2, -2) + level(2, 2)) / 2,
-            }
-        )
-    )
+    bundles = materialize(_bundle(entries))
+
+    def level(hours_later: int) -> Column:
+        return F.col("levels")[F.col("timek") + (2 + hours_later)]
+
+    context = {
+        "before": F.coalesce(level(-1), level(-2)),
+        "after": F.coalesce(level(1), level(2)),
+        "between": (level(-1) + level(1)) / 2,
+        "wider": (level(-2) + level(2)) / 2,
+    }
 
     def off(*expectations: str) -> Column:
         """The smaller miss, so that one faulty neighbour doesn't make a good value look bad."""
@@ -66,11 +50,54 @@ def flag_examples(entries: DataFrame) -> DataFrame:
 
     misses = [off("between", "wider"), off("before", "after")]
     features = [clipped(miss, bound) for miss in misses for bound in (1.0, 3.0)]
-    return observations.join(context, ["sourceid", "hour"]).select(
+    observations = _unbundle(lookup(bundles, _daily_levels(bundles), ["sourceid", "datek"]))
+    return observations.withColumns(context).select(
         *PAYLOAD_ORDER,
         "datek",
         "suspect",
-        feature_vector([*features, (~possible).cast("int")]).alias("features"),
+        feature_vector([*features, (~F.expr(_IS_POSSIBLE)).cast("int")]).alias("features"),
+    )
+
+
+def _bundle(entries: DataFrame) -> DataFrame:
+    """The distinct observations, with one row of parallel arrays per station, day and payload.
+
+    A long payload makes several rows, so none grows with how much or how often a station reports.
+    """
+    key = ["sourceid", "datek", "payload_id"]
+    return (
+        flatten(usable_entries(entries))
+        .where((F.col("element_id") == AIR_TEMPERATURE) & is_finite("value"))
+        .withColumn("suspect", F.col("quality_code") != GOOD_QUALITY)
+        .groupBy(*key, F.expr(f"entry_pos div {_ENTRIES_PER_BUNDLE}"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_BUNDLED))).alias("bundle"))
+        .select(*key, *[f"bundle.{name}" for name in _BUNDLED])
+    )
+
+
+def _unbundle(bundles: DataFrame) -> DataFrame:
+    shared = [name for name in bundles.columns if name not in _BUNDLED]
+    return bundles.select(*shared, F.inline(F.arrays_zip(*_BUNDLED)))
+
+
+def _daily_levels(bundles: DataFrame) -> DataFrame:
+    """Per station and day, the mean `levels` of its hours and of the two hours on either side."""
+    means = (f"avg(if(timek = {hour}, value, null))" for hour in HOURS)
+    day = F.unix_date(key_date("datek"))
+    in_time = Window.partitionBy("sourceid").orderBy("datek")
+
+    def levels(days_later: int) -> Column:
+        is_adjacent = F.lead(day, days_later).over(in_time) == day + days_later
+        return F.when(is_adjacent, F.lead("levels", days_later).over(in_time))
+
+    widened = "concat(array(eve[22], eve[23]), levels, array(morrow[0], morrow[1])) as levels"
+    return (
+        _unbundle(bundles)
+        .withColumn("value", F.expr(f"if({_IS_POSSIBLE}, value, null)"))
+        .groupBy("sourceid", "datek")
+        .agg(F.expr(f"array({', '.join(means)}) as levels"))
+        .withColumns({"eve": levels(-1), "morrow": levels(1)})
+        .selectExpr("sourceid", "datek", widened)
     )
 
 
