@@ -19,9 +19,12 @@ from rimeway.streaming.sink import catch_up
 
 DELIVERIES = 3
 
+# No task reads less than a row group, and one of Parquet's usual size holds 40 million entries.
+ROWS_PER_GROUP = 100_000
+
 
 def _write_parquet(rows: DataFrame, location: str) -> None:
-    rows.write.parquet(location)
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(location)
 
 
 def _ascending_parts(rows: DataFrame, by: Column, count: int) -> list[DataFrame]:
