@@ -13,7 +13,7 @@ from rimeway.functions.timekeys import hour_bit, hour_keys, hour_number
 from rimeway.operators.skew import lookup
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
-from rimeway.streaming.sink import into_warehouse
+from rimeway.streaming.sink import into_warehouse, sized_by_batch
 from rimeway.transforms.readings import good_observations, usable_entries
 from rimeway.warehouse.incremental import merge_by_key
 from rimeway.warehouse.store import Change, Warehouse, days_in
@@ -84,7 +84,7 @@ def track_extremes(
             lambda: change.append(COUNTED_ENTRY, seen),
         )
 
-    return into_warehouse(entries, warehouse, "sliding_extremes", step)
+    return into_warehouse(entries, warehouse, "sliding_extremes", sized_by_batch(step))
 
 
 def track_activity(entries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

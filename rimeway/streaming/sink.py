@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rimeway.scratch import scratch_scope
+from rimeway.session import widen_shuffles
 from rimeway.warehouse.store import Change, Warehouse
 
 BatchStep = Callable[[Change, DataFrame], object]
@@ -40,6 +41,19 @@ def _merge_recent_writes(change: Change) -> None:
         change.compact(table, after_version=version - span)
 
 
+def sized_by_batch(step: BatchStep) -> BatchStep:
+    """For a step that shuffles its whole batch: a backlog makes more tasks and not larger ones."""
+
+    def sized(change: Change, batch: DataFrame) -> object:
+        tasks = batch.rdd.getNumPartitions()
+        # A batch belongs to the stream's own copy of the session; the stored tables don't.
+        for spark in (batch.sparkSession, change.spark):
+            widen_shuffles(spark, tasks)
+        return step(change, batch)
+
+    return sized
+
+
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep
 ) -> DataStreamWriter:
