@@ -12,7 +12,7 @@ from rimeway.operators.bloom import probably_among
 from rimeway.operators.integrity import union_all
 from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
-from rimeway.streaming.sink import into_warehouse
+from rimeway.streaming.sink import into_warehouse, sized_by_batch
 from rimeway.transforms.readings import hourly_series
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.incremental import merge_readings, readings_behind
@@ -55,7 +55,7 @@ def maintain_freeze_alerts(
             listed = probably_among(allowlist, merged.readings.selectExpr("sourceid as station_id"))
             _advance(change, only_listed(merged.readings, listed))
 
-    return into_warehouse(entries, warehouse, "freeze_alerts", step)
+    return into_warehouse(entries, warehouse, "freeze_alerts", sized_by_batch(step))
 
 
 def _advance(change: Change, news: DataFrame) -> None:

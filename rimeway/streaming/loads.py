@@ -14,7 +14,7 @@ from rimeway.parallel import concurrently
 from rimeway.scratch import materialize
 from rimeway.sources import responses
 from rimeway.sources.landing import OBSERVATIONS, Landing
-from rimeway.streaming.sink import into_warehouse
+from rimeway.streaming.sink import into_warehouse, sized_by_batch
 from rimeway.transforms.readings import flatten, hourly_readings
 from rimeway.transforms.stations import only_listed
 from rimeway.warehouse.facts import append_facts, stage_readings
@@ -46,7 +46,7 @@ ROUTE_WARMEST = Table(
 
 def maintain_readings(entries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each station-hour's first reading in payload order, whatever arrives first."""
-    return into_warehouse(entries, warehouse, "hourly_readings", merge_readings)
+    return into_warehouse(entries, warehouse, "hourly_readings", sized_by_batch(merge_readings))
 
 
 def load_facts(entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame) -> DataStreamWriter:
@@ -57,7 +57,7 @@ def load_facts(entries: DataFrame, warehouse: Warehouse, allowlist: DataFrame) -
         stage_readings(change, hourly_readings(batch), probably_among(allowlist, stations))
         append_facts(change, "skip")
 
-    return into_warehouse(entries, warehouse, "facts", step)
+    return into_warehouse(entries, warehouse, "facts", sized_by_batch(step))
 
 
 def ingest_responses(landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
@@ -95,7 +95,7 @@ def maintain_route_warmest(
         else:
             merge_by_key(change, ROUTE_WARMEST, daily_warmest(merged.readings, touched), _warmest)
 
-    return into_warehouse(entries, warehouse, "route_warmest", step)
+    return into_warehouse(entries, warehouse, "route_warmest", sized_by_batch(step))
 
 
 def _warmest(rows: DataFrame) -> DataFrame:

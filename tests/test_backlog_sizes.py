@@ -1,7 +1,7 @@
 """A stream that finds many files waiting shuffles them to more tasks, not to larger ones."""
 
-from rimeway.sources.raw import watch_raw
-from rimeway.streaming import monitors
+from rimeway.sources.raw import read_raw, watch_raw
+from rimeway.streaming import alerts, monitors
 from rimeway.streaming.sink import catch_up
 from rimeway.warehouse.store import Warehouse
 from tests.support.compare import assert_same_table, specified_table
@@ -24,3 +24,14 @@ def test_a_backlog_of_extremes_is_spread_over_as_many_tasks_as_scan_it(spark, to
     session, data_dir = narrow_session(spark), split_town(tmp_path)
     stored = caught_up(session, data_dir, monitors.track_extremes, monitors.SLIDING_EXTREMES)
     assert_same_table(stored, specified_table("stream_sliding_extremes", town_dir))
+
+
+def test_a_backlog_of_alerts_is_spread_over_as_many_tasks_as_scan_it(spark, town_dir, tmp_path):
+    session, data_dir = narrow_session(spark), split_town(tmp_path)
+    allowlist = read_raw(session, data_dir, "station_allowlist")
+
+    def job(entries, warehouse):
+        return alerts.maintain_freeze_alerts(entries, warehouse, allowlist)
+
+    stored = caught_up(session, data_dir, job, alerts.FREEZE_ALERT)
+    assert_same_table(stored, specified_table("stream_freeze_alerts", town_dir))
