@@ -9,6 +9,7 @@ from tests.support.splits import SPLITS, narrow_session, shuffle_widths, split_t
 
 READING_QUERIES = [
     "rolling_anomalies",
+    "route_temperature_spread",
 ]
 
 
@@ -42,3 +43,8 @@ def test_more_partitions_or_a_starting_count_of_the_caller_win(spark, tmp_path,
     assert shuffle_widths(lambda: Inputs(session, data_dir).readings) == {SPLITS}
     session.conf.set(f"spark.sql.{setting}", count)
     assert shuffle_widths(lambda: Inputs(session, data_dir).readings) == {count}
+
+
+def test_calls_are_joined_in_as_many_tasks_as_scan_them(spark, tmp_path):
+    inputs = Inputs(narrow_session(spark), split_town(tmp_path))
+    assert shuffle_widths(lambda: inputs.bridge) == {SPLITS}
