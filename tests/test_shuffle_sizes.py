@@ -10,6 +10,7 @@ from tests.support.splits import SPLITS, narrow_session, shuffle_widths, split_t
 READING_QUERIES = [
     "rolling_anomalies",
     "route_temperature_spread",
+    "route_freeze_thaw",
 ]
 
 
