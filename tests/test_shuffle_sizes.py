@@ -11,6 +11,7 @@ READING_QUERIES = [
     "rolling_anomalies",
     "route_temperature_spread",
     "route_freeze_thaw",
+    "calendar_hours",
 ]
 
 
