@@ -12,6 +12,7 @@ READING_QUERIES = [
     "route_temperature_spread",
     "route_freeze_thaw",
     "calendar_hours",
+    "mode_period_cube",
 ]
 
 
