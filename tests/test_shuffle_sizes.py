@@ -14,6 +14,7 @@ READING_QUERIES = [
     "calendar_hours",
     "mode_period_cube",
     "temperature_forecast",
+    "approx_freezing_stops",
 ]
 
 
