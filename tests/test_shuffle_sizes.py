@@ -15,6 +15,7 @@ READING_QUERIES = [
     "mode_period_cube",
     "temperature_forecast",
     "approx_freezing_stops",
+    "calendar_rollup",
 ]
 
 
