@@ -6,12 +6,12 @@ reports summarise per station first and weigh by that number of stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.analytics.star import Star
 from rimeway.functions.numbers import rounded
-from rimeway.functions.timekeys import HOURS, hour_keys
+from rimeway.functions.timekeys import HOURS, hour_bit, hour_keys
 from rimeway.operators.runs import group_runs
 from rimeway.operators.skew import first_per_key, lookup, top_per_key
 from rimeway.parallel import concurrently
@@ -87,16 +87,33 @@ def widest_spreads(star: Star) -> DataFrame:
 
 
 def freeze_thaw_counts(star: Star) -> DataFrame:
-    """Per route and day, how often its stops cross 0 degrees from one hour to the next."""
-    in_time = Window.partitionBy("sourceid").orderBy("hour")
-    frozen = F.col("value") < 0
-    follows_directly = F.lag("hour").over(in_time) == F.col("hour") - 1
-    crossed = follows_directly & (F.lag(frozen).over(in_time) != frozen)
+    """Per route and day, how often its stops cross 0 degrees from one hour to the next.
+
+    A station's day is two masks, of its `known` and its `frozen` hours, so only days are sorted.
+    """
+    in_time = Window.partitionBy("sourceid").orderBy("midnight")
+    follows_directly = F.lag("midnight").over(in_time) == F.col("midnight") - 24
+
+    def an_hour_earlier(mask: str) -> Column:
+        last_night = F.when(follows_directly, F.lag(mask).over(in_time)).otherwise(0)
+        return F.shiftleft(mask, 1) + F.shiftright(last_night, 23)
+
     per_station = (
-        star.temperatures.withColumn("crossed", crossed)
-        .where("crossed")
-        .groupBy("sourceid", F.col("datek").alias("kdate"))
-        .agg(F.count_if(frozen).alias("freezes"), F.count_if(~frozen).alias("thaws"))
+        star.temperatures.groupBy("sourceid", F.col("datek").alias("kdate"))
+        .agg(
+            F.expr("min(hour - timek) as midnight"),
+            F.bit_or(hour_bit()).alias("known"),
+            F.bit_or(F.when(F.col("value") < 0, hour_bit()).otherwise(0)).alias("frozen"),
+        )
+        .withColumns({f"was_{mask}": an_hour_earlier(mask) for mask in ("known", "frozen")})
+        .withColumn("crossed", F.expr("known & was_known & (frozen ^ was_frozen)"))
+        .where("crossed != 0")
+        .selectExpr(
+            "sourceid",
+            "kdate",
+            "bit_count(crossed & frozen) as freezes",
+            "bit_count(crossed & was_frozen) as thaws",
+        )
     )
     return (
         lookup(star.route_stations, per_station, "sourceid")

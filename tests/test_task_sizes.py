@@ -3,6 +3,7 @@
 import pytest
 
 from rimeway.sources.raw import read_raw, watch_raw
+from tests.support.splits import shuffle_widths
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -24,3 +25,15 @@ def test_the_callers_task_size_wins_and_other_tables_set_none(spark, empty_dir,
     assert session.conf.get(SHUFFLED, None) is None
     read(session, empty_dir, "observation_entries")
     assert (session.conf.get(SPLIT), session.conf.get(SHUFFLED)) == ("64m", "16m")
+
+
+@pytest.mark.parametrize("folder", ["raw", "r*"])
+def test_large_splits_of_the_caller_do_not_narrow_the_shuffles(spark, tmp_path, folder):
+    (tmp_path / "raw").mkdir()
+    # A made-up file without content: only its length is looked at.
+    with open(tmp_path / "raw" / "feed_stop_times.parquet", "wb") as file:
+        file.truncate(256 << 20)
+    session = spark.newSession()
+    session.conf.set(SPLIT, "128m")
+    calls = read_raw(session, str(tmp_path / folder), "feed_stop_times")
+    assert shuffle_widths(calls.distinct) == {32}
