@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rimeway.analytics.star import Star
 from rimeway.operators.skew import lookup
 from rimeway.transforms.calendars import date_dimension, time_dimension
+from rimeway.transforms.readings import day_hours, station_days
 
 
 def _over_facts(measure: str) -> Column:
@@ -107,9 +108,12 @@ def mode_period_cube(star: Star) -> DataFrame:
 
 
 def calendar_hours(star: Star) -> DataFrame:
-    """The network's temperature in each hour, with every date and time attribute to slice it by."""
+    """The network's temperature in each hour, with every date and time attribute to slice it by.
+
+    Stations meet their number of stops as whole days, which become hours only after the join.
+    """
     hours = (
-        star.temperatures.join(star.station_stops, "sourceid")
+        day_hours(station_days(star.temperatures).join(star.station_stops, "sourceid"))
         .groupBy("datek", "timek")
         .agg(
             F.sum("stops").alias("stops"),
