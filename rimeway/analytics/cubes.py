@@ -84,8 +84,10 @@ def mode_period_cube(star: Star) -> DataFrame:
         .agg(F.count("*").alias("stops"))
     )
     mode, when = ["all_types", "type"], ["time_period_abbrev", "weekend_indr"]
+    # With its days in one task, a station makes twelve groups and not six for each day.
+    days = station_days(star.temperatures).repartition("sourceid")
     per_station = (
-        _with_times(_with_dates(star.temperatures.drop("hour")))
+        _with_times(day_hours(_with_dates(days)))
         .groupBy("sourceid", *when)
         .agg(
             F.count("*").alias("hours"),

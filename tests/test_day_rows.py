@@ -16,6 +16,7 @@ from tests.support.worlds import entry, small_town, temperature, write_raw
 REPORTS = [
     "route_freeze_thaw",
     "calendar_hours",
+    "mode_period_cube",
 ]
 
 
