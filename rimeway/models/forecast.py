@@ -2,17 +2,41 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimeway.functions.timekeys import key_date
 from rimeway.models.linear import clipped, daily_waves, feature_vector, linear_score
+from rimeway.session import widened_partitions
+from rimeway.transforms.readings import day_hours, station_days
 
 LEAD_HOURS = 3
 
 # No weather changes this many degrees within the lead time; more than that is a faulty value.
 _PLAUSIBLE_CHANGE = 5.0
 _DAYS_REMEMBERED = 14
+_TREND_HOURS = (1, 3, 24)
+_DAYS_BACK = math.ceil((LEAD_HOURS + max(_TREND_HOURS)) / 24)
+
+
+def _recent_days(series: DataFrame) -> DataFrame:
+    """Each station's days; `recent` has the hourly values of the days just before, then its own."""
+    in_time = Window.partitionBy("sourceid").orderBy("day")
+    silent = F.array_repeat(F.lit(None).cast("double"), 24)
+    earlier = [
+        F.coalesce(F.first("temps").over(in_time.rangeBetween(back, back)), silent)
+        for back in range(-_DAYS_BACK, 0)
+    ]
+    return (
+        station_days(series)
+        # Days take far more room as hours, so their partitions must not be merged by size.
+        .repartition(widened_partitions(series.sparkSession), "sourceid")
+        .withColumn("day", F.unix_date(key_date("datek")))
+        .withColumn("recent", F.concat(*earlier, "temps"))
+    )
 
 
 def forecast_examples(series: DataFrame) -> DataFrame:
@@ -21,19 +45,19 @@ def forecast_examples(series: DataFrame) -> DataFrame:
     The `label` is the change since then. No feature uses a reading newer than the baseline: they
     are the hour of the day, the station's usual change at that hour, and its latest trends.
     """
-    in_time = Window.partitionBy("sourceid").orderBy("hour")
-    same_hour = Window.partitionBy("sourceid", "timek").orderBy("hour")
+    same_hour = Window.partitionBy("sourceid", "timek").orderBy("datek")
 
     def value_ago(hours: int) -> Column:
-        return F.max("value").over(in_time.rangeBetween(-hours, -hours))
+        return F.get("recent", F.col("timek") + (24 * _DAYS_BACK - hours))
 
     baseline = F.col("baseline")
-    trends = {f"trend_{h}": value_ago(LEAD_HOURS) - value_ago(LEAD_HOURS + h) for h in (1, 3, 24)}
+    trends = {f"trend_{h}": value_ago(LEAD_HOURS) - value_ago(LEAD_HOURS + h) for h in _TREND_HOURS}
     usual_change = F.avg("label").over(same_hour.rowsBetween(-_DAYS_REMEMBERED, -1))
     latest_trends = [clipped(F.col(trend), _PLAUSIBLE_CHANGE) for trend in trends]
     features = [usual_change, *daily_waves(), *latest_trends]
     return (
-        series.withColumns({"baseline": value_ago(LEAD_HOURS), **trends})
+        day_hours(_recent_days(series))
+        .withColumns({"baseline": value_ago(LEAD_HOURS), **trends})
         .where(baseline.isNotNull())
         .withColumn("label", clipped(F.col("value") - baseline, _PLAUSIBLE_CHANGE))
         .withColumn("features", feature_vector(features))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from rimeway.models.forecast import forecast_examples
 from rimeway.plans.inputs import Inputs
 from rimeway.plans.specifications import specified
 from rimeway.transforms.readings import hourly_readings
@@ -17,6 +18,7 @@ REPORTS = [
     "route_freeze_thaw",
     "calendar_hours",
     "mode_period_cube",
+    "temperature_forecast",
 ]
 
 
@@ -81,3 +83,27 @@ def test_payload_order_holds_across_units_and_for_any_position(spark):
         (2, 4.0, None),
         (23, 6.0, "degC"),
     ]
+
+
+def test_forecast_features_reach_back_across_midnights_and_missing_days(spark, month_dir):
+    series = Inputs(spark, month_dir).series
+    readings = rows_of(series, "sourceid", "hour", "datek", "timek", "value")
+    values = {(station, hour): value for station, hour, *_, value in readings}
+
+    def change(station, since, until):
+        return max(-5, min(5, values[station, until] - values[station, since]))
+
+    expected, labels = {}, {}
+    for station, hour, datek, timek, _ in readings:
+        base = hour - 3
+        if (station, base) in values:
+            seen = labels.setdefault((station, timek), [])
+            usual = sum(seen[-14:]) / len(seen[-14:]) if seen else 0
+            starts = (base - 1, base - 3, base - 24)
+            trends = [change(station, at, base) if (station, at) in values else 0 for at in starts]
+            expected[station, datek, timek] = [values[station, base], usual, *trends]
+            seen.append(change(station, base, hour))
+    assert expected == {
+        (row.sourceid, row.datek, row.timek): [row.baseline, row.features[0], *row.features[-3:]]
+        for row in forecast_examples(series).collect()
+    }
