@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.analytics.star import Star
@@ -33,7 +33,8 @@ def _with_times(rows: DataFrame) -> DataFrame:
 def calendar_rollup(star: Star) -> DataFrame:
     """Stop temperatures by day, ISO week, ISO year and overall.
 
-    Each stop has one station, so rolling up per station first makes distinct stops a plain sum.
+    Each stop has one station, so a period's distinct stops are a plain sum: a station adds its
+    stops on its first day in the period. The only groups are then the periods themselves.
     """
     levels = ["year_actual", "week_of_year", "datek"]
     days = star.temperatures.groupBy("sourceid", "datek").agg(
@@ -42,28 +43,24 @@ def calendar_rollup(star: Star) -> DataFrame:
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    per_station = (
-        _with_dates(days)
-        .groupingSets([["sourceid", *levels[:depth]] for depth in range(4)], "sourceid", *levels)
-        .agg(
-            F.sum("hours").alias("hours"),
-            F.sum("total").alias("total"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.bit_count(F.grouping_id()).alias("left_out"),
-        )
-    )
-    level = F.get(F.lit(["day", "week", "year", "all"]), "left_out").alias("level")
+    in_time = Window.partitionBy("sourceid").orderBy("datek")
+    periods = [F.struct("sourceid", *levels[:depth]) for depth in (3, 2, 1, 0)]
+    opens = F.array(*[~F.lag(period).over(in_time).eqNullSafe(period) for period in periods])
+    stops = F.array(*[F.expr(f"sum(if(opens[{i}], stops, 0))") for i in range(len(periods))])
+    left_out = F.bit_count(F.grouping_id())
     return (
-        per_station.join(star.station_stops, "sourceid")
-        .groupBy(level, *levels)
+        _with_dates(days.join(star.station_stops, "sourceid"))
+        .withColumn("opens", opens)
+        .rollup(*levels)
         .agg(
+            F.get(F.lit(["day", "week", "year", "all"]), left_out).alias("level"),
             _over_facts("hours").alias("facts"),
-            F.sum("stops").alias("stops"),
+            F.get(stops, left_out).alias("stops"),
             F.min("low").alias("min_temperatur"),
             F.max("high").alias("max_temperatur"),
             _mean_temperature(),
         )
+        .selectExpr("level", "* except (level)")
         .withColumnRenamed("datek", "kdate")
     )
 

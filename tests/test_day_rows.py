@@ -20,6 +20,7 @@ REPORTS = [
     "mode_period_cube",
     "temperature_forecast",
     "interpolated_stop_temperature",
+    "calendar_rollup",
 ]
 
 
