@@ -11,7 +11,7 @@ from rimeway.plans.specifications import specified
 from rimeway.transforms.readings import hourly_readings
 from tests.support.compare import assert_same_table, entry_frame, rows_of, specified_table
 from tests.support.results import QUERIES
-from tests.support.work import shuffled_rows, watching_writes
+from tests.support.work import NO_BROADCAST, shuffled_rows, watching_writes
 from tests.support.worlds import entry, small_town, temperature, write_raw
 
 REPORTS = [
@@ -21,6 +21,7 @@ REPORTS = [
     "temperature_forecast",
     "interpolated_stop_temperature",
     "calendar_rollup",
+    "approx_freezing_stops",
 ]
 
 
@@ -109,3 +110,10 @@ def test_forecast_features_reach_back_across_midnights_and_missing_days(spark, m
         (row.sourceid, row.datek, row.timek): [row.baseline, row.features[0], *row.features[-3:]]
         for row in forecast_examples(series).collect()
     }
+
+
+def test_an_allowlist_too_long_to_broadcast_is_joined_to_days(spark, configure, month_dir):
+    configure(NO_BROADCAST)
+    with watching_writes() as work:
+        QUERIES["approx_freezing_stops"](spark, month_dir)
+    assert 0 < sum(work.shuffled) < len(MONTH) / 2
